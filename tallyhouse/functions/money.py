@@ -23,7 +23,7 @@ def money_text(money: Column) -> Column:
     text = money.cast("string")
     needless = F.when(text.endswith(".00"), 3).when(text.endswith("0"), 1).otherwise(0)
     digits = F.substring(text, 1, F.length(text) - needless)
-    return F.replace(digits, F.when(F.abs(money) < 1, "0.").otherwise(""), F.lit("."))
+    return F.when(F.abs(money) < 1, F.replace(digits, F.lit("0."), F.lit("."))).otherwise(digits)
 
 
 def log_amount() -> Column:

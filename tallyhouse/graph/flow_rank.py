@@ -7,11 +7,10 @@ made up for by scaling the scores to add up to the number of accounts.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import stack
 from tallyhouse.graph.propagation import transfers
 from tallyhouse.sources.scratch import Scratch
 
@@ -53,4 +52,4 @@ def _pass_on(held: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def _add(*parts: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("units").alias("units"))
+    return stack(parts).groupBy("node").agg(F.sum("units").alias("units"))

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import stack
 from tallyhouse.operators.settlement import successful
 from tallyhouse.sources.scratch import Scratch, materialize
 
@@ -62,7 +62,7 @@ def lowest_upstream(
         found = [_send(improved, edges, by), _send(state, shortcuts, by)]
         if symmetric:
             found.append(improved.select(*by, F.col("before").alias("node"), "value").dropna())
-        return reduce(DataFrame.unionByName, found)
+        return stack(found)
 
     start = edges.select(*by, F.col("dst").alias("node"), F.least("src", "dst").alias("value"))
     return settle(start, offers, scratch)

@@ -8,11 +8,10 @@ ever smaller pieces that the next pass handles all at once.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import stack
 from tallyhouse.graph.propagation import lowest_upstream, transfers, with_group_figures
 from tallyhouse.sources.scratch import Scratch
 
@@ -49,7 +48,7 @@ def _components(edges: DataFrame, n_edges: int, scratch: Scratch) -> DataFrame:
     while True:
         edges, n_edges = _trim(edges, n_edges, scratch)
         if not n_edges:
-            return reduce(DataFrame.unionByName, found)
+            return stack(found)
         both_ways = F.stack(F.lit(2), F.lit(True), "src", "dst", F.lit(False), "dst", "src")
         lanes = edges.select(both_ways.alias("forward", "src", "dst"))
         sides = scratch.keep(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import log_amount
 from tallyhouse.operators.settlement import has_status
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 
 # A spread below this is the noise of summing doubles, and the trait counts as constant.
@@ -29,20 +30,22 @@ def payer_profiles(payments: DataFrame) -> DataFrame:
     )
 
 
-def segment_payers(payments: DataFrame, n_segments: int = 5, attempts: int = 2) -> DataFrame:
+def segment_payers(payments: DataFrame, n_segments: int = 5, attempts: int = 3) -> DataFrame:
     """The payers' profiles with a ``segment``, from the best of several seeded fits."""
     profiles = materialize(payer_profiles(payments))
     traits = [F.log("n_payments"), F.log1p("n_payees"), F.col("log_amount"), F.col("failed_share")]
     moments = profiles.agg(*[F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits]).first()
-    if moments[0][0] is None:
-        return profiles.withColumn("segment", F.lit(0))
     scaled = [
-        (trait - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+        (trait - mean) / spread
         for trait, (mean, spread) in zip(traits, moments)
+        if (spread or 0) > _NO_SPREAD
     ]
+    if not scaled:
+        return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = [
-        KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-        for seed in range(attempts)
-    ]
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+
+    models = side_by_side(payments.sparkSession, fit, range(attempts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

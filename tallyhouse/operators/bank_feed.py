@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.rows import once
 from tallyhouse.operators.conform import conform
 from tallyhouse.schemas import BANK_FEED, names_of
 from tallyhouse.sources.bank_feed import feed_date
@@ -21,14 +22,15 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     Lines split at every comma: quotes and spaces are data, missing fields are null and extra
     fields are ignored.
     """
-    pieces = F.split("line", ",", len(BANK_FEED) + 1)
+    pieces = once(F.split("line", ",", len(BANK_FEED) + 1))
     raw = {field.name: F.get("pieces", index) for index, field in enumerate(BANK_FEED)}
-    bad_field = F.substring_index("bad_columns", ",", 1)
-    reason = F.when(bad_field.isin([f.name for f in BANK_FEED if f.pattern]), "not_integer").when(
-        bad_field.isNotNull(), "too_long"
+    is_phone = F.col("bad_field").isin([field.name for field in BANK_FEED if field.pattern])
+    reason = F.when(is_phone, "not_integer").when(~is_phone, "too_long")
+    return (
+        conform(lines.withColumn("pieces", pieces).withColumns(raw), BANK_FEED)
+        .withColumn("bad_field", once(F.substring_index("bad_columns", ",", 1)))
+        .select(*lines.columns, *raw, "bad_field", reason.alias("reason"))
     )
-    typed = conform(lines.withColumn("pieces", pieces).withColumns(raw), BANK_FEED)
-    return typed.select(*lines.columns, *raw, bad_field.alias("bad_field"), reason.alias("reason"))
 
 
 def readable_lines(parsed: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def parse_dated_feed(lines: DataFrame) -> DataFrame:
 
     A line without a name fits the layout but could match no bank, so it is refused here.
     """
-    dated = lines.withColumn("feed_date", feed_date(F.col("file_name"))).dropna(subset="feed_date")
+    dated = lines.withColumn("feed_date", once(feed_date(F.col("file_name")))).dropna(subset="feed_date")
     nameless = F.col("bank_name").isNull()
     verdict = {
         "bad_field": F.coalesce("bad_field", F.when(nameless, "bank_name")),

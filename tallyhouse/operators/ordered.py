@@ -9,24 +9,29 @@ into the plan: a task that is run again sees the same slices, and no result depe
 from __future__ import annotations
 
 import json
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal, localcontext
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.rows import once
+from tallyhouse.session import shuffle_width
+
 ROWS_PER_SLICE = 4_000_000
-MOST_SLICES = 20_000
+MOST_SLICES = 16_000
 SAMPLES_PER_SLICE = 20
 
 _SLICE = "_slice"
+_POSITION = "_position"
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
+# A row's non-null values by column name, as they stand in JSON.
+Record = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
@@ -34,48 +39,44 @@ class SlicedWindow:
 
     Start with ``over``, chain the ``with_`` methods and finish with ``rows``. All steps share one
     shuffle. The input is scanned several times, so keep an expensive one in scratch first.
+    ``cuts[n]`` holds the keys and order of the last row of slice n.
     """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: list[dict[str, Any]]
-    cut_array: Column
+    cuts: list[Record]
 
     @classmethod
     def over(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedWindow:
         """Slice the rows. No two rows of a group may be equal in all ``order`` columns."""
-        position = F.struct(*keys, *order)
-        positions = rows.select(position.alias("position"))
-        cuts = _sample_cuts(positions)
-        cut_array = _constant(cuts, positions.schema["position"].dataType)
-        sliced = rows.withColumn(_SLICE, _count_below(cut_array, len(cuts), position))
-        return cls(sliced, keys, order, cuts, cut_array)
+        placed = rows.withColumn(_POSITION, F.struct(*keys, *order))
+        cuts = _sample_cuts(placed.select(_POSITION))
+        return cls(_with_slice(placed, cuts).drop(_POSITION), keys, order, cuts)
 
     def with_previous(self, name: str) -> SlicedWindow:
         """Add a struct of the previous row's ``order`` columns, null on a group's first row."""
-        # A cut is the last row of its slice, and so the row before the next slice's first.
-        cut = F.get(self.cut_array, F.col(_SLICE) - 1)
-        across = F.when(self._in_group_of(cut), F.struct(*[cut[c].alias(c) for c in self.order]))
+        before = F.col(_SLICE) - 1
+        across = F.when(self._in_group_of_cut(before), self._cut(before, self.order))
         within = F.lag(F.struct(*self.order)).over(self._window())
         return replace(self, sliced=self.sliced.withColumn(name, F.coalesce(within, across)))
 
     def with_running_sum(self, **values: Column) -> SlicedWindow:
-        """Add the exact sum of each value up to this row, null while all values were null."""
-        carried = self._carried({name: F.sum(v) for name, v in values.items()}, _add)
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        within = self.sliced.withColumns({name: F.sum(v).over(so_far) for name, v in values.items()})
-        sums = {name: F.coalesce(F.col(name) + carried[name], name, carried[name]) for name in values}
-        return replace(self, sliced=within.withColumns(sums))
+        """Add the sum of each integer or decimal up to this row, null while all were null."""
+        carried = self._carried({name: F.sum(value) for name, value in values.items()}, _add)
+        within = {name: F.sum(value).over(self._so_far()) for name, value in values.items()}
+        before = F.col("_carried")
+        sums = {name: F.coalesce(F.col(name) + before[name], name, before[name]) for name in values}
+        summed = self.sliced.withColumns(within).withColumn("_carried", carried).withColumns(sums)
+        return replace(self, sliced=summed.drop("_carried"))
 
     def with_last_known(self, **values: Column) -> SlicedWindow:
         """Add the latest non-null of each value up to this row."""
         position = F.struct(*self.order)
         latest = {name: F.max_by(v, F.when(v.isNotNull(), position)) for name, v in values.items()}
         carried = self._carried(latest, lambda earlier, later: later)
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         known = {
-            name: F.coalesce(F.last(value, ignorenulls=True).over(so_far), carried[name])
+            name: F.coalesce(F.last(value, ignorenulls=True).over(self._so_far()), carried[name])
             for name, value in values.items()
         }
         return replace(self, sliced=self.sliced.withColumns(known))
@@ -87,16 +88,25 @@ class SlicedWindow:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
 
-    def _in_group_of(self, cut: Column) -> Column:
-        same_keys = [F.col(key).eqNullSafe(cut[key]) for key in self.keys]
-        return reduce(operator.and_, same_keys, cut.isNotNull())
+    def _so_far(self) -> WindowSpec:
+        return self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def _cut(self, number: Column, columns: Sequence[str]) -> Column:
+        """A struct of some columns of a cut, null if there is no such cut."""
+        records = [{name: cut.get(name) for name in columns} for cut in self.cuts]
+        return F.get(_constant(records, self.sliced.select(*columns).schema), number)
+
+    def _in_group_of_cut(self, number: Column) -> Column:
+        if not self.keys:
+            return number.between(0, len(self.cuts) - 1)
+        return self._cut(number, self.keys) == F.struct(*self.keys)
 
     def _carried(self, aggregates: dict[str, Column], combine: Callable[[Any, Any], Any]) -> Column:
         """A struct of the aggregates over the part of a row's group that lies in earlier slices."""
         summary = F.struct(*[value.alias(name) for name, value in aggregates.items()])
-        last_group = self.sliced.where(self._in_group_of(F.get(self.cut_array, F.col(_SLICE))))
-        tails = last_group.groupBy(_SLICE).agg(summary.alias("tail"))
-        tail_by_slice = dict(tails.select(_SLICE, F.to_json("tail", _JSON)).collect())
+        last_groups = self.sliced.where(self._in_group_of_cut(F.col(_SLICE)))
+        tails = last_groups.groupBy(_SLICE).agg(summary.alias("tail"))
+        tail_by_slice = dict(tails.select(_SLICE, F.to_json("tail", _JSON)).collect() if self.cuts else [])
 
         carried, previous_group = [{}], None
         for number, cut in enumerate(self.cuts):
@@ -108,8 +118,7 @@ class SlicedWindow:
             previous_group = group
 
         by_slice = _constant(carried, tails.schema["tail"].dataType)
-        continues = self._in_group_of(F.get(self.cut_array, F.col(_SLICE) - 1))
-        return F.when(continues, F.get(by_slice, F.col(_SLICE)))
+        return F.when(self._in_group_of_cut(F.col(_SLICE) - 1), F.get(by_slice, F.col(_SLICE)))
 
 
 def assign_ids(rows: DataFrame, name: str, order: Sequence[str], first_id: int) -> DataFrame:
@@ -118,28 +127,33 @@ def assign_ids(rows: DataFrame, name: str, order: Sequence[str], first_id: int)
     return ranked.withColumn(name, F.col(name) + (first_id - 1))
 
 
-def _sample_cuts(positions: DataFrame) -> list[dict[str, Any]]:
+def _sample_cuts(positions: DataFrame) -> list[Record]:
     """Evenly spaced positions, in order, from a sample whose size is bounded by MOST_SLICES."""
     n_rows = positions.count()
     if n_rows < SAMPLES_PER_SLICE:
         return []
-    n_tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Slices reach tasks by hash, so it takes a few per task to load the tasks evenly.
-    n_slices = min(max(4 * n_tasks, n_rows // ROWS_PER_SLICE), MOST_SLICES)
+    n_slices = min(max(4 * shuffle_width(positions.sparkSession), n_rows // ROWS_PER_SLICE), MOST_SLICES)
     sample = positions.sample(min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows), seed=0)
-    in_order = F.sort_array(F.collect_list("position"))
+    in_order = F.sort_array(F.collect_list(_POSITION))
     cuts = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     return _decode(sample.agg(F.to_json(cuts, _JSON)).first()[0])
 
 
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many items of a sorted array are smaller than the value, by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+def _with_slice(placed: DataFrame, cuts: list[Record]) -> DataFrame:
+    """Add the number of cuts below each row's position, found bit by bit by binary search.
 
-    steps = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    Each bit is a projection of its own that holds just the cuts it can meet, so the search is
+    compiled with the scan and the plan carries every cut once.
+    """
+    position_type = placed.schema[_POSITION].dataType
+    high_bits = F.col(_SLICE)
+    placed = placed.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = _constant(cuts[(1 << bit) - 1 :: 2 << bit], position_type)
+        is_above = F.when(F.get(pivots, high_bits) < F.col(_POSITION), 1).otherwise(0)
+        placed = placed.withColumn(_SLICE, 2 * high_bits + is_above)
+    return placed.withColumn(_SLICE, once(F.col(_SLICE)))
 
 
 def _add(left: int | Decimal, right: int | Decimal) -> int | Decimal:
@@ -152,6 +166,6 @@ def _decode(text: str) -> Any:
     return json.loads(text, parse_float=Decimal)
 
 
-def _constant(items: list[dict[str, Any]], item_type: T.DataType) -> Column:
+def _constant(records: list[Record], record_type: T.DataType) -> Column:
     """An array literal. Sent as JSON it is one expression, not one for every field of every item."""
-    return F.from_json(F.lit(json.dumps(items, default=str)), T.ArrayType(item_type), _JSON)
+    return F.from_json(F.lit(json.dumps(records, default=str)), T.ArrayType(record_type), _JSON)

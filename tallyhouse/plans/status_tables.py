@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import on_days
+from tallyhouse.functions.rows import stack
 from tallyhouse.operators.settlement import ROUTES, business_date, dated, routed
 from tallyhouse.schemas import PAYMENT_COLUMNS, PAYMENTS
 from tallyhouse.sources.store import Change, Store
@@ -32,8 +32,7 @@ class StatusTables:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all three tables for some or all days, with ``business_date`` and ``route``."""
-        parts = [t.read(days).withColumn("route", F.lit(route)) for route, t in self.by_route.items()]
-        return reduce(DataFrame.unionByName, parts)
+        return stack(t.read(days).withColumn("route", F.lit(route)) for route, t in self.by_route.items())
 
     def replace(self, payments: DataFrame, days: Collection[date]) -> None:
         """Make the days' routed payments the whole content of those days."""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import stack
 from tallyhouse.operators import audits, constraints, notices, repeats
 from tallyhouse.operators.name_matching import suggest_banks
 from tallyhouse.queries.common import LEDGER_CTE, new_office
 from tallyhouse.schemas import INPUT_TABLES
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import read_table
 
 # Table and column.
@@ -49,7 +49,7 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return _labelled(counts, table_name=table, column_name=column)
 
-    return reduce(DataFrame.unionByName, [check(*rule) for rule in REQUIRED])
+    return stack(side_by_side(spark, lambda rule: check(*rule), REQUIRED))
 
 
 NOT_NULL_VIOLATIONS_SQL = " UNION ALL ".join(
@@ -67,7 +67,7 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         orphans = constraints.orphan_keys(rows, column, parent_rows, parent_column)
         return _labelled(orphans, table_name=table, column_name=column)
 
-    return reduce(DataFrame.unionByName, [check(*rule) for rule in FOREIGN_KEYS])
+    return stack(check(*rule) for rule in FOREIGN_KEYS)
 
 
 FOREIGN_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
@@ -86,7 +86,7 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         stored, staged = (read_table(spark, data_dir, name) for name in tables)
         return _labelled(constraints.repeated_keys(stored, staged, key), key_name=key)
 
-    return reduce(DataFrame.unionByName, [check(*rule) for rule in UNIQUE_KEYS])
+    return stack(check(*rule) for rule in UNIQUE_KEYS)
 
 
 UNIQUE_KEY_VIOLATIONS_SQL = " UNION ALL ".join(

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ONE_DAY, business_day
 from tallyhouse.functions.money import debit, total
+from tallyhouse.functions.rows import literal_rows, stack
 from tallyhouse.operators.report_lines import DETAIL_HEADER, DETAIL_STEM, TOTALS_HEADER
 from tallyhouse.operators.settlement import bank_name
 from tallyhouse.plans import close
@@ -32,15 +32,18 @@ from tallyhouse.queries.common import (
     money_text_sql,
     new_office,
 )
+from tallyhouse.schemas import DAY, INTEGER, TEXT, Field
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import read_table
 
+_JOB_REPORTS = (Field("run_date", DAY), Field("job", TEXT), Field("outcome", TEXT), Field("n_rows", INTEGER))
+
 
 def status_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the three empty status tables, and describe their columns as read back."""
     status = new_office(spark).status
     status.create_like(read_table(spark, data_dir, "payments"))
-    described = [_describe(spark.read.parquet(t.path), t.name) for t in status.by_route.values()]
-    return reduce(DataFrame.unionByName, described)
+    return stack(_describe(spark.read.parquet(table.path), table.name) for table in status.by_route.values())
 
 
 STATUS_TABLES_SETUP_SQL = """
@@ -214,12 +217,13 @@ def morning_run(
     """Run several mornings, each from the input tables as they are, and report every job."""
     feed = feed_folder(new_office(spark), data_dir)
     payments = read_table(spark, data_dir, "payments")
-    rows = [
-        (run_date, report.job, report.outcome, report.n_rows)
-        for run_date in run_dates
-        for report in run_morning(new_office(spark).take_over(data_dir, "banks"), payments, feed, run_date)
-    ]
-    return spark.createDataFrame(rows, "run_date date, job string, outcome string, n_rows bigint")
+
+    def run(run_date: date) -> DataFrame:
+        reports = run_morning(new_office(spark).take_over(data_dir, "banks"), payments, feed, run_date)
+        rows = [(str(run_date), report.job, report.outcome, report.n_rows) for report in reports]
+        return literal_rows(spark, _JOB_REPORTS, rows)
+
+    return stack(side_by_side(spark, run, run_dates))
 
 
 MORNING_RUN_SQL = f"""

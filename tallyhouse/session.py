@@ -1,11 +1,17 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark session: the settings that the jobs are tuned for, and running work on it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Joins on an account, a bank or a branch count on hot keys being split at run time.
@@ -25,3 +31,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     builder = SparkSession.builder.appName("tallyhouse")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Do a few independent pieces of work at once, so that one's idle executors serve the others."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [piece.result() for piece in started]

@@ -10,8 +10,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import no_rows
 from tallyhouse.schemas import DAY, Field, names_of, struct_of
-from tallyhouse.sources.inputs import no_rows
 from tallyhouse.sources.store import Change, Store
 
 BUSINESS_DATE = "business_date"

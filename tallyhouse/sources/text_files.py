@@ -10,10 +10,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import no_rows
 from tallyhouse.functions.text import percent_decode
 from tallyhouse.schemas import INTEGER, TEXT, Field
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources.filesystem import FileSystem
-from tallyhouse.sources.inputs import no_rows
 
 # About 200 MB of report lines: what one task writes of a large file.
 LINES_PER_PART = 2_000_000
@@ -66,8 +67,10 @@ def stage_files(lines: DataFrame, folder: str) -> dict[str, str]:
     piece = F.col("part") if mounted or fs.can_concat(folder) else F.lit(0)
     # Spark would escape each percent sign again, which makes long names too long.
     key = F.concat_ws("-", piece, F.translate("file_name", "%", "~"))
-    ordered = lines.withColumn("k", key).repartition("k").sortWithinPartitions("k", "part", "position")
-    ordered.select("k", "line").write.partitionBy("k").text(folder, compression="none", lineSep="\n")
+    # A fixed width, since small files cost by their number and would be merged by their bytes.
+    spread = lines.withColumn("k", key).repartition(shuffle_width(spark), "k")
+    ordered = spread.sortWithinPartitions("k", "part", "position").select("k", "line")
+    ordered.write.partitionBy("k").text(folder, compression="none", lineSep="\n")
 
     files = _parts_by_file(fs, folder)
     divided = [parts for parts in files.values() if len(parts) > 1]
