@@ -29,7 +29,7 @@ def flow_scores(payments: DataFrame, tolerance: float = 9e-4) -> DataFrame:
         links = scratch.keep(transfers(payments).groupBy("src", "dst").agg(F.count("*").alias("n")))
         payers = scratch.keep(links.groupBy("src").agg(F.sum("n").alias("n_paid")))
         share = (DAMPING * F.col("n") / F.col("n_paid")).alias("share")
-        shares = links.join(payers, "src").select("src", "dst", share)
+        shares = scratch.keep(links.join(payers, "src").select("src", "dst", share))
         # Most payees never pay. They need no part in the loop and get their due after it.
         among_payers = scratch.keep(shares.join(payers.select(F.col("src").alias("dst")), "dst"))
 

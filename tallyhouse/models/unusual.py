@@ -19,12 +19,15 @@ from tallyhouse.operators.settlement import previous_day
 from tallyhouse.sources.scratch import Scratch, materialize
 
 HABITS = ("payee", "bank", "hour")
-SIGNALS = ("amount", *HABITS, "payer")
 HOURS_PER_PART_OF_DAY = 6
 
 # What everybody does counts as this many payments of each payer's own.
 PRIOR_PAYMENTS = 3
 
+# Amounts have heavy tails however long the history, and paying too little puts less at risk.
+MOST_DEGREES_OF_FREEDOM = 10
+SMALL_AMOUNT_WEIGHT = 0.5
+
 # A payer who is not among the accounts is as surprising as a chance of one in twenty.
 UNLISTED_PAYER_SURPRISE = 3.0
 
@@ -37,20 +40,25 @@ def rank_unusual(payments: DataFrame, accounts: DataFrame, run_date: date) -> Da
     with Scratch(payments.sparkSession) as scratch:
         day = previous_day(payments, run_date).select(*_SHOWN)
         earlier = payments.where(F.col("tran_date") < midnight(business_day(run_date)))
-        listed = accounts.select(F.col("account_no").alias(_PAYER), F.lit(0.0).alias("payer_surprise"))
-        surprises = (
-            _with_amount_surprise(day, earlier, scratch)
-            .join(listed, _PAYER, "left")
-            .join(_habit_surprises(day, earlier, scratch), "tran_id")
-            .fillna({"payer_surprise": UNLISTED_PAYER_SURPRISE, "amount_surprise": 0.0})
-        )
-        parts = {signal: F.round(f"{signal}_surprise", 6) for signal in SIGNALS}
+        sizes = scratch.keep(_size_sums(earlier))
+        seen = scratch.keep(_times_chosen(earlier))
+        profiles = scratch.keep(_profiles(day, sizes, seen, accounts))
+
+        parts = {
+            "amount": _amount_surprise(sizes),
+            **{habit: _habit_surprise(habit) for habit in HABITS},
+            "payer": F.when(F.col("is_listed"), 0.0).otherwise(UNLISTED_PAYER_SURPRISE),
+        }
+        parts = {name: F.round(F.coalesce(part, F.lit(0.0)), 6) for name, part in parts.items()}
         labelled = [F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()]
         scored = materialize(
-            surprises.select(
+            _with_times_chosen(day, seen)
+            .join(profiles, _PAYER, "left")
+            .fillna(0, subset=sizes.columns[1:])
+            .select(
                 *_SHOWN,
                 "n_earlier",
-                *[part.alias(f"{signal}_surprise") for signal, part in parts.items()],
+                *[part.alias(f"{name}_surprise") for name, part in parts.items()],
                 F.round(sum(parts.values()), 6).alias("score"),
                 F.greatest(*labelled)["name"].alias("main_signal"),
             )
@@ -59,59 +67,64 @@ def rank_unusual(payments: DataFrame, accounts: DataFrame, run_date: date) -> Da
     return assign_ids(descending, "rank", ["descending", "tran_id"], 1).select("rank", *scored.columns)
 
 
-def _with_amount_surprise(day: DataFrame, earlier: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``n_earlier`` and the surprise of the amount's logarithm under a Student's t law."""
-    size = log_amount()
-    sums = scratch.keep(
-        earlier.groupBy(_PAYER).agg(
-            F.count("*").alias("n_earlier"),
-            F.count(size).alias("n"),
-            F.sum(size).alias("sum"),
-            F.sum(size * size).alias("squares"),
+def _choices() -> dict[str, Column]:
+    """What a payment chose for each habit. Hashing makes null a choice like any other."""
+    part_of_day = F.floor(F.hour("tran_date") / HOURS_PER_PART_OF_DAY)
+    return dict(zip(HABITS, map(F.xxhash64, ("tran_to_account", "tran_to_bank", part_of_day))))
+
+
+def _times_chosen(earlier: DataFrame) -> DataFrame:
+    choices = earlier.withColumns(_choices()).unpivot(_PAYER, list(HABITS), "habit", "choice")
+    return choices.groupBy(_PAYER, "habit", "choice").agg(F.count("*").alias("times"))
+
+
+def _with_times_chosen(day: DataFrame, seen: DataFrame) -> DataFrame:
+    rows = day.withColumns(_choices())
+    for habit in HABITS:
+        times = seen.where(F.col("habit") == habit).select(
+            _PAYER, F.col("choice").alias(habit), F.col("times").alias(f"{habit}_times")
         )
+        rows = rows.join(times, [_PAYER, habit], "left")
+    return rows
+
+
+def _size_sums(earlier: DataFrame) -> DataFrame:
+    size = log_amount()
+    return earlier.groupBy(_PAYER).agg(
+        F.count("*").alias("n_earlier"),
+        F.count(size).alias("n_sizes"),
+        F.sum(size).alias("size_sum"),
+        F.sum(size * size).alias("square_sum"),
     )
-    overall = [F.try_divide(F.sum(name), F.sum("n")) for name in ("sum", "squares")]
-    common_mean, common_square = (F.lit(value).cast("double") for value in sums.agg(*overall).first())
 
-    weight = F.col("n") + PRIOR_PAYMENTS
-    mean = (F.col("sum") + PRIOR_PAYMENTS * common_mean) / weight
-    variance = (F.col("squares") + PRIOR_PAYMENTS * common_square) / weight - mean * mean
-    # The floor keeps a payer of one fixed amount from looking wild over a few percent.
-    squared_distance = F.pow(size - mean, 2) / F.greatest(variance, F.lit(0.01))
-    freedom = F.least(weight, F.lit(10))
-    surprise = (freedom + 1) / 2 * F.log1p(squared_distance / freedom)
-    return (
-        day.join(sums, _PAYER, "left")
-        .fillna(0, subset=sums.columns[1:])
-        .select(*day.columns, "n_earlier", surprise.alias("amount_surprise"))
+
+def _profiles(day: DataFrame, sizes: DataFrame, seen: DataFrame, accounts: DataFrame) -> DataFrame:
+    """All that is known about each of the day's payers, so that payments join on the payer once."""
+    is_one_off = F.col("times") == 1
+    one_offs = seen.groupBy(_PAYER).agg(
+        *[F.count_if(is_one_off & (F.col("habit") == habit)).alias(f"{habit}_one_offs") for habit in HABITS]
     )
+    listed = accounts.select(F.col("account_no").alias(_PAYER), F.lit(True).alias("is_listed"))
+    payers = day.select(_PAYER).distinct()
+    return payers.join(sizes, _PAYER, "left").join(one_offs, _PAYER, "left").join(listed, _PAYER, "left")
 
 
-def _habit_surprises(day: DataFrame, earlier: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per ``tran_id``, the surprise of its payee, bank and part of the day.
+def _habit_surprise(habit: str) -> Column:
+    """The chance of something new is the share of the payer's choices that were made only once."""
+    as_rare = F.coalesce(f"{habit}_times", F.lit(0)) + F.col(f"{habit}_one_offs") + 1
+    return F.greatest(F.log((F.col("n_earlier") + 1) / as_rare), F.lit(0.0))
 
-    The chance of something new is the share of the payer's choices that were made only once.
-    """
-    habit = [_PAYER, "habit"]
-    of_these_payers = earlier.join(scratch.keep(day.select(_PAYER).distinct()), _PAYER, "left_semi")
-    seen = scratch.keep(_choices(of_these_payers).groupBy(*habit, "choice").agg(F.count("*").alias("times")))
-    totals = scratch.keep(
-        seen.groupBy(*habit).agg(F.sum("times").alias("n"), F.count_if(F.col("times") == 1).alias("one_offs"))
-    )
-    surprise = F.greatest(F.log((F.col("n") + 1) / (F.col("times") + F.col("one_offs") + 1)), F.lit(0.0))
-    return (
-        _choices(day)
-        .join(seen, [*habit, "choice"], "left")
-        .join(totals, habit, "left")
-        .fillna(0, subset=["times", "n", "one_offs"])
-        .groupBy("tran_id")
-        .agg(*[F.max(F.when(F.col("habit") == name, surprise)).alias(f"{name}_surprise") for name in HABITS])
-    )
 
+def _amount_surprise(sizes: DataFrame) -> Column:
+    """The surprise of the amount's logarithm under a Student's t law fitted to the payer."""
+    overall = [F.try_divide(F.sum(name), F.sum("n_sizes")) for name in ("size_sum", "square_sum")]
+    common_mean, common_square = (F.lit(value).cast("double") for value in sizes.agg(*overall).first())
 
-def _choices(payments: DataFrame) -> DataFrame:
-    """One row per payment and habit. Choices are hashed, which makes null a choice like any other."""
-    part_of_day = F.floor(F.hour("tran_date") / HOURS_PER_PART_OF_DAY)
-    choices = [F.col("tran_to_account"), F.col("tran_to_bank"), part_of_day]
-    hashed = payments.withColumns({name: F.xxhash64(choice) for name, choice in zip(HABITS, choices)})
-    return hashed.unpivot(["tran_id", _PAYER], list(HABITS), "habit", "choice")
+    weight = F.col("n_sizes") + PRIOR_PAYMENTS
+    mean = (F.col("size_sum") + PRIOR_PAYMENTS * common_mean) / weight
+    variance = (F.col("square_sum") + PRIOR_PAYMENTS * common_square) / weight - mean * mean
+    # The floor keeps a payer of one fixed amount from looking wild over a few percent.
+    squared_distance = F.pow(log_amount() - mean, 2) / F.greatest(variance, F.lit(0.01))
+    freedom = F.least(weight, F.lit(MOST_DEGREES_OF_FREEDOM))
+    surprise = (freedom + 1) / 2 * F.log1p(squared_distance / freedom)
+    return surprise * F.when(log_amount() < mean, SMALL_AMOUNT_WEIGHT).otherwise(1.0)

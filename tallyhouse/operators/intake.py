@@ -1,7 +1,7 @@
 """From requests to ledger rows and notices.
 
-A ``check_`` function returns one row per request with a ``fault`` that is null if the request is
-acceptable. Faulty requests never stop the others.
+A ``check_`` function gives each request a ``fault`` that is null if the request is acceptable.
+Faulty requests never stop the others.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.conform import conform
 from tallyhouse.schemas import INTEGER, PAYMENTS, TEXT, Field
 
+# What all deliveries of one request have in common. The id alone would do; the time tells where to
+# look for an earlier delivery.
+REQUEST_KEY = ["request_id", "requested_at"]
+
 # Each request column that the ledger limits, and the ledger column that it goes to.
 _LEDGER_COLUMN = {
     "amount": "tran_amount",
@@ -32,6 +36,11 @@ _STORABLE_REQUEST = (
 )
 
 
+def without_copies(requests: DataFrame) -> DataFrame:
+    """Each request once, however often it was delivered."""
+    return requests.dropDuplicates(REQUEST_KEY)
+
+
 def conform_payment_requests(requests: DataFrame) -> DataFrame:
     """Fit requests to the ledger's scales and widths, naming the misfits in ``bad_columns``."""
     return conform(requests, _STORABLE_REQUEST)
@@ -51,7 +60,7 @@ def resolve_types(requests: DataFrame, tran_types: DataFrame) -> DataFrame:
 
 
 def check_payment_requests(requests: DataFrame, tran_types: DataFrame) -> DataFrame:
-    """Each request once, in the ledger's columns but without an id.
+    """The requests in the ledger's columns but without an id.
 
     A value that cannot be stored and an ambiguous type name are faults. An unknown type name is
     not, and accounts, banks and status codes are taken on trust.
@@ -61,7 +70,7 @@ def check_payment_requests(requests: DataFrame, tran_types: DataFrame) -> DataFr
         F.concat(F.lit("value too large for "), "bad_columns"),
         F.when(F.col("n_types") > 1, "type name fits several types"),
     )
-    checked = resolve_types(conform_payment_requests(requests), tran_types).select(
+    return resolve_types(conform_payment_requests(requests), tran_types).select(
         "request_id",
         F.col("requested_at").alias("tran_date"),
         F.col("from_account").alias("tran_from_account"),
@@ -70,7 +79,6 @@ def check_payment_requests(requests: DataFrame, tran_types: DataFrame) -> DataFr
         "tran_type_id",
         empty_to_null(faults).alias("fault"),
     )
-    return checked.dropDuplicates(["request_id"])
 
 
 def fill_contacts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -94,12 +102,12 @@ def fill_contacts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def check_notice_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each request once, in the columns of a notice but without an id.
+    """The requests in the columns of a notice but without an id.
 
     A missing or unknown account is a fault even if the request brings both contacts. A known
     account without contacts is not.
     """
-    return fill_contacts(requests.dropDuplicates(["request_id"]), accounts).select(
+    return fill_contacts(requests, accounts).select(
         "request_id",
         F.col("requested_at").alias("not_date"),
         "account_no",

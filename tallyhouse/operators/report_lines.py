@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ TOTALS_HEADER = "BANK_NAME,TOTAL_TRAN_AMOUNT"
 DETAIL_STEM = "TRAN_DTLS"
 DETAIL_HEADER = ",".join(PAYMENT_COLUMNS)
 
+_DETAIL_FILE_KEY = ["business_date", "route", "tran_to_bank"]
 _ROOM_FOR_BANK = LONGEST_FILE_NAME - len(f"_SUCCESS_{DETAIL_STEM}_{FILE_DATE_PATTERN}.CSV")
 _DIGEST_LENGTH = 32
 _BANK_FIELD = rf'\A(?:[^,]*,){{{PAYMENT_COLUMNS.index("tran_to_bank")}}}((?:"[^"]*")+|[^,]*)'
@@ -46,40 +47,49 @@ def detail_line(quoted: bool, date_pattern: str = REPORT_DATE_PATTERN) -> Column
     return join_fields(*fields)
 
 
-def detail_file_name(bank: Column, route: Column, business_date: Column) -> Column:
-    """The name of a bank's detail file.
+def detail_files(status_rows: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``n_rows`` per day, route and bank. Payments without a bank get no file.
 
     The bank is percent-encoded, so no spelling can leave the folder or meet another's file. One
     that is then too long for any file system is shortened and marked with its digest.
     """
+    bank = F.col("tran_to_bank")
     encoded = percent_encode(bank)
-    start = F.substring(encoded, 1, _ROOM_FOR_BANK - _DIGEST_LENGTH - 1)
-    shortened = F.concat_ws("-", start, F.md5(bank))
-    stem = F.when(F.length(encoded) <= _ROOM_FOR_BANK, encoded).otherwise(shortened)
-    return _file_name(F.concat_ws("_", stem, route, F.lit(DETAIL_STEM)), business_date)
+    shortened = F.concat_ws("-", F.substring(encoded, 1, _ROOM_FOR_BANK - _DIGEST_LENGTH - 1), F.md5(bank))
+    bank_text = F.when(F.length(encoded) <= _ROOM_FOR_BANK, encoded).otherwise(shortened)
+    return (
+        status_rows.where(bank != "")
+        .groupBy(*_DETAIL_FILE_KEY)
+        .agg(F.count("*").alias("n_rows"))
+        .select("*", _file_name(F.concat_ws("_", bank_text, "route", F.lit(DETAIL_STEM))))
+    )
 
 
-def detail_records(status_rows: DataFrame) -> DataFrame:
-    """One record per payment of the status tables. A payment without a bank is in no file."""
-    bank = F.col("tran_to_bank")
-    return status_rows.where(bank != "").select(
-        detail_file_name(bank, F.col("route"), F.col("business_date")).alias("file_name"),
+def detail_records(status_rows: DataFrame, files: DataFrame, lines_per_part: int) -> DataFrame:
+    """Each payment's line in one of the ``detail_files``. A large file's lines are dealt into parts."""
+    part = F.pmod(F.xxhash64("tran_id"), F.ceil(F.col("n_rows") / lines_per_part))
+    return status_rows.join(files, _DETAIL_FILE_KEY).select(
+        "file_name",
+        part.alias("part"),
         F.col("tran_id").alias("position"),
         detail_line(quoted=True).alias("line"),
     )
 
 
-def totals_records(success_rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One record per day and bank, and a null line per day so that an empty day has its file."""
-    records = bank_totals(success_rows, "business_date").select(
-        "business_date",
-        F.coalesce("bank_name", F.lit("")).alias("position"),
-        join_fields(csv_field(F.col("bank_name")), money_text(F.col("total_tran_amount"))).alias("line"),
-    )
+def totals_files(spark: SparkSession, days: Sequence[date]) -> DataFrame:
+    """The ``file_name`` of each day's totals, which even a day without payments has."""
     each_day = F.explode(F.array(*map(day_of, days))).alias("business_date")
-    placeholders = success_rows.sparkSession.range(1, numPartitions=1).select(each_day)
-    return records.unionByName(placeholders, allowMissingColumns=True).select(
-        _file_name(F.lit(TOTALS_STEM), F.col("business_date")).alias("file_name"), "position", "line"
+    return spark.range(1, numPartitions=1).select(each_day).select(_file_name(F.lit(TOTALS_STEM)))
+
+
+def totals_records(success_rows: DataFrame) -> DataFrame:
+    """Each bank's line in its day's totals file, in order of name."""
+    line = join_fields(csv_field(F.col("bank_name")), money_text(F.col("total_tran_amount")))
+    return bank_totals(success_rows, "business_date").select(
+        _file_name(F.lit(TOTALS_STEM)),
+        F.lit(0).alias("part"),
+        F.coalesce("bank_name", F.lit("")).alias("position"),
+        line.alias("line"),
     )
 
 
@@ -136,6 +146,6 @@ def records_of(lines: DataFrame) -> DataFrame:
     return records.drop("record")
 
 
-def _file_name(stem: Column, business_date: Column) -> Column:
-    run_date = F.date_format(F.date_add(business_date, 1), FILE_DATE_PATTERN)
-    return F.concat(stem, F.lit("_"), run_date, F.lit(".CSV"))
+def _file_name(stem: Column) -> Column:
+    run_date = F.date_format(F.date_add("business_date", 1), FILE_DATE_PATTERN)
+    return F.concat(stem, F.lit("_"), run_date, F.lit(".CSV")).alias("file_name")

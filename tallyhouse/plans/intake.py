@@ -17,11 +17,13 @@ from tallyhouse.functions.dates import on_days
 from tallyhouse.functions.money import total
 from tallyhouse.operators.error_log import Module, log_entries
 from tallyhouse.operators.intake import (
+    REQUEST_KEY,
     accepted,
     check_notice_requests,
     check_outcome_notices,
     check_payment_requests,
     rejected,
+    without_copies,
 )
 from tallyhouse.operators.ordered import assign_ids
 from tallyhouse.operators.settlement import previous_day
@@ -29,7 +31,7 @@ from tallyhouse.plans.office import NOTIFICATION_INGEST, OUTCOME_NOTICES, PAYMEN
 from tallyhouse.schemas import NOTIFICATIONS, names_of
 from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.store import Change
-from tallyhouse.sources.tables import NumberedTable, days_in
+from tallyhouse.sources.tables import NumberedTable
 
 
 def ingest_payments(office: BackOffice, requests: DataFrame, tran_types: DataFrame) -> DataFrame:
@@ -132,14 +134,18 @@ def _record(office: BackOffice, checked: DataFrame, table: NumberedTable, module
 
 
 def _unseen(office: BackOffice, requests: DataFrame, table: NumberedTable, module: Module) -> DataFrame:
-    """Drop requests that were stored or logged before.
+    """Each request once, unless it was stored or logged before.
 
-    Copies of a request share its time, so only the days of these requests are searched.
+    Only the requests' own days are opened, and the span of their ids lets Parquet skip most of those.
     """
-    days = days_in(requests, "requested_at")
+    spans = requests.groupBy(F.to_date("requested_at")).agg(F.min("request_id"), F.max("request_id")).collect()
+    if not spans:
+        return requests
+    days, lowest, highest = zip(*spans)
     stored = table.read(days).select("request_id", F.col(table.time_column).alias("requested_at"))
     logged = _logged_requests(office, module).where(on_days("requested_at", days))
-    return requests.join(stored.unionByName(logged), ["request_id", "requested_at"], "left_anti")
+    seen = stored.unionByName(logged).where(F.col("request_id").between(min(lowest), max(highest)))
+    return without_copies(requests).join(seen, REQUEST_KEY, "left_anti")
 
 
 def _logged_requests(office: BackOffice, module: Module) -> DataFrame:

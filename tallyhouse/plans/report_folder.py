@@ -15,17 +15,22 @@ from tallyhouse.operators.report_lines import (
     DETAIL_STEM,
     TOTALS_HEADER,
     TOTALS_STEM,
+    detail_files,
     detail_records,
     records_of,
+    totals_files,
     totals_records,
 )
 from tallyhouse.operators.settlement import ROUTES
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Change, Store
-from tallyhouse.sources.text_files import LINES_PER_PART, read_lines, spread_over_parts, stage_files
+from tallyhouse.sources.text_files import LINES_PER_PART, read_lines, stage_files, with_headers
 
 # Called with a report's name as soon as the whole file is there, for instance to send it on.
 OnFile = Callable[[str], None]
 
+_DETAIL_STEMS = f"[^_]+_(?:{'|'.join(ROUTES.values())})_{DETAIL_STEM}"
+
 
 class ReportFolder:
     """``reports/`` in a store. It only ever holds whole files under their final names."""
@@ -39,17 +44,18 @@ class ReportFolder:
         self, success_rows: DataFrame, days: Sequence[date], on_file: OnFile | None = None
     ) -> None:
         """Write each day's totals file, which has one line per bank."""
-        records = totals_records(success_rows, days)
-        whole = records.withColumn("part", F.lit(0))
-        self._replace(whole, TOTALS_HEADER, TOTALS_STEM, days, on_file)
+        files = totals_files(self._store.spark, days)
+        lines = with_headers(totals_records(success_rows), files, TOTALS_HEADER)
+        self._replace(lines, TOTALS_STEM, days, on_file)
 
     def write_details(
         self, status_rows: DataFrame, days: Sequence[date], on_file: OnFile | None = None
     ) -> None:
         """Write the days' detail files, and withdraw those of theirs that have no rows any more."""
-        records = spread_over_parts(detail_records(status_rows), self._lines_per_part)
-        stems = f"[^_]+_(?:{'|'.join(ROUTES.values())})_{DETAIL_STEM}"
-        self._replace(records, DETAIL_HEADER, stems, days, on_file)
+        with Scratch(self._store.spark) as scratch:
+            files = scratch.keep(detail_files(status_rows))
+            records = detail_records(status_rows, files, self._lines_per_part)
+            self._replace(with_headers(records, files, DETAIL_HEADER), _DETAIL_STEMS, days, on_file)
 
     def totals(self, run_date: date | None = None) -> DataFrame:
         """The records of the totals files of one or every run date, headers included."""
@@ -67,13 +73,8 @@ class ReportFolder:
         names = f"{stem}_{file_stamp(run_date) if run_date else '??_??_????'}.CSV"
         return records_of(read_lines(self._store.spark, self.path, names))
 
-    def _replace(
-        self, records: DataFrame, header: str, stems: str, days: Sequence[date], on_file: OnFile | None
-    ) -> None:
-        """Make the records' files the only ones of these days whose names match ``stems``."""
-        headers = records.select("file_name", F.lit(0).alias("part"), F.lit(header).alias("line"))
-        # A header has no position, and nulls sort first.
-        lines = records.unionByName(headers.distinct(), allowMissingColumns=True).dropna(subset="line")
+    def _replace(self, lines: DataFrame, stems: str, days: Sequence[date], on_file: OnFile | None) -> None:
+        """Make the lines' files the only ones of these days whose names match the pattern ``stems``."""
         stamps = {file_stamp(day + ONE_DAY) for day in days}
         report_name = re.compile(rf"{stems}_(.+)\.CSV")
         with Change(self._store) as change:

@@ -119,8 +119,11 @@ def error_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     notices = intake.check_notice_requests(
         read_table(spark, data_dir, "notification_requests"), read_table(spark, data_dir, "accounts")
     )
-    entries = reject_entries(payments, PAYMENT_INGEST, "tran_date")
-    office.error_log.append(entries.unionByName(reject_entries(notices, NOTIFICATION_INGEST, "not_date")))
+    entries = reject_entries(payments, PAYMENT_INGEST, "tran_date").unionByName(
+        reject_entries(notices, NOTIFICATION_INGEST, "not_date")
+    )
+    # Copies of a request give equal entries, so only the few rejects need a shuffle.
+    office.error_log.append(entries.distinct())
     return office.error_log.read()
 
 

@@ -41,16 +41,10 @@ def locate_lines(scan: DataFrame) -> DataFrame:
     )
 
 
-def spread_over_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """Add a ``part`` that scatters the lines of a large file; other files have only part 0."""
-    sizes = lines.groupBy("file_name").agg(F.ceil(F.count("*") / lines_per_part).alias("n_parts"))
-    # There are fewer large files than tasks that write them, so their list is small.
-    large = sizes.where(F.col("n_parts") > 1).collect()
-    if not large:
-        return lines.withColumn("part", F.lit(0))
-    n_parts = F.broadcast(lines.sparkSession.createDataFrame(large, sizes.schema))
-    part = F.coalesce(F.pmod(F.xxhash64("position"), F.col("n_parts")), F.lit(0))
-    return lines.join(n_parts, "file_name", "left").withColumn("part", part).drop("n_parts")
+def with_headers(lines: DataFrame, files: DataFrame, header: str) -> DataFrame:
+    """Add a first line to each of the files. It has no position, and nulls sort first."""
+    headers = files.select("file_name", F.lit(0).alias("part"), F.lit(header).alias("line"))
+    return lines.unionByName(headers, allowMissingColumns=True)
 
 
 def stage_files(lines: DataFrame, folder: str) -> dict[str, str]:
@@ -66,7 +60,7 @@ def stage_files(lines: DataFrame, folder: str) -> dict[str, str]:
     mounted = fs.qualify(folder).startswith("file:")
     piece = F.col("part") if mounted or fs.can_concat(folder) else F.lit(0)
     # Spark would escape each percent sign again, which makes long names too long.
-    key = F.concat_ws("-", piece, F.translate("file_name", "%", "~"))
+    key = F.concat_ws("-", piece, F.replace("file_name", F.lit("%"), F.lit("~")))
     # A fixed width, since small files cost by their number and would be merged by their bytes.
     spread = lines.withColumn("k", key).repartition(shuffle_width(spark), "k")
     ordered = spread.sortWithinPartitions("k", "part", "position").select("k", "line")
