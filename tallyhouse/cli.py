@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import business_day
 from tallyhouse.plans import bank_refresh, bulk_load, close, intake
@@ -24,6 +25,10 @@ from tallyhouse.queries.common import new_office
 from tallyhouse.session import build_session
 from tallyhouse.sources.bank_feed import read_feed
 from tallyhouse.sources.inputs import read_table
+from tallyhouse.streaming.inbox import drain, watch_feed, watch_table
+from tallyhouse.streaming.intake import feed_intake, notice_intake, payment_intake
+from tallyhouse.streaming.monitors import live_error_bursts, live_failure_rates, live_notice_pairs
+from tallyhouse.streaming.settlement import live_split, live_totals
 
 Job = Callable[[BackOffice, argparse.Namespace], int | None]
 
@@ -87,7 +92,21 @@ def catch_up_banks(office: BackOffice, args: argparse.Namespace) -> None:
     bank_refresh.catch_up(office, read_feed(office.spark, _feed(office, args)))
 
 
+def watch(office: BackOffice, args: argparse.Namespace) -> None:
+    """Run a streaming job on what has landed in the inbox or, with --every, until it is stopped."""
+    writer = _stream_writer(office, args)
+    if args.every:
+        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+    else:
+        drain(writer)
+
+
+_STREAMS = ("payments", "notices", "banks", "split", "totals", "failures", "notice-pairs", "error-bursts")
+
 _OPTIONS = {
+    "stream": {"choices": _STREAMS},
+    "--inbox": {"required": True, "help": "has a folder per table, such as payments or bank_feed"},
+    "--every": {"type": int, "metavar": "SECONDS"},
     "--input": {"required": True, "help": "the folder of input tables"},
     "--output": {"required": True, "help": "the back office's folder"},
     "--run-date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -106,6 +125,7 @@ _JOBS: dict[Job, Sequence[str]] = {
     load_payments: (),
     load_accounts: (),
     catch_up_banks: ("--feed",),
+    watch: ("stream", "--inbox", "--every"),
 }
 
 
@@ -146,6 +166,33 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stream_writer(office: BackOffice, args: argparse.Namespace) -> DataStreamWriter:
+    def landing(name: str) -> DataFrame:
+        return watch_table(office.spark, f"{args.inbox}/{name}", name)
+
+    match args.stream:
+        case "payments":
+            office.take_over(args.input, "payments")
+            return payment_intake(office, landing("payment_requests"), *_inputs(office, args, "tran_types"))
+        case "notices":
+            office.take_over(args.input, "notifications", "accounts")
+            return notice_intake(office, landing("notification_requests"), office.accounts.read())
+        case "banks":
+            office.take_over(args.input, "banks")
+            return feed_intake(office, watch_feed(office.spark, f"{args.inbox}/bank_feed"))
+        case "split":
+            return live_split(office, landing("payments"))
+        case "totals":
+            return live_totals(office, landing("payments"))
+        case "failures":
+            return live_failure_rates(office, landing("payments"))
+        case "notice-pairs":
+            return live_notice_pairs(office, landing("payments"), landing("notifications"))
+        case "error-bursts":
+            return live_error_bursts(office, landing("error_log"))
+    raise ValueError(f"no streaming job is called {args.stream!r}")
+
+
 def _inputs(office: BackOffice, args: argparse.Namespace, *names: str) -> list[DataFrame]:
     return [read_table(office.spark, args.input, name) for name in names]
 

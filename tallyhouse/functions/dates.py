@@ -13,6 +13,9 @@ from tallyhouse.schemas import TIME
 
 ONE_DAY = timedelta(days=1)
 
+# The hour of the morning at which the day before is closed.
+CLOSING_HOUR = 6
+
 # How a day is written in file names (16_01_2024) and, in capitals, in report lines (15-JAN-24).
 FILE_DATE_PATTERN = "dd_MM_yyyy"
 REPORT_DATE_PATTERN = "dd-MMM-yy"

@@ -50,12 +50,12 @@ def parse_dated_feed(lines: DataFrame) -> DataFrame:
     """
     dated = lines.withColumn("feed_date", once(feed_date(F.col("file_name")))).dropna(subset="feed_date")
     nameless = F.col("bank_name").isNull()
-    verdict = {
+    refusal = {
         "bad_field": F.coalesce("bad_field", F.when(nameless, "bank_name")),
         "reason": F.coalesce("reason", F.when(nameless, "missing")),
     }
     emails = {"email_id_1": "email_1", "email_id_2": "email_2"}
-    return parse_feed(dated).withColumns(verdict).withColumnsRenamed(emails)
+    return parse_feed(dated).withColumns(refusal).withColumnsRenamed(emails)
 
 
 def file_summaries(parsed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import ascii_upper
 from tallyhouse.operators.ordered import assign_ids
 from tallyhouse.schemas import FIRST_BANK_ID
 from tallyhouse.sources.scratch import Keep, materialize
@@ -83,3 +84,25 @@ def bank_versions(lines: DataFrame) -> DataFrame:
             *DETAILS,
         )
     )
+
+
+def namesakes(master: DataFrame) -> DataFrame:
+    """The names that stand on several master rows, once padding and ASCII case are ignored.
+
+    A feed line overwrites every row of its exact spelling and misses the others, so these rows
+    either lose what told them apart or drift apart.
+    """
+    variants = (
+        master.where(F.col("bank_name").isNotNull())
+        .groupBy(ascii_upper(F.trim("bank_name")).alias("common_name"), "bank_name", *DETAILS)
+        .agg(F.count("*").alias("n_rows"), F.min("bank_id").alias("bank_id"))
+    )
+    return (
+        variants.groupBy("common_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_variants"),
+            F.min("bank_id").alias("first_bank_id"),
+        )
+        .where(F.col("n_rows") > 1)
+    )

@@ -70,6 +70,12 @@ class SlicedWindow:
         summed = self.sliced.withColumns(within).withColumn("_carried", carried).withColumns(sums)
         return replace(self, sliced=summed.drop("_carried"))
 
+    def with_running_max(self, **values: Column) -> SlicedWindow:
+        """Add the largest of each integer or decimal up to this row."""
+        carried = self._carried({name: F.max(value) for name, value in values.items()}, max)
+        peaks = {name: F.greatest(F.max(v).over(self._so_far()), carried[name]) for name, v in values.items()}
+        return replace(self, sliced=self.sliced.withColumns(peaks))
+
     def with_last_known(self, **values: Column) -> SlicedWindow:
         """Add the latest non-null of each value up to this row."""
         position = F.struct(*self.order)

@@ -1,37 +1,51 @@
-"""Payments that repeat one another: double submits, and retries after a failure."""
+"""Rows that repeat one another: double submits, double notices and retries after a failure."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import seconds_between
 from tallyhouse.operators.as_of import next_events
+from tallyhouse.operators.notices import MATCH_KEYS
 from tallyhouse.operators.ordered import SlicedWindow
 from tallyhouse.operators.settlement import has_status, successful
 
 ALIKE = ["tran_from_account", "tran_to_account", "tran_amount"]
 
 
-def double_submits(payments: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """Successful or pending payments that closely follow one of the same accounts and amount."""
-    order = ["tran_date", "tran_id"]
-    live = payments.where(has_status("S", "P")).select(*ALIKE, *order).dropna()
-    gap = seconds_between(F.col("previous.tran_date"), F.col("tran_date"))
+def close_repeats(rows: DataFrame, alike: Sequence[str], at: str, key: str, within_seconds: int) -> DataFrame:
+    """The rows that follow an alike one within some seconds, each with that ``previous_<key>``.
+
+    Only neighbours in time are compared, so a flood of copies gives a chain and not all pairs.
+    """
+    gap = seconds_between(F.col("previous")[at], F.col(at))
     return (
-        SlicedWindow.over(live, ALIKE, order)
+        SlicedWindow.over(rows.select(*alike, at, key).dropna(), alike, [at, key])
         .with_previous("previous")
         .rows()
         .where(gap <= within_seconds)
         .select(
-            "tran_id",
-            F.col("previous.tran_id").alias("previous_tran_id"),
+            key,
+            F.col("previous")[key].alias(f"previous_{key}"),
             gap.cast("long").alias("gap_seconds"),
-            *ALIKE,
+            *alike,
         )
     )
 
 
+def double_submits(payments: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Successful or pending payments that closely follow one of the same accounts and amount."""
+    return close_repeats(payments.where(has_status("S", "P")), ALIKE, "tran_date", "tran_id", within_seconds)
+
+
+def double_notices(notifications: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Notices that closely follow one to the same account about the same amount and outcome."""
+    return close_repeats(notifications, MATCH_KEYS, "not_date", "not_id", within_seconds)
+
+
 def retries(payments: DataFrame, within_seconds: int = 86_400) -> DataFrame:
     """Each failed payment with the first later success of the same accounts and amount, if any."""
     columns = [*ALIKE, F.col("tran_date").alias("at"), F.col("tran_id").alias("id")]

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.bank_feed import REJECT_COLUMNS, file_summaries, parse_dated_feed, refused_lines
 from tallyhouse.operators.bank_master import upsert_banks
 from tallyhouse.plans.office import BANK_REFRESH, BackOffice
@@ -56,10 +57,11 @@ def _apply(office: BackOffice, lines: DataFrame) -> list[date]:
     """Quarantine refused lines and merge the usable files; return the days of the others."""
     with Scratch(office.spark) as scratch:
         parsed = scratch.keep(parse_dated_feed(lines))
+        # One row per file, and there is at most one file per calendar day.
         files = file_summaries(parsed).collect()
         refused = refused_lines(parsed).withColumnRenamed("feed_date", BUSINESS_DATE)
         feed_quarantine(office).replace(refused, [file.feed_date for file in files])
-        usable = [file.feed_date for file in files if file.n_accepted and not file.n_repeated_names]
+        usable = [day_of(file.feed_date) for file in files if file.n_accepted and not file.n_repeated_names]
         if usable:
             applicable = parsed.where(F.col("reason").isNull() & F.col("feed_date").isin(usable))
             office.banks.write(upsert_banks(office.banks.read(), applicable, scratch.keep))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,31 +9,30 @@ from tallyhouse.operators.constraints import LOADED, vet_staged_accounts, vet_st
 from tallyhouse.plans.office import BULK_LOAD, BackOffice
 from tallyhouse.schemas import ACCOUNTS, INTEGER, PAYMENTS, TEXT, Field
 from tallyhouse.sources.scratch import Scratch, materialize
-from tallyhouse.sources.tables import AppendTable, NumberedTable
+from tallyhouse.sources.tables import AppendTable
 
-_VERDICT = (Field("n_copies", INTEGER), Field("outcome", TEXT))
+_OUTCOME = (Field("n_copies", INTEGER), Field("outcome", TEXT))
 
 
 def load_payments(office: BackOffice, staged: DataFrame, tran_types: DataFrame) -> DataFrame:
     """Add staged payments whose id is free and whose type exists; return every row's outcome."""
     with office.logging_failures(BULK_LOAD), Scratch(office.spark) as scratch:
-        vetted = vet_staged_payments(staged, office.payments.read(), tran_types, scratch.keep)
-        return _load(office, vetted, office.payments, PAYMENTS)
+        outcomes = materialize(vet_staged_payments(staged, office.payments.read(), tran_types, scratch.keep))
+        loadable = _sift(outcomes, office.quarantine("staged_payments", (*PAYMENTS, *_OUTCOME)))
+        office.payments.append(loadable.repartitionByRange("tran_date", "tran_id"))
+    return outcomes
 
 
 def load_accounts(office: BackOffice, staged: DataFrame) -> DataFrame:
     """Add staged accounts whose number is free; return every row's outcome."""
     with office.logging_failures(BULK_LOAD), Scratch(office.spark) as scratch:
-        vetted = vet_staged_accounts(staged, office.accounts.read(), scratch.keep)
-        return _load(office, vetted, office.accounts, ACCOUNTS)
+        outcomes = materialize(vet_staged_accounts(staged, office.accounts.read(), scratch.keep))
+        office.accounts.append(_sift(outcomes, office.quarantine("staged_accounts", (*ACCOUNTS, *_OUTCOME))))
+    return outcomes
 
 
-def _load(
-    office: BackOffice, vetted: DataFrame, table: AppendTable | NumberedTable, fields: Sequence[Field]
-) -> DataFrame:
-    """Quarantine first: a stop in between then costs a repeated report, never a lost row."""
-    outcomes = materialize(vetted)
+def _sift(outcomes: DataFrame, quarantine: AppendTable) -> DataFrame:
+    """Quarantine the refused rows, before anything is loaded, and return the others."""
     is_loaded = F.col("outcome") == LOADED
-    office.quarantine(f"staged_{table.name}", (*fields, *_VERDICT)).append(outcomes.where(~is_loaded))
-    table.append(outcomes.where(is_loaded))
-    return outcomes
+    quarantine.append(outcomes.where(~is_loaded))
+    return outcomes.where(is_loaded)

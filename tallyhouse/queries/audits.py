@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import stack
 from tallyhouse.operators import audits, constraints, notices, repeats
 from tallyhouse.operators.name_matching import suggest_banks
-from tallyhouse.queries.common import LEDGER_CTE, new_office
+from tallyhouse.queries.common import LEDGER_CTE, RUN_DATE, new_office
 from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import read_table
@@ -144,6 +146,38 @@ SELECT tran_id, business_date, tran_to_bank, tran_status, tran_amount, tran_char
 FROM ledger WHERE not_routed OR not_in_totals OR not_in_details"""
 
 
+def late_arrivals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """What each day's first close must have missed; these are the days to close again."""
+    return audits.missed_by_close(read_table(spark, data_dir, "payments"), run_date)
+
+
+LATE_ARRIVALS_SQL = f"""
+WITH {LEDGER_CTE},
+arrivals AS (
+    SELECT *, CAST(max(tran_date) OVER (ORDER BY tran_id) - INTERVAL 6 HOURS AS DATE) - business_date
+              AS days_late
+    FROM ledger WHERE business_date <= DATE '2024-01-16')
+SELECT business_date, route, count(*) AS n_missed, CAST(sum(debit) AS DECIMAL(31, 2)) AS missed_total,
+       CAST(max(days_late) AS INTEGER) AS most_days_late
+FROM arrivals WHERE route IS NOT NULL AND days_late > 0 GROUP BY ALL"""
+
+
+def bank_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the bank groups divide the ledger, for deciding which bank to move."""
+    payments, groups = (read_table(spark, data_dir, name) for name in ("payments", "bank_groups"))
+    return audits.bank_group_shares(payments, groups)
+
+
+BANK_GROUP_BALANCE_SQL = f"""
+WITH {LEDGER_CTE}
+SELECT coalesce(bank_group, 'BANK_GROUP_DEFAULT') AS bank_group, count(*) AS n_banks,
+       CAST(sum(n) AS BIGINT) AS n_payments,
+       first(bank_name ORDER BY n DESC, bank_name NULLS FIRST) AS largest_bank,
+       max(n) AS largest_bank_payments, sum(n) / (SELECT count(*) FROM payments) AS share
+FROM (SELECT bank_name, count(*) AS n FROM ledger GROUP BY 1) LEFT JOIN bank_groups USING (bank_name)
+GROUP BY 1"""
+
+
 def tran_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of ids missing from the ledger's sequence."""
     return audits.id_gaps(read_table(spark, data_dir, "payments"))
@@ -224,6 +258,20 @@ WINDOW alike AS (PARTITION BY tran_from_account, tran_to_account, tran_amount
 QUALIFY tran_date <= lag(tran_date) OVER alike + INTERVAL 60 SECONDS"""
 
 
+def duplicate_notices(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
+    """Notices that tell a customer again, within a minute, what the one before told them."""
+    return repeats.double_notices(read_table(spark, data_dir, "notifications"), within_seconds)
+
+
+DUPLICATE_NOTICES_SQL = """
+SELECT not_id, lag(not_id) OVER alike AS previous_not_id,
+       date_sub('second', lag(not_date) OVER alike, not_date) AS gap_seconds,
+       account_no, amount, tran_status
+FROM notifications WHERE not_date IS NOT NULL AND amount IS NOT NULL AND tran_status IS NOT NULL
+WINDOW alike AS (PARTITION BY account_no, amount, tran_status ORDER BY not_date, not_id)
+QUALIFY not_date <= lag(not_date) OVER alike + INTERVAL 60 SECONDS"""
+
+
 def failed_payment_retries(spark: SparkSession, data_dir: str, within_seconds: int = 86_400) -> DataFrame:
     """Each failed payment with the retry that succeeded within a day, if there was one."""
     return repeats.retries(read_table(spark, data_dir, "payments"), within_seconds)

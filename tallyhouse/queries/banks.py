@@ -173,6 +173,19 @@ SELECT bank_name, feed_date AS valid_from,
 FROM starts"""
 
 
+def bank_master_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banks that the master lists more than once, and in how many different ways."""
+    return bank_master.namesakes(read_table(spark, data_dir, "banks"))
+
+
+BANK_MASTER_DUPLICATES_SQL = f"""
+SELECT translate(trim(bank_name, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+           AS common_name,
+       count(*) AS n_rows, count(DISTINCT row(bank_name, {_DETAILS_SQL})) AS n_variants,
+       min(bank_id) AS first_bank_id
+FROM banks WHERE bank_name IS NOT NULL GROUP BY common_name HAVING n_rows > 1"""
+
+
 def feed_arrival_audit(
     spark: SparkSession, data_dir: str, first: date = date(2023, 12, 27), last: date = date(2024, 1, 18)
 ) -> DataFrame:

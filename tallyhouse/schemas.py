@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 INTEGER = T.LongType()
 RATIO = T.DoubleType()
 TEXT = T.StringType()
+BYTES = T.BinaryType()
 DAY = T.DateType()
 TIME = T.TimestampNTZType()
 AMOUNT = T.DecimalType(20, 2)

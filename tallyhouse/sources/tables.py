@@ -137,7 +137,10 @@ class NumberedTable(Table):
         return rows.where(F.col(self.id_column) >= first_id)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose ids are not stored yet: all of them or, after a failure, none."""
+        """Add rows whose ids are not stored yet: all of them or, after a failure, none.
+
+        Every task writes a file for each of its days, so rows should come roughly in time order.
+        """
         with Change(self.store) as change:
             last_id = self._stage(rows, change).agg(F.max(self.id_column)).first()[0]
             if last_id is not None:

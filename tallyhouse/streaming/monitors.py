@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import ONE_DAY
 from tallyhouse.operators.error_log import merge_bursts, single_error_bursts
 from tallyhouse.operators.notices import notice_events, pair_notices, payment_events
 from tallyhouse.operators.settlement import bank_name, dated, has_status, routed
@@ -111,7 +110,8 @@ def live_notice_pairs(
     is_payment = F.col("kind") == "payment"
 
     def prepare(new: DataFrame, folder: str) -> None:
-        old = seen.read({day + step * ONE_DAY for day in days_in(new, "at") for step in (-1, 0, 1)})
+        nearby = {day.toordinal() + step for day in days_in(new, "at") for step in (-1, 0, 1)}
+        old = seen.read(day for day in seen.days() if day.toordinal() in nearby)
         known = old.drop(BUSINESS_DATE).unionByName(new)
         found = pair_notices(new.where(is_payment), known.where(~is_payment)).unionByName(
             pair_notices(old.where(is_payment), new.where(~is_payment))
