@@ -13,6 +13,7 @@ from tests.support import write_tables
 
 BANKS = [
     *["ALDER BANK"] * 8,
+    "ZORVANI NATIONAL BANK",
     "alder bank",
     "ALDER BANK ",
     " ALDR BANK",
@@ -24,7 +25,7 @@ BANKS = [
     "CR\rLF\r\n\n",
     "BANQUE D'ÉTÉ",
     "बैंक 𝔸",
-    "￿",
+    "\uffff",
     "BANK_NAME",
     " ",
     "",
@@ -39,8 +40,8 @@ BRANCHES = ["ALDER000001", "ALDER000001", "BIRCH123456", "ALDER000001\n", "ALDER
 PHONES = [900, 900, 901, 902, None, None, None]
 EMAILS = ["a@example.com", " A@Example.com ", "b@example.com", "É@example.com", "é@example.com", " ", "", None]
 
-# Around these instants lie a day's, a month's and a year's end, and a midnight that the test
-# session's time zone skips.
+# Around these instants lie a day's, a month's and a year's end, a midnight that the test
+# session's time zone skips, and a day that Java's old calendar lacks.
 MOMENTS = [
     *["2024-01-15 12:00:00"] * 4,
     "2024-01-15 00:00:00",
@@ -51,6 +52,7 @@ MOMENTS = [
     "2024-01-01 00:00:00",
     "2017-10-15 00:00:00",
     "1969-12-31 23:59:30",
+    "1582-10-10 12:00:00",
 ]
 OFFSETS = [0, 0, 0, 0, -1e-6, 1e-6, 0.5, 59.5, 60, 60.5, 300, 301, -300, 600, 3600, 3600.5, 86_400]
 
@@ -69,7 +71,7 @@ FEED_FILES = [
     ".hidden",
     "100% a+b [1]: é/x.csv",
 ]
-FEED_NAMES = ["ALDER BANK", "alder bank", " ALDR BANK", '"', "बैंक 𝔸", "𝔸" * 30, "￿", "Z", "N" * 31, ""]
+FEED_NAMES = ["ALDER BANK", "alder bank", " ALDR BANK", '"', "बैंक 𝔸", "𝔸" * 30, "\uffff", "Z", "N" * 31, ""]
 FEED_DETAILS = [
     "",
     ",",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import main
-from tests.support import local, payment, payment_request, values, write_tables
+from tests.support import arrow_table, local, payment, payment_request, values, write_tables
 
 
 @pytest.fixture
@@ -63,6 +64,37 @@ def test_jobs_build_on_what_earlier_ones_stored(office, folders):
     assert total_of(office, "16_01_2024") == "ALDER BANK,306"
 
 
+@pytest.mark.parametrize(
+    ("stream", "table", "n_rows"),
+    [
+        ("payments", "payments", 3),
+        ("notices", "error_log", 1),
+        ("banks", "banks/version=2", 2),
+        ("split", "success_tran_dtls", 1),
+        ("totals", "daily_bank_totals", 1),
+        ("failures", "failure_rates", 2),
+        ("notice-pairs", "notice_pairs", 1),
+        ("error-bursts", "error_bursts", 1),
+    ],
+)
+def test_each_stream_takes_what_has_landed(spark, office, folders, tmp_path, stream, table, n_rows):
+    landed = {
+        "payments": payment(9),
+        "payment_requests": payment_request(9),
+        "notifications": (9, "2024-01-15 12:00:05", 1, "100", "S"),
+        "notification_requests": (9, "2024-01-15 12:00:05", 1),
+        "error_log": ("split", 1, "2024-01-15 12:00:05"),
+    }
+    inbox = tmp_path / "inbox"
+    for name, row in landed.items():
+        pq.write_to_dataset(arrow_table(name, [row]), inbox / name)
+    (inbox / "bank_feed").mkdir()
+    (inbox / "bank_feed" / "NEW_BANK_DTLS_18_01_2024.CSV").write_text("HEADER\nFIR BANK\n")
+
+    assert main(["watch", stream, "--inbox", str(inbox), *folders]) == 0
+    assert spark.read.parquet(office.store.path(table)).count() == n_rows
+
+
 def test_a_query_can_be_saved(spark, folders, tmp_path):
     assert main(["query", "daily_bank_totals", *folders[:2], "--save", str(tmp_path / "result")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "result"))) == [("ALDER BANK", 102)]

@@ -143,6 +143,17 @@ def test_a_large_file_is_written_and_read_in_parts_yet_is_one_csv(spark, office)
         assert values(office.reports.manifest(), "n_rows") == [1, 400]
 
 
+def test_a_file_system_that_cannot_join_parts_still_gets_whole_files(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shared.link./office", tmp_path.as_uri())
+    office = BackOffice(spark, "viewfs://shared/office")
+    split_days(office, frame(spark, "payments", [payment(n) for n in range(50)]), [DAY])
+    ReportFolder(office.store, lines_per_part=7).write_details(office.status.read(), [DAY])
+
+    header, *lines = (tmp_path / "reports/ALDER BANK_SUCCESS_TRAN_DTLS_16_01_2024.CSV").read_text().splitlines()
+    assert header == DETAIL_HEADER
+    assert sorted(int(line.split(",")[0]) for line in lines) == list(range(50))
+
+
 def test_bank_names_too_long_for_a_file_name_still_get_a_file_each(spark, office):
     banks = ["𝔸" * 29 + ending for ending in "XY"]
     close_day(office, frame(spark, "payments", [payment(n, tran_to_bank=b) for n, b in enumerate(banks)]), RUN_DATE)

@@ -28,6 +28,7 @@ def test_all_functions_equal_an_ordinary_window(spark, n_rows):
         SlicedWindow.over(rows, ["key"], ["at", "id"])
         .with_previous("previous")
         .with_running_sum(number=F.lit(1), so_far=F.col("rare"))
+        .with_running_max(peak=F.col("rare"))
         .with_last_known(latest=F.col("rare"))
         .rows()
         .withColumn("previous", F.col("previous.id"))
@@ -38,6 +39,7 @@ def test_all_functions_equal_an_ordinary_window(spark, n_rows):
             "previous": F.lag("id").over(window),
             "number": F.count("*").over(window),
             "so_far": F.sum("rare").over(window),
+            "peak": F.max("rare").over(window),
             "latest": F.last("rare", ignorenulls=True).over(window),
         }
     )
