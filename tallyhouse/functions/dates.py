@@ -50,6 +50,11 @@ def day_of(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def calendar_day(moment: Column) -> Column:
+    """A time's day. Counting back from a placeholder such as 0001-01-01 stops at that day."""
+    return F.when(moment < midnight(date.min), day_of(date.min)).otherwise(F.to_date(moment))
+
+
 def month_start(moment: Column | str) -> Column:
     """The first day of a time's month."""
     return F.trunc(F.to_date(moment), "month")

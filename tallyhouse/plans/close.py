@@ -72,8 +72,8 @@ def close_days(office: BackOffice, payments: DataFrame, days: Sequence[date]) ->
 
 
 def backfill(office: BackOffice, payments: DataFrame) -> None:
-    """Close every day on which a payment is dated."""
-    close_days(office, payments, days_in(payments, "tran_date"))
+    """Close every day on which a payment is dated, but for 9999-12-31: no run date follows it."""
+    close_days(office, payments, [day for day in days_in(payments, "tran_date") if day < date.max])
 
 
 def reclose_late(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.dates import calendar_day
 from tallyhouse.operators.error_log import merge_bursts, single_error_bursts
 from tallyhouse.operators.notices import notice_events, pair_notices, payment_events
 from tallyhouse.operators.settlement import bank_name, dated, has_status, routed
@@ -65,6 +66,7 @@ def live_failure_rates(
         routed(dated(payments))
         .select(F.window("tran_date", *durations), bank_name(), "tran_status")
         .select(
+            calendar_day(F.col("window.start")).alias(BUSINESS_DATE),
             F.col("window.start").alias("window_start"),
             "bank_name",
             F.lit(1).alias("n_payments"),
@@ -73,16 +75,16 @@ def live_failure_rates(
     )
 
     def merge(batch: DataFrame) -> tuple[DataFrame, list[date]]:
-        days = days_in(batch, "window_start")
+        days = days_in(batch, BUSINESS_DATE)
         windows = (
             table.read(days)
             .select(*batch.columns)
             .unionByName(batch)
-            .groupBy("window_start", "bank_name")
+            .groupBy(BUSINESS_DATE, "window_start", "bank_name")
             .agg(F.sum("n_payments").alias("n_payments"), F.sum("n_failed").alias("n_failed"))
             .withColumn("failure_rate", F.col("n_failed") / F.col("n_payments"))
         )
-        return windows.withColumn(BUSINESS_DATE, F.to_date("window_start")), days
+        return windows, days
 
     return rewriting_days(table, windowed, merge)
 
@@ -140,7 +142,7 @@ def live_error_bursts(office: BackOffice, log: DataFrame, gap_seconds: int = 300
     table = error_burst_table(office)
 
     def merge(batch: DataFrame) -> tuple[DataFrame, list[date]]:
-        reach = F.to_date(F.min("error_date") - F.lit(timedelta(seconds=gap_seconds)))
+        reach = calendar_day(F.min("error_date") - F.lit(timedelta(seconds=gap_seconds)))
         first_day = batch.agg(reach).first()[0] or date.max
         days = [day for day in table.days() if day >= first_day]
         stored = table.read(days).drop(BUSINESS_DATE)

@@ -123,7 +123,7 @@ def test_a_backfill_equals_closing_each_day_and_doubles_nothing(spark, office, l
     for day in (15, 16, 17):
         close_day(one_by_one, ledger, date(2024, 1, day))
     backfill(office, ledger)
-    backfill(office, ledger)
+    backfill(office, ledger.union(frame(spark, "payments", [payment(12, tran_date="9999-12-31")])))
     assert files(office) == files(one_by_one)
     assert values(office.status.read()) == values(one_by_one.status.read())
 

@@ -108,6 +108,17 @@ def test_pairs_are_found_once_across_midnight_whichever_side_is_first(spark, off
     assert values(pairs, "tran_id", "not_id", "delay_seconds") == [(7, 1, 2400), (7, 2, 3600)]
 
 
+def test_placeholder_dates_do_not_stop_a_stream(spark, office, tmp_path):
+    placeholders = [datetime.min, datetime(9999, 12, 31, 23, 59, 59)]
+    payments, log = Inbox(spark, tmp_path, "payments"), Inbox(spark, tmp_path, "error_log")
+    payments.land(*[payment(n, tran_date=moment) for n, moment in enumerate(placeholders)])
+    log.land(*[("split", 1, moment) for moment in placeholders])
+    drain(monitors.live_failure_rates(office, payments.stream))
+    drain(monitors.live_error_bursts(office, log.stream))
+    assert values(monitors.failure_rate_table(office).read(), "n_payments") == [1, 1, 1, 1]
+    assert values(monitors.error_burst_table(office).read(), "n_errors") == [1, 1]
+
+
 def test_a_late_error_joins_two_bursts_and_leaves_neither_behind(spark, office, tmp_path):
     inbox = Inbox(spark, tmp_path, "error_log")
     job, table = monitors.live_error_bursts(office, inbox.stream), monitors.error_burst_table(office)
