@@ -9,7 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,12 @@ from tallyhouse.functions.dates import business_day
 from tallyhouse.plans import bank_refresh, bulk_load, close, intake
 from tallyhouse.plans.morning import FAILED, run_morning
 from tallyhouse.plans.office import BackOffice
-from tallyhouse.queries.banks import feed_folder
 from tallyhouse.queries.catalogue import all_queries
-from tallyhouse.queries.common import new_office
 from tallyhouse.session import build_session
-from tallyhouse.sources.bank_feed import read_feed
+from tallyhouse.sources.bank_feed import read_feed, restore_feed
 from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.store import Store
 from tallyhouse.streaming.inbox import drain, watch_feed, watch_table
 from tallyhouse.streaming.intake import feed_intake, notice_intake, payment_intake
 from tallyhouse.streaming.monitors import live_error_bursts, live_failure_rates, live_notice_pairs
@@ -37,7 +38,8 @@ def morning(office: BackOffice, args: argparse.Namespace) -> int:
     """Refresh the bank master and close yesterday; exit with 1 if any job failed."""
     office.take_over(args.input, "banks")
     payments = _ledger(office, args, [business_day(args.run_date)])
-    reports = run_morning(office, payments, _feed(office, args), args.run_date)
+    with _feed(office, args) as feed:
+        reports = run_morning(office, payments, feed, args.run_date)
     for report in reports:
         print(f"{report.job}: {report.outcome}, {report.n_rows} rows")
         if report.failure:
@@ -89,7 +91,8 @@ def load_accounts(office: BackOffice, args: argparse.Namespace) -> None:
 def catch_up_banks(office: BackOffice, args: argparse.Namespace) -> None:
     """Apply every feed file to the bank master."""
     office.take_over(args.input, "banks")
-    bank_refresh.catch_up(office, read_feed(office.spark, _feed(office, args)))
+    with _feed(office, args) as feed:
+        bank_refresh.catch_up(office, read_feed(office.spark, feed))
 
 
 def watch(office: BackOffice, args: argparse.Namespace) -> None:
@@ -204,5 +207,11 @@ def _ledger(office: BackOffice, args: argparse.Namespace, days: Sequence[date] |
     return office.payments.read(days)
 
 
-def _feed(office: BackOffice, args: argparse.Namespace) -> str:
-    return args.feed or feed_folder(new_office(office.spark), args.input)
+@contextmanager
+def _feed(office: BackOffice, args: argparse.Namespace) -> Iterator[str]:
+    """The feed folder that was given, or else the input's archive laid out for the time being."""
+    if args.feed:
+        yield args.feed
+        return
+    with Scratch(office.spark) as scratch:
+        yield restore_feed(*_inputs(office, args, "bank_feed_lines"), Store(office.spark, scratch.path))

@@ -18,6 +18,8 @@ from tallyhouse.sources.scratch import Scratch
 # Trimming goes on while it removes at least this share of the edges.
 WORTHWHILE_TRIM = 0.5
 
+_LOWEST_LONG = -(2**63)
+
 
 def find_rings(payments: DataFrame) -> DataFrame:
     """Each account in a ring, with ``ring_id``, ``ring_size`` and its payments within the ring."""
@@ -44,32 +46,47 @@ def find_rings(payments: DataFrame) -> DataFrame:
 def _components(edges: DataFrame, n_edges: int, scratch: Scratch) -> DataFrame:
     """A ``ring`` label for at least every ``node`` that lies on a cycle."""
     found = [edges.toDF("node", "ring").limit(0)]
-    forward, value = F.col("forward"), F.col("value")
     while True:
-        edges, n_edges = _trim(edges, n_edges, scratch)
+        edges, n_edges, hub = _trim(edges, n_edges, scratch)
         if not n_edges:
             return stack(found)
-        both_ways = F.stack(F.lit(2), F.lit(True), "src", "dst", F.lit(False), "dst", "src")
-        lanes = edges.select(both_ways.alias("forward", "src", "dst"))
-        sides = scratch.keep(
-            lowest_upstream(lanes, scratch, by=["forward"])
-            .groupBy("node")
-            .agg(F.min(F.when(forward, value)).alias("up"), F.min(F.when(~forward, value)).alias("down"))
-        )
+        sides = scratch.keep(_lowest_on_both_sides(edges, hub, scratch))
         found.append(sides.where(F.col("up") == F.col("down")).select("node", F.col("up").alias("ring")))
         undecided = sides.where(F.col("up") != F.col("down"))
         edges = _within(edges, undecided, "up", "down").select("src", "dst")
 
 
-def _trim(edges: DataFrame, n_edges: int, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Drop the edges of accounts that only pay or only receive; they lie on no cycle."""
-    ends = F.stack(F.lit(2), "src", F.lit(True), "dst", F.lit(False)).alias("node", "pays")
+def _lowest_on_both_sides(edges: DataFrame, hub: int, scratch: Scratch) -> DataFrame:
+    """Each node's lowest node ``up`` and ``down`` the edges, in an order that puts the hub first.
+
+    The hub is most likely in the largest ring, which then leaves in this pass rather than going
+    through several.
+    """
+
+    def flipped(node: Column) -> Column:
+        return node.bitwiseXOR(F.lit(hub ^ _LOWEST_LONG))
+
+    src, dst = flipped(F.col("src")), flipped(F.col("dst"))
+    both_ways = F.stack(F.lit(2), F.lit("up"), src, dst, F.lit("down"), dst, src).alias("side", "src", "dst")
+    lowest = lowest_upstream(edges.select(both_ways), scratch, by=["side"])
+    return lowest.groupBy(flipped(F.col("node")).alias("node")).agg(
+        *[flipped(F.min(F.when(F.col("side") == s, F.col("value")))).alias(s) for s in ("up", "down")]
+    )
+
+
+def _trim(edges: DataFrame, n_edges: int, scratch: Scratch) -> tuple[DataFrame, int, int]:
+    """Drop the edges of accounts that only pay or only receive; they lie on no cycle.
+
+    Returns the other edges, their number and the node with the most paths through it.
+    """
+    ends = F.stack(F.lit(2), "src", F.lit(1.0), "dst", F.lit(0.0)).alias("node", "pays")
+    paths = (F.sum("pays") * F.sum(1 - F.col("pays"))).alias("paths")
     while True:
-        roles = edges.select(ends).groupBy("node").agg((F.min("pays") != F.max("pays")).alias("relays"))
-        relays = scratch.keep(roles.where("relays").select("node"))
-        edges, n_left = scratch.keep_measured(_within(edges, relays), F.count("*"))
+        relays = edges.select(ends).groupBy("node").agg(paths).where(F.col("paths") > 0)
+        relays, hub = scratch.keep_measured(relays, F.max_by("node", "paths"))
+        edges, n_left = scratch.keep_measured(_within(edges, relays.select("node")), F.count("*"))
         if not 0 < n_left <= (1 - WORTHWHILE_TRIM) * n_edges:
-            return edges, n_left
+            return edges, n_left, hub
         n_edges = n_left
 
 

@@ -15,24 +15,28 @@ def trace_funds(payments: DataFrame, source: int | None = None) -> DataFrame:
     Money moves on only with payments made at or after its arrival. The source defaults to the
     busiest payer. Each step follows just the accounts whose time the last step brought forward.
     """
+    edges = transfers(payments).dropna()
     with Scratch(payments.sparkSession) as scratch:
-        edges = scratch.keep(transfers(payments).dropna())
+        payers = scratch.keep(edges.groupBy("src").count())
         if source is None:
-            busiest = edges.groupBy("src").count().orderBy(F.desc("count"), "src").first()
-            source = busiest.src if busiest else None
+            source = payers.agg(F.min_by("src", F.struct(-F.col("count"), "src"))).first()[0]
         origin = F.lit(source).cast("long")
         onward = edges.where(F.col("dst") != origin)
-        arrival = [F.col("dst").alias("node"), F.col("at").alias("value")]
-
-        def offers(_state: DataFrame, improved: DataFrame) -> DataFrame:
-            can_pass_on = (F.col("src") == F.col("node")) & (F.col("at") >= F.col("value"))
-            return onward.join(improved, can_pass_on).select(*arrival)
-
-        reached = settle(onward.where(F.col("src") == origin).select(*arrival), offers, scratch)
-        return materialize(
-            reached.select(
-                F.col("node").alias("account_no"),
-                origin.alias("source_account"),
-                F.col("value").alias("reached_at"),
-            )
+        # Most payees never pay. They need no part in the loop, and one last step reaches them.
+        among_payers = scratch.keep(onward.join(payers.select(F.col("src").alias("dst")), "dst"))
+        payers_reached = settle(
+            _arrivals(among_payers.where(F.col("src") == origin)),
+            lambda _all, improved: _pass_on(improved, among_payers),
+            scratch,
         )
+        arrivals = _arrivals(onward.where(F.col("src") == origin)).union(_pass_on(payers_reached, onward))
+        reached = arrivals.groupBy(F.col("node").alias("account_no")).agg(F.min("value").alias("reached_at"))
+        return materialize(reached.select("account_no", origin.alias("source_account"), "reached_at"))
+
+
+def _arrivals(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("dst").alias("node"), F.col("at").alias("value"))
+
+
+def _pass_on(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    return _arrivals(edges.join(reached, (F.col("src") == F.col("node")) & (F.col("at") >= F.col("value"))))

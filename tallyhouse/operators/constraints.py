@@ -95,14 +95,16 @@ def ledger_differences(staged: DataFrame, payments: DataFrame) -> DataFrame:
         for name in PAYMENT_COLUMNS
         if name != "tran_id"
     ]
+    finding = F.struct(
+        "tran_id",
+        F.concat_ws(",", *changed).alias("changed_columns"),
+        F.col("stored.tran_status").alias("stored_status"),
+    )
+    # Grouping by tran_id itself would rely on the join's partitions, and keep a hot id in one.
     return (
         distinct.alias("staged")
         .join(payments.alias("stored"), "tran_id")
-        .groupBy(
-            "tran_id",
-            F.concat_ws(",", *changed).alias("changed_columns"),
-            F.col("stored.tran_status").alias("stored_status"),
-        )
+        .groupBy(finding.alias("finding"))
         .agg(F.sum("n_copies").alias("n_staged"))
-        .select("tran_id", "changed_columns", "n_staged", "stored_status")
+        .select("finding.tran_id", "finding.changed_columns", "n_staged", "finding.stored_status")
     )

@@ -98,11 +98,11 @@ def frequent_payees(payments: DataFrame, share: float = 0.002) -> DataFrame:
     n_tasks = 4 * payments.sparkSession.sparkContext.defaultParallelism
     short_list = payees.coalesce(n_tasks).freqItems(["account_no"], share / 2).first()[0]
     is_listed = F.expr(f"account_no IN ({', '.join(map(str, short_list)) or 'NULL'})")
-    n_total = payees.count()
+    # All other payees are counted together under null, which gives the total in the same pass.
+    counts = payees.groupBy(F.when(is_listed, F.col("account_no")).alias("account_no")).count()
+    counts, n_total = Scratch(payments.sparkSession).keep_measured(counts, F.sum("count"))
     return (
-        payees.where(is_listed)
-        .groupBy("account_no")
-        .agg(F.count("*").alias("est_payments"))
-        .where(F.col("est_payments") / n_total >= share)
+        counts.where(F.col("account_no").isNotNull() & (F.col("count") / n_total >= share))
+        .withColumnRenamed("count", "est_payments")
         .withColumn("n_total", F.lit(n_total).cast("long"))
     )

@@ -6,8 +6,9 @@ days and touches no others, so any day can be closed again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,24 @@ def export_details(office: BackOffice, days: Sequence[date], on_file: OnFile | N
         office.reports.write_details(office.status.read(days), days, on_file)
 
 
+def close_steps(
+    office: BackOffice,
+    payments: DataFrame,
+    run_date: date,
+    resume: bool = False,
+    on_file: OnFile | None = None,
+) -> dict[str, Callable[[], None]]:
+    """The steps of one attempt at a close, in order. Each records that it has finished."""
+    days = [business_day(run_date)]
+    progress = Progress(office.store, f"close/{run_date}", resume)
+    steps = {
+        "split": partial(split_days, office, payments, days),
+        "totals": partial(export_totals, office, days, on_file),
+        "details": partial(export_details, office, days, on_file),
+    }
+    return {name: partial(progress.run, name, step) for name, step in steps.items()}
+
+
 def close_day(
     office: BackOffice,
     payments: DataFrame,
@@ -56,11 +75,8 @@ def close_day(
     With ``resume``, finish the latest attempt instead of starting over. If that attempt wrote the
     status tables, the reports come from those very rows even though the ledger has moved on.
     """
-    days = [business_day(run_date)]
-    progress = Progress(office.store, f"close/{run_date}", resume)
-    progress.run("split", lambda: split_days(office, payments, days))
-    progress.run("totals", lambda: export_totals(office, days, on_file))
-    progress.run("details", lambda: export_details(office, days, on_file))
+    for step in close_steps(office, payments, run_date, resume, on_file).values():
+        step()
 
 
 def close_days(office: BackOffice, payments: DataFrame, days: Sequence[date]) -> None:

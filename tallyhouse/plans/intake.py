@@ -138,7 +138,8 @@ def _unseen(office: BackOffice, requests: DataFrame, table: NumberedTable, modul
 
     Only the requests' own days are opened, and the span of their ids lets Parquet skip most of those.
     """
-    spans = requests.groupBy(F.to_date("requested_at")).agg(F.min("request_id"), F.max("request_id")).collect()
+    by_day = requests.groupBy(F.to_date("requested_at"))
+    spans = by_day.agg(F.min("request_id"), F.max("request_id")).collect()
     if not spans:
         return requests
     days, lowest, highest = zip(*spans)

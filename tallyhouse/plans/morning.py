@@ -1,8 +1,7 @@
-"""A morning's four jobs, in the order in which they depend on each other."""
+"""A morning's four jobs. What they need of each other orders them, not the clock."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -12,8 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import business_day
 from tallyhouse.operators.report_lines import DETAIL_HEADER, TOTALS_HEADER
 from tallyhouse.plans.bank_refresh import refresh_banks
-from tallyhouse.plans.close import export_details, export_totals, split_days
+from tallyhouse.plans.close import close_steps
 from tallyhouse.plans.office import BackOffice
+from tallyhouse.session import side_by_side
 
 DONE, SKIPPED, FAILED = "done", "skipped", "failed"
 
@@ -35,28 +35,26 @@ def run_morning(
     A failure is logged and reported instead of raised. The close doesn't need the master, so it
     goes ahead after a failed refresh; the reports do need the split and are skipped without it.
     """
-    days = [business_day(run_date)]
-    refresh = _attempt("refresh", lambda: refresh_banks(office, feed_folder, run_date), office.banks.read)
-    split = _attempt("split", lambda: split_days(office, payments, days), lambda: office.status.read(days))
+    steps = close_steps(office, payments, run_date)
+    outputs = {
+        "refresh": office.banks.read,
+        "split": lambda: office.status.read([business_day(run_date)]),
+        "totals": lambda: office.reports.totals(run_date).where(F.col("line") != TOTALS_HEADER),
+        "details": lambda: office.reports.details(run_date).where(F.col("line") != DETAIL_HEADER),
+    }
+
+    def attempt(job: str) -> JobReport:
+        outcome, failure = DONE, None
+        try:
+            if job in steps:
+                steps[job]()
+            elif not refresh_banks(office, feed_folder, run_date):
+                outcome = SKIPPED
+        except Exception as error:
+            outcome, failure = FAILED, error
+        return JobReport(job, outcome, outputs[job]().count(), failure)
+
+    refresh, split = side_by_side(office.spark, attempt, ["refresh", "split"])
     if split.outcome == FAILED:
         return [refresh, split, JobReport("totals", SKIPPED, 0), JobReport("details", SKIPPED, 0)]
-    totals = _attempt(
-        "totals",
-        lambda: export_totals(office, days),
-        lambda: office.reports.totals(run_date).where(F.col("line") != TOTALS_HEADER),
-    )
-    details = _attempt(
-        "details",
-        lambda: export_details(office, days),
-        lambda: office.reports.details(run_date).where(F.col("line") != DETAIL_HEADER),
-    )
-    return [refresh, split, totals, details]
-
-
-def _attempt(job: str, work: Callable[[], bool | None], output: Callable[[], DataFrame]) -> JobReport:
-    """Run a job that logs its own failures and returns ``False`` if it had nothing to do."""
-    try:
-        outcome, failure = (SKIPPED if work() is False else DONE), None
-    except Exception as error:
-        outcome, failure = FAILED, error
-    return JobReport(job, outcome, output().count(), failure)
+    return [refresh, split, *side_by_side(office.spark, attempt, ["totals", "details"])]

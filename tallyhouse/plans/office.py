@@ -72,13 +72,7 @@ class BackOffice:
     def take_over(self, data_dir: str, *names: str) -> Self:
         """Copy input tables in as the opening rows of the stored ones. Each is copied only once."""
         for name in names:
-            table, rows = getattr(self, name), read_table(self.spark, data_dir, name)
-            if isinstance(table, AppendTable):
-                table.append(rows, batch="opening")
-            elif isinstance(table, NumberedTable) and table.is_empty():
-                table.append(rows)
-            elif isinstance(table, SnapshotTable) and table.is_empty():
-                table.write(rows)
+            getattr(self, name).open_with(read_table(self.spark, data_dir, name))
         return self
 
     def quarantine(self, name: str, fields: Sequence[Field]) -> AppendTable:

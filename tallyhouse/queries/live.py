@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.queries.banks import BANK_MASTER_CATCH_UP_SQL
 from tallyhouse.queries.common import LEDGER_CTE, PAYMENT_COLUMNS_SQL, PAYMENT_REQUESTS_CTE, new_office
 from tallyhouse.schemas import NOTIFICATIONS, PAYMENT_COLUMNS, names_of
 from tallyhouse.sources.inputs import read_table
@@ -47,6 +48,9 @@ def stream_bank_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return office.banks.read().drop("action")
 
 
+FED_BANKS_SQL = f"SELECT * EXCLUDE (bank_id) FROM ({BANK_MASTER_CATCH_UP_SQL})"
+
+
 def stream_status_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route payments into the status tables as they arrive, late ones to their own day."""
     office, payments = new_office(spark), Replay(spark, data_dir, "payments")

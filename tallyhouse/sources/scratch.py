@@ -13,6 +13,7 @@ import shutil
 import tempfile
 from collections.abc import Callable
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,7 +54,7 @@ class Scratch(PrivateFolder):
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like ``keep``, and take one aggregate of the rows in the same pass (0 for no rows)."""
         observation = Observation()
         kept = self.keep(rows.observe(observation, measure.alias("measure")))

@@ -69,6 +69,10 @@ class AppendTable(Table):
         """All rows."""
         return self._load(self._whole())
 
+    def open_with(self, rows: DataFrame) -> None:
+        """Add the rows that the table starts from, unless that was done before."""
+        self.append(rows, batch="opening")
+
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A named batch is only ever added once."""
         folder = self._batch_folder(batch)
@@ -136,6 +140,11 @@ class NumberedTable(Table):
         rows = self._load([f"{self.path}/last_id={last_id}" for last_id in last_ids])
         return rows.where(F.col(self.id_column) >= first_id)
 
+    def open_with(self, rows: DataFrame) -> None:
+        """Add the rows that the table starts from, unless it has rows."""
+        if self.is_empty():
+            self.append(rows)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows whose ids are not stored yet: all of them or, after a failure, none.
 
@@ -213,9 +222,10 @@ class DayTable(Table):
 class SnapshotTable(Table):
     """A table that is rewritten whole as ``version=<n>``; the highest version is the table."""
 
-    def is_empty(self) -> bool:
-        """Whether no version was ever written."""
-        return not self.store.values(self.path, "version")
+    def open_with(self, rows: DataFrame) -> None:
+        """Write the first version, unless there is one."""
+        if not self.store.values(self.path, "version"):
+            self.write(rows)
 
     def read(self) -> DataFrame:
         """The current version."""

@@ -38,7 +38,9 @@ CHARGES = ["2", "2", "0.25", "0", "-2", "9999999999.99", None]
 STATUSES = [*"SSSSSSFFFFPP", "s", "S ", "", None]
 BRANCHES = ["ALDER000001", "ALDER000001", "BIRCH123456", "ALDER000001\n", "ALDER00000١", "a,b", "", None]
 PHONES = [900, 900, 901, 902, None, None, None]
-EMAILS = ["a@example.com", " A@Example.com ", "b@example.com", "É@example.com", "é@example.com", " ", "", None]
+EMAILS = ["a@x.example", " A@X.Example ", "b@x.example", "É@x.example", "é@x.example", " ", "", None]
+MODULES = ["split", "split", "SPLIT", "", None]
+TYPES = [(1, "CARD"), (2, "REFUND"), (3, "REFUND"), (4, None), (5, ""), (None, "NO ID"), (None, None)]
 
 # Around these instants lie a day's, a month's and a year's end, a midnight that the test
 # session's time zone skips, and a day that Java's old calendar lacks.
@@ -143,14 +145,11 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         ),
         notifications=[notice(n, maybe(moment()), pick(ACCOUNTS[:-1])) for n in range(5, 1500, 3)],
         notification_requests=with_copies([notice(n, moment(), pick(ACCOUNTS)) for n in range(100)]),
-        banks=[(7 * n, pick(BANKS), "OLD ST", 5, None, "", None, pick(["A", "I", "a", None])) for n in range(14)],
+        banks=[(7 * n, pick(BANKS), "OLD ST", 5, None, "", None, pick([*"AIa", None])) for n in range(14)],
         bank_feed_lines=random.sample(feed_lines, len(feed_lines)),
         error_log=with_copies(
-            [
-                (pick(["split", "split", "SPLIT", "", None]), pick([-1, None]), moment(), pick(BANKS), "7", pick("ACa"))
-                for _ in range(120)
-            ]
+            [(pick(MODULES), pick([-1, None]), moment(), pick(BANKS), "7", pick("ACa")) for _ in range(120)]
         ),
-        tran_types=[(1, "CARD"), (2, "REFUND"), (3, "REFUND"), (4, None), (5, ""), (None, "NO ID"), (None, None)],
+        tran_types=TYPES,
         bank_groups=[("ALDER BANK", "BANK_GROUP_1"), ("BIRCH, OAK & CO", "BANK_GROUP_2")],
     )

@@ -21,6 +21,7 @@ from tests.support import frame, local, payment, payment_request, settings, valu
 RUN_DATE = date(2024, 1, 16)
 DAY = date(2024, 1, 15)
 TOTALS_FILE = "DAILY_BANK_AMOUNT_RPT_16_01_2024.CSV"
+SUCCESS_FILE = "ALDER BANK_SUCCESS_TRAN_DTLS_16_01_2024.CSV"
 
 
 @pytest.fixture
@@ -54,7 +55,7 @@ def test_the_files_have_exactly_these_names_and_bytes(office, ledger):
     )
     assert files(office) == {
         TOTALS_FILE: 'BANK_NAME,TOTAL_TRAN_AMOUNT\n,.5\nALDER BANK,112.5\n"BIRCH, ""B""/C",\n',
-        "ALDER BANK_SUCCESS_TRAN_DTLS_16_01_2024.CSV": header
+        SUCCESS_FILE: header
         + "1,100,15-JAN-24,1,2,ALDER BANK,ALDER000001,S,1,2,\n"
         + "2,10.25,15-JAN-24,1,2,ALDER BANK,ALDER000001,S,1,.25,\n"
         + "3,100,15-JAN-24,1,2,ALDER BANK,ALDER000001,S,1,,\n",
@@ -92,7 +93,7 @@ def test_a_rerun_replaces_its_day_spares_all_else_and_archives_the_old(office, l
     after = files(office)
     stale = "ALDER BANK_PENDING_TRAN_DTLS_16_01_2024.CSV"
     changed = {name for name in before | after if before.get(name) != after.get(name)}
-    assert changed == {TOTALS_FILE, "ALDER BANK_SUCCESS_TRAN_DTLS_16_01_2024.CSV", stale}
+    assert changed == {TOTALS_FILE, SUCCESS_FILE, stale}
     assert stale not in after
     assert values(office.status.by_route["PENDING"].read(), "tran_id") == [10]
     (archived,) = local(office.store.root).glob(f"_superseded/*/reports/{stale}")
@@ -134,7 +135,7 @@ def test_a_large_file_is_written_and_read_in_parts_yet_is_one_csv(spark, office)
     split_days(office, frame(spark, "payments", rows), [DAY])
     ReportFolder(office.store, lines_per_part=30).write_details(office.status.read(), [DAY])
 
-    large = local(office.reports.path) / "ALDER BANK_SUCCESS_TRAN_DTLS_16_01_2024.CSV"
+    large = local(office.reports.path) / SUCCESS_FILE
     with large.open(newline="", encoding="utf-8") as text:
         header, *records = csv.reader(text)
     assert header == DETAIL_HEADER.split(",")
@@ -149,24 +150,28 @@ def test_a_file_system_that_cannot_join_parts_still_gets_whole_files(spark, tmp_
     split_days(office, frame(spark, "payments", [payment(n) for n in range(50)]), [DAY])
     ReportFolder(office.store, lines_per_part=7).write_details(office.status.read(), [DAY])
 
-    header, *lines = (tmp_path / "reports/ALDER BANK_SUCCESS_TRAN_DTLS_16_01_2024.CSV").read_text().splitlines()
+    header, *lines = (tmp_path / "reports" / SUCCESS_FILE).read_text().splitlines()
     assert header == DETAIL_HEADER
     assert sorted(int(line.split(",")[0]) for line in lines) == list(range(50))
 
 
 def test_bank_names_too_long_for_a_file_name_still_get_a_file_each(spark, office):
     banks = ["𝔸" * 29 + ending for ending in "XY"]
-    close_day(office, frame(spark, "payments", [payment(n, tran_to_bank=b) for n, b in enumerate(banks)]), RUN_DATE)
+    rows = [payment(n, tran_to_bank=bank) for n, bank in enumerate(banks)]
+    close_day(office, frame(spark, "payments", rows), RUN_DATE)
     assert values(reconcile(office), "bank_name", "exported_rows") == [(bank, 1) for bank in banks]
     assert len(files(office)) == 3
 
 
 def test_reconciling_shows_a_file_that_lost_a_record(office, ledger):
     close_day(office, ledger, RUN_DATE)
-    damaged = local(office.reports.path) / "ALDER BANK_SUCCESS_TRAN_DTLS_16_01_2024.CSV"
+    damaged = local(office.reports.path) / SUCCESS_FILE
     damaged.write_text("".join(damaged.read_text().splitlines(keepends=True)[:-1]))
     differing = reconcile(office, RUN_DATE).where(F.col("stored_rows") != F.col("exported_rows"))
-    assert values(differing, "bank_name", "stored_rows", "exported_rows") == [(None, 1, 0), ("ALDER BANK", 3, 2)]
+    assert values(differing, "bank_name", "stored_rows", "exported_rows") == [
+        (None, 1, 0),
+        ("ALDER BANK", 3, 2),
+    ]
 
 
 def test_late_payments_reclose_their_own_days_only(spark, office, ledger):

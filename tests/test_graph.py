@@ -36,7 +36,8 @@ def test_a_long_chain_of_shared_contacts_is_one_group_after_few_steps(spark, ste
     # Made-up contacts: neighbours share a phone and an email by turns.
     chain = [(account, n // 2, f"{(n + 1) // 2}@example.com") for n, account in enumerate(numbers)]
     groups = contact_groups(frame(spark, "accounts", [*chain, (1, None, " "), (2, None, " "), (None, 0)]))
-    assert values(groups.select("group_id", "group_size").distinct()) == [(1, 1), (2, 1), (min(numbers), 1000)]
+    sizes = values(groups.select("group_id", "group_size").distinct())
+    assert sizes == [(1, 1), (2, 1), (min(numbers), 1000)]
     assert len(steps) < 30
 
 
@@ -49,7 +50,10 @@ def test_a_long_cycle_is_one_ring_after_few_steps(spark, steps):
 def test_rings_and_traces_of_a_random_graph_equal_the_transitive_closure(spark, tmp_path):
     random = Random(2)
     edges = [(a, max(0, a + random.randint(-3, 5))) for a in random.choices(range(60), k=160)]
-    rows = [row | {"tran_date": datetime(2024, 1, 1 + row["tran_from_account"] // 8 + random.randrange(3))} for row in paying(edges)]
+    rows = [
+        row | {"tran_date": datetime(2024, 1, 1 + row["tran_from_account"] // 8 + random.randrange(3))}
+        for row in paying(edges)
+    ]
     folder = write_tables(tmp_path, payments=rows)
     expected = run_sql(folder, network.PAYMENT_RINGS_SQL)
     assert len(set(expected["ring_id"].to_pylist())) > 3

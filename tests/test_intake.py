@@ -142,7 +142,8 @@ def test_a_bulk_load_keeps_ids_unique_and_adds_nothing_the_second_time(spark, of
         payment(70, tran_type_id=9),
     ]
     load_payments(office, frame(spark, "staged_payments", staged), types)
-    assert values(spark.read.parquet(office.store.path("quarantine/staged_payments")), "tran_id", "outcome") == [
+    quarantined = spark.read.parquet(office.store.path("quarantine/staged_payments"))
+    assert values(quarantined, "tran_id", "outcome") == [
         (None, "null_id"),
         (50, "already_stored"),
         (60, "conflicting_id"),

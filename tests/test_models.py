@@ -29,7 +29,7 @@ def supplied():
 def with_other_future(spark, supplied, folder, column, value):
     """A copy of the ledger in which one column is changed outside the history."""
     payments = read_table(spark, supplied, "payments")
-    changed = F.expr(f"CASE WHEN {HISTORY} THEN {column} ELSE {value} END").cast(payments.schema[column].dataType)
+    changed = F.expr(f"if({HISTORY}, {column}, {value})").cast(payments.schema[column].dataType)
     payments.withColumn(column, changed).repartition(3).write.parquet(f"{folder}/payments.parquet")
     return str(folder)
 
@@ -48,7 +48,8 @@ def test_failure_scores_rank_well_are_calibrated_and_ignore_later_outcomes(spark
     assert wins / (n_failed * n_fine) >= 0.68
     assert abs(scored.failure_score.mean() - scored.failed.mean()) <= 0.03
 
-    swapped = with_other_future(spark, supplied, tmp_path, "tran_status", "translate(tran_status, 'SF', 'FS')")
+    opposite = "translate(tran_status, 'SF', 'FS')"
+    swapped = with_other_future(spark, supplied, tmp_path, "tran_status", opposite)
     again = table(estimates.payment_failure_model(spark, swapped), "tran_id")
     assert (again.failed != scored.failed).all()
     np.testing.assert_allclose(again.failure_score, scored.failure_score, atol=1e-9)
@@ -65,7 +66,8 @@ def test_estimated_charges_beat_the_median_and_ignore_later_charges(spark, suppl
     assert error <= 0.5 * (float(median) - known.tran_charges).abs().mean()
 
     repriced = with_other_future(spark, supplied, tmp_path, "tran_charges", "12345")
-    assert table(estimates.missing_charges_estimate(spark, repriced), "tran_id").est_charges.equals(estimated.est_charges)
+    again = table(estimates.missing_charges_estimate(spark, repriced), "tran_id")
+    assert again.est_charges.equals(estimated.est_charges)
 
 
 def test_the_forecast_beats_the_daily_mean_and_ignores_its_own_week(spark, supplied, tmp_path):
@@ -107,7 +109,8 @@ def test_segments_are_tight_and_profiles_exact(spark, supplied):
     )
     pd.testing.assert_frame_equal(payers.drop(columns="segment").reset_index(), profiles.to_pandas())
 
-    traits = np.c_[np.log(payers.n_payments), np.log1p(payers.n_payees), payers.log_amount, payers.failed_share]
+    activity, reach = np.log(payers.n_payments), np.log1p(payers.n_payees)
+    traits = np.c_[activity, reach, payers.log_amount, payers.failed_share]
     points, segment = (traits - traits.mean(axis=0)) / traits.std(axis=0), payers.segment.to_numpy()
     assert set(segment) == set(range(5))
     means = np.array([points[segment == n].mean(axis=0) for n in range(5)])
@@ -146,12 +149,14 @@ def test_each_kind_of_departure_outranks_habit_and_is_named(spark):
         payment(9, tran_from_account=9, tran_amount=None),
     ]
     accounts = frame(spark, "accounts", [(payer,) for payer in range(1, 21)])
-    ranked = table(rank_unusual(frame(spark, "payments", history + yesterday), accounts, date(2024, 1, 16)), "rank")
+    payments = frame(spark, "payments", history + yesterday)
+    ranked = table(rank_unusual(payments, accounts, date(2024, 1, 16)), "rank")
 
     assert list(ranked.index) == list(range(1, 10))
     assert ranked.score.is_monotonic_decreasing
     top = ranked.head(5)
-    assert dict(zip(top.tran_id, top.main_signal)) == {1: "amount", 2: "payee", 3: "bank", 4: "hour", 5: "payer"}
+    signals = dict(zip(top.tran_id, top.main_signal))
+    assert signals == {1: "amount", 2: "payee", 3: "bank", 4: "hour", 5: "payer"}
     assert ranked.score.tail(4).max() < 0.5 < 2.5 < top.score.min()
 
 
@@ -161,9 +166,12 @@ def test_messages_are_grouped_by_the_wording_that_made_them(spark):
     def name():
         return "".join(random.choices("abcdefgh", k=6))
 
+    def number():
+        return random.randrange(99)
+
     # The messages, and the damage to them, are made up for the test.
     wordings = {
-        "disk <*> is full after <*> blocks": lambda: f"disk {name()} is full after {random.randrange(99)} blocks",
+        "disk <*> is full after <*> blocks": lambda: f"disk {name()} is full after {number()} blocks",
         "cannot copy <*> to <*> right now": lambda: f"cannot copy {name()} to {name()} right now",
         "cannot move <*> to <*> right now": lambda: f"cannot move {name()} to {name()} right now",
         "value <*> isn't a number": lambda: f"value '{name()} {name()}' isn't a number",
@@ -172,8 +180,9 @@ def test_messages_are_grouped_by_the_wording_that_made_them(spark):
     remarks = ["", "", "", "\nretry 3 failed", "; passed on by the caller" * 30]
     messages = [(make() + random.choice(remarks))[:512] for make in wordings.values() for _ in range(40)]
     rare = "something that happened just once"
-    log = frame(spark, "error_log", [("job", 1, "2024-01-15", text) for text in [*messages, rare, None, " ; "]])
-    assert dict(values(fault_groups(log), "wording", "n_errors")) == {**dict.fromkeys(wordings, 40), rare: 1, None: 2}
+    entries = [("job", 1, "2024-01-15", text) for text in [*messages, rare, None, " ; "]]
+    groups = fault_groups(frame(spark, "error_log", entries))
+    assert dict(values(groups, "wording", "n_errors")) == {**dict.fromkeys(wordings, 40), rare: 1, None: 2}
 
 
 def test_the_supplied_log_folds_into_a_few_faults(spark, supplied):

@@ -32,7 +32,8 @@ def brute_force(payments, banks):
         near = [
             (edits, bank_id, name)
             for bank_id, name in listed
-            if abs(len(comparable(name)) - len(wanted)) <= 2 and (edits := distance(wanted, comparable(name))) <= 2
+            if abs(len(comparable(name)) - len(wanted)) <= 2
+            and (edits := distance(wanted, comparable(name))) <= 2
         ]
         edits, bank_id, name = min(near, default=(None, None, None))
         found.append((spelling, counts[spelling], bank_id, name, edits))
@@ -50,14 +51,15 @@ def test_random_edits_of_empty_short_and_long_names(spark):
     def garbled(name):
         for _ in range(random.randint(1, 3)):
             place = random.randint(0, len(name))
-            name = name[:place] + random.choice(["", random.choice(letters)]) + name[place + random.randint(0, 1) :]
+            inserted, n_removed = random.choice(["", random.choice(letters)]), random.randint(0, 1)
+            name = name[:place] + inserted + name[place + n_removed :]
         return name
 
     # Names and misspellings are random text made up for the test.
     names = ["".join(random.choices(letters, k=length)) for length in [*range(34), 5, 5, 5, 60, 120]]
     banks = frame(spark, "banks", list(enumerate([*names, *names[:9], None])))
-    spellings = [garbled(name) for name in names for _ in range(15)]
-    payments = frame(spark, "payments", [payment(n, tran_to_bank=name) for n, name in enumerate([*spellings, None])])
+    spellings = [garbled(name) for name in names for _ in range(15)] + [None]
+    payments = frame(spark, "payments", [payment(n, tran_to_bank=name) for n, name in enumerate(spellings)])
     expected = brute_force(payments, banks)
     assert {row[-1] for row in expected} == {None, 0, 1, 2}
     assert values(suggest_banks(payments, banks)) == expected

@@ -7,10 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyhouse.queries.banks import BANK_MASTER_CATCH_UP_SQL
 from tallyhouse.queries.catalogue import all_queries
 from tallyhouse.queries.intake import ACCEPTED_NOTICES_SQL
-from tallyhouse.queries.live import ACCEPTED_PAYMENTS_SQL
+from tallyhouse.queries.live import ACCEPTED_PAYMENTS_SQL, FED_BANKS_SQL
 from tests.support import assert_same, data_dir, run_sql
 
 QUERIES = all_queries()
@@ -24,7 +23,7 @@ SPECIFIED = {
 OPEN_IDS = {
     "stream_payment_ingest": ("tran_id", "payments", ACCEPTED_PAYMENTS_SQL),
     "stream_notification_ingest": ("not_id", "notifications", ACCEPTED_NOTICES_SQL),
-    "stream_bank_master": ("bank_id", "banks", f"SELECT * EXCLUDE (bank_id) FROM ({BANK_MASTER_CATCH_UP_SQL})"),
+    "stream_bank_master": ("bank_id", "banks", FED_BANKS_SQL),
 }
 UNSPECIFIED = sorted(QUERIES.keys() - SPECIFIED.keys() - OPEN_IDS.keys())
 TABLES = ["supplied", "awkward", "empty"]

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.scratch import Scratch, shared_folder
 from tests.support import frame, local, payment, values
 
@@ -48,8 +49,8 @@ def test_a_move_never_overwrites(office, tmp_path):
     assert (tmp_path / "old").read_text() == "old"
 
 
-def test_input_tables_are_taken_over_only_once(office, awkward_dir):
-    names = ("payments", "accounts", "banks")
-    counts = [[getattr(office.take_over(awkward_dir, name), name).read().count() for name in names] for _ in range(2)]
-    assert counts[0] == counts[1]
-    assert all(counts[0])
+@pytest.mark.parametrize("name", ["payments", "accounts", "banks"])
+def test_input_tables_are_taken_over_only_once(spark, office, awkward_dir, name):
+    office.take_over(awkward_dir, name).take_over(awkward_dir, name)
+    given = read_table(spark, awkward_dir, name)
+    assert values(getattr(office, name).read(), *given.columns) == values(given)

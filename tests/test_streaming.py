@@ -42,7 +42,7 @@ def drain_with_failure(job, failing_move, monkeypatch):
 
 
 @pytest.mark.parametrize("failing_move", [1, 2])
-def test_requests_count_once_despite_redelivery_and_failure(spark, office, tmp_path, monkeypatch, failing_move):
+def test_requests_count_once_despite_copies_and_failure(spark, office, tmp_path, monkeypatch, failing_move):
     inbox = Inbox(spark, tmp_path, "payment_requests")
     job = intake.payment_intake(office, inbox.stream, frame(spark, "tran_types", [(1, "CARD")]))
     good, bad = payment_request(7), payment_request(8, ifsc="TWELVE LONG!")
@@ -68,7 +68,8 @@ def test_totals_are_right_wherever_a_batch_fails(spark, office, tmp_path, monkey
 
     inbox.land(payment(4), payment(5, tran_date="2024-01-10 09:00:00", tran_charges=None))
     drain_with_failure(job, failing_move, monkeypatch)
-    assert values(settlement.totals_table(office).read(), "business_date", "n_payments", "total_tran_amount") == [
+    totals = settlement.totals_table(office).read()
+    assert values(totals, "business_date", "n_payments", "total_tran_amount") == [
         (date(2024, 1, 10), 2, 102),
         (date(2024, 1, 12), 1, 102),
         (date(2024, 1, 15), 2, 204),
@@ -79,7 +80,8 @@ def test_a_split_that_fails_between_two_tables_doubles_nothing(spark, office, tm
     inbox = Inbox(spark, tmp_path, "payments")
     inbox.land(payment(1), payment(2, tran_status="F"), payment(3, tran_status="P"))
     drain_with_failure(settlement.live_split(office, inbox.stream), 3, monkeypatch)
-    assert values(office.status.read(), "tran_id", "route") == [(1, "SUCCESS"), (2, "FAILURE"), (3, "PENDING")]
+    stored = values(office.status.read(), "tran_id", "route")
+    assert stored == [(1, "SUCCESS"), (2, "FAILURE"), (3, "PENDING")]
 
 
 def test_an_old_feed_file_does_not_undo_a_newer_one(spark, office, tmp_path):
