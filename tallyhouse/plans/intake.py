@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,18 +37,14 @@ from tallyhouse.sources.tables import NumberedTable
 
 def ingest_payments(office: BackOffice, requests: DataFrame, tran_types: DataFrame) -> DataFrame:
     """Append acceptable requests to the ledger in request order, log the rest; return the new rows."""
-    with office.logging_failures(PAYMENT_INGEST):
-        unseen = _unseen(office, requests, office.payments, PAYMENT_INGEST)
-        checked = check_payment_requests(unseen, tran_types)
-        return _record(office, checked, office.payments, PAYMENT_INGEST)
+    check = partial(check_payment_requests, tran_types=tran_types)
+    return _ingest(office, requests, check, office.payments, PAYMENT_INGEST)
 
 
 def ingest_notices(office: BackOffice, requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Append acceptable requests to the notices, log the rest; return the new rows. Sends nothing."""
-    with office.logging_failures(NOTIFICATION_INGEST):
-        unseen = _unseen(office, requests, office.notifications, NOTIFICATION_INGEST)
-        checked = check_notice_requests(unseen, accounts)
-        return _record(office, checked, office.notifications, NOTIFICATION_INGEST)
+    check = partial(check_notice_requests, accounts=accounts)
+    return _ingest(office, requests, check, office.notifications, NOTIFICATION_INGEST)
 
 
 def ingest_backlog(
@@ -67,13 +64,15 @@ def ingest_backlog(
         Change(office.store) as ledger_change,
         Change(office.store) as log_change,
     ):
+        first_id = office.payments.next_id()
         unseen = _unseen(office, requests, office.payments, PAYMENT_INGEST)
         checked = scratch.keep(check_payment_requests(unseen, tran_types))
         batched = accepted(checked).withColumn("batch_date", F.to_date("tran_date"))
-        numbered = assign_ids(batched, "tran_id", ["batch_date", "request_id"], office.payments.next_id())
+        numbered = assign_ids(batched, "tran_id", ["batch_date", "request_id"], first_id)
         payments = office.payments.stage_days(numbered, ledger_change)
         entries = reject_entries(checked, PAYMENT_INGEST, "tran_date")
         rejects = office.error_log.stage_days(entries, "error_date", log_change)
+        office.payments.expect_next_id(first_id)
         for day in sorted(payments.keys() | rejects.keys()):
             if day in payments:
                 ledger_change.publish(*payments[day])
@@ -110,8 +109,9 @@ def notify_outcomes(
     """
     with office.logging_failures(OUTCOME_NOTICES):
         checked = materialize(check_outcome_notices(previous_day(payments, now.date()), accounts, now))
-        notices = assign_ids(accepted(checked), "not_id", ["tran_id"], office.notifications.next_id())
-        office.notifications.append(notices)
+        first_id = office.notifications.next_id()
+        notices = assign_ids(accepted(checked), "not_id", ["tran_id"], first_id)
+        office.notifications.append(notices, first_id)
         office.error_log.append(reject_entries(checked, OUTCOME_NOTICES, "not_date", "tran_id"))
         return notices.select("tran_id", *names_of(NOTIFICATIONS))
 
@@ -123,11 +123,18 @@ def reject_entries(
     return log_entries(rejected(checked), module, F.col(time_column), F.col("fault"), F.col(key))
 
 
-def _record(office: BackOffice, checked: DataFrame, table: NumberedTable, module: Module) -> DataFrame:
-    first_id = table.next_id()
-    with Scratch(office.spark) as scratch:
-        checked, n_rejected = scratch.keep_measured(checked, F.count("fault"))
-        table.append(assign_ids(accepted(checked), table.id_column, ["request_id"], first_id))
+def _ingest(
+    office: BackOffice,
+    requests: DataFrame,
+    check: Callable[[DataFrame], DataFrame],
+    table: NumberedTable,
+    module: Module,
+) -> DataFrame:
+    with office.logging_failures(module), Scratch(office.spark) as scratch:
+        first_id = table.next_id()
+        unseen = _unseen(office, requests, table, module)
+        checked, n_rejected = scratch.keep_measured(check(unseen), F.count("fault"))
+        table.append(assign_ids(accepted(checked), table.id_column, ["request_id"], first_id), first_id)
         if n_rejected:
             office.error_log.append(reject_entries(checked, module, table.time_column))
     return table.read_from(first_id)

@@ -34,7 +34,13 @@ TOTALS_EXPORT = Module("daily_totals_export", -20300)
 DETAIL_EXPORT = Module("bank_status_export", -20300)
 
 # Stored beside each row that came in as a request, so that a redelivery is recognised.
-_REQUEST_ID = Field("request_id", INTEGER)
+_REQUEST_ID = Field("request_id", INTEGER, optional=True)
+
+# Stored beside each bank: the newest file that named it, and what the latest merge did to it.
+_MERGE_TRAIL = (
+    Field("last_feed_date", DAY, optional=True),
+    Field("action", TEXT, optional=True, default=UNTOUCHED),
+)
 
 
 class BackOffice:
@@ -59,11 +65,7 @@ class BackOffice:
             time_column="not_date",
             first_id=schemas.FIRST_NOTICE_ID,
         )
-        self.banks = SnapshotTable(
-            store,
-            "banks",
-            (*schemas.BANKS, Field("last_feed_date", DAY), Field("action", TEXT, default=UNTOUCHED)),
-        )
+        self.banks = SnapshotTable(store, "banks", (*schemas.BANKS, *_MERGE_TRAIL))
         self.accounts = AppendTable(store, "accounts", schemas.ACCOUNTS)
         self.error_log = AppendTable(store, "error_log", schemas.ERROR_LOG)
         self.status = StatusTables(store)

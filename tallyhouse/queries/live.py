@@ -13,14 +13,14 @@ from tallyhouse.queries.common import LEDGER_CTE, PAYMENT_COLUMNS_SQL, PAYMENT_R
 from tallyhouse.schemas import NOTIFICATIONS, PAYMENT_COLUMNS, names_of
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.streaming import intake, monitors, settlement
-from tallyhouse.streaming.inbox import Replay, run_replay
+from tallyhouse.streaming.inbox import replay_feed, replay_table, run_replay
 
 
 def stream_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record payment requests as they arrive, each exactly once; return the new ledger rows."""
     office = new_office(spark).take_over(data_dir, "payments")
     first_id = office.payments.next_id()
-    requests = Replay(spark, data_dir, "payment_requests")
+    requests = replay_table(spark, data_dir, "payment_requests")
     tran_types = read_table(spark, data_dir, "tran_types")
     run_replay(intake.payment_intake(office, requests.stream, tran_types), [requests])
     return office.payments.read_from(first_id).select("request_id", *PAYMENT_COLUMNS)
@@ -34,16 +34,16 @@ def stream_notification_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record notice requests as they arrive, each exactly once; return the new notices."""
     office = new_office(spark).take_over(data_dir, "notifications")
     first_id = office.notifications.next_id()
-    requests = Replay(spark, data_dir, "notification_requests")
+    requests = replay_table(spark, data_dir, "notification_requests")
     accounts = read_table(spark, data_dir, "accounts")
     run_replay(intake.notice_intake(office, requests.stream, accounts), [requests])
     return office.notifications.read_from(first_id).select("request_id", *names_of(NOTIFICATIONS))
 
 
 def stream_bank_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the master as feed files land. They land by name, which is not their date order."""
+    """Upsert the master as feed files land, without letting a late old file undo a newer one."""
     office = new_office(spark).take_over(data_dir, "banks")
-    feed = Replay(spark, data_dir, "bank_feed_lines")
+    feed = replay_feed(spark, data_dir)
     run_replay(intake.feed_intake(office, feed.stream), [feed])
     return office.banks.read().drop("action")
 
@@ -53,7 +53,7 @@ FED_BANKS_SQL = f"SELECT * EXCLUDE (bank_id) FROM ({BANK_MASTER_CATCH_UP_SQL})"
 
 def stream_status_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route payments into the status tables as they arrive, late ones to their own day."""
-    office, payments = new_office(spark), Replay(spark, data_dir, "payments")
+    office, payments = new_office(spark), replay_table(spark, data_dir, "payments")
     run_replay(settlement.live_split(office, payments.stream), [payments])
     return office.status.read().select(*PAYMENT_COLUMNS, "route", "business_date")
 
@@ -66,7 +66,7 @@ FROM ledger WHERE business_date IS NOT NULL AND route IS NOT NULL"""
 
 def stream_daily_bank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each bank's successful total per day current as payments arrive."""
-    office, payments = new_office(spark), Replay(spark, data_dir, "payments")
+    office, payments = new_office(spark), replay_table(spark, data_dir, "payments")
     run_replay(settlement.live_totals(office, payments.stream), [payments])
     totals = settlement.totals_table(office)
     return totals.read().select("business_date", *names_of(totals.fields))
@@ -81,7 +81,7 @@ FROM ledger WHERE business_date IS NOT NULL AND route = 'SUCCESS' GROUP BY ALL""
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's failure rate over a sliding hour, to see an outage while it lasts."""
-    office, payments = new_office(spark), Replay(spark, data_dir, "payments")
+    office, payments = new_office(spark), replay_table(spark, data_dir, "payments")
     run_replay(monitors.live_failure_rates(office, payments.stream), [payments])
     return monitors.failure_rate_table(office).read().drop("business_date")
 
@@ -98,7 +98,7 @@ WHERE tran_date IS NOT NULL AND route IS NOT NULL GROUP BY window_start, bank_na
 def stream_notice_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair arriving payments with the notices that follow them, to see how soon payers are told."""
     office = new_office(spark)
-    payments, notices = (Replay(spark, data_dir, name) for name in ("payments", "notifications"))
+    payments, notices = (replay_table(spark, data_dir, name) for name in ("payments", "notifications"))
     run_replay(monitors.live_notice_pairs(office, payments.stream, notices.stream), [payments, notices])
     return monitors.notice_pair_table(office).read()
 
@@ -113,7 +113,7 @@ FROM payments p JOIN notifications n
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the arriving error log into incidents: bursts of errors from one job."""
-    office, log = new_office(spark), Replay(spark, data_dir, "error_log")
+    office, log = new_office(spark), replay_table(spark, data_dir, "error_log")
     run_replay(monitors.live_error_bursts(office, log.stream), [log])
     return monitors.error_burst_table(office).read().drop("business_date")
 

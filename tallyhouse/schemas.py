@@ -31,13 +31,15 @@ class Field:
     """A column and what a value must satisfy to be stored in it.
 
     ``width`` counts code points. ``pattern`` must match the whole of the incoming text.
-    ``default`` fills the column only when a batch lacks it altogether.
+    ``default`` fills the column only when a batch lacks it altogether, and only an ``optional``
+    column may be lacking from rows that are to be stored.
     """
 
     name: str
     data_type: T.DataType
     width: int | None = None
     pattern: str | None = None
+    optional: bool = False
     default: str | int | None = None
 
 
@@ -62,7 +64,7 @@ PAYMENTS = (
     Field("tran_status", TEXT, width=10),
     Field("tran_type_id", INTEGER),
     Field("tran_charges", CHARGE),
-    Field("status", TEXT, width=10),
+    Field("status", TEXT, width=10, optional=True),
 )
 PAYMENT_COLUMNS = names_of(PAYMENTS)
 
@@ -143,7 +145,7 @@ ERROR_LOG = (
     Field("error_date", TIME),
     Field("error_msg", TEXT, width=512),
     Field("error_line_no", TEXT, width=30),
-    Field("status", TEXT, width=10, default="A"),
+    Field("status", TEXT, width=10, optional=True, default="A"),
 )
 
 TRAN_TYPES = (Field("type_id", INTEGER), Field("type_name", TEXT))

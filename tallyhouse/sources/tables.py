@@ -46,10 +46,12 @@ class Table:
         self.fields = tuple(fields)
 
     def _fit(self, rows: DataFrame, *extra: Field) -> DataFrame:
-        """The table's own columns, in order; one that the rows lack takes its default."""
-        present = rows.columns
-        absent = {f.name: F.lit(f.default) for f in self.fields if f.name not in present}
-        return rows.withColumns(absent).to(struct_of((*self.fields, *extra)))
+        """The table's own columns, in order. An optional one that the rows lack takes its default."""
+        fields, present = (*self.fields, *extra), rows.columns
+        absent = [field for field in fields if field.name not in present]
+        if lacking := [field.name for field in absent if not field.optional]:
+            raise ValueError(f"rows for {self.name} lack {', '.join(lacking)}")
+        return rows.withColumns({field.name: F.lit(field.default) for field in absent}).to(struct_of(fields))
 
     def _load(self, folders: Sequence[str], *extra: Field) -> DataFrame:
         fields = (*self.fields, *extra)
@@ -145,13 +147,21 @@ class NumberedTable(Table):
         if self.is_empty():
             self.append(rows)
 
-    def append(self, rows: DataFrame) -> None:
+    def expect_next_id(self, next_id: int) -> None:
+        """Fail if another job has added rows since ``next_id`` was looked up."""
+        if self.next_id() != next_id:
+            raise RuntimeError(f"another job has added to {self.name} in the meantime; run this one again")
+
+    def append(self, rows: DataFrame, numbered_from: int | None = None) -> None:
         """Add rows whose ids are not stored yet: all of them or, after a failure, none.
 
+        If the rows were numbered from ``next_id``, pass it to have that checked once more.
         Every task writes a file for each of its days, so rows should come roughly in time order.
         """
         with Change(self.store) as change:
             last_id = self._stage(rows, change).agg(F.max(self.id_column)).first()[0]
+            if numbered_from is not None:
+                self.expect_next_id(numbered_from)
             if last_id is not None:
                 change.publish(change.staged, f"{self.path}/last_id={last_id}")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from math import ceil
 from posixpath import basename
@@ -31,26 +31,18 @@ def watch_feed(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFr
 
 
 class Replay:
-    """An input table that lands again, in its stored order and in several deliveries.
+    """Files that land in an inbox in several deliveries, in order of name, to feed history to a job.
 
-    This feeds history to a streaming job. ``stream`` is what the job should read.
+    ``watch`` makes the ``stream`` of the inbox that the job should read.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, deliveries: int = DELIVERIES):
-        scratch = Scratch(spark)
+    def __init__(self, scratch: Scratch, waiting: str, watch: Callable[[str], DataFrame]):
         self._fs = scratch.fs
         self._inbox = f"{scratch.path}/inbox"
         self._fs.make_folder(self._inbox)
-        rows = read_table(spark, data_dir, name)
-        if name == "bank_feed_lines":
-            waiting = restore_feed(rows, Store(spark, scratch.path))
-            self.stream = watch_feed(spark, self._inbox)
-        else:
-            waiting = f"{scratch.path}/waiting"
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / deliveries)).parquet(waiting)
-            self.stream = watch_table(spark, self._inbox, name)
+        self.stream = watch(self._inbox)
         files = self._fs.glob(f"{waiting}/[^._]*")
-        bounds = [ceil(len(files) * n / deliveries) for n in range(deliveries + 1)]
+        bounds = [ceil(len(files) * n / DELIVERIES) for n in range(DELIVERIES + 1)]
         self._deliveries = [files[start:end] for start, end in pairwise(bounds) if start < end]
 
     def deliver(self) -> bool:
@@ -62,6 +54,21 @@ class Replay:
         return True
 
 
+def replay_table(spark: SparkSession, data_dir: str, name: str) -> Replay:
+    """A replay of an input table in its stored order, late rows and redeliveries included."""
+    scratch, rows = Scratch(spark), read_table(spark, data_dir, name)
+    waiting = f"{scratch.path}/waiting"
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / DELIVERIES)).parquet(waiting)
+    return Replay(scratch, waiting, lambda inbox: watch_table(spark, inbox, name))
+
+
+def replay_feed(spark: SparkSession, data_dir: str) -> Replay:
+    """A replay of the archived feed files. Their order by name is not their order by date."""
+    scratch = Scratch(spark)
+    waiting = restore_feed(read_table(spark, data_dir, "bank_feed_lines"), Store(spark, scratch.path))
+    return Replay(scratch, waiting, lambda inbox: watch_feed(spark, inbox))
+
+
 def drain(job: DataStreamWriter) -> None:
     """Start a job from its saved progress, let it take what has landed, and stop it."""
     job.trigger(availableNow=True).start().awaitTermination()

@@ -33,14 +33,28 @@ def test_a_write_that_fails_halfway_publishes_nothing(spark, office):
     office.payments.append(frame(spark, "payments", [payment(1)]))
     failing_id = F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("made up for the test"))
     rows = spark.range(2, 10, numPartitions=4)
-    for write, id_column in [(office.banks.write, "bank_id"), (office.payments.append, "tran_id")]:
+    for table, write in [(office.banks, office.banks.write), (office.payments, office.payments.append)]:
+        failing = rows.select(failing_id.alias(table.fields[0].name))
         with pytest.raises(Exception, match="made up for the test"):
-            write(rows.select(failing_id.alias(id_column)))
+            write(failing.unionByName(table.read().limit(0), allowMissingColumns=True))
     assert values(office.banks.read(), "bank_id") == [301]
     assert values(office.payments.read(), "tran_id") == [1]
     assert office.payments.next_id() == 2
 
 
+def test_rows_that_lack_a_column_are_refused(spark, office):
+    with pytest.raises(ValueError, match="tran_amount"):
+        office.payments.append(frame(spark, "payments", [payment(1)]).drop("tran_amount"))
+
+
+def test_ids_that_another_job_has_taken_meanwhile_are_not_stored_again(spark, office):
+    first_id = office.payments.next_id()
+    office.payments.append(frame(spark, "payments", [payment(first_id)]), first_id)
+    with pytest.raises(RuntimeError, match="another job"):
+        office.payments.append(frame(spark, "payments", [payment(first_id), payment(first_id + 1)]), first_id)
+    assert values(office.payments.read(), "tran_id") == [first_id]
+
+
 def test_a_move_never_overwrites(office, tmp_path):
     for name in ("old", "new"):
         (tmp_path / name).write_text(name)
