@@ -1,9 +1,10 @@
 """Window functions that stay parallel when one group holds most of the rows.
 
-An ordinary window sends a whole group to one task. Here the table's sort order is cut into even
-slices at sampled rows, and the window runs per slice. Only a group that spans a cut needs
-anything from the slices before, so what is handed on is one value per slice. The cuts are frozen
-into the plan: a task that is run again sees the same slices, and no result depends on them.
+An ordinary window sends a whole group to one task. Here a sample shows which groups are large,
+their sort order is cut into even slices at sampled rows, and the window runs per slice. Only the
+group that spans a cut needs anything from before it, so one value per cut is handed on. The cuts
+are frozen into the plan: a task that is run again sees the same slices, and no result depends on
+where they fell.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal, localcontext
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -51,7 +53,7 @@ class SlicedWindow:
     def over(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedWindow:
         """Slice the rows. No two rows of a group may be equal in all ``order`` columns."""
         placed = rows.withColumn(_POSITION, F.struct(*keys, *order))
-        cuts = _sample_cuts(placed.select(_POSITION))
+        cuts = _in_large_groups(_sample_cuts(placed.select(_POSITION)), keys)
         return cls(_with_slice(placed, cuts).drop(_POSITION), keys, order, cuts)
 
     def with_previous(self, name: str) -> SlicedWindow:
@@ -116,7 +118,7 @@ class SlicedWindow:
 
         carried, previous_group = [{}], None
         for number, cut in enumerate(self.cuts):
-            group = [cut.get(key) for key in self.keys]
+            group = _group_of(cut, self.keys)
             state = dict(carried[-1]) if group == previous_group else {}
             for name, value in _decode(tail_by_slice[number]).items():
                 state[name] = combine(state[name], value) if name in state else value
@@ -146,6 +148,16 @@ def _sample_cuts(positions: DataFrame) -> list[Record]:
     return _decode(sample.agg(F.to_json(cuts, _JSON)).first()[0])
 
 
+def _in_large_groups(cuts: list[Record], keys: Sequence[str]) -> list[Record]:
+    """Drop the cuts that are alone in their group. One task can take a group that small."""
+    by_group = [list(run) for _, run in groupby(cuts, lambda cut: _group_of(cut, keys))]
+    return [cut for run in by_group if len(run) > 1 for cut in run]
+
+
+def _group_of(cut: Record, keys: Sequence[str]) -> list[Any]:
+    return [cut.get(key) for key in keys]
+
+
 def _with_slice(placed: DataFrame, cuts: list[Record]) -> DataFrame:
     """Add the number of cuts below each row's position, found bit by bit by binary search.
 

@@ -15,7 +15,7 @@ from tallyhouse.functions.text import csv_field, csv_value, join_fields, percent
 from tallyhouse.operators.ordered import SlicedWindow
 from tallyhouse.operators.settlement import bank_totals
 from tallyhouse.schemas import PAYMENT_COLUMNS, PAYMENTS, TEXT, TIME, TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.text_files import LONGEST_FILE_NAME
 
 # The names and headers that receivers expect. A file bears the run date, not the business day:
@@ -131,7 +131,7 @@ def records_of(lines: DataFrame) -> DataFrame:
     Spark's multi-line CSV mode reads each file in one task. Here a line begins a record if an
     even number of quotes comes before it in its file, which many tasks can work out together.
     """
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    quotes = _quotes()
     if lines.where(quotes % 2 == 1).count() == 0:
         return lines.select("file_name", "line")
     located = materialize(lines.withColumn("sequence", F.monotonically_increasing_id()))
@@ -146,6 +146,21 @@ def records_of(lines: DataFrame) -> DataFrame:
     return records.drop("record")
 
 
+def count_records(lines: DataFrame) -> DataFrame:
+    """The ``n_records`` of each CSV file. Unless a record spans lines, one scan is enough."""
+    counts = lines.groupBy("file_name").agg(
+        F.count("*").alias("n_records"), F.count_if(_quotes() % 2 == 1).alias("n_unclosed")
+    )
+    counts, n_unclosed = Scratch(lines.sparkSession).keep_measured(counts, F.sum("n_unclosed"))
+    if n_unclosed:
+        return records_of(lines).groupBy("file_name").agg(F.count("*").alias("n_records"))
+    return counts.drop("n_unclosed")
+
+
+def _quotes() -> Column:
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+
+
 def _file_name(stem: Column) -> Column:
     run_date = F.date_format(F.date_add("business_date", 1), FILE_DATE_PATTERN)
     return F.concat(stem, F.lit("_"), run_date, F.lit(".CSV")).alias("file_name")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import business_day
-from tallyhouse.operators.report_lines import DETAIL_HEADER, TOTALS_HEADER
 from tallyhouse.plans.bank_refresh import refresh_banks
 from tallyhouse.plans.close import close_steps
 from tallyhouse.plans.office import BackOffice
+from tallyhouse.plans.report_folder import DETAIL_FILES, TOTALS_FILES
 from tallyhouse.session import side_by_side
 
 DONE, SKIPPED, FAILED = "done", "skipped", "failed"
@@ -36,11 +36,15 @@ def run_morning(
     goes ahead after a failed refresh; the reports do need the split and are skipped without it.
     """
     steps = close_steps(office, payments, run_date)
-    outputs = {
-        "refresh": office.banks.read,
-        "split": lambda: office.status.read([business_day(run_date)]),
-        "totals": lambda: office.reports.totals(run_date).where(F.col("line") != TOTALS_HEADER),
-        "details": lambda: office.reports.details(run_date).where(F.col("line") != DETAIL_HEADER),
+
+    def records_in(kind: str) -> int:
+        return office.reports.manifest(run_date, kind).agg(F.sum("n_rows")).first()[0] or 0
+
+    count_output = {
+        "refresh": lambda: office.banks.read().count(),
+        "split": lambda: office.status.read([business_day(run_date)]).count(),
+        "totals": lambda: records_in(TOTALS_FILES),
+        "details": lambda: records_in(DETAIL_FILES),
     }
 
     def attempt(job: str) -> JobReport:
@@ -52,7 +56,7 @@ def run_morning(
                 outcome = SKIPPED
         except Exception as error:
             outcome, failure = FAILED, error
-        return JobReport(job, outcome, outputs[job]().count(), failure)
+        return JobReport(job, outcome, count_output[job](), failure)
 
     refresh, split = side_by_side(office.spark, attempt, ["refresh", "split"])
     if split.outcome == FAILED:

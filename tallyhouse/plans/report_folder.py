@@ -15,6 +15,7 @@ from tallyhouse.operators.report_lines import (
     DETAIL_STEM,
     TOTALS_HEADER,
     TOTALS_STEM,
+    count_records,
     detail_files,
     detail_records,
     records_of,
@@ -29,6 +30,9 @@ from tallyhouse.sources.text_files import LINES_PER_PART, read_lines, stage_file
 # Called with a report's name as soon as the whole file is there, for instance to send it on.
 OnFile = Callable[[str], None]
 
+# The kinds of report, as glob patterns for a name without its date.
+ALL_FILES, TOTALS_FILES, DETAIL_FILES = "*", TOTALS_STEM, f"*_{DETAIL_STEM}"
+
 _DETAIL_STEMS = f"[^_]+_(?:{'|'.join(ROUTES.values())})_{DETAIL_STEM}"
 
 
@@ -59,19 +63,20 @@ class ReportFolder:
 
     def totals(self, run_date: date | None = None) -> DataFrame:
         """The records of the totals files of one or every run date, headers included."""
-        return self._records(TOTALS_STEM, run_date)
+        return records_of(self._lines(TOTALS_FILES, run_date))
 
     def details(self, run_date: date | None = None) -> DataFrame:
         """The records of the detail files of one or every run date, headers included."""
-        return self._records(f"*_{DETAIL_STEM}", run_date)
+        return records_of(self._lines(DETAIL_FILES, run_date))
 
-    def manifest(self, run_date: date | None = None) -> DataFrame:
+    def manifest(self, run_date: date | None = None, kind: str = ALL_FILES) -> DataFrame:
         """Each ``file_name`` with the ``n_rows`` after its header, counted from the file itself."""
-        return self._records("*", run_date).groupBy("file_name").agg((F.count("*") - 1).alias("n_rows"))
+        counts = count_records(self._lines(kind, run_date))
+        return counts.select("file_name", (F.col("n_records") - 1).alias("n_rows"))
 
-    def _records(self, stem: str, run_date: date | None) -> DataFrame:
-        names = f"{stem}_{file_stamp(run_date) if run_date else '??_??_????'}.CSV"
-        return records_of(read_lines(self._store.spark, self.path, names))
+    def _lines(self, kind: str, run_date: date | None) -> DataFrame:
+        names = f"{kind}_{file_stamp(run_date) if run_date else '??_??_????'}.CSV"
+        return read_lines(self._store.spark, self.path, names)
 
     def _replace(self, lines: DataFrame, stems: str, days: Sequence[date], on_file: OnFile | None) -> None:
         """Make the lines' files the only ones of these days whose names match the pattern ``stems``."""

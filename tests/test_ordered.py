@@ -52,6 +52,11 @@ def test_a_hot_group_is_divided_even_when_its_times_are_equal(spark):
     assert largest < 40_000 / 12
 
 
+def test_small_groups_are_not_divided(spark):
+    rows = spark.range(40_000).selectExpr("id", "id % 999 AS key")
+    assert not SlicedWindow.over(rows, ["key"], ["id"]).cuts
+
+
 @pytest.mark.parametrize(("input_tasks", "shuffle_tasks"), [(1, 1), (7, 3), (2, 100)])
 def test_ids_are_consecutive_however_the_rows_are_divided(spark, input_tasks, shuffle_tasks):
     rows = spark.range(3000).select((F.col("id") * F.col("id")).alias("key")).repartition(input_tasks)
