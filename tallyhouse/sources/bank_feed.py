@@ -65,14 +65,14 @@ def archived_feed(feed_lines: DataFrame, day: date | None = None) -> DataFrame:
 def restore_feed(feed_lines: DataFrame, store: Store, folder: str = "bank_feed") -> str:
     """Lay the archive table out as a folder of files in the store, and return that folder.
 
-    Characters that would hide a file from Spark or take it out of the folder are percent-encoded
-    in its name; ``read_feed`` gives the names back as they were.
+    Characters that would take a file out of the folder, hide it from Spark or make it look
+    compressed are percent-encoded in its name; ``read_feed`` gives the names back as they were.
     """
     is_header = F.col("line_no") == 1
     header = F.coalesce(F.max(F.when(is_header, F.col("line"))), F.lit(""))
     headers = feed_lines.groupBy("file_name").agg(F.lit(1).alias("line_no"), header.alias("line"))
-    name = percent_encode("file_name", keep="-._")
-    name = F.regexp_replace(F.regexp_replace(name, r"\A\.", "%2E"), r"\A_|_\z", "%5F")
+    name = F.regexp_replace(percent_encode("file_name", keep="-_"), r"\A_", "%5F")
+    name = F.regexp_replace(name, r"(?<=.)%2E(?=(CSV|csv)\z)", ".")
     lines = headers.unionByName(feed_lines.where(F.col("line_no") > 1)).select(
         name.alias("file_name"),
         F.floor(F.col("line_no") / LINES_PER_PART).alias("part"),

@@ -62,12 +62,19 @@ class FileSystem:
         """Whether files can be joined without copying their bytes, as on HDFS."""
         return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
 
-    def concat(self, first: str, others: Sequence[str]) -> None:
-        """Hand the blocks of ``others`` to ``first``. All must lie in one folder."""
-        sources = self._gateway.new_array(self._path, len(others))
-        for index, path in enumerate(others):
-            sources[index] = self._path(path)
-        self._fs.concat(self._path(first), sources)
+    def concat(self, parts: Sequence[str]) -> None:
+        """Join files into one that takes the place of the first.
+
+        They are joined onto an empty file, since file systems differ in whether they keep what
+        the target holds. HDFS also wants them all in one folder.
+        """
+        sources = self._gateway.new_array(self._path, len(parts))
+        for number, part in enumerate(parts):
+            self.move(part, f"{parts[0]}.{number}")
+            sources[number] = self._path(f"{parts[0]}.{number}")
+        whole = self._path(parts[0])
+        self._fs.createNewFile(whole)
+        self._fs.concat(whole, sources)
 
     def _paths(self, statuses: JavaObject | None) -> list[str]:
         """Fetch a listing in one call, since a call per entry is slow for long ones."""

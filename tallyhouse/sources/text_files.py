@@ -71,7 +71,8 @@ def stage_files(lines: DataFrame, folder: str) -> dict[str, str]:
     if mounted:
         _join_by_offset(spark, fs, divided)
     else:
-        _join_by_concat(fs, divided)
+        for parts in divided:
+            fs.concat(parts)
     return {name: parts[0] for name, parts in files.items()}
 
 
@@ -83,15 +84,6 @@ def _parts_by_file(fs: FileSystem, folder: str) -> dict[str, list[str]]:
     return {name: [path for _, path in sorted(parts)] for name, parts in numbered.items()}
 
 
-def _join_by_concat(fs: FileSystem, files: Sequence[Sequence[str]]) -> None:
-    """Join each file's parts onto its first by relinking their blocks."""
-    for first, *others in files:
-        siblings = [f"{first}.{number}" for number in range(len(others))]
-        for part, sibling in zip(others, siblings):
-            fs.move(part, sibling)
-        fs.concat(first, siblings)
-
-
 def _join_by_offset(spark: SparkSession, fs: FileSystem, files: Sequence[Sequence[str]]) -> None:
     """Have one task per part copy it to its own byte range behind the file's first part.
 

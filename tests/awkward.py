@@ -70,7 +70,9 @@ FEED_FILES = [
     "NEW%5FBANK_DTLS_05_01_2024.CSV",
     "new_bank_dtls_14_01_2024.csv",
     "_hidden",
-    ".hidden",
+    ".csv",
+    "not really.gz",
+    "stuck._COPYING_",
     "100% a+b [1]: é/x.csv",
 ]
 FEED_NAMES = ["ALDER BANK", "alder bank", " ALDR BANK", '"', "बैंक 𝔸", "𝔸" * 30, "\uffff", "Z", "N" * 31, ""]

@@ -55,6 +55,14 @@ def test_ids_that_another_job_has_taken_meanwhile_are_not_stored_again(spark, of
     assert values(office.payments.read(), "tran_id") == [first_id]
 
 
+def test_joined_files_keep_every_part_in_order(office, tmp_path):
+    parts = [tmp_path / name for name in ("one", "two", "three")]
+    for part in parts:
+        part.write_text(f"{part.name}\n")
+    office.store.fs.concat([str(part) for part in parts])
+    assert parts[0].read_text() == "one\ntwo\nthree\n"
+
+
 def test_a_move_never_overwrites(office, tmp_path):
     for name in ("old", "new"):
         (tmp_path / name).write_text(name)
