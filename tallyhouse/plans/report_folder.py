@@ -25,7 +25,7 @@ from tallyhouse.operators.report_lines import (
 from tallyhouse.operators.settlement import ROUTES
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Change, Store
-from tallyhouse.sources.text_files import LINES_PER_PART, read_lines, stage_files, with_headers
+from tallyhouse.sources.text_files import part_size, read_lines, stage_files, with_headers
 
 # Called with a report's name as soon as the whole file is there, for instance to send it on.
 OnFile = Callable[[str], None]
@@ -39,9 +39,8 @@ _DETAIL_STEMS = f"[^_]+_(?:{'|'.join(ROUTES.values())})_{DETAIL_STEM}"
 class ReportFolder:
     """``reports/`` in a store. It only ever holds whole files under their final names."""
 
-    def __init__(self, store: Store, lines_per_part: int = LINES_PER_PART):
+    def __init__(self, store: Store):
         self._store = store
-        self._lines_per_part = lines_per_part
         self.path = store.path("reports")
 
     def write_totals(
@@ -57,8 +56,8 @@ class ReportFolder:
     ) -> None:
         """Write the days' detail files, and withdraw those of theirs that have no rows any more."""
         with Scratch(self._store.spark) as scratch:
-            files = scratch.keep(detail_files(status_rows))
-            records = detail_records(status_rows, files, self._lines_per_part)
+            files, n_lines = scratch.keep_measured(detail_files(status_rows), F.sum("n_rows"))
+            records = detail_records(status_rows, files, part_size(self._store.spark, n_lines))
             self._replace(with_headers(records, files, DETAIL_HEADER), _DETAIL_STEMS, days, on_file)
 
     def totals(self, run_date: date | None = None) -> DataFrame:

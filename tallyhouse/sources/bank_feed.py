@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import file_stamp
 from tallyhouse.functions.text import percent_decode, percent_encode
 from tallyhouse.sources.store import Change, Store
-from tallyhouse.sources.text_files import LINES_PER_PART, read_lines, stage_files
+from tallyhouse.sources.text_files import SMALLEST_PART, read_lines, stage_files
 
 # A day's file is named NEW_BANK_DTLS_<DD_MM_YYYY>.CSV; no other spelling counts.
 FEED_STEM = "NEW_BANK_DTLS"
@@ -75,7 +75,7 @@ def restore_feed(feed_lines: DataFrame, store: Store, folder: str = "bank_feed")
     name = F.regexp_replace(name, r"(?<=.)%2E(?=(CSV|csv)\z)", ".")
     lines = headers.unionByName(feed_lines.where(F.col("line_no") > 1)).select(
         name.alias("file_name"),
-        F.floor(F.col("line_no") / LINES_PER_PART).alias("part"),
+        F.floor(F.col("line_no") / SMALLEST_PART).alias("part"),
         F.col("line_no").alias("position"),
         "line",
     )

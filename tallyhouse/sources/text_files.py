@@ -16,8 +16,9 @@ from tallyhouse.schemas import INTEGER, TEXT, Field
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.filesystem import FileSystem
 
-# About 200 MB of report lines: what one task writes of a large file.
-LINES_PER_PART = 2_000_000
+# The lines that one task writes of a large file: between about 10 and 200 MB of report text.
+SMALLEST_PART = 100_000
+LARGEST_PART = 2_000_000
 
 # File systems allow 255 bytes in a name, and staging adds a short prefix.
 LONGEST_FILE_NAME = 247
@@ -41,6 +42,11 @@ def locate_lines(scan: DataFrame) -> DataFrame:
     )
 
 
+def part_size(spark: SparkSession, n_lines: int) -> int:
+    """The lines per part that give every task a share, even if all lines belong to one file."""
+    return min(max(n_lines // (4 * shuffle_width(spark)), SMALLEST_PART), LARGEST_PART)
+
+
 def with_headers(lines: DataFrame, files: DataFrame, header: str) -> DataFrame:
     """Add a first line to each of the files. It has no position, and nulls sort first."""
     headers = files.select("file_name", F.lit(0).alias("part"), F.lit(header).alias("line"))

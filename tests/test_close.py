@@ -13,9 +13,9 @@ from tallyhouse.plans.close import backfill, close_day, reclose_late, reconcile,
 from tallyhouse.plans.layout import write_by_bank_group
 from tallyhouse.plans.morning import run_morning
 from tallyhouse.plans.office import BackOffice
-from tallyhouse.plans.report_folder import ReportFolder
 from tallyhouse.queries.common import PlannedStop
 from tallyhouse.schemas import PAYMENT_COLUMNS
+from tallyhouse.sources import text_files
 from tests.support import frame, local, payment, payment_request, settings, values
 
 RUN_DATE = date(2024, 1, 16)
@@ -129,11 +129,12 @@ def test_a_backfill_equals_closing_each_day_and_doubles_nothing(spark, office, l
     assert values(office.status.read()) == values(one_by_one.status.read())
 
 
-def test_a_large_file_is_written_and_read_in_parts_yet_is_one_csv(spark, office):
+def test_a_large_file_is_written_and_read_in_parts_yet_is_one_csv(spark, office, monkeypatch):
     marks = [None, "a\nb", '"\n\n"', "é"]
     rows = [payment(n, status=marks[n % 4]) for n in range(400)] + [payment(400, tran_status="F")]
     split_days(office, frame(spark, "payments", rows), [DAY])
-    ReportFolder(office.store, lines_per_part=30).write_details(office.status.read(), [DAY])
+    monkeypatch.setattr(text_files, "LARGEST_PART", 30)
+    office.reports.write_details(office.status.read(), [DAY])
 
     large = local(office.reports.path) / SUCCESS_FILE
     with large.open(newline="", encoding="utf-8") as text:
@@ -144,11 +145,12 @@ def test_a_large_file_is_written_and_read_in_parts_yet_is_one_csv(spark, office)
         assert values(office.reports.manifest(), "n_rows") == [1, 400]
 
 
-def test_a_file_system_that_cannot_join_parts_still_gets_whole_files(spark, tmp_path):
+def test_a_file_system_that_cannot_join_parts_still_gets_whole_files(spark, tmp_path, monkeypatch):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shared.link./office", tmp_path.as_uri())
     office = BackOffice(spark, "viewfs://shared/office")
     split_days(office, frame(spark, "payments", [payment(n) for n in range(50)]), [DAY])
-    ReportFolder(office.store, lines_per_part=7).write_details(office.status.read(), [DAY])
+    monkeypatch.setattr(text_files, "LARGEST_PART", 7)
+    office.reports.write_details(office.status.read(), [DAY])
 
     header, *lines = (tmp_path / "reports" / SUCCESS_FILE).read_text().splitlines()
     assert header == DETAIL_HEADER
