@@ -19,6 +19,7 @@ from tallyhouse.operators.settlement import (
     with_bank_group,
 )
 from tallyhouse.schemas import TOTAL
+from tallyhouse.sources.scratch import materialize
 
 
 def pending_by_age(payments: DataFrame, run_date: date) -> DataFrame:
@@ -61,11 +62,17 @@ def monthly_rollup(payments: DataFrame, bank_groups: DataFrame) -> DataFrame:
 
 def totals_trend(payments: DataFrame) -> DataFrame:
     """Each bank's daily total beside the day before, the week, the month so far and its rank."""
-    days = day_totals(payments).select(
-        "business_date",
-        "bank_name",
-        F.col("total_tran_amount").alias("day_total"),
-        F.unix_date("business_date").alias("day_no"),
+    day_total = F.col("day_total")
+    days = day_totals(payments).withColumnRenamed("total_tran_amount", "day_total").drop("n_payments")
+    # The calendar bounds a bank's days, but nothing bounds a day's spellings of banks.
+    ordered = materialize(days).withColumn("descending", -day_total)
+    is_first_of_tie = ~F.col("previous.descending").eqNullSafe(F.col("descending"))
+    ranked = (
+        SlicedWindow.over(ordered, ["business_date"], ["descending", "bank_name"])
+        .with_previous("previous")
+        .with_running_sum(place=F.when(day_total.isNotNull(), 1))
+        .with_last_known(day_rank=F.when(is_first_of_tie, F.col("place")))
+        .rows()
     )
     by_day = Window.partitionBy("bank_name").orderBy("day_no")
     frames = {
@@ -73,13 +80,12 @@ def totals_trend(payments: DataFrame) -> DataFrame:
         "week_total": by_day.rangeBetween(-6, 0),
         "month_to_date": by_day.partitionBy("bank_name", month_start("business_date")),
     }
-    largest_first = Window.partitionBy("business_date").orderBy(F.desc_nulls_last("day_total"))
-    return days.select(
+    return ranked.withColumn("day_no", F.unix_date("business_date")).select(
         "business_date",
         "bank_name",
-        "day_total",
-        *[F.sum("day_total").over(frame).cast(TOTAL).alias(name) for name, frame in frames.items()],
-        F.when(F.col("day_total").isNotNull(), F.rank().over(largest_first)).alias("day_rank"),
+        day_total,
+        *[F.sum(day_total).over(frame).cast(TOTAL).alias(name) for name, frame in frames.items()],
+        F.col("day_rank").cast("int"),
     )
 
 

@@ -43,3 +43,10 @@ def test_a_flood_of_copies(spark, flooded, module, name):
     expected = run_sql(flooded, getattr(module, f"{name.upper()}_SQL"))
     assert expected.num_rows
     assert_same(getattr(module, name)(spark, flooded), expected)
+
+
+def test_ranks_of_a_day_with_very_many_banks_and_long_ties(spark, tmp_path):
+    amounts = [None, "-5", "0", "7", "7", "7", "9"]
+    payments = [payment(n, tran_to_bank=f"BANK {n}", tran_amount=amounts[n % 7]) for n in range(2000)]
+    folder = write_tables(tmp_path, payments=payments)
+    assert_same(reports.bank_totals_trend(spark, folder), run_sql(folder, reports.BANK_TOTALS_TREND_SQL))
