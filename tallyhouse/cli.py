@@ -16,8 +16,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import business_day
+from tallyhouse.functions.dates import business_day, closing_time
 from tallyhouse.plans import bank_refresh, bulk_load, close, intake
+from tallyhouse.plans.layout import write_by_bank_group
 from tallyhouse.plans.morning import FAILED, run_morning
 from tallyhouse.plans.office import BackOffice
 from tallyhouse.queries.catalogue import all_queries
@@ -58,12 +59,39 @@ def backfill(office: BackOffice, args: argparse.Namespace) -> None:
     close.backfill(office, _ledger(office, args))
 
 
+def reconcile(office: BackOffice, args: argparse.Namespace) -> int:
+    """Check a close's files against its tables; exit with 1 if they differ."""
+    differences = close.discrepancies(office, args.run_date)
+    if differences.isEmpty():
+        return 0
+    differences.show(truncate=False)
+    return 1
+
+
+def lay_out(office: BackOffice, args: argparse.Namespace) -> None:
+    """Write a copy of the ledger with a folder per day and bank group."""
+    write_by_bank_group(office.store, _ledger(office, args), *_inputs(office, args, "bank_groups"))
+
+
 def ingest_payments(office: BackOffice, args: argparse.Namespace) -> None:
     """Record the payment requests that are not recorded yet."""
     office.take_over(args.input, "payments")
     intake.ingest_payments(office, *_inputs(office, args, "payment_requests", "tran_types"))
 
 
+def ingest_backlog(office: BackOffice, args: argparse.Namespace) -> None:
+    """Like ingest-payments, but numbered and published day by day."""
+    office.take_over(args.input, "payments")
+    intake.ingest_backlog(office, *_inputs(office, args, "payment_requests", "tran_types"))
+
+
+def notify_outcomes(office: BackOffice, args: argparse.Namespace) -> None:
+    """Record a notice for each of yesterday's failed or pending payments. Run it once a day."""
+    office.take_over(args.input, "notifications", "accounts")
+    payments = _ledger(office, args, [business_day(args.run_date)])
+    intake.notify_outcomes(office, payments, office.accounts.read(), closing_time(args.run_date))
+
+
 def ingest_notices(office: BackOffice, args: argparse.Namespace) -> None:
     """Record the notice requests that are not recorded yet."""
     office.take_over(args.input, "notifications", "accounts")
@@ -122,7 +150,11 @@ _JOBS: dict[Job, Sequence[str]] = {
     morning: ("--run-date", "--feed"),
     close_day: ("--run-date", "--resume"),
     backfill: (),
+    reconcile: ("--run-date",),
+    lay_out: (),
     ingest_payments: (),
+    ingest_backlog: (),
+    notify_outcomes: ("--run-date",),
     ingest_notices: (),
     reclose_late: ("--run-date",),
     load_payments: (),

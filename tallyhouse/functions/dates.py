@@ -26,6 +26,11 @@ def business_day(run_date: date) -> date:
     return run_date - ONE_DAY
 
 
+def closing_time(run_date: date) -> datetime:
+    """When a morning's run is due."""
+    return datetime.combine(run_date, time(CLOSING_HOUR))
+
+
 def instant(moment: datetime) -> Column:
     """A wall-clock literal. ``lit`` alone would tie it to this machine's time zone."""
     return F.lit(moment.isoformat()).cast(TIME)

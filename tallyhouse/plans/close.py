@@ -149,6 +149,17 @@ def reconcile(office: BackOffice, run_date: date | None = None) -> DataFrame:
     )
 
 
+def discrepancies(office: BackOffice, run_date: date | None = None) -> DataFrame:
+    """The rows of ``reconcile`` on which the files don't say what the tables hold."""
+    rows_due = F.when(F.col("bank_name").isNull(), 0).otherwise(F.col("stored_rows"))
+    is_totalled = (F.col("route") == SUCCESS) & (F.col("stored_rows") > 0)
+    return reconcile(office, run_date).where(
+        (F.col("exported_rows") != rows_due)
+        | (F.col("totals_rows") != is_totalled.cast("long"))
+        | ~F.col("reported_total").eqNullSafe(F.when(is_totalled, F.col("stored_total")))
+    )
+
+
 def closed_days(office: BackOffice) -> DataFrame:
     """One row per closed day, with what its tables and files hold."""
     figures = {

@@ -39,9 +39,9 @@ UNIQUE_KEYS = (
 )
 
 
-def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_null_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that lack a required value, and count them per table."""
-    office = new_office(spark)
+    office = new_office(spark, output_dir)
 
     def check(table: str, column: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)

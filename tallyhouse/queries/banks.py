@@ -95,9 +95,9 @@ def dated_feed_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 DATED_FEED_LOAD_SQL = f"{BANK_FEED_READ_SQL} AND file_name = 'NEW_BANK_DTLS_16_01_2024.CSV'"
 
 
-def bank_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_feed_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the feed lines that don't fit the layout, and return them with the reason."""
-    office = new_office(spark)
+    office = new_office(spark, output_dir)
     parsed = bank_feed.parse_feed(read_feed(spark, feed_folder(office, data_dir)))
     return office.quarantine("bank_feed_lines", REFUSED_LINES).append(bank_feed.refused_lines(parsed))
 

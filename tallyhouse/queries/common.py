@@ -13,9 +13,9 @@ from tallyhouse.sources.scratch import Scratch
 RUN_DATE = date(2024, 1, 16)
 
 
-def new_office(spark: SparkSession) -> BackOffice:
-    """An empty back office in the shared folder."""
-    return BackOffice(spark, Scratch(spark).path)
+def new_office(spark: SparkSession, output_dir: str | None = None) -> BackOffice:
+    """A back office in the given folder, or else an empty one in the shared folder."""
+    return BackOffice(spark, output_dir or Scratch(spark).path)
 
 
 class PlannedStop(BaseException):

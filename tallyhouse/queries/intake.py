@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import CLOSING_HOUR
+from tallyhouse.functions.dates import closing_time
 from tallyhouse.operators import intake
 from tallyhouse.operators.ordered import assign_ids
 from tallyhouse.plans.bulk_load import load_accounts, load_payments
@@ -99,7 +99,7 @@ def outcome_notifications(spark: SparkSession, data_dir: str, run_date: date = R
     """At six in the morning, record a notice for each of yesterday's failed or pending payments."""
     office = new_office(spark).take_over(data_dir, "notifications")
     payments, accounts = (read_table(spark, data_dir, name) for name in ("payments", "accounts"))
-    return notify_outcomes(office, payments, accounts, datetime.combine(run_date, time(CLOSING_HOUR)))
+    return notify_outcomes(office, payments, accounts, closing_time(run_date))
 
 
 OUTCOME_NOTIFICATIONS_SQL = f"""

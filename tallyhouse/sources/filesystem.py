@@ -18,7 +18,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._gateway = spark.sparkContext._gateway
         self._path = self._gateway.jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         # The checksummed local system would carry a hidden .crc file along with each report.
         if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
             self._fs = self._fs.getRawFileSystem()

@@ -15,7 +15,11 @@ def folders(office, tmp_path):
     inputs = write_tables(
         tmp_path / "input",
         payments=[payment(1), payment(2, tran_date="2024-01-16 01:00:00")],
-        payment_requests=[payment_request(1), payment_request(2, requested_at="2024-01-15 09:00:00")],
+        payment_requests=[
+            payment_request(1),
+            payment_request(2, requested_at="2024-01-15 09:00:00"),
+            payment_request(3, from_account=8, tran_status="F"),
+        ],
         staged_payments=[payment(50)],
         tran_types=[(1, "CARD")],
         staged_accounts=[(8, 800)],
@@ -45,6 +49,23 @@ def test_a_good_morning(office, folders, capsys):
     assert total_of(office, "16_01_2024") == "ALDER BANK,102"
 
 
+def test_reconciling_passes_until_a_total_is_changed(office, folders):
+    on_the_day = ["--run-date", "2024-01-16", *folders]
+    assert main(["close-day", *on_the_day]) == main(["reconcile", *on_the_day]) == 0
+    totals = local(office.reports.path) / "DAILY_BANK_AMOUNT_RPT_16_01_2024.CSV"
+    totals.write_text(totals.read_text().replace("102", "102.01"))
+    assert main(["reconcile", *on_the_day]) == 1
+
+
+def test_a_backlog_reaches_the_layout_and_the_notices(spark, office, folders):
+    for job in ("load-accounts", "ingest-backlog", "lay-out"):
+        assert main([job, *folders]) == 0
+    assert main(["notify-outcomes", "--run-date", "2024-01-17", *folders]) == 0
+    laid_out = spark.read.parquet(office.store.path("payments_by_bank_group"))
+    assert values(laid_out, "tran_id") == [1, 2, 3, 4, 5]
+    assert values(office.notifications.read(), "account_no", "tran_status") == [(8, "F")]
+
+
 def test_a_failed_refresh_is_reported_and_the_ingested_day_still_closes(office, folders, capsys):
     assert main(["ingest-payments", *folders]) == 0
     assert main(["morning", "--run-date", "2024-01-17", *folders]) == 1

@@ -6,10 +6,9 @@ import csv
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.report_lines import DETAIL_HEADER
-from tallyhouse.plans.close import backfill, close_day, reclose_late, reconcile, split_days
+from tallyhouse.plans.close import backfill, close_day, discrepancies, reclose_late, reconcile, split_days
 from tallyhouse.plans.layout import write_by_bank_group
 from tallyhouse.plans.morning import run_morning
 from tallyhouse.plans.office import BackOffice
@@ -169,11 +168,8 @@ def test_reconciling_shows_a_file_that_lost_a_record(office, ledger):
     close_day(office, ledger, RUN_DATE)
     damaged = local(office.reports.path) / SUCCESS_FILE
     damaged.write_text("".join(damaged.read_text().splitlines(keepends=True)[:-1]))
-    differing = reconcile(office, RUN_DATE).where(F.col("stored_rows") != F.col("exported_rows"))
-    assert values(differing, "bank_name", "stored_rows", "exported_rows") == [
-        (None, 1, 0),
-        ("ALDER BANK", 3, 2),
-    ]
+    differing = discrepancies(office, RUN_DATE)
+    assert values(differing, "bank_name", "stored_rows", "exported_rows") == [("ALDER BANK", 3, 2)]
 
 
 def test_late_payments_reclose_their_own_days_only(spark, office, ledger):

@@ -9,7 +9,9 @@ from datetime import timedelta
 import pytest
 
 from tallyhouse.operators import sketches
+from tallyhouse.plans.payer_summaries import summarise_payers
 from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.tables import days_in
 from tests.support import data_dir, frame, payment, values
 
 
@@ -45,6 +47,16 @@ def test_distinct_payers_are_close(payments):
         assert week_payers == pytest.approx(len(week), rel=0.05)
 
 
+def test_summaries_stored_day_by_day_give_the_same_estimates(spark, office):
+    rows = crowded(spark)
+    first, *later = days_in(rows, "tran_date")
+    summarise_payers(office.store, rows, [first, later[0]])
+    stored = summarise_payers(office.store, rows, later).read()
+    assert max(map(len, values(stored, "payers"))) < 33_000
+    at_once = sketches.payer_summaries(rows)
+    assert values(sketches.distinct_payers(stored)) == values(sketches.distinct_payers(at_once))
+
+
 def test_further_payments_by_the_same_payers_change_no_estimate(spark):
     def estimates(rows):
         return values(sketches.distinct_payers(sketches.payer_summaries(rows)).drop("n_payments"))
