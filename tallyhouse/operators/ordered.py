@@ -27,7 +27,9 @@ ROWS_PER_SLICE = 4_000_000
 MOST_SLICES = 16_000
 SAMPLES_PER_SLICE = 20
 
-_SLICE = "_slice"
+# The column of ``SlicedWindow.sliced`` that holds a row's slice.
+SLICE = "_slice"
+
 _POSITION = "_position"
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
@@ -58,7 +60,7 @@ class SlicedWindow:
 
     def with_previous(self, name: str) -> SlicedWindow:
         """Add a struct of the previous row's ``order`` columns, null on a group's first row."""
-        before = F.col(_SLICE) - 1
+        before = F.col(SLICE) - 1
         across = F.when(self._in_group_of_cut(before), self._cut(before, self.order))
         within = F.lag(F.struct(*self.order)).over(self._window())
         return replace(self, sliced=self.sliced.withColumn(name, F.coalesce(within, across)))
@@ -91,10 +93,10 @@ class SlicedWindow:
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(SLICE)
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
+        return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
 
     def _so_far(self) -> WindowSpec:
         return self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -112,9 +114,9 @@ class SlicedWindow:
     def _carried(self, aggregates: dict[str, Column], combine: Callable[[Any, Any], Any]) -> Column:
         """A struct of the aggregates over the part of a row's group that lies in earlier slices."""
         summary = F.struct(*[value.alias(name) for name, value in aggregates.items()])
-        last_groups = self.sliced.where(self._in_group_of_cut(F.col(_SLICE)))
-        tails = last_groups.groupBy(_SLICE).agg(summary.alias("tail"))
-        tail_by_slice = dict(tails.select(_SLICE, F.to_json("tail", _JSON)).collect() if self.cuts else [])
+        last_groups = self.sliced.where(self._in_group_of_cut(F.col(SLICE)))
+        tails = last_groups.groupBy(SLICE).agg(summary.alias("tail"))
+        tail_by_slice = dict(tails.select(SLICE, F.to_json("tail", _JSON)).collect() if self.cuts else [])
 
         carried, previous_group = [{}], None
         for number, cut in enumerate(self.cuts):
@@ -126,7 +128,7 @@ class SlicedWindow:
             previous_group = group
 
         by_slice = _constant(carried, tails.schema["tail"].dataType)
-        return F.when(self._in_group_of_cut(F.col(_SLICE) - 1), F.get(by_slice, F.col(_SLICE)))
+        return F.when(self._in_group_of_cut(F.col(SLICE) - 1), F.get(by_slice, F.col(SLICE)))
 
 
 def assign_ids(rows: DataFrame, name: str, order: Sequence[str], first_id: int) -> DataFrame:
@@ -165,13 +167,13 @@ def _with_slice(placed: DataFrame, cuts: list[Record]) -> DataFrame:
     compiled with the scan and the plan carries every cut once.
     """
     position_type = placed.schema[_POSITION].dataType
-    high_bits = F.col(_SLICE)
-    placed = placed.withColumn(_SLICE, F.lit(0))
+    high_bits = F.col(SLICE)
+    placed = placed.withColumn(SLICE, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         pivots = _constant(cuts[(1 << bit) - 1 :: 2 << bit], position_type)
         is_above = F.when(F.get(pivots, high_bits) < F.col(_POSITION), 1).otherwise(0)
-        placed = placed.withColumn(_SLICE, 2 * high_bits + is_above)
-    return placed.withColumn(_SLICE, once(F.col(_SLICE)))
+        placed = placed.withColumn(SLICE, 2 * high_bits + is_above)
+    return placed.withColumn(SLICE, once(F.col(SLICE)))
 
 
 def _add(left: int | Decimal, right: int | Decimal) -> int | Decimal:
