@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import personal_data
+from tallyhouse.llm.decontamination import LeakSearch
+from tallyhouse.llm.kneser_ney import KneserNeyModel
 from tallyhouse.llm.language import fit_language_model
+from tallyhouse.llm.mixing import mix_sources
+from tallyhouse.llm.near_duplicates import NearDuplicates
 from tallyhouse.llm.quality import fit_quality_model
 from tallyhouse.llm.secret_scan import RULES, scan_secrets
 from tallyhouse.llm.tables import in_fold, read_corpus_table
@@ -18,6 +22,44 @@ from tallyhouse.llm.token_lengths import length_histogram
 MIN_QUALITY = 0.3
 
 
+def rotating_weight() -> Column:
+    """Weights of 1, 2, 3, 1, 2, 3 and so on for the sources in the order of their names."""
+    return F.col("source_no") % 3 + 1
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words go into a weighted mix as large as the corpus."""
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"), rotating_weight()).words_taken()
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies, and its number of links."""
+    return NearDuplicates().components(read_corpus_table(spark, data_dir, "documents")).drop("n_rows")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and its distance."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return LeakSearch().find(documents, benchmark)
+
+
+def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a trigram model of the corpus without a held-out seventh."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold(2, 7)
+    model = KneserNeyModel.train(documents.where(~held_out))
+    return documents.withColumn("scores", model.score("text")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "scores.n_tokens",
+        "scores.n_known",
+        "scores.train_tokens",
+        F.col("scores.unigram_log10").alias("base_score"),
+        F.col("scores.log10").alias("score"),
+        "scores.perplexity",
+    )
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents by encoded length, with what a context of each length would keep."""
     return length_histogram(read_corpus_table(spark, data_dir, "documents"))

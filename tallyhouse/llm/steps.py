@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from pathlib import Path
+from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.graph.propagation import lowest_upstream
 from tallyhouse.llm.arrays import CHUNK_BYTES, chunks
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.scratch import Scratch
@@ -53,15 +57,35 @@ def salted_lookup(
     return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
 
 
-def filter_by_ids(documents: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids`` or, unless ``keep``, those whose id is not.
+def filter_by_ids(rows: DataFrame, ids: DataFrame, keep: bool, key: str = "doc_id") -> DataFrame:
+    """The rows whose ``key`` is among the ``ids`` or, unless ``keep``, those whose key is not.
 
     ``ids`` is counted, so it should be a written table. A short list is broadcast and no text
     moves; a long one is joined by a shuffle.
     """
-    ids = ids.select("doc_id")
+    ids = ids.select(key)
     listed = F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
-    return documents.join(listed, "doc_id", "left_semi" if keep else "left_anti")
+    return rows.join(listed, key, "left_semi" if keep else "left_anti")
+
+
+def components(pairs: DataFrame, workspace: Workspace) -> DataFrame:
+    """For each ``doc_id`` in two columns of ids, the smallest connected with it, as ``component_id``."""
+    one_way = pairs.toDF("src", "dst")
+    edges = one_way.union(one_way.select("dst", "src"))
+    return lowest_upstream(edges, workspace, symmetric=True).toDF("doc_id", "component_id")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Have Spark send this library to the Python workers, once, so that they need not have it installed."""
+    library = Path(__file__).resolve().parents[1]
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{library.name}-tasks.zip")
+    # A library that is no folder came in an archive, which Spark is sending already.
+    if library.is_dir() and not archive.exists():
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w", strict_timestamps=False) as packed:
+            for module in library.rglob("*.py"):
+                packed.write(module, module.relative_to(library.parent))
+        spark.sparkContext.addPyFile(str(archive))
 
 
 def text_function(
@@ -77,4 +101,5 @@ def text_function(
         parts = chunks(columns[0], chunk_bytes)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
+    ship_library(SparkSession.active())
     return F.arrow_udf(by_chunk, returns)
