@@ -43,6 +43,11 @@ _MERGE_TRAIL = (
 )
 
 
+def stream_module(name: str) -> Module:
+    """How the streaming job that keeps a table current appears in the error log."""
+    return Module(f"stream_{name}", -20300)
+
+
 class BackOffice:
     """The stored tables and the report folder under ``root``."""
 

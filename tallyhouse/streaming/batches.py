@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.plans.office import BackOffice, stream_module
 from tallyhouse.sources.store import Change, Store
 from tallyhouse.sources.tables import BUSINESS_DATE, DayTable, days_under
 
@@ -20,7 +21,7 @@ def each_batch(
 
 
 def in_two_steps(
-    store: Store,
+    office: BackOffice,
     name: str,
     stream: DataFrame,
     prepare: Callable[[DataFrame, str], None],
@@ -30,19 +31,24 @@ def in_two_steps(
 
     The folder appears in one rename and is never prepared twice. A batch that is seen again only
     moves what is still there, so wherever it stopped, its output arrives once and in full.
+    A failure goes into the error log before it stops the stream.
     """
+    store = office.store
 
     def handle(batch: DataFrame, number: int) -> None:
         prepared = f"{_home(store, name)}/prepared/{number}"
-        store.write_once(prepared, lambda folder: prepare(batch, folder))
-        with Change(store) as change:
+        with office.logging_failures(stream_module(name)), Change(store) as change:
+            store.write_once(prepared, lambda folder: prepare(batch, folder))
             publish(change, prepared)
 
     return each_batch(store, name, stream, handle)
 
 
 def rewriting_days(
-    table: DayTable, stream: DataFrame, merge: Callable[[DataFrame], tuple[DataFrame, Sequence[date]]]
+    office: BackOffice,
+    table: DayTable,
+    stream: DataFrame,
+    merge: Callable[[DataFrame], tuple[DataFrame, Sequence[date]]],
 ) -> DataStreamWriter:
     """Keep a table current. ``merge`` gives the days that a batch changes and all their new rows."""
 
@@ -55,7 +61,7 @@ def rewriting_days(
     def publish(change: Change, folder: str) -> None:
         table.swap_in(change, folder, days_under(table.store, folder))
 
-    return in_two_steps(table.store, table.name, stream, prepare, publish)
+    return in_two_steps(office, table.name, stream, prepare, publish)
 
 
 def _home(store: Store, name: str) -> str:

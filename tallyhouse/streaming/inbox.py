@@ -8,7 +8,7 @@ from math import ceil
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyhouse.schemas import INPUT_TABLES, struct_of
 from tallyhouse.sources.bank_feed import restore_feed
@@ -22,12 +22,17 @@ DELIVERIES = 3
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The rows of Parquet files that land in a folder, under an input table's schema."""
-    return spark.readStream.schema(struct_of(INPUT_TABLES[name])).parquet(folder)
+    return _watcher(spark).schema(struct_of(INPUT_TABLES[name])).parquet(folder)
 
 
 def watch_feed(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
     """The lines of bank feed files that land in a folder. A batch always holds whole files."""
-    return locate_lines(spark.readStream.text(folder, lineSep=line_end))
+    return locate_lines(_watcher(spark).text(folder, lineSep=line_end))
+
+
+def _watcher(spark: SparkSession) -> DataStreamReader:
+    """By default Spark passes over a file modified a week before the newest, as a moved one may be."""
+    return spark.readStream.option("maxFileAge", "3650000d")
 
 
 class Replay:

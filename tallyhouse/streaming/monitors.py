@@ -86,7 +86,7 @@ def live_failure_rates(
         )
         return windows, days
 
-    return rewriting_days(table, windowed, merge)
+    return rewriting_days(office, table, windowed, merge)
 
 
 def notice_pair_table(office: BackOffice) -> AppendTable:
@@ -125,7 +125,7 @@ def live_notice_pairs(
         pairs.move_in(change, f"{folder}/pairs")
         seen.move_in(change, f"{folder}/seen")
 
-    return in_two_steps(office.store, pairs.name, events, prepare, publish)
+    return in_two_steps(office, pairs.name, events, prepare, publish)
 
 
 def error_burst_table(office: BackOffice) -> DayTable:
@@ -149,4 +149,4 @@ def live_error_bursts(office: BackOffice, log: DataFrame, gap_seconds: int = 300
         bursts = merge_bursts(stored.unionByName(single_error_bursts(batch)), gap_seconds)
         return bursts.withColumn(BUSINESS_DATE, F.to_date("ended_at")), days
 
-    return rewriting_days(table, log.select("module_name", "error_date"), merge)
+    return rewriting_days(office, table, log.select("module_name", "error_date"), merge)

@@ -24,7 +24,7 @@ def live_split(office: BackOffice, payments: DataFrame) -> DataStreamWriter:
     This takes the place of the morning's split; the exports work from the tables either way.
     """
     status = office.status
-    return in_two_steps(office.store, "status_split", payments, status.stage, status.move_in)
+    return in_two_steps(office, "status_split", payments, status.stage, status.move_in)
 
 
 def totals_table(office: BackOffice) -> DayTable:
@@ -50,4 +50,4 @@ def live_totals(office: BackOffice, payments: DataFrame) -> DataStreamWriter:
         return totals, days
 
     needed = ["tran_date", "tran_to_bank", "tran_status", "tran_amount", "tran_charges"]
-    return rewriting_days(table, successful(dated(payments)).select(*needed), merge)
+    return rewriting_days(office, table, successful(dated(payments)).select(*needed), merge)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date, datetime
 from itertools import count
 
@@ -74,6 +76,7 @@ def test_totals_are_right_wherever_a_batch_fails(spark, office, tmp_path, monkey
         (date(2024, 1, 12), 1, 102),
         (date(2024, 1, 15), 2, 204),
     ]
+    assert values(office.error_log.read(), "module_name", "error_no") == [("stream_daily_bank_totals", -20300)]
 
 
 def test_a_split_that_fails_between_two_tables_doubles_nothing(spark, office, tmp_path, monkeypatch):
@@ -82,6 +85,23 @@ def test_a_split_that_fails_between_two_tables_doubles_nothing(spark, office, tm
     drain_with_failure(settlement.live_split(office, inbox.stream), 3, monkeypatch)
     stored = values(office.status.read(), "tran_id", "route")
     assert stored == [(1, "SUCCESS"), (2, "FAILURE"), (3, "PENDING")]
+    assert values(office.error_log.read(), "module_name", "error_no") == [("stream_status_split", -20300)]
+
+
+def test_files_that_land_with_an_old_modification_time_are_applied_once(spark, office, tmp_path):
+    inbox, feed = Inbox(spark, tmp_path, "payments"), tmp_path / "feed"
+    feed.mkdir()
+    jobs = settlement.live_split(office, inbox.stream), intake.feed_intake(office, watch_feed(spark, str(feed)))
+    for number, days_old in enumerate([0, 30, 0]):
+        inbox.land(payment(number))
+        feed_file = feed / feed_file_name(date(2024, 1, 10 + number))
+        feed_file.write_text(f"HEADER\nBANK {number}\n")
+        for landed in (feed_file, tmp_path / "payments" / f"{number}.parquet"):
+            os.utime(landed, (time.time(), time.time() - days_old * 86_400))
+        for job in jobs:
+            drain(job)
+    assert values(office.status.read(), "tran_id") == [0, 1, 2]
+    assert values(office.banks.read(), "bank_name") == ["BANK 0", "BANK 1", "BANK 2"]
 
 
 def test_an_old_feed_file_does_not_undo_a_newer_one(spark, office, tmp_path):
