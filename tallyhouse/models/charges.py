@@ -31,25 +31,30 @@ def learn_fee_schedule(history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     median = F.round(F.expm1(F.percentile("step", 0.5, F.col("n")) / _STEPS_PER_E_FOLD), 2)
-    is_last_resort = F.col("cell.level") == len(LEVELS) - 1
     return materialize(
         counts.withColumn("cell", F.explode(F.array(*_cells(F.col("band")))))
         .groupBy("cell")
         .agg(median.alias("median_charge"), F.sum("n").alias("n_payments"))
-        .where((F.col("n_payments") >= FEWEST_PAYMENTS) | is_last_resort)
+        .where((F.col("n_payments") >= FEWEST_PAYMENTS) | _is_last_resort())
     )
 
 
 def estimate_charges(payments: DataFrame, schedule: DataFrame) -> DataFrame:
     """Add ``est_charges`` from the finest cell of the schedule that covers each payment."""
+    # The coarsest level is a single cell, which needs no join.
+    last_resort = schedule.where(_is_last_resort()).agg(F.max("median_charge")).first()[0] or 0.0
     rows, guesses = payments, []
-    for level, cell in enumerate(_cells(_finest_band())):
+    for level, cell in enumerate(_cells(_finest_band())[:-1]):
         fees = schedule.select(
             F.col("cell").alias(f"cell_{level}"), F.col("median_charge").alias(f"guess_{level}")
         )
         rows = rows.join(fees, cell == F.col(f"cell_{level}"), "left")
         guesses.append(f"guess_{level}")
-    return rows.select(*payments.columns, F.coalesce(*guesses, F.lit(0.0)).alias("est_charges"))
+    return rows.select(*payments.columns, F.coalesce(*guesses, F.lit(last_resort)).alias("est_charges"))
+
+
+def _is_last_resort() -> Column:
+    return F.col("cell.level") == len(LEVELS) - 1
 
 
 def _finest_band() -> Column:

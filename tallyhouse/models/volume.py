@@ -8,6 +8,7 @@ the whole week where it has few. Recent days weigh more throughout.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ HALF_LIFE_DAYS = 28
 # With this many payments expected on a weekday, a bank's own pattern and the common one count alike.
 CREDIBLE_PAYMENTS = 1000.0
 
+# The history begins once it has this share of its payments. Any before that are taken as misdated.
+STRAY_SHARE = 0.001
+
+# More days than this without any payment are a hole in the ledger, and no sign of quiet business.
+LONGEST_LULL_DAYS = 14
+
 
 def forecast_volumes(payments: DataFrame, first_day: date, n_days: int = 7) -> DataFrame:
     """``n_forecast`` from the days before ``first_day``, beside the ``n_actual`` in the ledger."""
@@ -37,9 +44,10 @@ def forecast_volumes(payments: DataFrame, first_day: date, n_days: int = 7) -> D
     by_weekday = F.array(*[F.sum(F.when(weekday == k, weighted).otherwise(0.0)) for k in range(7)])
     history = daily.where(age > 0)
 
-    common, oldest = history.agg(by_weekday, F.max(age)).first()
-    common = [volume or 0.0 for volume in common]
-    per_day = _volume_per_day(common, first_day, oldest or 1)
+    # One row per calendar day.
+    by_age = dict(history.groupBy(age).sum("n_actual").collect())
+    common = _by_weekday(by_age, first_day)
+    per_day = _volume_per_day(by_age, first_day)
 
     weekly_share = F.coalesce(F.try_divide("volume", F.lit(sum(common))), F.lit(0.0))
     expected = weekly_share * F.get(F.lit(common), weekday)
@@ -58,10 +66,23 @@ def forecast_volumes(payments: DataFrame, first_day: date, n_days: int = 7) -> D
     )
 
 
-def _volume_per_day(volumes: list[float], first_day: date, oldest: int) -> list[float]:
-    """Divide each weekday's weighted volume by the weight of its days, quiet ones included."""
-    weights = [0.0] * 7
-    for age in range(1, oldest + 1):
-        weights[(first_day.weekday() - age) % 7] += 0.5 ** (age / HALF_LIFE_DAYS)
-    overall = sum(volumes) / sum(weights)
+def _by_weekday(by_age: dict[int, int], first_day: date) -> list[float]:
+    sums = [0.0] * 7
+    for age, amount in sorted(by_age.items()):
+        sums[(first_day.weekday() - age) % 7] += amount * 0.5 ** (age / HALF_LIFE_DAYS)
+    return sums
+
+
+def _volume_per_day(by_age: dict[int, int], first_day: date) -> list[float]:
+    """Each weekday's weighted mean volume over the days that the ledger covers, quiet ones included."""
+    oldest_first = sorted(by_age, reverse=True)
+    strays = STRAY_SHARE * sum(by_age.values())
+    busy = [age for age, so_far in zip(oldest_first, accumulate(map(by_age.get, oldest_first))) if so_far > strays]
+    covered = {age: by_age[age] for age in busy}
+    for older, newer in pairwise([*busy, 0]):
+        if older - newer - 1 <= LONGEST_LULL_DAYS:
+            covered |= dict.fromkeys(range(newer + 1, older), 0)
+
+    volumes, weights = _by_weekday(covered, first_day), _by_weekday(dict.fromkeys(covered, 1), first_day)
+    overall = sum(volumes) / sum(weights) if any(weights) else 0.0
     return [volume / weight if weight else overall for volume, weight in zip(volumes, weights)]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.models.error_wordings import fault_groups
+from tallyhouse.models.failure import decided, score_failures, train_failure_model
 from tallyhouse.models.segments import segment_payers
 from tallyhouse.models.unusual import rank_unusual
 from tallyhouse.models.volume import forecast_volumes
@@ -55,6 +56,16 @@ def test_failure_scores_rank_well_are_calibrated_and_ignore_later_outcomes(spark
     np.testing.assert_allclose(again.failure_score, scored.failure_score, atol=1e-9)
 
 
+def test_the_rarest_of_thousands_of_banks_still_counts_for_its_failures(spark, tmp_path):
+    usual = [payment(n, tran_to_bank=f"BANK {n // 10}", tran_status="SF"[n % 10 == 0]) for n in range(20_000)]
+    shaky = [payment(-n, tran_to_bank="SHAKY BANK", tran_status="F") for n in range(1, 9)]
+    train_failure_model(decided(frame(spark, "payments", usual + shaky)), str(tmp_path / "model"))
+    later = [payment(n, tran_to_bank=bank) for n, bank in enumerate(["BANK 7", "SHAKY BANK", "NEW BANK", None])]
+    scored = score_failures(frame(spark, "payments", later), str(tmp_path / "model"))
+    scores = [score for _, score in values(scored, "tran_id", "failure_score")]
+    assert scores == pytest.approx([0.1, (8 + 5) / (8 + 50), 0.1, 0.1], abs=0.01)
+
+
 def test_estimated_charges_beat_the_median_and_ignore_later_charges(spark, supplied, tmp_path):
     estimated = table(estimates.missing_charges_estimate(spark, supplied), "tran_id")
     sql = f"SELECT median(tran_charges) FILTER ({HISTORY}), count(*) - count(tran_charges) FILTER ({HISTORY})"
@@ -89,6 +100,14 @@ def test_the_forecast_beats_the_daily_mean_and_ignores_its_own_week(spark, suppl
     np.testing.assert_allclose(again.n_forecast, forecast.n_forecast)
 
 
+@pytest.mark.parametrize("wrong_date", ["1970-01-01", "2023-11-22"])
+def test_one_misdated_payment_hardly_moves_the_forecast(spark, supplied, wrong_date):
+    payments = read_table(spark, supplied, "payments")
+    with_stray = payments.union(frame(spark, "payments", [payment(1, tran_date=wrong_date)]))
+    totals = [sum(values(forecast_volumes(rows, date(2024, 1, 8)), "n_forecast")) for rows in (payments, with_stray)]
+    assert totals[1] == pytest.approx(totals[0], rel=0.001)
+
+
 def test_an_exact_weekly_pattern_is_continued(spark):
     week = [9, 5, 5, 5, 7, 1, 0]
     days = [datetime(2024, 1, 1) + timedelta(days=n) for n in range(21) for _ in range(week[n % 7])]
