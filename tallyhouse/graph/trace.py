@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import stack
 from tallyhouse.graph.propagation import settle, transfers
+from tallyhouse.operators.as_of import next_events
 from tallyhouse.sources.scratch import Scratch, materialize
 
+# Most traces end within so many steps, and never need shortcuts.
+PLAIN_STEPS = 12
+
 
 def trace_funds(payments: DataFrame, source: int | None = None) -> DataFrame:
     """Each account that the source's money can have reached, and the earliest time it can have.
@@ -15,7 +22,7 @@ def trace_funds(payments: DataFrame, source: int | None = None) -> DataFrame:
     Money moves on only with payments made at or after its arrival. The source defaults to the
     busiest payer. Each step follows just the accounts whose time the last step brought forward.
     """
-    edges = transfers(payments).dropna()
+    edges = transfers(payments).dropna().withColumn("arrival", F.col("at"))
     with Scratch(payments.sparkSession) as scratch:
         payers = scratch.keep(edges.groupBy("src").count())
         if source is None:
@@ -24,18 +31,62 @@ def trace_funds(payments: DataFrame, source: int | None = None) -> DataFrame:
         onward = edges.where(F.col("dst") != origin)
         # Most payees never pay. They need no part in the loop, and one last step reaches them.
         among_payers = scratch.keep(onward.join(payers.select(F.col("src").alias("dst")), "dst"))
-        payers_reached = settle(
-            _arrivals(among_payers.where(F.col("src") == origin)),
-            lambda _all, improved: _pass_on(improved, among_payers),
-            scratch,
-        )
+        first_arrivals = _arrivals(among_payers.where(F.col("src") == origin))
+        payers_reached = settle(first_arrivals, _Ways(among_payers, scratch).offers, scratch)
         arrivals = _arrivals(onward.where(F.col("src") == origin)).union(_pass_on(payers_reached, onward))
         reached = arrivals.groupBy(F.col("node").alias("account_no")).agg(F.min("value").alias("reached_at"))
         return materialize(reached.select("account_no", origin.alias("source_account"), "reached_at"))
 
 
+class _Ways:
+    """The ways from ``src``, leaving ``at`` some time, to ``dst`` by an ``arrival`` time.
+
+    At first these are the payments. If a trace goes on, it gains shortcuts: each payment is joined with
+    its payee's next one, and at every further step with the shortcut that starts where its own ends. So
+    their length doubles, and a long chain takes about logarithmically many steps. Each shortcut is a
+    real chain of payments, so it changes no result.
+    """
+
+    def __init__(self, payments: DataFrame, scratch: Scratch):
+        self._ways = [payments.select("src", "at", "dst", "arrival")]
+        self._scratch = scratch
+        self._longest: DataFrame | None = None
+        self._n_steps = 0
+
+    def offers(self, reached: DataFrame, improved: DataFrame) -> DataFrame:
+        """Where and when the money of the improved accounts can be next."""
+        self._n_steps += 1
+        if self._n_steps == PLAIN_STEPS:
+            self._add(self._with_successors(reached))
+        elif self._longest is not None:
+            self._add(self._doubled(self._longest))
+        return _pass_on(improved, stack(self._ways))
+
+    def _add(self, shortcuts: DataFrame) -> None:
+        kept, n_open = self._scratch.keep_measured(shortcuts, F.count("next"))
+        self._ways.append(kept.drop("id", "next"))
+        self._longest = kept if n_open else None
+
+    def _with_successors(self, reached: DataFrame) -> DataFrame:
+        """The payments to accounts not yet reached, each with the ``id`` of its payee's ``next`` one."""
+        ahead = self._ways[0].join(reached, F.col("dst") == F.col("node"), "left_anti").distinct()
+        ahead = self._scratch.keep(ahead).withColumn("id", F.col("dst"))
+        arrivals, departures = (ahead.withColumn("account", F.col(side)) for side in ("dst", "src"))
+        linked = next_events(arrivals, departures, ["account"], {"next": F.lit(True)}, inf, same_instant=True)
+        successor = F.struct(F.col("dst").alias("src"), "next.at", "next.id")
+        return linked.withColumns(
+            {"id": F.struct("src", "at", "id"), "next": F.when(F.col("next").isNotNull(), successor)}
+        ).drop("account")
+
+    @staticmethod
+    def _doubled(shortcuts: DataFrame) -> DataFrame:
+        first_half = shortcuts.select("id", "src", "at", F.col("next").alias("middle"))
+        second_half = shortcuts.select(F.col("id").alias("middle"), "dst", "arrival", "next")
+        return first_half.join(second_half, "middle").drop("middle")
+
+
 def _arrivals(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("dst").alias("node"), F.col("at").alias("value"))
+    return edges.select(F.col("dst").alias("node"), F.col("arrival").alias("value"))
 
 
 def _pass_on(reached: DataFrame, edges: DataFrame) -> DataFrame:

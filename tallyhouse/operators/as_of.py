@@ -16,7 +16,7 @@ def next_events(
     events: DataFrame,
     keys: Sequence[str],
     wanted: Mapping[str, Column],
-    within_seconds: int,
+    within_seconds: float,
     same_instant: bool,
 ) -> DataFrame:
     """For each row, find the earliest event with its keys in the seconds that follow it.

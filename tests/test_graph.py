@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 from random import Random
 
@@ -47,6 +47,16 @@ def test_a_long_cycle_is_one_ring_after_few_steps(spark, steps):
     assert len(steps) < 50
 
 
+def test_a_long_chain_of_payments_is_traced_in_few_steps(spark, steps):
+    accounts = Random(3).sample(range(5000), 1201)
+    # Payments come in pairs at one instant. The 1001st is too early, so the money ends before it.
+    times = [datetime(2024, 1, 1) + timedelta(minutes=n // 2 * (n != 1000)) for n in range(1200)]
+    rows = [row | {"tran_date": at} for row, at in zip(paying(pairwise(accounts)), times)]
+    reached = trace_funds(frame(spark, "payments", rows), source=accounts[0])
+    assert values(reached, "account_no", "reached_at") == sorted(zip(accounts[1:1001], times))
+    assert len(steps) < 50
+
+
 def test_rings_and_traces_of_a_random_graph_equal_the_transitive_closure(spark, tmp_path):
     random = Random(2)
     edges = [(a, max(0, a + random.randint(-3, 5))) for a in random.choices(range(60), k=160)]
