@@ -1,9 +1,13 @@
 """Find the listed bank nearest to each misspelt name, without comparing all with all.
 
-A listed name is divided into blocks. Two edits touch at most two of them, so all the others stand
-unchanged in the misspelling, moved by at most two places. Both sides are therefore keyed by what
-is left without each pair of blocks, and only names that share a key are compared. No match is
-missed, and a name has the same small number of keys however long it is.
+Two names are within two edits just if deleting up to two characters from each leaves the same text, and
+the places of the deletions tell the distance. So names are keyed by what such deletions leave. Of the
+banks that agree in both text and places only the best can win, so however alike the listed names are,
+a key keeps a bounded number of them.
+
+Deletions grow with the square of a name's length, so names far too long for the ledger are divided into
+blocks instead. Two edits touch at most two blocks, and all the others stand unchanged in the misspelling,
+moved by at most two places. Neither way misses a match.
 """
 
 from __future__ import annotations
@@ -15,10 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ascii_upper
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources.scratch import materialize
 
 MOST_EDITS = 2
 
+# Misspellings of more characters than this are matched by blocks.
+LONG_NAME = 40
+
 # With this many blocks a key holds seven eighths of the name, far more than a shared "BANK".
 BLOCKS = 16
 
@@ -46,20 +54,61 @@ def suggest_banks(payments: DataFrame, banks: DataFrame) -> DataFrame:
     listed = (
         banks.where(F.col("bank_name").isNotNull())
         .groupBy(ascii_upper(F.trim("bank_name")).alias("listed"))
-        .agg(F.min(F.struct("bank_id", "bank_name")).alias("bank"))
+        .agg(F.min("bank_id").alias("bank_id"))
     )
-    spelling_keys = _keyed(unknown.select("spelling").distinct(), "spelling", _GROWTHS)
-    # The optimizer doesn't see how keys multiply rows, and would broadcast on a false estimate.
-    candidates = _keyed(listed, "listed", [(0, 0)]).join(spelling_keys.hint("merge"), "key")
+    spellings = unknown.select("spelling").distinct()
     nearest = (
-        candidates.withColumn("distance", F.levenshtein("spelling", "listed"))
-        .where(F.col("distance") <= MOST_EDITS)
+        candidates_by_deletion(spellings, listed)
+        .unionByName(_candidates_by_block(spellings, listed))
+        .where(F.col("distance").between(0, MOST_EDITS))
         .groupBy("spelling")
-        .agg(F.min(F.struct("distance", "bank.bank_id", "bank.bank_name")).alias("nearest"))
+        .agg(F.min(F.struct("distance", "bank_id")).alias("nearest"))
+        .select("spelling", "nearest.*")
+        .join(banks.select("bank_id", "bank_name"), "bank_id")
     )
     return unknown.join(nearest, "spelling", "left").select(
-        "tran_to_bank", "n_payments", "nearest.bank_id", "nearest.bank_name", "nearest.distance"
+        "tran_to_bank", "n_payments", "bank_id", "bank_name", "distance"
+    )
+
+
+def candidates_by_deletion(spellings: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each ``spelling`` of usual length, each ``bank_id`` that may be its nearest, and the ``distance``."""
+    ours = _deletions(spellings.where(F.length("spelling") <= LONG_NAME), "spelling")
+    theirs = (
+        _deletions(listed.where(F.length("listed") <= LONG_NAME + MOST_EDITS), "listed")
+        .groupBy("rest", F.col("first").alias("their_first"), F.col("second").alias("their_second"))
+        .agg(F.min("bank_id").alias("bank_id"))
     )
+    # A deletion at the same place on both sides is one substitution.
+    places = [F.col(name) for name in ("first", "second", "their_first", "their_second")]
+    n_deleted = sum(place.isNotNull().cast("int") for place in places)
+    agree = [F.when(own == other, 1).otherwise(0) for own, other in product(places[:2], places[2:])]
+    distance = n_deleted - F.greatest(agree[0] + agree[3], agree[1] + agree[2])
+    # The optimizer doesn't see how keys multiply rows, and would broadcast on a false estimate.
+    return theirs.join(ours.hint("merge"), "rest").select("spelling", "bank_id", distance.alias("distance"))
+
+
+def _deletions(names: DataFrame, column: str) -> DataFrame:
+    """The ``rest`` of each name without up to two characters, and their places in it or null."""
+    name, first, second = F.col(column), F.col("first"), F.col("second")
+    end = F.length(name)
+    # Deleting at the name's end deletes nothing.
+    rest = F.concat(
+        F.left(name, first), F.substring(name, first + 2, second - first - 1), F.substring(name, second + 2, end)
+    )
+    return (
+        names.repartition(shuffle_width(names.sparkSession), column)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), end)))
+        .withColumn("second", F.explode(F.sequence(F.least(first + 1, end), end)))
+        .withColumns({"rest": rest, "first": F.when(first < end, first), "second": F.when(second < end, second - 1)})
+    )
+
+
+def _candidates_by_block(spellings: DataFrame, listed: DataFrame) -> DataFrame:
+    ours = _keyed(spellings.where(F.length("spelling") > LONG_NAME), "spelling", _GROWTHS)
+    theirs = _keyed(listed.where(F.length("listed") > LONG_NAME - MOST_EDITS), "listed", [(0, 0)])
+    pairs = theirs.join(ours.hint("merge"), "key").drop("key").distinct()
+    return pairs.select("spelling", "bank_id", F.levenshtein("spelling", "listed", MOST_EDITS).alias("distance"))
 
 
 def _keyed(names: DataFrame, column: str, growths: Sequence[tuple[int, int]]) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 from random import Random
+from string import ascii_uppercase
 
-from tallyhouse.operators.name_matching import suggest_banks
+from tallyhouse.operators.name_matching import candidates_by_deletion, suggest_banks
 from tallyhouse.sources.inputs import read_table
 from tests.support import data_dir, frame, payment, values
 
@@ -56,10 +58,25 @@ def test_random_edits_of_empty_short_and_long_names(spark):
         return name
 
     # Names and misspellings are random text made up for the test.
-    names = ["".join(random.choices(letters, k=length)) for length in [*range(34), 5, 5, 5, 60, 120]]
+    names = ["".join(random.choices(letters, k=length)) for length in [*range(34), 5, 5, 5, 39, 40, 41, 42, 60, 120]]
     banks = frame(spark, "banks", list(enumerate([*names, *names[:9], None])))
     spellings = [garbled(name) for name in names for _ in range(15)] + [None]
     payments = frame(spark, "payments", [payment(n, tran_to_bank=name) for n, name in enumerate(spellings)])
     expected = brute_force(payments, banks)
     assert {row[-1] for row in expected} == {None, 0, 1, 2}
     assert values(suggest_banks(payments, banks)) == expected
+
+
+def test_names_from_one_template_meet_only_a_few_candidates_each(spark):
+    names = [f"{''.join(code)} DISTRICT BANK" for code in product(ascii_uppercase, repeat=3)]
+    Random(4).shuffle(names)
+
+    def candidates_per_spelling(n):
+        listed = spark.createDataFrame(enumerate(names[:n]), "bank_id long, listed string")
+        spellings = spark.createDataFrame(zip(names[-n:]), "spelling string")
+        return candidates_by_deletion(spellings, listed).count() / n
+
+    assert candidates_per_spelling(5000) < 1.5 * candidates_per_spelling(1000) < 150
+    banks = frame(spark, "banks", list(enumerate(names[:200])))
+    payments = frame(spark, "payments", [payment(n, tran_to_bank=name) for n, name in enumerate(names[-40:])])
+    assert values(suggest_banks(payments, banks)) == brute_force(payments, banks)
