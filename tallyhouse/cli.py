@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for whichever scheduler runs the back office.
 
 The input folder is only read. The first job that needs a stored table copies it from there into
-the output folder, and later jobs build on what the output folder holds.
+the output folder, and later jobs build on what the output folder holds. Every job needs the error log.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import business_day, closing_time
-from tallyhouse.plans import bank_refresh, bulk_load, close, intake
+from tallyhouse.operators.settlement import ROUTES, bank_detail
+from tallyhouse.plans import bank_refresh, bulk_load, close, compaction, intake, pending, report_repair
 from tallyhouse.plans.layout import write_by_bank_group
 from tallyhouse.plans.morning import FAILED, run_morning
 from tallyhouse.plans.office import BackOffice
+from tallyhouse.plans.report_folder import DETAIL_FILES, TOTALS_FILES
 from tallyhouse.queries.catalogue import all_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.bank_feed import read_feed, restore_feed
-from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.inputs import has_table, read_table
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.inbox import drain, watch_feed, watch_table
@@ -34,13 +36,21 @@ from tallyhouse.streaming.settlement import live_split, live_totals
 
 Job = Callable[[BackOffice, argparse.Namespace], int | None]
 
+_REPORT_KINDS = {"totals": TOTALS_FILES, "details": DETAIL_FILES}
+
+
+def take_over(office: BackOffice, args: argparse.Namespace) -> None:
+    """Take over a running back office: whichever of its tables and reports the input folder has."""
+    tables = ("payments", "notifications", "accounts", "banks", "status_rows", "report_file_lines")
+    _take_over_given(office, args, *tables)
+
 
 def morning(office: BackOffice, args: argparse.Namespace) -> int:
     """Refresh the bank master and close yesterday; exit with 1 if any job failed."""
     office.take_over(args.input, "banks")
     payments = _ledger(office, args, [business_day(args.run_date)])
-    with _feed(office, args) as feed:
-        reports = run_morning(office, payments, feed, args.run_date)
+    with _feed(office, args, [args.run_date]) as feed:
+        reports = run_morning(office, payments, feed, args.run_date, args.line_end)
     for report in reports:
         print(f"{report.job}: {report.outcome}, {report.n_rows} rows")
         if report.failure:
@@ -48,6 +58,29 @@ def morning(office: BackOffice, args: argparse.Namespace) -> int:
     return int(any(report.outcome == FAILED for report in reports))
 
 
+def refresh_banks(office: BackOffice, args: argparse.Namespace) -> None:
+    """Apply the run date's feed file to the bank master."""
+    office.take_over(args.input, "banks")
+    with _feed(office, args, [args.run_date]) as feed:
+        bank_refresh.refresh_banks(office, feed, args.run_date, args.line_end)
+
+
+def split(office: BackOffice, args: argparse.Namespace) -> None:
+    """Copy yesterday's payments into the status tables."""
+    days = [business_day(args.run_date)]
+    close.split_days(office, _ledger(office, args, days), days)
+
+
+def export_totals(office: BackOffice, args: argparse.Namespace) -> None:
+    """Write yesterday's totals file from the status tables as they stand."""
+    close.export_totals(office, [business_day(args.run_date)])
+
+
+def export_details(office: BackOffice, args: argparse.Namespace) -> None:
+    """Write yesterday's detail files from the status tables as they stand."""
+    close.export_details(office, [business_day(args.run_date)])
+
+
 def close_day(office: BackOffice, args: argparse.Namespace) -> None:
     """Close the day before the run date, for the first time or again."""
     payments = _ledger(office, args, [business_day(args.run_date)])
@@ -68,6 +101,32 @@ def reconcile(office: BackOffice, args: argparse.Namespace) -> int:
     return 1
 
 
+def repair_reports(office: BackOffice, args: argparse.Namespace) -> None:
+    """Reissue missing and damaged reports from the status tables, and leave sound ones alone."""
+    kinds = [_REPORT_KINDS[args.only]] if args.only else _REPORT_KINDS.values()
+    actions = report_repair.repair_reports(office, args.run_date, args.bank, kinds)
+    for action, n_files in sorted(actions.groupBy("action").count().collect()):
+        print(f"{action}: {n_files} files")
+
+
+def bank_payments(office: BackOffice, args: argparse.Namespace) -> None:
+    """Fetch one bank's payments of yesterday for one route, from its group's share of the ledger."""
+    office.take_over(args.input, "payments")
+    payments = office.payments_to(args.bank, [business_day(args.run_date)])
+    _deliver(bank_detail(payments, args.route, args.bank, args.run_date), args)
+
+
+def settle_pending(office: BackOffice, args: argparse.Namespace) -> None:
+    """Give pending payments the outcomes that the staged payments bring."""
+    office.take_over(args.input, "payments")
+    pending.settle_pending(office, *_inputs(office, args, "staged_payments"))
+
+
+def compact(office: BackOffice, args: argparse.Namespace) -> None:
+    """Merge the small files of the ledger, the notices and the error log."""
+    compaction.compact_store(office, args.file_bytes)
+
+
 def lay_out(office: BackOffice, args: argparse.Namespace) -> None:
     """Write a copy of the ledger with a folder per day and bank group."""
     write_by_bank_group(office.store, _ledger(office, args), *_inputs(office, args, "bank_groups"))
@@ -120,7 +179,7 @@ def catch_up_banks(office: BackOffice, args: argparse.Namespace) -> None:
     """Apply every feed file to the bank master."""
     office.take_over(args.input, "banks")
     with _feed(office, args) as feed:
-        bank_refresh.catch_up(office, read_feed(office.spark, feed))
+        bank_refresh.catch_up(office, read_feed(office.spark, feed, line_end=args.line_end))
 
 
 def watch(office: BackOffice, args: argparse.Namespace) -> None:
@@ -136,56 +195,87 @@ _STREAMS = ("payments", "notices", "banks", "split", "totals", "failures", "noti
 
 _OPTIONS = {
     "stream": {"choices": _STREAMS},
-    "--inbox": {"required": True, "help": "has a folder per table, such as payments or bank_feed"},
+    "--inbox": {"help": "has a folder per table, such as payments or bank_feed"},
     "--every": {"type": int, "metavar": "SECONDS"},
-    "--input": {"required": True, "help": "the folder of input tables"},
-    "--output": {"required": True, "help": "the back office's folder"},
-    "--run-date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "--input": {"help": "the folder of input tables"},
+    "--output": {"help": "the back office's folder"},
+    "--run-date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "--bank": {"help": "a bank's exact name"},
+    "--route": {"choices": list(ROUTES.values())},
+    "--only": {"choices": list(_REPORT_KINDS)},
     "--feed": {"help": "the folder of bank feed files; by default the input's archive of them"},
+    "--crlf": {
+        "dest": "line_end",
+        "action": "store_const",
+        "const": "\r\n",
+        "default": "\n",
+        "help": "the files in the feed folder end their lines with CR LF",
+    },
     "--resume": {"action": "store_true", "help": "finish the latest attempt instead of starting over"},
+    "--file-bytes": {"type": int, "default": compaction.TARGET_BYTES, "help": "the size to aim for"},
+    "--save": {"help": "write the result to this new folder instead of showing its start"},
 }
 
-# Each job and the options that it takes besides the two folders.
-_JOBS: dict[Job, Sequence[str]] = {
-    morning: ("--run-date", "--feed"),
-    close_day: ("--run-date", "--resume"),
-    backfill: (),
-    reconcile: ("--run-date",),
-    lay_out: (),
-    ingest_payments: (),
-    ingest_backlog: (),
-    notify_outcomes: ("--run-date",),
-    ingest_notices: (),
-    reclose_late: ("--run-date",),
-    load_payments: (),
-    load_accounts: (),
-    catch_up_banks: ("--feed",),
-    watch: ("stream", "--inbox", "--every"),
+# Each job and the options that it takes besides the two folders; those in brackets may be left out.
+_JOBS: dict[Job, str] = {
+    take_over: "",
+    morning: "--run-date [--feed] [--crlf]",
+    refresh_banks: "--run-date [--feed] [--crlf]",
+    split: "--run-date",
+    export_totals: "--run-date",
+    export_details: "--run-date",
+    close_day: "--run-date [--resume]",
+    backfill: "",
+    reconcile: "--run-date",
+    repair_reports: "[--run-date] [--bank] [--only]",
+    bank_payments: "--run-date --bank --route [--save]",
+    settle_pending: "",
+    compact: "[--file-bytes]",
+    lay_out: "",
+    ingest_payments: "",
+    ingest_backlog: "",
+    notify_outcomes: "--run-date",
+    ingest_notices: "",
+    reclose_late: "--run-date",
+    load_payments: "",
+    load_accounts: "",
+    catch_up_banks: "[--feed] [--crlf]",
+    watch: "stream --inbox [--every] [--crlf]",
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
-    args = _parser().parse_args(argv)
-    spark = build_session()
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "feed" in args and args.line_end != "\n" and not args.feed:
+        parser.error("--crlf needs --feed")
     if args.job:
-        return args.job(BackOffice(spark, args.output), args) or 0
-    result = all_queries()[args.name](spark, args.input)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+        office = BackOffice(build_session(), args.output)
+        _take_over_given(office, args, "bank_groups", "error_log")
+        return args.job(office, args) or 0
+
+    query = all_queries()[args.name]
+    chosen = {name: value for name in ("run_date", "bank", "route") if (value := getattr(args, name))}
+    for name in chosen.keys() - inspect.signature(query).parameters.keys():
+        parser.error(f"{args.name} takes no --{name.replace('_', '-')}")
+    _deliver(query(build_session(), args.input, **chosen), args)
     return 0
 
 
+def _add_options(command: argparse.ArgumentParser, usage: str) -> None:
+    for word in usage.split():
+        option = word.strip("[]")
+        command.add_argument(option, **_OPTIONS[option], **({"required": True} if word[0] == "-" else {}))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job, options in _JOBS.items():
+    for job, usage in _JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         command.set_defaults(job=job)
-        for option in ("--input", "--output", *options):
-            command.add_argument(option, **_OPTIONS[option])
+        _add_options(command, f"--input --output {usage}")
 
     queries = all_queries()
     command = commands.add_parser(
@@ -196,8 +286,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.set_defaults(job=None)
     command.add_argument("name", choices=queries, metavar="NAME")
-    command.add_argument("--input", **_OPTIONS["--input"])
-    command.add_argument("--save", help="write the result to this new folder instead of showing its start")
+    _add_options(command, "--input [--run-date] [--bank] [--route] [--save]")
     return parser
 
 
@@ -214,7 +303,7 @@ def _stream_writer(office: BackOffice, args: argparse.Namespace) -> DataStreamWr
             return notice_intake(office, landing("notification_requests"), office.accounts.read())
         case "banks":
             office.take_over(args.input, "banks")
-            return feed_intake(office, watch_feed(office.spark, f"{args.inbox}/bank_feed"))
+            return feed_intake(office, watch_feed(office.spark, f"{args.inbox}/bank_feed", args.line_end))
         case "split":
             return live_split(office, landing("payments"))
         case "totals":
@@ -228,6 +317,17 @@ def _stream_writer(office: BackOffice, args: argparse.Namespace) -> DataStreamWr
     raise ValueError(f"no streaming job is called {args.stream!r}")
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=40)
+
+
+def _take_over_given(office: BackOffice, args: argparse.Namespace, *names: str) -> None:
+    office.take_over(args.input, *[name for name in names if has_table(office.spark, args.input, name)])
+
+
 def _inputs(office: BackOffice, args: argparse.Namespace, *names: str) -> list[DataFrame]:
     return [read_table(office.spark, args.input, name) for name in names]
 
@@ -240,10 +340,10 @@ def _ledger(office: BackOffice, args: argparse.Namespace, days: Sequence[date] |
 
 
 @contextmanager
-def _feed(office: BackOffice, args: argparse.Namespace) -> Iterator[str]:
+def _feed(office: BackOffice, args: argparse.Namespace, days: Sequence[date] | None = None) -> Iterator[str]:
     """The feed folder that was given, or else the input's archive laid out for the time being."""
     if args.feed:
         yield args.feed
         return
     with Scratch(office.spark) as scratch:
-        yield restore_feed(*_inputs(office, args, "bank_feed_lines"), Store(office.spark, scratch.path))
+        yield restore_feed(*_inputs(office, args, "bank_feed_lines"), Store(office.spark, scratch.path), days)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -36,6 +37,12 @@ def literal_rows(spark: SparkSession, fields: Sequence[Field], rows: Sequence[Se
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def literal_texts(spark: SparkSession, name: str, texts: Iterable[str]) -> DataFrame:
+    """Texts as a one-column table. Sent as JSON, they are a single constant in the plan."""
+    listed = F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(name))
+
+
 def no_rows(spark: SparkSession, fields: Iterable[Field]) -> DataFrame:
     """An empty table that the optimizer can see is empty, so joins with it cost nothing."""
     columns = [f"CAST(NULL AS {field.data_type.simpleString()}) AS `{field.name}`" for field in fields]

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.dates import FILE_DATE_PATTERN, REPORT_DATE_PATTERN, date_text, day_of
+from tallyhouse.functions.dates import FILE_DATE_PATTERN, ONE_DAY, REPORT_DATE_PATTERN, date_text, file_stamp
 from tallyhouse.functions.money import money_text
-from tallyhouse.functions.text import csv_field, csv_value, join_fields, percent_encode
+from tallyhouse.functions.rows import stack
+from tallyhouse.functions.text import csv_field, csv_value, join_fields, matches_whole, percent_encode
 from tallyhouse.operators.ordered import SlicedWindow
 from tallyhouse.operators.settlement import bank_totals
 from tallyhouse.schemas import PAYMENT_COLUMNS, PAYMENTS, TEXT, TIME, TOTAL
 from tallyhouse.sources.scratch import Scratch, materialize
-from tallyhouse.sources.text_files import LONGEST_FILE_NAME
 
 # The names and headers that receivers expect. A file bears the run date, not the business day:
 # DAILY_BANK_AMOUNT_RPT_<DD_MM_YYYY>.CSV and <BANK>_<ROUTE>_TRAN_DTLS_<DD_MM_YYYY>.CSV.
@@ -26,10 +25,14 @@ DETAIL_STEM = "TRAN_DTLS"
 DETAIL_HEADER = ",".join(PAYMENT_COLUMNS)
 
 _DETAIL_FILE_KEY = ["business_date", "route", "tran_to_bank"]
-_ROOM_FOR_BANK = LONGEST_FILE_NAME - len(f"_SUCCESS_{DETAIL_STEM}_{FILE_DATE_PATTERN}.CSV")
-_DIGEST_LENGTH = 32
 _BANK_FIELD = rf'\A(?:[^,]*,){{{PAYMENT_COLUMNS.index("tran_to_bank")}}}((?:"[^"]*")+|[^,]*)'
 
+# A line that ends inside a quoted field, and one that begins inside one and ends the record.
+_QUOTED = '(?:[^"]|"")*+'
+_FIELD = f'(?:"{_QUOTED}"|[^",]*+)'
+_OPENS_RECORD = f'(?:{_FIELD},)*+"{_QUOTED}'
+_CLOSES_RECORD = f'{_QUOTED}"(?:,{_FIELD})*+'
+
 
 def detail_line(quoted: bool, date_pattern: str = REPORT_DATE_PATTERN) -> Column:
     """A payment's eleven columns as one line. Unquoted, a comma in a name shifts the fields."""
@@ -47,22 +50,15 @@ def detail_line(quoted: bool, date_pattern: str = REPORT_DATE_PATTERN) -> Column
     return join_fields(*fields)
 
 
-def detail_files(status_rows: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``n_rows`` per day, route and bank. Payments without a bank get no file.
+def detail_file_name() -> Column:
+    """A status row's file. The bank is percent-encoded, so no spelling can leave the folder or meet another."""
+    return _file_name(F.concat_ws("_", percent_encode("tran_to_bank"), "route", F.lit(DETAIL_STEM)))
 
-    The bank is percent-encoded, so no spelling can leave the folder or meet another's file. One
-    that is then too long for any file system is shortened and marked with its digest.
-    """
-    bank = F.col("tran_to_bank")
-    encoded = percent_encode(bank)
-    shortened = F.concat_ws("-", F.substring(encoded, 1, _ROOM_FOR_BANK - _DIGEST_LENGTH - 1), F.md5(bank))
-    bank_text = F.when(F.length(encoded) <= _ROOM_FOR_BANK, encoded).otherwise(shortened)
-    return (
-        status_rows.where(bank != "")
-        .groupBy(*_DETAIL_FILE_KEY)
-        .agg(F.count("*").alias("n_rows"))
-        .select("*", _file_name(F.concat_ws("_", bank_text, "route", F.lit(DETAIL_STEM))))
-    )
+
+def detail_files(status_rows: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``n_rows`` per day, route and bank. Payments without a bank get no file."""
+    by_file = status_rows.where(F.col("tran_to_bank") != "").groupBy(*_DETAIL_FILE_KEY)
+    return by_file.agg(F.count("*").alias("n_rows")).select("*", detail_file_name())
 
 
 def detail_records(status_rows: DataFrame, files: DataFrame, lines_per_part: int) -> DataFrame:
@@ -76,10 +72,9 @@ def detail_records(status_rows: DataFrame, files: DataFrame, lines_per_part: int
     )
 
 
-def totals_files(spark: SparkSession, days: Sequence[date]) -> DataFrame:
-    """The ``file_name`` of each day's totals, which even a day without payments has."""
-    each_day = F.explode(F.array(*map(day_of, days))).alias("business_date")
-    return spark.range(1, numPartitions=1).select(each_day).select(_file_name(F.lit(TOTALS_STEM)))
+def totals_file_name(day: date) -> str:
+    """The name of a business day's totals, which even a day without payments has."""
+    return f"{TOTALS_STEM}_{file_stamp(day + ONE_DAY)}.CSV"
 
 
 def totals_records(success_rows: DataFrame) -> DataFrame:
@@ -106,7 +101,7 @@ def parse_totals(records: DataFrame) -> DataFrame:
     return records.where(line != TOTALS_HEADER).select(
         reported_day(F.col("file_name")).alias("business_date"),
         csv_value(F.substring(line, 1, F.length(line) - F.length(figure) - 1)).alias("bank_name"),
-        csv_value(figure).cast(TOTAL).alias("total_tran_amount"),
+        csv_value(figure).try_cast(TOTAL).alias("total_tran_amount"),
     )
 
 
@@ -126,24 +121,48 @@ def count_details(records: DataFrame) -> DataFrame:
 
 
 def records_of(lines: DataFrame) -> DataFrame:
-    """Turn the lines of CSV files into records, which differ if a quoted field has a line break.
+    """Turn the lines of CSV files into records, each with its ``position`` in its file.
 
-    Spark's multi-line CSV mode reads each file in one task. Here a line begins a record if an
-    even number of quotes comes before it in its file, which many tasks can work out together.
+    They differ if a quoted field has a line break. Spark's multi-line CSV mode reads each file in one
+    task. Here the lines with an odd number of quotes are numbered, which many tasks can do together,
+    and a record runs from one of them to the next. From where they fail to pair up, as in a file that
+    was cut off, every line is a record, so damage never swallows the lines after it.
+    """
+    is_odd = _quotes() % 2 == 1
+    position = F.struct("block", "sequence").alias("position")
+    located = lines.withColumn("sequence", F.monotonically_increasing_id())
+    if lines.where(is_odd).count() == 0:
+        return located.select("file_name", "line", position)
+
+    by_file = SlicedWindow.over(materialize(located), ["file_name"], ["block", "sequence"])
+    numbered = by_file.with_running_sum(n_odd=is_odd.cast("long")).rows()
+    line, n_odd = F.col("line"), F.col("n_odd")
+    fits = F.when(n_odd % 2 == 1, matches_whole(line, _OPENS_RECORD)).otherwise(matches_whole(line, _CLOSES_RECORD))
+    n_fitting = F.coalesce(F.min(F.when(~fits, n_odd)) - 1, F.max(n_odd))
+    sound = numbered.where(is_odd).groupBy("file_name").agg((n_fitting - n_fitting % 2).alias("n_paired"))
+
+    marked = numbered.join(materialize(sound), "file_name", "left")
+    is_piece = (is_odd | (n_odd % 2 == 1)) & (n_odd <= F.col("n_paired"))
+    pieces = F.sort_array(F.collect_list(F.struct(position, "line")))
+    joined = marked.where(is_piece).groupBy("file_name", F.ceil(n_odd / 2))
+    whole = joined.agg(F.array_join(pieces["line"], "\n").alias("line"), F.min(position).alias("position"))
+    single = marked.where(~is_piece).select("file_name", "line", position)
+    return single.union(whole.select(single.columns))
+
+
+def compare_records(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Count each ``file_name`` and ``line`` as ``n_expected`` and ``n_found``.
+
+    ``found`` comes from ``records_of``. A file's first record is not counted, whatever it says, but is
+    marked by ``is_first``.
     """
-    quotes = _quotes()
-    if lines.where(quotes % 2 == 1).count() == 0:
-        return lines.select("file_name", "line")
-    located = materialize(lines.withColumn("sequence", F.monotonically_increasing_id()))
-    numbered = (
-        SlicedWindow.over(located, ["file_name"], ["block", "sequence"])
-        .with_running_sum(quotes_so_far=quotes)
-        .with_running_sum(record=1 - (F.col("quotes_so_far") - quotes) % 2)
-        .rows()
+    firsts = found.groupBy("file_name").agg(F.min_by("line", "position").alias("line"))
+    sides = {"expected": expected, "found": found, "first": firsts}
+    together = stack(rows.select("file_name", "line", F.lit(side).alias("side")) for side, rows in sides.items())
+    n_expected, n_found, n_first = (F.count_if(F.col("side") == side) for side in sides)
+    return together.groupBy("file_name", "line").agg(
+        n_expected.alias("n_expected"), (n_found - n_first).alias("n_found"), (n_first > 0).alias("is_first")
     )
-    pieces = F.sort_array(F.collect_list(F.struct("block", "sequence", "line")))
-    records = numbered.groupBy("file_name", "record").agg(F.array_join(pieces["line"], "\n").alias("line"))
-    return records.drop("record")
 
 
 def count_records(lines: DataFrame) -> DataFrame:

@@ -32,12 +32,12 @@ def feed_quarantine(office: BackOffice) -> DayTable:
     return DayTable(office.store, "quarantine/bank_feed", REFUSED_LINES)
 
 
-def refresh_banks(office: BackOffice, feed_folder: str, run_date: date) -> bool:
+def refresh_banks(office: BackOffice, feed_folder: str, run_date: date, line_end: str = "\n") -> bool:
     """Apply the run date's file and say whether there was one. A missing file is no error."""
     with office.logging_failures(BANK_REFRESH):
         if not FileSystem(office.spark, feed_folder).exists(f"{feed_folder}/{feed_file_name(run_date)}"):
             return False
-        if _apply(office, read_feed(office.spark, feed_folder, run_date)):
+        if _apply(office, read_feed(office.spark, feed_folder, run_date, line_end)):
             raise RepeatedBankName(run_date)
         return True
 

@@ -19,7 +19,7 @@ def load_payments(office: BackOffice, staged: DataFrame, tran_types: DataFrame)
     with office.logging_failures(BULK_LOAD), Scratch(office.spark) as scratch:
         outcomes = materialize(vet_staged_payments(staged, office.payments.read(), tran_types, scratch.keep))
         loadable = _sift(outcomes, office.quarantine("staged_payments", (*PAYMENTS, *_OUTCOME)))
-        office.payments.append(loadable.repartitionByRange("tran_date", "tran_id"))
+        office.payments.append(loadable)
     return outcomes
 
 

@@ -6,6 +6,7 @@ days and touches no others, so any day can be closed again.
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -13,14 +14,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import business_day, midnight
+from tallyhouse.functions.dates import business_day, day_of, midnight
 from tallyhouse.functions.money import debit, total
+from tallyhouse.functions.rows import literal_texts
 from tallyhouse.operators.intake import accepted, check_payment_requests
 from tallyhouse.operators.report_lines import count_details, parse_totals, reported_day
 from tallyhouse.operators.settlement import ROUTES, bank_name
 from tallyhouse.plans.intake import ingest_payments
 from tallyhouse.plans.office import DETAIL_EXPORT, STATUS_SPLIT, TOTALS_EXPORT, BackOffice
-from tallyhouse.plans.report_folder import OnFile
+from tallyhouse.plans.report_folder import TOTALS_FILES, OnFile, name_pattern
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import Progress
 from tallyhouse.sources.tables import days_in
 
@@ -80,16 +83,21 @@ def close_day(
 
 
 def close_days(office: BackOffice, payments: DataFrame, days: Sequence[date]) -> None:
-    """Close many business days together, with the same result as closing each alone."""
+    """Close many business days together, with the same result as closing each alone.
+
+    The placeholder 9999-12-31 is split like any day. No run date follows it to name its files, which is logged.
+    """
     if days:
         split_days(office, payments, days)
-        export_totals(office, days)
-        export_details(office, days)
+    if date.max in days:
+        office.log_error(TOTALS_EXPORT, "no reports: no run date follows this day", str(date.max), "last-day")
+    if reported := [day for day in days if day < date.max]:
+        side_by_side(office.spark, lambda export: export(office, reported), [export_totals, export_details])
 
 
 def backfill(office: BackOffice, payments: DataFrame) -> None:
-    """Close every day on which a payment is dated, but for 9999-12-31: no run date follows it."""
-    close_days(office, payments, [day for day in days_in(payments, "tran_date") if day < date.max])
+    """Close every day on which a payment is dated."""
+    close_days(office, payments, days_in(payments, "tran_date"))
 
 
 def reclose_late(
@@ -100,14 +108,16 @@ def reclose_late(
     Returns, for each day and bank that gained successful payments, the total before and after.
     """
     late = requests.where(F.col("requested_at") < midnight(run_date))
-    is_new = F.col("tran_id") >= office.payments.next_id()
     ingest_payments(office, late, tran_types)
-    # The days come from the requests, so a run that stopped after storing them is made good.
+    # Days and late rows are known by the requests, so a run that stopped after storing them is made good.
     days = days_in(accepted(check_payment_requests(late, tran_types)), "tran_date")
     close_days(office, office.payments.read(days), days)
+    late_rows = office.payments.read(days).join(late, "request_id", "left_semi")
+    is_new = F.col("request_id").isNotNull()
     return (
         office.status.by_route[SUCCESS]
         .read(days)
+        .join(late_rows.select("tran_id", "request_id"), "tran_id", "left")
         .groupBy("business_date", bank_name())
         .agg(
             F.count_if(is_new).alias("n_late"),
@@ -173,12 +183,14 @@ def closed_days(office: BackOffice) -> DataFrame:
         "detail_rows": F.sum("exported_rows"),
     }
     # A day without routed payments has nothing but its totals file.
-    closed = office.reports.totals().select(reported_day(F.col("file_name")).alias("business_date"))
+    names = fnmatch.filter(office.reports.names(), name_pattern(TOTALS_FILES, None))
+    closed = literal_texts(office.spark, "name", names).select(reported_day(F.col("name")).alias("business_date"))
+    run_date = F.when(F.col("business_date") < day_of(date.max), F.date_add("business_date", 1))
     return (
         reconcile(office)
         .unionByName(closed, allowMissingColumns=True)
         .groupBy("business_date")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .select("business_date", F.date_add("business_date", 1).alias("run_date"), *figures)
+        .select("business_date", run_date.alias("run_date"), *figures)
         .fillna(0, subset=[name for name in figures if name != "total_tran_amount"])
     )

@@ -7,14 +7,13 @@ logged twice, and no id is wasted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import on_days
 from tallyhouse.functions.money import total
 from tallyhouse.operators.error_log import Module, log_entries
 from tallyhouse.operators.intake import (
@@ -30,9 +29,9 @@ from tallyhouse.operators.ordered import assign_ids
 from tallyhouse.operators.settlement import previous_day
 from tallyhouse.plans.office import NOTIFICATION_INGEST, OUTCOME_NOTICES, PAYMENT_INGEST, BackOffice
 from tallyhouse.schemas import NOTIFICATIONS, names_of
+from tallyhouse.sources.dated_tables import NumberedTable
 from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.store import Change
-from tallyhouse.sources.tables import NumberedTable
 
 
 def ingest_payments(office: BackOffice, requests: DataFrame, tran_types: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def ingest_backlog(
         numbered = assign_ids(batched, "tran_id", ["batch_date", "request_id"], first_id)
         payments = office.payments.stage_days(numbered, ledger_change)
         entries = reject_entries(checked, PAYMENT_INGEST, "tran_date")
-        rejects = office.error_log.stage_days(entries, "error_date", log_change)
+        rejects = office.error_log.stage_days(entries, log_change)
         office.payments.expect_next_id(first_id)
         for day in sorted(payments.keys() | rejects.keys()):
             if day in payments:
@@ -151,12 +150,12 @@ def _unseen(office: BackOffice, requests: DataFrame, table: NumberedTable, modul
         return requests
     days, lowest, highest = zip(*spans)
     stored = table.read(days).select("request_id", F.col(table.time_column).alias("requested_at"))
-    logged = _logged_requests(office, module).where(on_days("requested_at", days))
+    logged = _logged_requests(office, module, days)
     seen = stored.unionByName(logged).where(F.col("request_id").between(min(lowest), max(highest)))
     return without_copies(requests).join(seen, REQUEST_KEY, "left_anti")
 
 
-def _logged_requests(office: BackOffice, module: Module) -> DataFrame:
-    entries = office.error_log.read().where(F.col("module_name") == module.name)
+def _logged_requests(office: BackOffice, module: Module, days: Collection[date] | None = None) -> DataFrame:
+    entries = office.error_log.read(days).where(F.col("module_name") == module.name)
     request_id = F.col("error_line_no").try_cast("long").alias("request_id")
     return entries.select(request_id, F.col("error_date").alias("requested_at")).dropna()

@@ -28,7 +28,7 @@ class JobReport(NamedTuple):
 
 
 def run_morning(
-    office: BackOffice, payments: DataFrame, feed_folder: str, run_date: date
+    office: BackOffice, payments: DataFrame, feed_folder: str, run_date: date, line_end: str = "\n"
 ) -> list[JobReport]:
     """Refresh the bank master and close yesterday.
 
@@ -52,7 +52,7 @@ def run_morning(
         try:
             if job in steps:
                 steps[job]()
-            elif not refresh_banks(office, feed_folder, run_date):
+            elif not refresh_banks(office, feed_folder, run_date, line_end):
                 outcome = SKIPPED
         except Exception as error:
             outcome, failure = FAILED, error

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import traceback
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import instant
 from tallyhouse.operators.bank_master import UNTOUCHED
 from tallyhouse.operators.error_log import Module, log_entries
+from tallyhouse.operators.settlement import DEFAULT_BANK_GROUP, with_bank_group
 from tallyhouse.plans.report_folder import ReportFolder
 from tallyhouse.plans.status_tables import StatusTables
 from tallyhouse.schemas import DAY, INTEGER, TEXT, Field
+from tallyhouse.sources.dated_tables import Grouping, LogTable, NumberedTable
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import AppendTable, NumberedTable, SnapshotTable
+from tallyhouse.sources.tables import AppendTable, SnapshotTable
 
 # The name and error code under which each job appears in the error log.
 PAYMENT_INGEST = Module("payment_ingest", -20455)
@@ -32,6 +34,9 @@ OUTCOME_NOTICES = Module("outcome_notifications", -20300)
 STATUS_SPLIT = Module("status_split", -20300)
 TOTALS_EXPORT = Module("daily_totals_export", -20300)
 DETAIL_EXPORT = Module("bank_status_export", -20300)
+REPORT_REPAIR = Module("report_repair", -20300)
+PENDING_SETTLEMENT = Module("pending_settlement", -20300)
+COMPACTION = Module("store_compaction", -20300)
 
 # Stored beside each row that came in as a request, so that a redelivery is recognised.
 _REQUEST_ID = Field("request_id", INTEGER, optional=True)
@@ -54,6 +59,7 @@ class BackOffice:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = store = Store(spark, root)
+        self.bank_groups = SnapshotTable(store, "bank_groups", schemas.BANK_GROUPS)
         self.payments = NumberedTable(
             store,
             "payments",
@@ -61,6 +67,7 @@ class BackOffice:
             id_column="tran_id",
             time_column="tran_date",
             first_id=schemas.FIRST_PAYMENT_ID,
+            grouping=Grouping("bank_group", self._with_bank_group),
         )
         self.notifications = NumberedTable(
             store,
@@ -72,16 +79,28 @@ class BackOffice:
         )
         self.banks = SnapshotTable(store, "banks", (*schemas.BANKS, *_MERGE_TRAIL))
         self.accounts = AppendTable(store, "accounts", schemas.ACCOUNTS)
-        self.error_log = AppendTable(store, "error_log", schemas.ERROR_LOG)
+        self.error_log = LogTable(store, "error_log", schemas.ERROR_LOG, time_column="error_date")
         self.status = StatusTables(store)
-        self.reports = ReportFolder(store)
+        self.reports = ReportFolder(store, self._log_refused_name)
 
     def take_over(self, data_dir: str, *names: str) -> Self:
-        """Copy input tables in as the opening rows of the stored ones. Each is copied only once."""
+        """Copy input tables in as the opening rows of the stored ones. Each is copied only once.
+
+        The ledger is laid out by the ``bank_groups`` that were taken over before its first row. Without
+        any, every bank is in the default group.
+        """
+        elsewhere = {"status_rows": self.status, "report_file_lines": self.reports}
         for name in names:
-            getattr(self, name).open_with(read_table(self.spark, data_dir, name))
+            if name != "bank_groups" or self.payments.is_empty():
+                (elsewhere.get(name) or getattr(self, name)).open_with(read_table(self.spark, data_dir, name))
         return self
 
+    def payments_to(self, bank: str, days: Collection[date] | None = None) -> DataFrame:
+        """One bank's payments, for which only the folders of its group are opened."""
+        listed = self.bank_groups.read().where(F.col("bank_name") == bank).first()
+        share = self.payments.read(days, listed.bank_group if listed else DEFAULT_BANK_GROUP)
+        return share.where(F.col("tran_to_bank") == bank)
+
     def quarantine(self, name: str, fields: Sequence[Field]) -> AppendTable:
         """The table in which rows refused from one source wait for somebody to look at them."""
         return AppendTable(self.store, f"quarantine/{name}", fields)
@@ -105,3 +124,9 @@ class BackOffice:
             except Exception as log_failure:
                 failure.add_note(f"The error log could not be written either: {log_failure}")
             raise
+
+    def _with_bank_group(self, payments: DataFrame) -> DataFrame:
+        return with_bank_group(payments, self.bank_groups.read(), "tran_to_bank")
+
+    def _log_refused_name(self, name: str, stand_in: str) -> None:
+        self.log_error(DETAIL_EXPORT, f"written as {stand_in}, since this name is too long: {name}", "reports")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from hashlib import sha256
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ONE_DAY, file_stamp
+from tallyhouse.functions.rows import literal_rows
 from tallyhouse.operators.report_lines import (
     DETAIL_HEADER,
     DETAIL_STEM,
@@ -19,13 +22,23 @@ from tallyhouse.operators.report_lines import (
     detail_files,
     detail_records,
     records_of,
-    totals_files,
+    totals_file_name,
     totals_records,
 )
 from tallyhouse.operators.settlement import ROUTES
+from tallyhouse.schemas import TEXT, Field
+from tallyhouse.sources.filesystem import concurrently
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.store import Change, Store
-from tallyhouse.sources.text_files import part_size, read_lines, stage_files, with_headers
+from tallyhouse.sources.tables import AppendTable
+from tallyhouse.sources.text_files import (
+    archived_lines,
+    file_names,
+    part_size,
+    read_lines,
+    stage_files,
+    with_headers,
+)
 
 # Called with a report's name as soon as the whole file is there, for instance to send it on.
 OnFile = Callable[[str], None]
@@ -33,23 +46,48 @@ OnFile = Callable[[str], None]
 # The kinds of report, as glob patterns for a name without its date.
 ALL_FILES, TOTALS_FILES, DETAIL_FILES = "*", TOTALS_STEM, f"*_{DETAIL_STEM}"
 
-_DETAIL_STEMS = f"[^_]+_(?:{'|'.join(ROUTES.values())})_{DETAIL_STEM}"
+# Every file system takes names of this many bytes, and some take more.
+SAFE_NAME_BYTES = 255
+
+_DETAIL_NAME = re.compile(rf"[^_]+(_(?:{'|'.join(ROUTES.values())})_{DETAIL_STEM}_([0-9_]+)\.CSV)")
+# Names that are no path, and that Spark takes neither for hidden nor for compressed.
+_PLAIN_NAME = re.compile(r"(?![_.])[\w %.-]+\.(?:csv|txt|bak)", re.ASCII | re.IGNORECASE)
+_STAND_INS = (Field("stand_in", TEXT), Field("proper_name", TEXT))
 
 
 class ReportFolder:
-    """``reports/`` in a store. It only ever holds whole files under their final names."""
+    """``reports/`` in a store. It only ever holds whole files under their final names.
+
+    If the file system refuses a name as too long, the file gets a stand-in and ``on_refusal`` is told
+    both. The table ``report_names`` keeps them, and everything here reads and takes the proper names.
+    """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, on_refusal: Callable[[str, str], None]):
         self._store = store
+        self._on_refusal = on_refusal
+        self._stand_ins = AppendTable(store, "report_names", _STAND_INS)
         self.path = store.path("reports")
 
+    def open_with(self, archive: DataFrame) -> None:
+        """Lay out a table of the files' lines as the folder, unless there is one already."""
+
+        def lay_out(folder: str) -> None:
+            names = file_names(archive)
+            is_plain = {name: _PLAIN_NAME.fullmatch(name) and len(name) <= SAFE_NAME_BYTES for name in names}
+            stored = {name: name if is_plain[name] else self._register(name) for name in names}
+            self._store.fs.make_folder(folder)
+            with Change(self._store) as change:
+                staged = stage_files(archived_lines(archive), names, change.staged)
+                concurrently(lambda name: change.publish(staged[name], f"{folder}/{stored[name]}"), names)
+
+        self._store.write_once(self.path, lay_out)
+
     def write_totals(
         self, success_rows: DataFrame, days: Sequence[date], on_file: OnFile | None = None
     ) -> None:
         """Write each day's totals file, which has one line per bank."""
-        files = totals_files(self._store.spark, days)
-        lines = with_headers(totals_records(success_rows), files, TOTALS_HEADER)
-        self._replace(lines, TOTALS_STEM, days, on_file)
+        names = [totals_file_name(day) for day in days]
+        self.publish(totals_records(success_rows), TOTALS_HEADER, names, on_file)
 
     def write_details(
         self, status_rows: DataFrame, days: Sequence[date], on_file: OnFile | None = None
@@ -57,42 +95,95 @@ class ReportFolder:
         """Write the days' detail files, and withdraw those of theirs that have no rows any more."""
         with Scratch(self._store.spark) as scratch:
             files, n_lines = scratch.keep_measured(detail_files(status_rows), F.sum("n_rows"))
+            names = file_names(files)
             records = detail_records(status_rows, files, part_size(self._store.spark, n_lines))
-            self._replace(with_headers(records, files, DETAIL_HEADER), _DETAIL_STEMS, days, on_file)
+            earlier = self.publish(records, DETAIL_HEADER, names, on_file)
+        stamps = {file_stamp(day + ONE_DAY) for day in days}
+        others = filter(None, map(_DETAIL_NAME.fullmatch, earlier.difference(names)))
+        self.withdraw([match[0] for match in others if match[2] in stamps])
+
+    def publish(
+        self, records: DataFrame, header: str, names: Collection[str], on_file: OnFile | None = None
+    ) -> set[str]:
+        """Write the named files, each with the header and its records. Return the names there before."""
+        with Change(self._store) as change:
+            staged = stage_files(with_headers(records, names, header), names, change.staged)
+            earlier = self._listing()
+
+            def put(name: str) -> None:
+                if name in earlier:
+                    change.supersede(f"{self.path}/{earlier[name]}")
+                self._move_in(change, staged[name], name)
+
+            if on_file is None:
+                concurrently(put, names)
+            else:
+                for name in sorted(names):
+                    put(name)
+                    on_file(name)
+        return set(earlier)
+
+    def withdraw(self, names: Collection[str]) -> None:
+        """Take files out of the folder and into the archive."""
+        if names:
+            stored = self._listing()
+            with Change(self._store) as change:
+                concurrently(change.supersede, [f"{self.path}/{stored[name]}" for name in names])
+
+    def names(self) -> list[str]:
+        """The names of all files."""
+        return list(self._listing())
+
+    def records(self, names: str = "*") -> DataFrame:
+        """The records, headers included, of the files whose names match a glob pattern."""
+        return records_of(self._lines(names))
 
     def totals(self, run_date: date | None = None) -> DataFrame:
         """The records of the totals files of one or every run date, headers included."""
-        return records_of(self._lines(TOTALS_FILES, run_date))
+        return self.records(name_pattern(TOTALS_FILES, run_date))
 
     def details(self, run_date: date | None = None) -> DataFrame:
         """The records of the detail files of one or every run date, headers included."""
-        return records_of(self._lines(DETAIL_FILES, run_date))
+        return self.records(name_pattern(DETAIL_FILES, run_date))
 
     def manifest(self, run_date: date | None = None, kind: str = ALL_FILES) -> DataFrame:
         """Each ``file_name`` with the ``n_rows`` after its header, counted from the file itself."""
-        counts = count_records(self._lines(kind, run_date))
+        counts = count_records(self._lines(name_pattern(kind, run_date)))
         return counts.select("file_name", (F.col("n_records") - 1).alias("n_rows"))
 
-    def _lines(self, kind: str, run_date: date | None) -> DataFrame:
-        names = f"{kind}_{file_stamp(run_date) if run_date else '??_??_????'}.CSV"
-        return read_lines(self._store.spark, self.path, names)
-
-    def _replace(self, lines: DataFrame, stems: str, days: Sequence[date], on_file: OnFile | None) -> None:
-        """Make the lines' files the only ones of these days whose names match the pattern ``stems``."""
-        stamps = {file_stamp(day + ONE_DAY) for day in days}
-        report_name = re.compile(rf"{stems}_(.+)\.CSV")
-        with Change(self._store) as change:
-            staged = stage_files(lines, change.staged)
-            earlier = {
-                name
-                for name in self._store.fs.names(self.path)
-                if (match := report_name.fullmatch(name)) and match[1] in stamps
-            }
-            for name in earlier - staged.keys():
-                change.supersede(f"{self.path}/{name}")
-            for name in sorted(staged):
-                if name in earlier:
-                    change.supersede(f"{self.path}/{name}")
-                change.publish(staged[name], f"{self.path}/{name}")
-                if on_file:
-                    on_file(name)
+    def _move_in(self, change: Change, staged: str, name: str) -> None:
+        try:
+            change.publish(staged, f"{self.path}/{name}")
+        except (OSError, Py4JJavaError):
+            if len(name.encode()) <= SAFE_NAME_BYTES:
+                raise
+            stand_in = self._register(name)
+            change.publish(staged, f"{self.path}/{stand_in}")
+            self._on_refusal(name, stand_in)
+
+    def _register(self, name: str) -> str:
+        """Record a stand-in for a name. That of a detail file has a digest in the place of the bank."""
+        digest, match = sha256(name.encode()).hexdigest(), _DETAIL_NAME.fullmatch(name)
+        stand_in = f"see-{digest}{match[1] if match else ''}"
+        self._stand_ins.append(literal_rows(self._store.spark, _STAND_INS, [(stand_in, name)]), f"see-{digest}")
+        return stand_in
+
+    def _has_stand_ins(self) -> bool:
+        return self._store.fs.exists(self._stand_ins.path)
+
+    def _listing(self) -> dict[str, str]:
+        """The name under which each file is stored, by its proper name."""
+        proper = dict(self._stand_ins.read().collect()) if self._has_stand_ins() else {}
+        return {proper.get(name, name): name for name in self._store.fs.names(self.path)}
+
+    def _lines(self, names: str) -> DataFrame:
+        lines = read_lines(self._store.spark, self.path, names)
+        if not self._has_stand_ins():
+            return lines
+        named = lines.join(self._stand_ins.read(), F.col("file_name") == F.col("stand_in"), "left")
+        return named.withColumn("file_name", F.coalesce("proper_name", "file_name")).select(lines.columns)
+
+
+def name_pattern(kind: str, run_date: date | None) -> str:
+    """A glob pattern for one kind of report, of one or every run date."""
+    return f"{kind}_{file_stamp(run_date) if run_date else '??_??_????'}.CSV"

@@ -30,6 +30,20 @@ class StatusTables:
         for table in self.by_route.values():
             table.create_like(payments)
 
+    def open_with(self, status_rows: DataFrame) -> None:
+        """Store dated rows in the tables that their ``route`` names, but only in those that don't exist yet."""
+        missing = [route for route, table in self.by_route.items() if not self._store.fs.exists(table.path)]
+        if missing:
+            with Change(self._store) as change:
+                _write(status_rows.where(F.col("route").isin(missing)), change.staged, one_day=False)
+                for route in self._store.values(change.staged, "route"):
+                    change.publish(f"{change.staged}/route={route}", self.by_route[route].path)
+            self.create_like(status_rows)
+
+    def days(self) -> list[date]:
+        """The days on which some table has rows."""
+        return sorted({day for table in self.by_route.values() for day in table.days()})
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all three tables for some or all days, with ``business_date`` and ``route``."""
         return stack(t.read(days).withColumn("route", F.lit(route)) for route, t in self.by_route.items())
@@ -37,17 +51,23 @@ class StatusTables:
     def replace(self, payments: DataFrame, days: Collection[date]) -> None:
         """Make the days' routed payments the whole content of those days."""
         with Change(self._store) as change:
-            self.stage(payments.where(on_days("tran_date", days)), change.staged)
+            _write(routed(payments.where(on_days("tran_date", days))), change.staged, one_day=len(days) == 1)
             for route, table in self.by_route.items():
                 table.swap_in(change, f"{change.staged}/route={route}", days)
         self.create_like(payments)
 
     def stage(self, payments: DataFrame, folder: str) -> None:
-        """Write the rows of all three tables in one scan and without a shuffle."""
-        rows = routed(dated(payments)).select(*PAYMENT_COLUMNS, "route", business_date())
-        rows.write.partitionBy("route", BUSINESS_DATE).parquet(folder)
+        """Write the rows of all three tables in one scan."""
+        _write(routed(payments), folder, one_day=False)
 
     def move_in(self, change: Change, staged: str) -> None:
         """Add staged rows to those that the tables hold already."""
         for route, table in self.by_route.items():
             table.move_in(change, f"{staged}/route={route}")
+
+
+def _write(status_rows: DataFrame, folder: str, one_day: bool) -> None:
+    """One day needs no shuffle. Several are rebalanced, or every task would write a file for each."""
+    rows = dated(status_rows).select(*PAYMENT_COLUMNS, "route", business_date())
+    arranged = rows if one_day else rows.hint("rebalance", "route", BUSINESS_DATE)
+    arranged.write.partitionBy("route", BUSINESS_DATE).parquet(folder)

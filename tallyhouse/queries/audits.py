@@ -146,17 +146,27 @@ SELECT tran_id, business_date, tran_to_bank, tran_status, tran_amount, tran_char
 FROM ledger WHERE not_routed OR not_in_totals OR not_in_details"""
 
 
-def late_arrivals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's first close must have missed; these are the days to close again."""
-    return audits.missed_by_close(read_table(spark, data_dir, "payments"), run_date)
+    payments, arrivals = (read_table(spark, data_dir, name) for name in ("payments", "payment_arrivals"))
+    return audits.missed_by_close(payments, arrivals)
 
 
 LATE_ARRIVALS_SQL = f"""
 WITH {LEDGER_CTE},
+blocked AS (
+    SELECT *, least((row_number() OVER (ORDER BY tran_id) - 1) // 15,
+                    greatest(count(*) OVER () // 15 - 1, 0)) AS block
+    FROM ledger WHERE tran_date IS NOT NULL),
+clocks AS (
+    SELECT block, max(quantile_disc(CAST(tran_date - INTERVAL 6 HOURS AS DATE), 0.5))
+                  OVER (ORDER BY block) AS clock
+    FROM blocked GROUP BY block),
 arrivals AS (
-    SELECT *, CAST(max(tran_date) OVER (ORDER BY tran_id) - INTERVAL 6 HOURS AS DATE) - business_date
-              AS days_late
-    FROM ledger WHERE business_date <= DATE '2024-01-16')
+    SELECT *, CAST(recorded_at - INTERVAL 6 HOURS AS DATE) AS recorded,
+           if(recorded_at >= tran_date AND abs(recorded - clock) <= 7, recorded, clock) - business_date
+               AS days_late
+    FROM blocked JOIN clocks USING (block) LEFT JOIN payment_arrivals USING (tran_id))
 SELECT business_date, route, count(*) AS n_missed, CAST(sum(debit) AS DECIMAL(31, 2)) AS missed_total,
        CAST(max(days_late) AS INTEGER) AS most_days_late
 FROM arrivals WHERE route IS NOT NULL AND days_late > 0 GROUP BY ALL"""

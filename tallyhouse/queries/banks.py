@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import suppress
 from datetime import date
 
@@ -68,9 +69,9 @@ SELECT (SELECT coalesce(max(bank_id), 300) FROM banks)
 FROM latest ANTI JOIN banks USING (bank_name)"""
 
 
-def feed_folder(office: BackOffice, data_dir: str) -> str:
-    """Lay the archived feed out as files in the back office, and return their folder."""
-    return restore_feed(read_table(office.spark, data_dir, "bank_feed_lines"), office.store)
+def feed_folder(office: BackOffice, data_dir: str, days: Collection[date] | None = None) -> str:
+    """Lay out the archived feed, or some days of it, as files in the back office; return their folder."""
+    return restore_feed(read_table(office.spark, data_dir, "bank_feed_lines"), office.store, days)
 
 
 def bank_feed_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ FROM feed WHERE bad_field IS NULL"""
 
 def dated_feed_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The typed rows of the run date's feed file; none if it is missing."""
-    lines = read_feed(spark, feed_folder(new_office(spark), data_dir), run_date)
+    lines = read_feed(spark, feed_folder(new_office(spark), data_dir, [run_date]), run_date)
     return bank_feed.readable_lines(bank_feed.parse_feed(lines))
 
 
@@ -113,7 +114,7 @@ def bank_master_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN
     """The stored master after the run date's refresh, which leaves it as it was if it fails."""
     office = new_office(spark).take_over(data_dir, "banks")
     with suppress(RepeatedBankName):
-        refresh_banks(office, feed_folder(office, data_dir), run_date)
+        refresh_banks(office, feed_folder(office, data_dir, [run_date]), run_date)
     return office.banks.read().drop("last_feed_date")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.queries import audits, banks, close, estimates, intake, live, network, reports
+from tallyhouse.queries import audits, banks, close, estimates, intake, live, network, reports, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules that takes a session and a data folder."""
     return {
         name: function
-        for module in (intake, banks, close, reports, audits, live, network, estimates)
+        for module in (intake, banks, close, upkeep, reports, audits, live, network, estimates)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

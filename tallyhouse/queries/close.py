@@ -215,7 +215,7 @@ def morning_run(
     run_dates: Sequence[date] = (date(2024, 1, 10), date(2024, 1, 14), RUN_DATE),
 ) -> DataFrame:
     """Run several mornings, each from the input tables as they are, and report every job."""
-    feed = feed_folder(new_office(spark), data_dir)
+    feed = feed_folder(new_office(spark), data_dir, run_dates)
     payments = read_table(spark, data_dir, "payments")
 
     def run(run_date: date) -> DataFrame:

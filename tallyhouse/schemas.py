@@ -133,7 +133,8 @@ BANK_FEED = (
     Field("status", TEXT, width=10),
 )
 
-BANK_FEED_LINES = (
+# A folder of text files as a table. Line 1 is the place of a file's header.
+FILE_LINES = (
     Field("file_name", TEXT),
     Field("line_no", INTEGER),
     Field("line", TEXT),
@@ -152,6 +153,10 @@ TRAN_TYPES = (Field("type_id", INTEGER), Field("type_name", TEXT))
 
 BANK_GROUPS = (Field("bank_name", TEXT), Field("bank_group", TEXT))
 
+PAYMENT_ARRIVALS = (Field("tran_id", INTEGER), Field("recorded_at", TIME))
+
+STATUS_ROWS = (*PAYMENTS, Field("route", TEXT))
+
 INPUT_TABLES = {
     "payments": PAYMENTS,
     "payment_requests": PAYMENT_REQUESTS,
@@ -161,8 +166,11 @@ INPUT_TABLES = {
     "notifications": NOTIFICATIONS,
     "notification_requests": NOTIFICATION_REQUESTS,
     "banks": BANKS,
-    "bank_feed_lines": BANK_FEED_LINES,
+    "bank_feed_lines": FILE_LINES,
     "error_log": ERROR_LOG,
     "tran_types": TRAN_TYPES,
     "bank_groups": BANK_GROUPS,
+    "payment_arrivals": PAYMENT_ARRIVALS,
+    "status_rows": STATUS_ROWS,
+    "report_file_lines": FILE_LINES,
 }

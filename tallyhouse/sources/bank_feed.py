@@ -6,6 +6,7 @@ unchanged, and both are needed to account for every line.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import file_stamp
 from tallyhouse.functions.text import percent_decode, percent_encode
 from tallyhouse.sources.store import Change, Store
-from tallyhouse.sources.text_files import SMALLEST_PART, read_lines, stage_files
+from tallyhouse.sources.text_files import archived_lines, file_names, read_lines, stage_files
 
 # A day's file is named NEW_BANK_DTLS_<DD_MM_YYYY>.CSV; no other spelling counts.
 FEED_STEM = "NEW_BANK_DTLS"
@@ -45,14 +46,13 @@ def read_feed(
 
 def after_headers(lines: DataFrame) -> DataFrame:
     """Drop each file's first line, whatever it says. A header further down is an ordinary line."""
-    # The window's groups are the blocks that single tasks have read, so none can be larger.
-    in_block = Window.partitionBy("file_name", "block").orderBy("sequence")
-    return (
-        lines.withColumn("sequence", F.monotonically_increasing_id())
-        .withColumn("is_header", (F.col("block") == 0) & (F.row_number().over(in_block) == 1))
-        .where(~F.col("is_header"))
-        .select(percent_decode(F.col("file_name")).alias("file_name"), "line")
-    )
+    # Only a file's first block can hold its header, so no other is shuffled.
+    is_first_block = F.col("block") == 0
+    numbered = lines.where(is_first_block).withColumn("sequence", F.monotonically_increasing_id())
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("sequence"))
+    first_blocks = numbered.withColumn("place", place).where(F.col("place") > 1).select(lines.columns)
+    bodies = first_blocks.union(lines.where(~is_first_block))
+    return bodies.select(percent_decode(F.col("file_name")).alias("file_name"), "line")
 
 
 def archived_feed(feed_lines: DataFrame, day: date | None = None) -> DataFrame:
@@ -62,25 +62,20 @@ def archived_feed(feed_lines: DataFrame, day: date | None = None) -> DataFrame:
     return feed_lines.where(F.col("line_no") > 1).select("file_name", "line")
 
 
-def restore_feed(feed_lines: DataFrame, store: Store, folder: str = "bank_feed") -> str:
-    """Lay the archive table out as a folder of files in the store, and return that folder.
+def restore_feed(feed_lines: DataFrame, store: Store, days: Collection[date] | None = None) -> str:
+    """Lay out the archive table, or some days of it, as a folder in the store, and return that folder.
 
     Characters that would take a file out of the folder, hide it from Spark or make it look
     compressed are percent-encoded in its name; ``read_feed`` gives the names back as they were.
     """
-    is_header = F.col("line_no") == 1
-    header = F.coalesce(F.max(F.when(is_header, F.col("line"))), F.lit(""))
-    headers = feed_lines.groupBy("file_name").agg(F.lit(1).alias("line_no"), header.alias("line"))
+    if days is not None:
+        feed_lines = feed_lines.where(F.col("file_name").isin([feed_file_name(day) for day in days]))
     name = F.regexp_replace(percent_encode("file_name", keep="-_"), r"\A_", "%5F")
     name = F.regexp_replace(name, r"(?<=.)%2E(?=(CSV|csv)\z)", ".")
-    lines = headers.unionByName(feed_lines.where(F.col("line_no") > 1)).select(
-        name.alias("file_name"),
-        F.floor(F.col("line_no") / SMALLEST_PART).alias("part"),
-        F.col("line_no").alias("position"),
-        "line",
-    )
-    target = store.path(folder)
+    names = file_names(feed_lines.select("file_name").distinct().withColumn("file_name", name))
+    target = store.path("bank_feed")
     with Change(store) as change:
-        for file_name, staged in stage_files(lines, change.staged).items():
-            change.publish(staged, f"{target}/{file_name}")
+        staged = stage_files(archived_lines(feed_lines).withColumn("file_name", name), names, change.staged)
+        for file_name, path in staged.items():
+            change.publish(path, f"{target}/{file_name}")
     return target

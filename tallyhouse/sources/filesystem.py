@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from posixpath import basename
-from typing import Self
+from typing import Self, TypeVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_CALLS = 16
+
+
+def concurrently(call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Make many file system calls, several at a time, since each mostly waits for a remote store."""
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        return list(pool.map(call, items))
+
 
 class FileSystem:
     """The file system of one path, with the session's own configuration and credentials."""

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import INPUT_TABLES, struct_of
+from tallyhouse.sources.filesystem import FileSystem
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(struct_of(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table."""
+    return FileSystem(spark, data_dir).exists(f"{data_dir}/{name}.parquet")

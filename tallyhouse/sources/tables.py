@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import no_rows
 from tallyhouse.schemas import DAY, Field, names_of, struct_of
+from tallyhouse.sources.filesystem import concurrently
 from tallyhouse.sources.store import Change, Store
 
 BUSINESS_DATE = "business_date"
-_DAY_FIELD = Field(BUSINESS_DATE, DAY)
+DAY_FIELD = Field(BUSINESS_DATE, DAY)
 
 
 def days_in(rows: DataFrame, column: str) -> list[date]:
@@ -29,13 +29,6 @@ def days_under(store: Store, folder: str) -> list[date]:
     return [date.fromisoformat(day) for day in store.values(folder, BUSINESS_DATE)]
 
 
-class Move(NamedTuple):
-    """A staged folder and the place where it is to be published."""
-
-    staged: str
-    target: str
-
-
 class Table:
     """A folder of Parquet files in a store, with a declared layout."""
 
@@ -60,16 +53,13 @@ class Table:
         reader = self.store.spark.read.schema(struct_of(fields)).option("basePath", self.path)
         return reader.parquet(*folders).select(*names_of(fields))
 
-    def _whole(self) -> list[str]:
-        return [self.path] if self.store.fs.exists(self.path) else []
-
 
 class AppendTable(Table):
     """A table that only grows, by one ``batch=<name>`` folder at a time."""
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load(self._whole())
+        return self._load([self.path] if self.store.fs.exists(self.path) else [])
 
     def open_with(self, rows: DataFrame) -> None:
         """Add the rows that the table starts from, unless that was done before."""
@@ -81,15 +71,6 @@ class AppendTable(Table):
         self.store.write_once(folder, self._fit(rows).write.parquet)
         return self._load([folder])
 
-    def stage_days(self, rows: DataFrame, time_column: str, change: Change) -> dict[date, Move]:
-        """Write dated rows in one pass; return for each day the move that would publish it."""
-        dated = self._fit(rows).withColumn(BUSINESS_DATE, F.to_date(time_column))
-        dated.write.partitionBy(BUSINESS_DATE).parquet(change.staged)
-        return {
-            day: Move(f"{change.staged}/{BUSINESS_DATE}={day}", self._batch_folder())
-            for day in days_under(self.store, change.staged)
-        }
-
     def move_in(self, change: Change, staged: str) -> None:
         """Add a folder of files in this table's layout as a new batch, if it is still there."""
         if self.store.fs.exists(staged):
@@ -99,89 +80,6 @@ class AppendTable(Table):
         return f"{self.path}/batch={batch or 'b' + uuid4().hex}"
 
 
-class NumberedTable(Table):
-    """A growing table of rows with unique ids, laid out as ``last_id=<n>/business_date=<day>``.
-
-    Each append is named after its largest id. The next free id is therefore known from one
-    listing instead of a scan, and it moves in the very rename that publishes the rows.
-    """
-
-    def __init__(
-        self,
-        store: Store,
-        name: str,
-        fields: Sequence[Field],
-        id_column: str,
-        time_column: str,
-        first_id: int,
-    ):
-        super().__init__(store, name, fields)
-        self.id_column = id_column
-        self.time_column = time_column
-        self._first_id = first_id
-
-    def is_empty(self) -> bool:
-        """Whether no row was ever added."""
-        return not self.store.values(self.path, "last_id")
-
-    def next_id(self) -> int:
-        """The id after the largest stored one."""
-        last_id = self.store.highest(self.path, "last_id")
-        return self._first_id if last_id is None else last_id + 1
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some days, in which case no other day's files are listed."""
-        if days is None:
-            return self._load(self._whole())
-        choices = ",".join(map(str, days))
-        return self._load(self.store.fs.glob(f"{self.path}/*/{BUSINESS_DATE}={{{choices}}}"))
-
-    def read_from(self, first_id: int) -> DataFrame:
-        """The rows with this id or a larger one. Older appends are not opened."""
-        last_ids = [n for n in self.store.values(self.path, "last_id") if int(n) >= first_id]
-        rows = self._load([f"{self.path}/last_id={last_id}" for last_id in last_ids])
-        return rows.where(F.col(self.id_column) >= first_id)
-
-    def open_with(self, rows: DataFrame) -> None:
-        """Add the rows that the table starts from, unless it has rows."""
-        if self.is_empty():
-            self.append(rows)
-
-    def expect_next_id(self, next_id: int) -> None:
-        """Fail if another job has added rows since ``next_id`` was looked up."""
-        if self.next_id() != next_id:
-            raise RuntimeError(f"another job has added to {self.name} in the meantime; run this one again")
-
-    def append(self, rows: DataFrame, numbered_from: int | None = None) -> None:
-        """Add rows whose ids are not stored yet: all of them or, after a failure, none.
-
-        If the rows were numbered from ``next_id``, pass it to have that checked once more.
-        Every task writes a file for each of its days, so rows should come roughly in time order.
-        """
-        with Change(self.store) as change:
-            last_id = self._stage(rows, change).agg(F.max(self.id_column)).first()[0]
-            if numbered_from is not None:
-                self.expect_next_id(numbered_from)
-            if last_id is not None:
-                change.publish(change.staged, f"{self.path}/last_id={last_id}")
-
-    def stage_days(self, rows: DataFrame, change: Change) -> dict[date, Move]:
-        """Write dated rows in one pass; return for each day the move that would publish it."""
-        last_ids = self._stage(rows, change).groupBy(BUSINESS_DATE).agg(F.max(self.id_column))
-        return {
-            day: Move(
-                f"{change.staged}/{BUSINESS_DATE}={day}",
-                f"{self.path}/last_id={last_id}/{BUSINESS_DATE}={day}",
-            )
-            for day, last_id in last_ids.collect()
-        }
-
-    def _stage(self, rows: DataFrame, change: Change) -> DataFrame:
-        dated = self._fit(rows).withColumn(BUSINESS_DATE, F.to_date(self.time_column))
-        dated.write.partitionBy(BUSINESS_DATE).parquet(change.staged)
-        return self.store.spark.read.schema(dated.schema).parquet(change.staged)
-
-
 class DayTable(Table):
     """A table with one ``business_date=<day>`` folder per day, replaced a whole day at a time."""
 
@@ -198,11 +96,11 @@ class DayTable(Table):
         stored = set(self.days())
         wanted = stored if days is None else stored.intersection(days)
         folders = [f"{self.path}/{BUSINESS_DATE}={day}" for day in sorted(wanted)]
-        return self._load(folders, _DAY_FIELD)
+        return self._load(folders, DAY_FIELD)
 
     def stage(self, rows: DataFrame, folder: str) -> None:
         """Write rows, which carry a ``business_date``, in this table's layout somewhere else."""
-        dated = self._fit(rows, _DAY_FIELD)
+        dated = self._fit(rows, DAY_FIELD)
         dated.hint("rebalance", BUSINESS_DATE).write.partitionBy(BUSINESS_DATE).parquet(folder)
 
     def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
@@ -225,8 +123,8 @@ class DayTable(Table):
 
     def move_in(self, change: Change, staged: str) -> None:
         """Add the files in ``staged`` to their days, beside those already there."""
-        for path in self.store.fs.glob(f"{staged}/{BUSINESS_DATE}=*/part-*"):
-            change.publish(path, self.path + path.removeprefix(staged))
+        files = self.store.fs.glob(f"{staged}/{BUSINESS_DATE}=*/part-*")
+        concurrently(lambda path: change.publish(path, self.path + path.removeprefix(staged)), files)
 
 
 class SnapshotTable(Table):

@@ -4,25 +4,23 @@ from __future__ import annotations
 
 import shutil
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from hashlib import sha256
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rows import no_rows
+from tallyhouse.functions.rows import literal_texts, no_rows
 from tallyhouse.functions.text import percent_decode
 from tallyhouse.schemas import INTEGER, TEXT, Field
 from tallyhouse.session import shuffle_width
-from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.filesystem import FileSystem, concurrently
 
 # The lines that one task writes of a large file: between about 10 and 200 MB of report text.
 SMALLEST_PART = 100_000
 LARGEST_PART = 2_000_000
 
-# File systems allow 255 bytes in a name, and staging adds a short prefix.
-LONGEST_FILE_NAME = 247
-
 _LOCATED_LINES = (Field("file_name", TEXT), Field("block", INTEGER), Field("line", TEXT))
 
 
@@ -47,50 +45,89 @@ def part_size(spark: SparkSession, n_lines: int) -> int:
     return min(max(n_lines // (4 * shuffle_width(spark)), SMALLEST_PART), LARGEST_PART)
 
 
-def with_headers(lines: DataFrame, files: DataFrame, header: str) -> DataFrame:
-    """Add a first line to each of the files. It has no position, and nulls sort first."""
+def with_headers(lines: DataFrame, names: Iterable[str], header: str) -> DataFrame:
+    """Add a first line to each of the named files. It has no position, and nulls sort first."""
+    files = literal_texts(lines.sparkSession, "file_name", names)
     headers = files.select("file_name", F.lit(0).alias("part"), F.lit(header).alias("line"))
     return lines.unionByName(headers, allowMissingColumns=True)
 
 
-def stage_files(lines: DataFrame, folder: str) -> dict[str, str]:
-    """Write lines as whole files under a new folder, and return each file name's path there.
+def stage_files(lines: DataFrame, names: Iterable[str], folder: str) -> dict[str, str]:
+    """Write lines as whole files under a new folder, and return each file's path there by its name.
 
-    ``lines`` has ``file_name`` (percent-encoded), ``part``, ``position`` and ``line``. A file
-    holds its lines in order of part and position. Each part is written by a task of its own, and
-    the parts are then joined in place. Where the file system cannot do that, one task streams
-    the whole file.
+    ``lines`` has ``file_name``, which is one of the ``names``, and ``part``, ``position`` and ``line``.
+    A file holds its lines in order of part and position. Each part is rendered by a task of its own, so
+    all that is left to do for a whole file is to join bytes, and its length is checked afterwards.
     """
     spark = lines.sparkSession
     fs = FileSystem(spark, folder)
-    mounted = fs.qualify(folder).startswith("file:")
-    piece = F.col("part") if mounted or fs.can_concat(folder) else F.lit(0)
-    # Spark would escape each percent sign again, which makes long names too long.
-    key = F.concat_ws("-", piece, F.replace("file_name", F.lit("%"), F.lit("~")))
+    # Files are staged under a digest, so only their final place limits their names.
+    keyed = lines.withColumn("k", F.concat_ws("-", F.sha2("file_name", 256), "part"))
+    _write_by_key(keyed, "position", f"{folder}/parts")
+
+    parts = _files_by_digest(fs, f"{folder}/parts")
+    divided = {digest: paths for digest, paths in parts.items() if len(paths) > 1}
+    sizes = concurrently(lambda paths: [fs.size(path) for path in paths], divided.values())
+    if fs.qualify(folder).startswith("file:"):
+        _join_by_offset(spark, list(divided.values()), sizes)
+    elif fs.can_concat(folder):
+        concurrently(fs.concat, divided.values())
+    elif divided:
+        _join_by_copy(spark, [path for paths in divided.values() for path in paths], f"{folder}/whole")
+        parts |= _files_by_digest(fs, f"{folder}/whole")
+
+    for digest, own_sizes in zip(divided, sizes):
+        if fs.size(parts[digest][0]) != sum(own_sizes):
+            raise OSError(f"{parts[digest][0]} is not as long as its parts; is it shared with the executors?")
+    return {name: parts[sha256(name.encode()).hexdigest()][0] for name in names}
+
+
+def archived_lines(archive: DataFrame) -> DataFrame:
+    """From a table of ``file_name``, ``line_no`` and ``line``, what ``stage_files`` takes.
+
+    Line 1 is the header's place, and is left empty in a file that lacks it.
+    """
+    header = F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line"))), F.lit(""))
+    headers = archive.groupBy("file_name").agg(F.lit(1).alias("line_no"), header.alias("line"))
+    part = F.floor(F.col("line_no") / SMALLEST_PART).alias("part")
+    lines = headers.unionByName(archive.where(F.col("line_no") > 1))
+    return lines.select("file_name", part, F.col("line_no").alias("position"), "line")
+
+
+def file_names(rows: DataFrame) -> list[str]:
+    """The distinct values of ``file_name``. Whoever renames the files has to know them all."""
+    return [row.file_name for row in rows.select("file_name").distinct().collect()]
+
+
+def _write_by_key(lines: DataFrame, order: str, folder: str) -> None:
     # A fixed width, since small files cost by their number and would be merged by their bytes.
-    spread = lines.withColumn("k", key).repartition(shuffle_width(spark), "k")
-    ordered = spread.sortWithinPartitions("k", "part", "position").select("k", "line")
+    spread = lines.repartition(shuffle_width(lines.sparkSession), "k")
+    ordered = spread.sortWithinPartitions("k", order).select("k", "line")
     ordered.write.partitionBy("k").text(folder, compression="none", lineSep="\n")
 
-    files = _parts_by_file(fs, folder)
-    divided = [parts for parts in files.values() if len(parts) > 1]
-    if mounted:
-        _join_by_offset(spark, fs, divided)
-    else:
-        for parts in divided:
-            fs.concat(parts)
-    return {name: parts[0] for name, parts in files.items()}
 
-
-def _parts_by_file(fs: FileSystem, folder: str) -> dict[str, list[str]]:
+def _files_by_digest(fs: FileSystem, folder: str) -> dict[str, list[str]]:
     numbered = defaultdict(list)
     for path in fs.glob(f"{folder}/k=*/part-*"):
-        part, _, name = path.split("/")[-2].removeprefix("k=").partition("-")
-        numbered[name.replace("~", "%")].append((int(part), path))
-    return {name: [path for _, path in sorted(parts)] for name, parts in numbered.items()}
+        digest, _, part = path.split("/")[-2].removeprefix("k=").partition("-")
+        numbered[digest].append((int(part), path))
+    return {digest: [path for _, path in sorted(parts)] for digest, parts in numbered.items()}
+
+
+def _join_by_copy(spark: SparkSession, parts: Sequence[str], folder: str) -> None:
+    """Stream each file's finished parts through one writer, for stores that cannot join in place."""
+    digest, part = (F.regexp_extract("path", r"k=(\w+)-(\d+)/[^/]+$", group) for group in (1, 2))
+    # A part passes as one long line, to which the writer adds the last line end again.
+    content = F.substring("content", 1, F.length("content") - 1).cast("string")
+    pieces = spark.read.format("binaryFile").load(list(parts)).select(
+        F.concat(digest, F.lit("-0")).alias("k"),
+        F.struct(part.cast("long"), "path").alias("place"),
+        content.alias("line"),
+    )
+    _write_by_key(pieces, "place", folder)
 
 
-def _join_by_offset(spark: SparkSession, fs: FileSystem, files: Sequence[Sequence[str]]) -> None:
+def _join_by_offset(spark: SparkSession, files: list[list[str]], sizes: list[list[int]]) -> None:
     """Have one task per part copy it to its own byte range behind the file's first part.
 
     A retried task writes the same bytes to the same place.
@@ -104,8 +141,8 @@ def _join_by_offset(spark: SparkSession, fs: FileSystem, files: Sequence[Sequenc
 
     copies = [
         (part.removeprefix("file:"), parts[0].removeprefix("file:"), offset)
-        for parts in files
-        for part, offset in zip(parts[1:], accumulate(map(fs.size, parts)))
+        for parts, own_sizes in zip(files, sizes)
+        for part, offset in zip(parts[1:], accumulate(own_sizes))
     ]
     if copies:
         spark.sparkContext.parallelize(copies, len(copies)).foreach(copy_part)

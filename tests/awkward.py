@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
+from tallyhouse.operators.report_lines import DETAIL_HEADER
 from tests.support import write_tables
 
 BANKS = [
@@ -92,6 +93,24 @@ FEED_DETAILS = [
     ",,,,,,ELEVEN LONG",
 ]
 
+ROUTES = ["SUCCESS", "SUCCESS", "FAILURE", "PENDING", "success", ""]
+SOUND_ROWS = [
+    (1, "5", "2020-02-28", 1, 2, bank, None, "x", None, "1", None, "SUCCESS")
+    for bank in ["TWO\nLINES", "TWO\nLINES", "A,B", "𝔸" * 30, "OAK"]
+]
+_RECORD = "1,5,28-FEB-20,1,2,{},,x,,1,".format
+REPORTS = {
+    "TWO%0ALINES_SUCCESS_TRAN_DTLS_29_02_2020.CSV": [DETAIL_HEADER, *[_RECORD('"TWO\nLINES"')] * 2],
+    "A%2CB_SUCCESS_TRAN_DTLS_29_02_2020.CSV": [DETAIL_HEADER, '1,5,28-FEB-20,1,2,"A', _RECORD('"A,B"'), ""],
+    "%F0%9D%94%B8" * 30 + "_SUCCESS_TRAN_DTLS_29_02_2020.CSV": [DETAIL_HEADER, _RECORD("𝔸" * 30)],
+    "OAK_SUCCESS_TRAN_DTLS_29_02_2020.CSV": [_RECORD("OAK"), DETAIL_HEADER],
+    "DAILY_BANK_AMOUNT_RPT_29_02_2020.CSV": ["BANK_NAME,TOTAL_TRAN_AMOUNT", '"TWO\nLINES",12', '"A,'],
+    "_SUCCESS_TRAN_DTLS_29_02_2020.CSV": [DETAIL_HEADER, "stray"],
+    "GONE_PENDING_TRAN_DTLS_29_02_2020.CSV": [DETAIL_HEADER],
+    "OAK_PENDING_TRAN_DTLS_30_02_2020.CSV": [DETAIL_HEADER, "no such day"],
+    "../notes: 1.gz": ["first", "second\r"],
+}
+
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     """Write all input tables into a folder."""
@@ -154,4 +173,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         ),
         tran_types=TYPES,
         bank_groups=[("ALDER BANK", "BANK_GROUP_1"), ("BIRCH, OAK & CO", "BANK_GROUP_2")],
+        payment_arrivals=[(tran_id, maybe(moment())) for tran_id in random.sample(range(-60, 1010), 900)],
+        status_rows=with_copies([(*row, pick(ROUTES)) for row in payments[:150]]) + SOUND_ROWS,
+        report_file_lines=[(name, *line) for name, lines in REPORTS.items() for line in enumerate(lines, 1)],
     )

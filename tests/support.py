@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import INPUT_TABLES, struct_of
+from tallyhouse.sources.filesystem import FileSystem
+
+# In a physical plan: pairing all rows, Python per row, or sorting everything in one task.
+DOES_NOT_SCALE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+)
 
 
 def data_dir(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -111,6 +122,26 @@ def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 
 
+def snapshot(path: str) -> dict[str, int]:
+    """Every file under a folder with its inode, which tells whether it was written again."""
+    return {str(file): file.stat().st_ino for file in local(path).rglob("*") if file.is_file()}
+
+
+@contextmanager
+def outage(failing_move: int) -> Iterator[None]:
+    """Let one of the next renames fail, counting from 1."""
+    move, numbers = FileSystem.move, count(1)
+
+    def unreliable(fs: FileSystem, source: str, target: str) -> None:
+        if next(numbers) == failing_move:
+            raise OSError("outage made up for the test")
+        move(fs, source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(FileSystem, "move", unreliable)
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.cli import main
-from tests.support import arrow_table, local, payment, payment_request, values, write_tables
+from tests.support import arrow_table, local, outage, payment, payment_request, values, write_tables
 
 
 @pytest.fixture
@@ -119,3 +120,54 @@ def test_each_stream_takes_what_has_landed(spark, office, folders, tmp_path, str
 def test_a_query_can_be_saved(spark, folders, tmp_path):
     assert main(["query", "daily_bank_totals", *folders[:2], "--save", str(tmp_path / "result")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "result"))) == [("ALDER BANK", 102)]
+
+
+def test_a_query_takes_a_date_and_a_bank(spark, folders, tmp_path):
+    chosen = ["--run-date", "2024-01-17", "--bank", "ALDER BANK"]
+    assert main(["query", "bank_day_detail", *folders[:2], *chosen, "--save", str(tmp_path / "result")]) == 0
+    assert values(spark.read.parquet(str(tmp_path / "result")), "tran_id") == [2]
+    with pytest.raises(SystemExit):
+        main(["query", "daily_bank_totals", *folders[:2], *chosen])
+
+
+def test_a_feed_with_cr_lf_line_ends(office, folders, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "NEW_BANK_DTLS_16_01_2024.CSV").write_bytes(b"HEADER\r\nALDER BANK,,,,,,A\r\nBIRCH\r\n")
+    assert main(["refresh-banks", "--run-date", "2024-01-16", "--feed", str(tmp_path / "feed"), "--crlf", *folders]) == 0
+    assert values(office.banks.read(), "bank_name", "status") == [("ALDER BANK", "A"), ("BIRCH", None)]
+
+
+def test_each_job_of_the_close_runs_alone(office, folders, capsys):
+    on_the_day = ["--run-date", "2024-01-16", *folders]
+    for n_files, job in enumerate(["split", "export-totals", "export-details"]):
+        assert main([job, *on_the_day]) == 0
+        assert len(office.reports.names()) == n_files
+    for report in local(office.reports.path).iterdir():
+        report.write_text("damaged for the test\n")
+    assert main(["repair-reports", "--only", "totals", *on_the_day]) == 0
+    assert main(["repair-reports", "--bank", "ALDER BANK", *folders]) == 0
+    assert capsys.readouterr().out.splitlines() == ["replaced: 1 files"] * 2
+    assert total_of(office, "16_01_2024") == "ALDER BANK,102"
+
+
+def test_a_back_office_is_taken_over_and_a_failing_stream_continues_its_log(spark, office, tmp_path):
+    inputs = write_tables(
+        tmp_path / "old office",
+        payments=[payment(1, tran_status="P"), payment(2, tran_to_bank="ELM BANK")],
+        staged_payments=[payment(1)],
+        bank_groups=[("ALDER BANK", "BANK_GROUP_1")],
+        error_log=[("old job", 1, "2023-01-01")] * 2,
+    )
+    folders = ["--input", inputs, "--output", office.store.root]
+    for job in ("take-over", "settle-pending", "compact", "take-over"):
+        assert main([job, *folders]) == 0
+    pq.write_to_dataset(arrow_table("payments", [payment(9)]), tmp_path / "inbox" / "payments")
+    with outage(1), pytest.raises(StreamingQueryException):
+        main(["watch", "totals", "--inbox", str(tmp_path / "inbox"), *folders])
+    assert values(office.error_log.read(), "module_name") == ["old job", "old job", "stream_daily_bank_totals"]
+
+    (other_group,) = local(office.payments.path).glob("*/*/bank_group=BANK_GROUP_DEFAULT/part-*")
+    other_group.write_text("damaged for the test")
+    chosen = ["--run-date", "2024-01-16", "--bank", "ALDER BANK", "--route", "SUCCESS"]
+    assert main(["bank-payments", *chosen, *folders, "--save", str(tmp_path / "result")]) == 0
+    assert values(spark.read.parquet(str(tmp_path / "result")), "tran_id") == [1]

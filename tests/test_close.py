@@ -8,14 +8,23 @@ from datetime import date
 import pytest
 
 from tallyhouse.operators.report_lines import DETAIL_HEADER
-from tallyhouse.plans.close import backfill, close_day, discrepancies, reclose_late, reconcile, split_days
+from tallyhouse.plans.close import (
+    backfill,
+    close_day,
+    closed_days,
+    discrepancies,
+    export_totals,
+    reclose_late,
+    reconcile,
+    split_days,
+)
 from tallyhouse.plans.layout import write_by_bank_group
 from tallyhouse.plans.morning import run_morning
 from tallyhouse.plans.office import BackOffice
 from tallyhouse.queries.common import PlannedStop
 from tallyhouse.schemas import PAYMENT_COLUMNS
 from tallyhouse.sources import text_files
-from tests.support import frame, local, payment, payment_request, settings, values
+from tests.support import frame, local, outage, payment, payment_request, settings, values
 
 RUN_DATE = date(2024, 1, 16)
 DAY = date(2024, 1, 15)
@@ -123,11 +132,22 @@ def test_a_backfill_equals_closing_each_day_and_doubles_nothing(spark, office, l
     for day in (15, 16, 17):
         close_day(one_by_one, ledger, date(2024, 1, day))
     backfill(office, ledger)
-    backfill(office, ledger.union(frame(spark, "payments", [payment(12, tran_date="9999-12-31")])))
+    backfill(office, ledger)
     assert files(office) == files(one_by_one)
     assert values(office.status.read()) == values(one_by_one.status.read())
 
 
+def test_a_backfill_splits_the_placeholder_day_and_logs_that_it_has_no_files(spark, office):
+    backfill(office, frame(spark, "payments", [payment(1), payment(2, tran_date="9999-12-31")]))
+    assert values(office.status.read(), "tran_id") == [1, 2]
+    assert set(files(office)) == {TOTALS_FILE, SUCCESS_FILE}
+    assert values(closed_days(office)) == [
+        (DAY, RUN_DATE, 1, 0, 0, 1, 102, 1, 1),
+        (date.max, None, 1, 0, 0, 0, None, 0, 0),
+    ]
+    assert values(office.error_log.read(), "error_line_no") == ["9999-12-31"]
+
+
 def test_a_large_file_is_written_and_read_in_parts_yet_is_one_csv(spark, office, monkeypatch):
     marks = [None, "a\nb", '"\n\n"', "é"]
     rows = [payment(n, status=marks[n % 4]) for n in range(400)] + [payment(400, tran_status="F")]
@@ -156,12 +176,31 @@ def test_a_file_system_that_cannot_join_parts_still_gets_whole_files(spark, tmp_
     assert sorted(int(line.split(",")[0]) for line in lines) == list(range(50))
 
 
+def test_parts_that_were_not_joined_are_never_published(spark, office, monkeypatch):
+    split_days(office, frame(spark, "payments", [payment(n) for n in range(50)]), [DAY])
+    monkeypatch.setattr(text_files, "LARGEST_PART", 7)
+    monkeypatch.setattr(text_files, "_join_by_offset", lambda *_: None)
+    with pytest.raises(OSError, match="not as long as its parts"):
+        office.reports.write_details(office.status.read(), [DAY])
+    assert not office.reports.names()
+
+
+def test_a_name_of_255_bytes_is_written_exactly(spark, office):
+    close_day(office, frame(spark, "payments", [payment(1, tran_to_bank="€" * 24 + "é")]), RUN_DATE)
+    name = "%E2%82%AC" * 24 + "%C3%A9_SUCCESS_TRAN_DTLS_16_01_2024.CSV"
+    assert len(name) == 255 and set(files(office)) == {TOTALS_FILE, name}
+    assert office.error_log.read().isEmpty()
+
+
 def test_bank_names_too_long_for_a_file_name_still_get_a_file_each(spark, office):
     banks = ["𝔸" * 29 + ending for ending in "XY"]
     rows = [payment(n, tran_to_bank=bank) for n, bank in enumerate(banks)]
     close_day(office, frame(spark, "payments", rows), RUN_DATE)
     assert values(reconcile(office), "bank_name", "exported_rows") == [(bank, 1) for bank in banks]
     assert len(files(office)) == 3
+    proper = [f"{'%F0%9D%94%B8' * 29}{ending}_SUCCESS_TRAN_DTLS_16_01_2024.CSV" for ending in "XY"]
+    assert values(office.reports.manifest(), "file_name") == [*proper, TOTALS_FILE]
+    assert values(office.error_log.read(), "module_name") == ["bank_status_export"] * 2
 
 
 def test_reconciling_shows_a_file_that_lost_a_record(office, ledger):
@@ -180,6 +219,10 @@ def test_late_payments_reclose_their_own_days_only(spark, office, ledger):
         payment_request(3),
     ]
     types = frame(spark, "tran_types", [(1, "CARD")])
+    # The first run stops after it has stored the requests and before it has closed their days.
+    with outage(3), pytest.raises(OSError, match="outage"):
+        reclose_late(office, frame(spark, "payment_requests", requests), types, RUN_DATE)
+    assert office.payments.next_id() == 13
     moved = reclose_late(office, frame(spark, "payment_requests", requests), types, RUN_DATE)
 
     assert values(moved) == [(date(2024, 1, 14), "ALDER BANK", 1, None, 102)]
@@ -193,6 +236,12 @@ def test_a_failed_split_is_logged_and_skips_the_reports(office, ledger, tmp_path
     assert values(office.error_log.read(), "module_name", "error_no") == [("status_split", -20300)]
 
 
+def test_a_failed_totals_export_is_logged(office):
+    with outage(1), pytest.raises(OSError, match="outage"):
+        export_totals(office, [DAY])
+    assert values(office.error_log.read(), "module_name", "error_no") == [("daily_totals_export", -20300)]
+
+
 def test_one_day_and_bank_group_can_be_read_alone(spark, office, ledger):
     write_by_bank_group(office.store, ledger, frame(spark, "bank_groups", [("ALDER BANK", "BANK_GROUP_1")]))
     folder = "payments_by_bank_group/business_date=2024-01-15/bank_group=BANK_GROUP_DEFAULT"

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tallyhouse.plans.bulk_load import load_accounts, load_payments
 from tallyhouse.plans.intake import ingest_backlog, ingest_notices, ingest_payments, notify_outcomes
 from tallyhouse.queries.common import PlannedStop
-from tests.support import frame, payment, payment_request, values
+from tests.support import frame, local, outage, payment, payment_request, values
 
 
 @pytest.fixture
@@ -62,8 +62,9 @@ def test_a_run_that_stopped_before_logging_is_completed_by_the_next(spark, offic
         assert values(office.error_log.read(), "error_line_no") == ["2"]
 
 
-def test_a_backlog_resumes_without_doubling_or_wasting_ids(spark, office, types):
-    requests = frame(
+@pytest.fixture
+def requests(spark):
+    return frame(
         spark,
         "payment_requests",
         [
@@ -73,6 +74,17 @@ def test_a_backlog_resumes_without_doubling_or_wasting_ids(spark, office, types)
         ],
     )
 
+
+@pytest.mark.parametrize("failing_move", [1, 7, 8, 9, 11])
+def test_a_backlog_wastes_no_id_whichever_rename_fails(office, requests, types, failing_move):
+    with outage(failing_move), pytest.raises(OSError, match="outage"):
+        ingest_backlog(office, requests, types)
+    ingest_backlog(office, requests, types)
+    assert values(office.payments.read(), "tran_id") == list(range(1110001, 1110007))
+    assert values(office.error_log.read(), "error_line_no")[:-1] == ["11", "21", "31"]
+
+
+def test_a_backlog_resumes_without_doubling_or_wasting_ids(office, requests, types):
     def stop_on_second_day(day):
         if day == date(2024, 2, 2):
             raise PlannedStop
@@ -98,6 +110,20 @@ def test_a_failing_job_logs_raises_and_stores_nothing(spark, office, types):
     assert office.payments.is_empty()
 
 
+def test_a_failing_notice_intake_is_logged(spark, office, accounts):
+    with pytest.raises(AnalysisException):
+        ingest_notices(office, frame(spark, "notification_requests", []), accounts.drop("account_no"))
+    assert values(office.error_log.read(), "module_name", "error_no") == [("notification_ingest", -20300)]
+
+
+def test_a_batch_opens_only_its_own_days_of_the_log(spark, office, types):
+    office.error_log.append(frame(spark, "error_log", [("payment_ingest", 1, "2023-05-05")]))
+    for old_file in local(office.error_log.path).rglob("part-*"):
+        old_file.write_text("damaged for the test")
+    stored = ingest_payments(office, frame(spark, "payment_requests", [payment_request(1)]), types)
+    assert stored.count() == 1
+
+
 def test_each_contact_falls_back_by_itself_and_accounts_must_exist(spark, office, accounts):
     given = [(1, None, None), (1, 800, ""), (1, None, " "), (2, None, None), (3, 800, "x"), (None, 800, "x")]
     requests = [

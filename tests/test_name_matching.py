@@ -76,7 +76,8 @@ def test_names_from_one_template_meet_only_a_few_candidates_each(spark):
         spellings = spark.createDataFrame(zip(names[-n:]), "spelling string")
         return candidates_by_deletion(spellings, listed).count() / n
 
-    assert candidates_per_spelling(5000) < 1.5 * candidates_per_spelling(1000) < 150
+    # One shared letter makes a near match, so a spelling has over 500 of them among 5,000 names.
+    assert candidates_per_spelling(5000) < min(500, 1.5 * candidates_per_spelling(1000))
     banks = frame(spark, "banks", list(enumerate(names[:200])))
     payments = frame(spark, "payments", [payment(n, tran_to_bank=name) for n, name in enumerate(names[-40:])])
     assert values(suggest_banks(payments, banks)) == brute_force(payments, banks)

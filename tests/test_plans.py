@@ -6,19 +6,15 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.audits import doubtful_branch_codes
 from tallyhouse.operators.intake import fill_contacts
 from tallyhouse.queries.catalogue import all_queries
 from tallyhouse.sources.scratch import materialize
-from tests.support import data_dir, frame, payment, settings
+from tests.support import DOES_NOT_SCALE, data_dir, frame, payment, settings
 
 QUERIES = all_queries()
-DOES_NOT_SCALE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
-)
 
 
 def plan_of(rows):
@@ -68,21 +64,12 @@ def test_a_feed_line_is_split_once(plan):
     assert plan("bank_feed_read").count("split(") == 1
 
 
-@pytest.mark.parametrize("name", ["requests_to_reports", "staged_payments_load", "bank_name_suggestions"])
-def test_no_step_of_a_job_pairs_all_rows_or_sorts_them_in_one_task(plan, monkeypatch, name):
-    written, write = [], DataFrameWriter.parquet
-
-    def recording(writer, path):
-        written.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    last = plan(name)
-    assert written
-    assert not any(map(DOES_NOT_SCALE.search, [*written, last]))
+def test_only_the_first_block_of_a_feed_file_is_shuffled(plan):
+    (below_exchange,) = re.findall(r"\bExchange (.*?)FileScan", plan("bank_feed_read"), re.DOTALL)
+    assert re.search(r"file_block_start\S* = 0", below_exchange)
 
 
-def test_the_check_above_knows_a_one_task_window(spark):
+def test_the_plan_check_knows_a_one_task_window(spark):
     assert DOES_NOT_SCALE.search(plan_of(spark.range(9).selectExpr("rank() OVER (ORDER BY -id)")))
 
 

@@ -6,11 +6,13 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.queries.catalogue import all_queries
 from tallyhouse.queries.intake import ACCEPTED_NOTICES_SQL
 from tallyhouse.queries.live import ACCEPTED_PAYMENTS_SQL, FED_BANKS_SQL
-from tests.support import assert_same, data_dir, run_sql
+from tallyhouse.queries.upkeep import ROWS_PER_STORED_DAY_SQL
+from tests.support import DOES_NOT_SCALE, assert_same, data_dir, run_sql
 
 QUERIES = all_queries()
 SPECIFIED = {
@@ -25,7 +27,7 @@ OPEN_IDS = {
     "stream_notification_ingest": ("not_id", "notifications", ACCEPTED_NOTICES_SQL),
     "stream_bank_master": ("bank_id", "banks", FED_BANKS_SQL),
 }
-UNSPECIFIED = sorted(QUERIES.keys() - SPECIFIED.keys() - OPEN_IDS.keys())
+UNSPECIFIED = sorted(QUERIES.keys() - SPECIFIED.keys() - OPEN_IDS.keys() - {"store_compaction"})
 TABLES = ["supplied", "awkward", "empty"]
 
 
@@ -36,13 +38,27 @@ def folders(awkward_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected cases, run a few at a time: on small tables one query keeps only one core busy."""
+    """The selected cases, run a few at a time: on small tables one query keeps only one core busy.
+
+    A case also fails if the plan of its result, or of any table written on the way, would not scale.
+    """
+    write = DataFrameWriter.parquet
+
+    def check_plan(rows):
+        assert not DOES_NOT_SCALE.search(rows._jdf.queryExecution().executedPlan().toString())
+
+    def checked_write(writer, path):
+        check_plan(writer._df)
+        write(writer, path)
 
     def run(name, tables):
-        return QUERIES[name](spark, folders[tables]).toArrow()
+        result = QUERIES[name](spark, folders[tables])
+        check_plan(result)
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with ThreadPoolExecutor(max_workers=5) as pool, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
@@ -67,6 +83,15 @@ def test_streamed_rows_equal_their_sql_and_have_fresh_ids(results, folders, name
     assert all(new_id > max(stored, default=0) for new_id in new_ids)
 
 
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize("name", ["store_compaction"])
+def test_compacted_days_equal_their_sql_and_have_one_file_each(results, folders, name, tables):
+    result = results[name, tables].result()
+    assert_same(result.select(range(4)), run_sql(folders[tables], ROWS_PER_STORED_DAY_SQL))
+    assert set(result["files_after"].to_pylist()) <= {1}
+    assert max(result["files_before"].to_pylist(), default=4) == 4
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 @pytest.mark.parametrize("name", UNSPECIFIED)
 def test_estimates_have_rows_exactly_when_the_input_has(results, name, tables):

@@ -12,10 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.bank_feed import feed_file_name
-from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.streaming import intake, monitors, settlement
 from tallyhouse.streaming.inbox import drain, watch_feed, watch_table
-from tests.support import arrow_table, frame, payment, payment_request, values
+from tests.support import arrow_table, frame, outage, payment, payment_request, values
 
 
 class Inbox:
@@ -28,28 +27,20 @@ class Inbox:
         pq.write_table(arrow_table(self._name, rows), self._folder / f"{next(self._numbers)}.parquet")
 
 
-def drain_with_failure(job, failing_move, monkeypatch):
+def drain_with_failure(job, failing_move):
     """Let one rename of the next batch fail, then start the job again."""
-    move, numbers = FileSystem.move, count(1)
-
-    def unreliable(fs, source, target):
-        if next(numbers) == failing_move:
-            raise OSError("outage made up for the test")
-        move(fs, source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
-        patch.setattr(FileSystem, "move", unreliable)
+    with outage(failing_move), pytest.raises(StreamingQueryException, match="outage"):
         drain(job)
     drain(job)
 
 
 @pytest.mark.parametrize("failing_move", [1, 2])
-def test_requests_count_once_despite_copies_and_failure(spark, office, tmp_path, monkeypatch, failing_move):
+def test_requests_count_once_despite_copies_and_failure(spark, office, tmp_path, failing_move):
     inbox = Inbox(spark, tmp_path, "payment_requests")
     job = intake.payment_intake(office, inbox.stream, frame(spark, "tran_types", [(1, "CARD")]))
     good, bad = payment_request(7), payment_request(8, ifsc="TWELVE LONG!")
     inbox.land(good, bad)
-    drain_with_failure(job, failing_move, monkeypatch)
+    drain_with_failure(job, failing_move)
     inbox.land(good, bad, payment_request(1, requested_at="2020-01-01 00:00:00"))
     drain(job)
 
@@ -61,7 +52,7 @@ def test_requests_count_once_despite_copies_and_failure(spark, office, tmp_path,
 
 
 @pytest.mark.parametrize("failing_move", [1, 2, 3, 4])
-def test_totals_are_right_wherever_a_batch_fails(spark, office, tmp_path, monkeypatch, failing_move):
+def test_totals_are_right_wherever_a_batch_fails(spark, office, tmp_path, failing_move):
     inbox = Inbox(spark, tmp_path, "payments")
     job = settlement.live_totals(office, inbox.stream)
     inbox.land(payment(1), payment(2, tran_date="2024-01-10 08:00:00"), payment(3, tran_date="2024-01-12"))
@@ -69,7 +60,7 @@ def test_totals_are_right_wherever_a_batch_fails(spark, office, tmp_path, monkey
     assert values(settlement.totals_table(office).read(), "total_tran_amount") == [102, 102, 102]
 
     inbox.land(payment(4), payment(5, tran_date="2024-01-10 09:00:00", tran_charges=None))
-    drain_with_failure(job, failing_move, monkeypatch)
+    drain_with_failure(job, failing_move)
     totals = settlement.totals_table(office).read()
     assert values(totals, "business_date", "n_payments", "total_tran_amount") == [
         (date(2024, 1, 10), 2, 102),
@@ -79,10 +70,10 @@ def test_totals_are_right_wherever_a_batch_fails(spark, office, tmp_path, monkey
     assert values(office.error_log.read(), "module_name", "error_no") == [("stream_daily_bank_totals", -20300)]
 
 
-def test_a_split_that_fails_between_two_tables_doubles_nothing(spark, office, tmp_path, monkeypatch):
+def test_a_split_that_fails_between_two_tables_doubles_nothing(spark, office, tmp_path):
     inbox = Inbox(spark, tmp_path, "payments")
     inbox.land(payment(1), payment(2, tran_status="F"), payment(3, tran_status="P"))
-    drain_with_failure(settlement.live_split(office, inbox.stream), 3, monkeypatch)
+    drain_with_failure(settlement.live_split(office, inbox.stream), 3)
     stored = values(office.status.read(), "tran_id", "route")
     assert stored == [(1, "SUCCESS"), (2, "FAILURE"), (3, "PENDING")]
     assert values(office.error_log.read(), "module_name", "error_no") == [("stream_status_split", -20300)]
@@ -117,13 +108,13 @@ def test_an_old_feed_file_does_not_undo_a_newer_one(spark, office, tmp_path):
     ]
 
 
-def test_pairs_are_found_once_across_midnight_whichever_side_is_first(spark, office, tmp_path, monkeypatch):
+def test_pairs_are_found_once_across_midnight_whichever_side_is_first(spark, office, tmp_path):
     payments, notices = Inbox(spark, tmp_path, "payments"), Inbox(spark, tmp_path, "notifications")
     job = monitors.live_notice_pairs(office, payments.stream, notices.stream)
     notices.land((1, "2024-01-16 00:10:00", 1, "100", "S"))
     drain(job)
     payments.land(payment(7, tran_date="2024-01-15 23:30:00"))
-    drain_with_failure(job, 3, monkeypatch)
+    drain_with_failure(job, 3)
     notices.land((2, "2024-01-16 00:30:00", 1, "100", "S"), (3, "2024-01-16 00:30:01", 1, "100", "S"))
     drain(job)
     pairs = monitors.notice_pair_table(office).read()
