@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Ragged, code_points, hash_tuples, run_starts
 from tallyhouse.llm.steps import text_function
 
-_SIGNATURE_BYTES = 4
 _BASE = np.uint32(0x9E3779B1)
 _CELLS_AT_ONCE = 1 << 17
 
@@ -44,11 +43,8 @@ class OrderMinHash:
 
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """The share of signatures on which two fingerprints agree, from 0 to 1."""
-        agreeing = F.filter(
-            F.lit(list(range(1, self.n_signatures * _SIGNATURE_BYTES, _SIGNATURE_BYTES))),
-            lambda at: F.substring(left, at, _SIGNATURE_BYTES) == F.substring(right, at, _SIGNATURE_BYTES),
-        )
-        return F.size(agreeing) / self.n_signatures
+        signatures = [F.regexp_extract_all(F.hex(side), F.lit(".{8}"), 0) for side in (left, right)]
+        return F.size(F.array_remove(F.zip_with(*signatures, lambda a, b: a == b), False)) / self.n_signatures
 
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         kmers = _numbered(self._kmers(texts))

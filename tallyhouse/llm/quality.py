@@ -1,8 +1,8 @@
 """A quality classifier: a factorisation machine over words, structure and metadata (Rendle, 2010).
 
 Each feature has a weight and a short vector of factors, and every pair of features interacts through
-the product of their vectors. So the model can learn, say, that few distinct words are a bad sign in
-a short text but not in a long one. The pairs are never enumerated, because their sum is half of
+the product of their vectors. So the model can learn, say, that many digits are a bad sign in
+a long text but not in a short one. The pairs are never enumerated, because their sum is half of
 (the square of the sum less the sum of the squares): scoring is linear in a document's features.
 """
 
@@ -36,6 +36,7 @@ _BYTE_KINDS = [
     b"\"'()-/[]{}",
 ]
 _IS_OF_KIND = np.array([[byte in kind for kind in _BYTE_KINDS] for byte in range(256)], np.float64)
+_STRETCH_WORDS = 128
 _N_STATISTICS = len(_BYTE_KINDS) + 5
 _N_FEATURES = WORD_BUCKETS + METADATA_BUCKETS + _N_STATISTICS
 
@@ -62,14 +63,30 @@ class _Features(NamedTuple):
         return _Features(Ragged(self.numbers.values[cells], bounds_of(sizes)), self.amounts[cells])
 
 
+class _Scale(NamedTuple):
+    """How each statistic was spread over the examples."""
+
+    lowest: np.ndarray
+    highest: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, statistics: np.ndarray) -> _Scale:
+        return cls(*[measure(statistics, axis=0) for measure in (np.min, np.max, np.mean, np.std)])
+
+    def standardise(self, statistics: np.ndarray) -> np.ndarray:
+        """Values are held to the range of the examples, since products of features extrapolate wildly."""
+        return np.clip((statistics.clip(self.lowest, self.highest) - self.mean) / (self.spread + 0.02), -4, 4)
+
+
 @dataclass
 class QualityModel:
     """``parameters`` has a row per feature: its weight, then its factors."""
 
     bias: float
     parameters: np.ndarray
-    statistic_means: np.ndarray
-    statistic_spreads: np.ndarray
+    scale: _Scale
 
     def score(self, text: Column | str, metadata: Sequence[Column] = ()) -> Column:
         """The probability that a whole text is good, given the same ``metadata`` as in fitting.
@@ -85,7 +102,7 @@ class QualityModel:
 
     def _features(self, texts: _Description, categories: Ragged) -> _Features:
         """Lay each document's words, categories and standardised statistics end to end."""
-        standard = np.clip((texts.statistics - self.statistic_means) / self.statistic_spreads, -4, 4)
+        standard = self.scale.standardise(texts.statistics)
         n_rows = len(standard)
         statistics = Ragged(np.tile(np.arange(_N_STATISTICS), n_rows), np.arange(n_rows + 1) * _N_STATISTICS)
         fields = [
@@ -156,14 +173,14 @@ def fit_quality_model(
     examples = described.select("turn", "label", "categories", "text.*").toArrow().sort_by("turn")
     parameters = np.zeros((_N_FEATURES, 1 + rank), np.float32)
     if not examples.num_rows:
-        return QualityModel(0.0, parameters, np.zeros(_N_STATISTICS), np.ones(_N_STATISTICS))
+        return QualityModel(0.0, parameters, _Scale.of(np.zeros((1, _N_STATISTICS))))
 
     random = np.random.default_rng(0)
     parameters[:, 1:] = random.normal(0, 0.02, (_N_FEATURES, rank))
     is_good = examples["label"].to_numpy()
     statistics = ragged(examples["statistics"]).values.reshape(-1, _N_STATISTICS)
     prior = np.log((is_good.sum() + 1) / (len(is_good) - is_good.sum() + 1))
-    model = QualityModel(prior, parameters, statistics.mean(axis=0), statistics.std(axis=0) + 0.02)
+    model = QualityModel(prior, parameters, _Scale.of(statistics))
     texts = _Description(ragged(examples["buckets"]), ragged(examples["weights"]).values, statistics)
     features = model._features(texts, ragged(examples["categories"]))
 
@@ -191,18 +208,23 @@ def _describe(texts: pa.Array) -> _Description:
     byte_counts = [np.bincount(content.row(row)[:-1], minlength=256) for row in range(len(texts))]
     kind_shares = np.reshape(byte_counts, (-1, 256)) @ _IS_OF_KIND / content.sizes[:, None]
 
-    placed = words.rows() * WORD_BUCKETS + (words.values.view(np.int64) & WORD_BUCKETS - 1)
+    in_bucket = words.values.view(np.int64) & (WORD_BUCKETS - 1)
+    placed = words.rows() * WORD_BUCKETS + in_bucket
     follows_itself = np.diff(placed, prepend=-1) == 0
     placed.sort()
     firsts = run_starts(placed)
     counts = np.diff(firsts, append=len(placed))
-    buckets = Ragged((placed[firsts] & WORD_BUCKETS - 1).astype(np.int32), np.searchsorted(firsts, words.bounds))
+    buckets = Ragged((placed[firsts] % WORD_BUCKETS).astype(np.int32), np.searchsorted(firsts, words.bounds))
+
+    # Any long text repeats most of its words, so repeats are counted within stretches of equal length.
+    in_stretch = ranges(np.zeros_like(words.sizes), words.sizes) % _STRETCH_WORDS
+    by_stretch = np.sort((np.arange(len(placed)) - in_stretch) * WORD_BUCKETS + in_bucket)
 
     statistics = [
         np.sqrt(kind_shares),
         np.log(n_words),
         np.log(content.sizes / n_words),
-        (words.sizes - buckets.sizes) / n_words,
+        words.sums(np.diff(by_stretch, prepend=-1) == 0) / n_words,
         words.sums(follows_itself) / n_words,
         np.sqrt(buckets.sums(counts * (counts - 1))) / n_words,
     ]

@@ -24,7 +24,7 @@ def labels(spark, rows):
 
 def test_the_sum_of_squares_identity_and_its_gradient():
     rng = np.random.default_rng(0)
-    model = quality.QualityModel(0.3, rng.normal(0, 0.4, (quality._N_FEATURES, 4)), None, None)
+    model = quality.QualityModel(0.3, rng.normal(0, 0.4, (quality._N_FEATURES, 4)), scale=None)
     numbers, amounts = np.array([3, 70, 900, 17_000]), rng.normal(size=4)
     features = quality._Features(Ragged(numbers, np.array([0, 4])), amounts)
 
@@ -55,9 +55,9 @@ def test_quality_scores_odd_rows(spark):
     docs = documents(spark, [*rows, rows[0], (None, "no id"), (100, None)])
     model = quality.fit_quality_model(docs, labels(spark, marks))
     good = prose(rng, 40)
-    scores = column_of(spark, [*BLANK_TEXTS, good, good, good + " spam" * 300_000], model.score)
+    scores = column_of(spark, [*BLANK_TEXTS, good, good, good + " spam" * 300_000, prose(rng, 300_000)], model.score)
     assert all(0 <= score <= 1 for score in scores)
-    assert scores[0] == scores[1] and scores[3] == scores[4] > 0.9 and scores[5] < 0.3
+    assert scores[0] == scores[1] and scores[3] == scores[4] > 0.9 and scores[5] < 0.3 < scores[6]
 
 
 def test_without_examples_quality_is_undecided_and_language_undetermined(spark):

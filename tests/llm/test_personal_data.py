@@ -72,7 +72,9 @@ def test_a_word_beside_a_plain_number_is_no_part_of_it(spark):
 def test_very_long_and_hostile_texts(spark):
     texts = [filler * 300_000 + " ! a@b.co" for filler in ("x", "1", "1.", "+1", "@", "a at ", "un ")]
     found = column_of(spark, texts, personal_data_spans)
-    assert found == [[("email", len(text) - 6, len(text), False)] for text in texts]
+    assert [spans[-1] for spans in found] == [("email", len(text) - 6, len(text), False) for text in texts]
+    # Every four ones with their dots are an IP address.
+    assert [len(spans) - 1 for spans in found] == [0, 0, 75_000, 0, 0, 0, 0]
 
 
 def test_an_empty_table(spark):
