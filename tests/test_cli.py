@@ -133,7 +133,8 @@ def test_a_query_takes_a_date_and_a_bank(spark, folders, tmp_path):
 def test_a_feed_with_cr_lf_line_ends(office, folders, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "NEW_BANK_DTLS_16_01_2024.CSV").write_bytes(b"HEADER\r\nALDER BANK,,,,,,A\r\nBIRCH\r\n")
-    assert main(["refresh-banks", "--run-date", "2024-01-16", "--feed", str(tmp_path / "feed"), "--crlf", *folders]) == 0
+    feed = ["--feed", str(tmp_path / "feed"), "--crlf"]
+    assert main(["refresh-banks", "--run-date", "2024-01-16", *feed, *folders]) == 0
     assert values(office.banks.read(), "bank_name", "status") == [("ALDER BANK", "A"), ("BIRCH", None)]
 
 

@@ -71,7 +71,13 @@ _DRAWN = sorted([1, 2, 3, 6, 7, 8, 9, 11, 12], key=lambda tran_id: md5(f"5:{tran
 
 # For each query, the columns to look at and then the rows, in order.
 EXPECTED = {
-    "active_banks": ["route tran_to_bank", ("FAILURE", None), ("FAILURE", ALDER), ("SUCCESS", ALDER), ("SUCCESS", BIRCH)],
+    "active_banks": [
+        "route tran_to_bank",
+        ("FAILURE", None),
+        ("FAILURE", ALDER),
+        ("SUCCESS", ALDER),
+        ("SUCCESS", BIRCH),
+    ],
     "bank_day_detail": ["tran_id", 7, 8],
     "pending_ageing": ["*", (ALDER, 0, 0, 1, 0, 7, 2)],
     "monthly_bank_rollup": [
@@ -105,9 +111,18 @@ EXPECTED = {
     "top_payers_per_bank": ["*", (ALDER, 1, 3, 1, 404), (ALDER, 2, 1, 2, 154), (BIRCH, 1, 1, 1, 12)],
     "error_log_summary": ["error_day n_errors n_open last_msg", (JAN(15), 3, 2, "second")],
     "bank_feed_changes": ["*", (301, ALDER, "bank_address", "OLD ST", "NEW ST"), (301, ALDER, "status", "A", None)],
-    "bank_master_history": ["valid_from valid_to bank_address", (JAN(12), JAN(16), "OLD ST"), (JAN(16), None, "NEW ST")],
+    "bank_master_history": [
+        "valid_from valid_to bank_address",
+        (JAN(12), JAN(16), "OLD ST"),
+        (JAN(16), None, "NEW ST"),
+    ],
     "bank_master_duplicates": ["*", (ALDER, 2, 2, 301)],
-    "feed_arrival_audit": ["*", (JAN(14), "failed", 2, 2, 1), (JAN(15), "missing", 0, 0, 0), (JAN(16), "usable", 2, 1, 0)],
+    "feed_arrival_audit": [
+        "*",
+        (JAN(14), "failed", 2, 2, 1),
+        (JAN(15), "missing", 0, 0, 0),
+        (JAN(16), "usable", 2, 1, 0),
+    ],
     "foreign_key_violations": ["*", ("notification_requests", "account_no", 77, 1), ("payments", "tran_type_id", 5, 1)],
     "unique_key_violations": ["*", ("account_no", 3, 1, 1), ("tran_id", 7, 1, 2)],
     "staged_ledger_diff": ["*", (7, "", 1, "S"), (7, "tran_status", 1, "S")],
@@ -130,7 +145,12 @@ EXPECTED = {
     "tran_id_gaps": ["gap_start gap_end n_missing", (4, 5, 2), (10, 10, 1)],
     "random_pick": ["pick_no tran_id", *enumerate(_DRAWN[:3], 1)],
     "unlisted_bank_audit": ["bank_name finding n_payments amount", (None, "no_bank", 1, 1), (BIRCH, "inactive", 1, 10)],
-    "ifsc_audit": ["tran_id finding usual_bank", (2, "malformed", None), (9, "other_bank", ALDER), (11, "missing", None)],
+    "ifsc_audit": [
+        "tran_id finding usual_bank",
+        (2, "malformed", None),
+        (9, "other_bank", ALDER),
+        (11, "missing", None),
+    ],
     "duplicate_payments": ["tran_id previous_tran_id gap_seconds", (8, 7, 30)],
     "duplicate_notices": ["not_id previous_not_id gap_seconds", (2, 1, 40)],
     "failed_payment_retries": ["tran_id retry_tran_id wait_seconds", (6, 7, 3600), (11, None, None)],
