@@ -6,6 +6,9 @@ window: no more than twice the join radius farther from that pivot than from the
 falls into its cells, each joined with itself, and pairs of facing windows, joined with each other.
 These are regions again, and every link lies in exactly one of them (after Jacox and Samet, 2008).
 
+The triangle inequality also proves links. All sets within half the radius of one point are linked with
+each other, so the core of a huge group of near copies is counted by an aggregate and never compared.
+
 Spark divides regions until each fits a task, and the task goes on dividing while that saves work.
 Links never leave a task. It reports how many each set has, and which sets they connect.
 """
@@ -16,20 +19,25 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rows import once, stack
+from tallyhouse.functions.rows import stack
 from tallyhouse.llm.arrays import Ragged, bounds_of, ragged, ranges
 from tallyhouse.llm.steps import Workspace, components, filter_by_ids, salted_lookup
 
 # The sets of a cell meet each other; those of facing windows meet only the other side.
 _BOTH, _LEFT, _RIGHT = 0, 1, 2
 
+_FOUND = "doc_id long, root long, n_links long"
+_RIM = "rim"
 _ROUNDING = 1e-9
+# Two cells make a region, and cells come out uneven.
+_CELLS_PER_TASK_LOAD = 2.5
 _PIVOTS_IN_TASK = 8
 _DIRECT_PAIRS = 32 * 32
 _CELLS_AT_ONCE = 1 << 22
@@ -40,7 +48,7 @@ class MetricJoin:
     """Sets are linked if their Jaccard similarity is at least ``threshold``.
 
     A task takes a region of up to ``region_sets`` sets with ``region_elements`` elements in all. A
-    larger one is divided among ``n_pivots`` pivots.
+    larger one is divided among up to ``n_pivots`` pivots.
     """
 
     threshold: Fraction
@@ -55,66 +63,127 @@ class MetricJoin:
         ``region`` to start in. Sets of different regions are not compared.
         """
         members = sets.withColumns({"region": F.col("region").cast("string"), "side": F.lit(_BOTH)})
-        n_sets = F.count("*")
-        is_heavy = (F.sum(F.size("elements")) > self.region_elements) & (n_sets > self.n_pivots)
-        has_pairs = (F.max("side") == _BOTH) | (F.min("side") < F.max("side"))
-        load = ((n_sets > self.region_sets) | is_heavy).alias("is_large"), has_pairs.alias("has_pairs")
-
         found = []
         for depth in count():
             members = workspace.keep(members)
-            large = workspace.keep(members.groupBy("region").agg(*load).where("is_large"))
+            large = workspace.keep(self._large_regions(members))
             fitting = filter_by_ids(members, large, keep=False, key="region").groupBy("region")
-            joined = fitting.applyInArrow(lambda region: self._join(region), "doc_id long, root long, n_links long")
-            found.append(workspace.keep(joined))
-            if large.where("has_pairs").isEmpty():
+            found.append(workspace.keep(fitting.applyInArrow(lambda region: self._join(region), _FOUND)))
+            to_divide = large.where((F.col("left_cells") > 0) & (F.col("right_cells") > 0))
+            if to_divide.isEmpty():
                 break
-            members = self._divide(filter_by_ids(members, large.where("has_pairs"), True, "region"), depth)
+            measured = workspace.keep(self._measure(members, to_divide, depth))
+            found.append(self._link_cores(measured))
+            members = self._divide(measured, depth).select(members.columns)
 
         whole = found[0].withColumnRenamed("root", "component_id")
         if len(found) == 1:
             return whole
         # A set of a divided region was in several tasks, each of which saw a part of its component.
-        parts = stack(found[1:])
-        merged = components(parts.select("doc_id", "root"), workspace)
-        return whole.unionByName(merged.join(parts.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id"))
+        parts = workspace.keep(stack(found[1:]).groupBy("doc_id", "root").agg(F.sum("n_links").alias("n_links")))
+        totals = parts.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        return whole.unionByName(components(parts.select("doc_id", "root"), workspace).join(totals, "doc_id"))
 
-    def _divide(self, members: DataFrame, depth: int) -> DataFrame:
-        """Send each set to its cell and to the windows that it lies in.
+    @property
+    def _radius(self) -> float:
+        return float(1 - self.threshold)
 
-        Among near copies one pivot tends to be the nearest of all, and nothing would be divided. So a
-        set draws lots among the pivots that are within some slack of the nearest, and the windows widen
-        by as much. The slack doubles at each depth, so in the end any region is divided evenly.
+    def _large_regions(self, members: DataFrame) -> DataFrame:
+        """The regions that no task can take, and into how many cells each of their sides should fall."""
+
+        def load(is_counted: Column) -> Column:
+            n_sets, n_elements = F.count_if(is_counted), F.sum(F.when(is_counted, F.size("elements")))
+            # A few sets are left together however large they are, since dividing must come to an end.
+            by_size = F.when(n_sets > self.n_pivots, n_elements / self.region_elements)
+            return F.greatest(n_sets / self.region_sets, by_size)
+
+        def cells(other_side: int) -> Column:
+            return F.least(F.ceil(_CELLS_PER_TASK_LOAD * load(F.col("side") != other_side)), F.lit(self.n_pivots))
+
+        loads = members.groupBy("region").agg(
+            load(F.lit(True)).alias("load"), cells(_RIGHT).alias("left_cells"), cells(_LEFT).alias("right_cells")
+        )
+        return loads.where((F.col("load") > 1) & (F.greatest("left_cells", "right_cells") > 1))
+
+    def _measure(self, members: DataFrame, regions: DataFrame, depth: int) -> DataFrame:
+        """The regions' sets with their ``distances`` to pivots drawn among them, and ``to_centre``.
+
+        The centre holds the elements that most pivots have. For near copies that is their original. Where
+        a core meets its rim there is no centre, since that would only find the same core again.
         """
-        radius = float(1 - self.threshold)
-        slack = 0.1 * 2**depth
+        members = filter_by_ids(members, regions, keep=True, key="region")
         lot = F.xxhash64("doc_id", F.lit(depth))
+        votes = F.sort_array(F.flatten("pivots"))
+        a_majority_later = F.slice(votes, F.shiftright(F.size("pivots"), 1) + 1, F.size(votes))
+        elected = F.zip_with(votes, a_majority_later, lambda one, other: F.when(one == other, one))
         pivots = (
             members.groupBy("region", F.pmod(lot, self.n_pivots))
             .agg(F.min(F.struct(lot.alias("lot"), "elements")).alias("pivot"))
             .groupBy("region")
             .agg(F.sort_array(F.collect_list("pivot"))["elements"].alias("pivots"))
+            .withColumn("centre", F.array_distinct(F.array_compact(elected)))
+        )
+
+        def distance(point: Column) -> Column:
+            return 2 - (F.size("elements") + F.size(point)) / F.size(F.array_union("elements", point))
+
+        to_centre = F.when(F.col("region").endswith(_RIM), inf).otherwise(distance(F.col("centre")))
+        return (
+            salted_lookup(members, pivots.join(regions, "region"), ["region"], "doc_id")
+            .withColumns({"distances": F.transform("pivots", distance), "to_centre": to_centre})
+            .drop("pivots", "centre")
         )
 
-        def distance(pivot: Column) -> Column:
-            total = F.size("elements") + F.size(pivot)
-            return 2 - total / F.size(F.array_union("elements", pivot))
+    def _is_in_core(self) -> Column:
+        return F.col("to_centre") <= self._radius / 2 - _ROUNDING
+
+    def _link_cores(self, measured: DataFrame) -> DataFrame:
+        """In a region's core every set is linked with every set that it has to meet."""
+        core = measured.where(self._is_in_core()).select("region", "side", "doc_id", "weight")
+        side = F.col("side")
+        by_side = F.array(*[F.sum(F.when(side == one, F.col("weight"))) for one in (_BOTH, _LEFT, _RIGHT)])
+        totals = core.groupBy("region").agg(F.min("doc_id").alias("root"), by_side.alias("weights"))
+        n_links = F.col("weights")[_opposite(side)] - F.when(side == _BOTH, F.col("weight")).otherwise(0)
+        linked = salted_lookup(core, totals, ["region"], "doc_id").where(n_links > 0)
+        return linked.select("doc_id", "root", n_links.alias("n_links"))
 
-        def pivots_within(margin: float) -> Column:
-            limit = F.array_min("distances") + margin
-            return F.array_compact(F.transform("distances", lambda gap, number: F.when(gap <= limit, number)))
+    def _divide(self, measured: DataFrame, depth: int) -> DataFrame:
+        """Let the core meet the rim around it, and send all others to their cells and windows.
 
-        measured = salted_lookup(members, pivots, ["region"], "doc_id").withColumn(
-            "distances", once(F.transform("pivots", distance))
+        Among near copies one pivot tends to be the nearest of all, and nothing would be divided. So a
+        set draws lots among the pivots that are within some slack of the nearest, and the windows widen
+        by as much. The slack doubles at each depth, so in the end any region is divided evenly. Each
+        side uses only as many pivots as it needs cells, so a large side is not copied for a small one.
+        """
+        slack, side = 0.1 * 2**depth, F.col("side")
+
+        def pivots_within(margin: float, of_side: Column) -> Column:
+            n_cells = F.when(of_side == _RIGHT, F.col("right_cells")).otherwise(F.col("left_cells"))
+            distances = F.slice("distances", 1, n_cells.cast("int"))
+            limit = F.array_min(distances) + margin
+            return F.array_compact(F.transform(distances, lambda gap, number: F.when(gap <= limit, number)))
+
+        def placed(rows: DataFrame, name: Column, new_side: Column) -> DataFrame:
+            return rows.withColumns({"region": F.concat_ws("/", "region", name), "side": new_side})
+
+        homes, home, facing = pivots_within(slack, side), F.col("home"), F.col("facing")
+        windows = pivots_within(slack + 2 * self._radius + _ROUNDING, _opposite(side))
+        outer = (
+            measured.where(~self._is_in_core())
+            .withColumn("home", homes[F.pmod(F.hash("doc_id", F.lit(depth)), F.size(homes))])
+            .withColumn("facing", F.explode(windows))
         )
-        homes = pivots_within(slack)
-        spread = measured.withColumn("home", homes[F.pmod(F.hash(lot), F.size(homes))]).withColumn(
-            "facing", F.explode(pivots_within(slack + 2 * radius + _ROUNDING))
+        by_order = F.when(home < facing, _LEFT).when(home > facing, _RIGHT).otherwise(_BOTH)
+        outer_side = F.when(side == _BOTH, by_order).otherwise(side)
+        cells = F.when(outer_side == _RIGHT, F.concat_ws("-", facing, home)).otherwise(F.concat_ws("-", home, facing))
+        is_on_rim = ~self._is_in_core() & (F.col("to_centre") <= 1.5 * self._radius + _ROUNDING)
+        return stack(
+            [
+                placed(outer, cells, outer_side).select(measured.columns),
+                placed(measured.where(self._is_in_core()), F.concat(side, F.lit(_RIM)), F.lit(_LEFT)),
+                placed(measured.where(is_on_rim), F.concat(_opposite(side), F.lit(_RIM)), F.lit(_RIGHT)),
+            ]
         )
-        home, facing, side = F.col("home"), F.col("facing"), F.col("side")
-        side = F.when(side != _BOTH, side).when(home < facing, _LEFT).when(home > facing, _RIGHT).otherwise(_BOTH)
-        cells = F.when(side == _RIGHT, F.concat_ws("-", facing, home)).otherwise(F.concat_ws("-", home, facing))
-        return spread.withColumns({"region": F.concat_ws("/", "region", cells), "side": side}).select(members.columns)
 
     def _join(self, members: pa.Table) -> pa.Table:
         members = members.sort_by("doc_id")
@@ -132,6 +201,10 @@ class MetricJoin:
         return pa.table({"doc_id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
 
+def _opposite(side: Column) -> Column:
+    return F.when(side == _LEFT, _RIGHT).when(side == _RIGHT, _LEFT).otherwise(_BOTH)
+
+
 class _Region:
     """The sets that one task joins. Elements that only one of them has count for its size alone."""
 

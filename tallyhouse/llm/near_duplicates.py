@@ -68,10 +68,8 @@ class NearDuplicates:
             linked = self.join.run(placed.drop("n_shingles"), workspace).withColumnRenamed("doc_id", "first")
             everyone = census.join(salted_lookup(copies, linked, ["first"], "doc_id", "left"), "doc_id", "left")
             n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("weight", F.lit(1)) - 1
-            component = F.coalesce("component_id", "first", "doc_id")
-            return keep_result(
-                everyone.select("doc_id", "n_shingles", component.alias("component_id"), n_links.alias("n_links"), "n_rows")
-            )
+            component = F.coalesce("component_id", "first", "doc_id").alias("component_id")
+            return keep_result(everyone.select("doc_id", "n_shingles", component, n_links.alias("n_links"), "n_rows"))
 
     def keep_one_of_each(self, documents: DataFrame) -> DataFrame:
         """The row with the smallest id of each component, with all its columns.

@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.llm.arrays import Ragged, bounds_of
 from tallyhouse.llm.metric_join import MetricJoin, _Region
 from tallyhouse.llm.near_duplicates import NearDuplicates
+from tallyhouse.llm.steps import Workspace
 from tests.llm.corpus import BLANK_TEXTS, documents, prose, reworded, words_of
 from tests.support import values
 
@@ -56,6 +57,23 @@ def test_components_and_links_equal_brute_force(spark, rows, join):
     assert values(found.drop("n_rows")) == brute_force(rows, join.threshold)
 
 
+def test_a_huge_group_of_near_copies_is_neither_paired_nor_multiplied(spark, monkeypatch):
+    rng = random.Random(3)
+    original = prose(rng, 120)
+    texts = [reworded(rng, original, 1) for _ in range(6000)] + [f"{original} {prose(rng, 14)}"]
+    n_placed, keep = [], Workspace.keep
+
+    def counting(workspace, rows):
+        kept = keep(workspace, rows)
+        n_placed.extend([kept.count()] if "side" in rows.columns else [])
+        return kept
+
+    monkeypatch.setattr(Workspace, "keep", counting)
+    found = NearDuplicates().components(documents(spark, enumerate(texts)))
+    assert set(values(found, "component_id", "n_links")) == {(0, 6000)}
+    assert max(n_placed) < 1.01 * len(texts)
+
+
 @pytest.mark.parametrize("same", [True, False])
 def test_a_task_prunes_by_pivots_and_still_finds_each_link_once(same, monkeypatch):
     rng = random.Random(1)
