@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.plans.bank_refresh import RepeatedBankName, catch_up, feed_quarantine, refresh_banks
-from tallyhouse.sources import bank_feed
+from tallyhouse.sources import text_files
 from tallyhouse.sources.bank_feed import feed_file_name, read_feed, restore_feed
 from tests.support import frame, local, settings, values
 
@@ -89,7 +89,7 @@ def test_a_catch_up_numbers_by_file_date_and_can_be_repeated(spark, office, feed
 def test_a_file_written_and_read_in_many_pieces_loses_only_its_header(spark, office, monkeypatch):
     lines = ["HEADER", *(["", "HEADER", f"BANK É {n}"][n % 3] for n in range(300))]
     archive = frame(spark, "bank_feed_lines", [("big.csv", n, line) for n, line in enumerate(lines, 1)])
-    monkeypatch.setattr(bank_feed, "SMALLEST_PART", 25)
+    monkeypatch.setattr(text_files, "SMALLEST_PART", 25)
     folder = restore_feed(archive.repartition(3), office.store)
 
     assert (local(folder) / "big.csv").read_text(encoding="utf-8") == "\n".join(lines) + "\n"
