@@ -17,9 +17,9 @@ import pyarrow as pa
 import zstandard
 from pyarrow import fs
 
-from tallyhouse.llm.arrays import Ragged, argsort_hashes, bounds_of, hash_tuples, run_starts
+from tallyhouse.llm.arrays import argsort_hashes, bounds_of, hash_tuples, run_starts
 
-BUNDLES = "shard long, records binary"
+BUNDLES = "shard int, records binary"
 
 _ENTRIES_PER_SLOT = 16
 
@@ -60,18 +60,23 @@ class Counts(NamedTuple):
         return cls.summed(columns[:n_keys], columns[n_keys:])
 
     def to_bundles(self, shard_bits: int) -> pa.Table:
-        """One bundle per shard with records. Each byte of each column is compressed on its own."""
-        columns = [_narrowed(column) for column in self.keys] + self.amounts
-        widths = bytes(column.itemsize for column in columns)
-        planes = [column.view(np.uint8)[n :: column.itemsize].copy() for column in columns for n in range(column.itemsize)]
+        """One bundle per shard with records.
+
+        Each byte of each column is compressed on its own, and small first keys are brought into runs.
+        """
         shards = (self.hashes >> np.uint64(64 - shard_bits)).view(np.int64)
+        runs = shards.view(np.uint64) << np.uint64(20) | self.keys[0].astype(np.uint64).clip(max=(1 << 20) - 1)
+        order = argsort_hashes(runs << np.uint64(44 - shard_bits))
+        columns = [_narrowed(column).take(order) for column in (*self.keys, *self.amounts)]
+        widths = bytes(column.itemsize for column in columns)
+        planes = [plane.copy() for column in columns for plane in column[:, None].view(np.uint8).T]
         firsts, compressor, bundles = run_starts(shards), zstandard.ZstdCompressor(level=1), []
         for start, end in pairwise([*firsts.tolist(), len(shards)]):
             stream, blocks = compressor.compressobj(size=len(planes) * (end - start)), [widths]
             for plane in planes:
                 blocks += [stream.compress(plane[start:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
             bundles.append(b"".join([*blocks, stream.flush()]))
-        return pa.table({"shard": shards[firsts], "records": pa.array(bundles, pa.binary())})
+        return pa.table({"shard": shards[firsts].astype(np.int32), "records": pa.array(bundles, pa.binary())})
 
 
 class Shard(NamedTuple):
@@ -110,7 +115,7 @@ class Shard(NamedTuple):
         """Write aside and rename, so that a task that is lost or run twice leaves no broken file."""
         is_mounted = url.startswith("file:")
         store, path = (fs.LocalFileSystem(), url.removeprefix("file:")) if is_mounted else fs.FileSystem.from_uri(url)
-        row = pa.record_batch([Ragged(array, np.array([0, len(array)])).to_arrow() for array in self], list(self._fields))
+        row = pa.record_batch([pa.ListArray.from_arrays([0, len(array)], array) for array in self], list(self._fields))
         aside = f"{path}.{uuid4().hex}"
         with store.open_output_stream(aside) as stream, pa.ipc.new_file(stream, row.schema) as file:
             file.write_batch(row)

@@ -134,11 +134,12 @@ class KneserNeyModel:
         return HashArrays(local, self.shard_bits, n_values)
 
     def _reduce(self, bundles: DataFrame, reducers: Sequence[Callable[[pa.Table], pa.Table]]) -> None:
-        """Shuffle by shard before each reducer. An empty bundle each makes sure that all shards are written."""
-        spark = bundles.sparkSession
-        every_shard = spark.range(1 << self.shard_bits, numPartitions=1).withColumn("records", F.lit(None))
+        """Give each shard a task of each reducer. An empty bundle makes sure that every shard is written."""
+        spark, n_shards = bundles.sparkSession, 1 << self.shard_bits
+        every_shard = spark.range(n_shards, numPartitions=1).select(F.col("id").cast("int"), F.lit(None))
         for reducer in reducers:
-            bundles = bundles.union(every_shard).groupBy("shard").applyInArrow(_as_function(reducer), BUNDLES)
+            dealt = bundles.union(every_shard).repartitionById(n_shards, "shard")
+            bundles = dealt.groupBy("shard").applyInArrow(_as_function(reducer), BUNDLES)
         with Workspace(spark) as workspace:
             workspace.keep(bundles)
 
