@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, chunks, word_hashes
 from tallyhouse.llm.hash_arrays import BUNDLES, Counts, HashArrays, Shard, distinct, shard_path
-from tallyhouse.llm.steps import Workspace, ship_library, text_function
+from tallyhouse.llm.steps import Workspace, prepare_workers, text_function
 from tallyhouse.sources.filesystem import FileSystem
 
 # A shard is counted in one task's memory: there is one for about so many bytes of text.
@@ -80,7 +80,7 @@ class KneserNeyModel:
         for table in _TABLES:
             store.make_folder(model._url(table))
 
-        ship_library(spark)
+        prepare_workers(spark)
         model._reduce(texts.mapInArrow(model._count_words, BUNDLES), [model._store_vocabulary])
         model._share(spark, [_VOCABULARY])
         orders = [model._store_trigrams, model._store_bigrams, model._store_unigrams]

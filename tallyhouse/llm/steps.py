@@ -19,6 +19,7 @@ from tallyhouse.sources.scratch import Scratch
 # A table of ids takes about 100 MB on an executor at this length.
 MOST_BROADCAST_IDS = 4_000_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -75,8 +76,14 @@ def components(pairs: DataFrame, workspace: Workspace) -> DataFrame:
     return lowest_upstream(edges, workspace, symmetric=True).toDF("doc_id", "component_id")
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Have Spark send this library to the Python workers, once, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have Spark send this library to the Python workers, and send them texts in small batches.
+
+    A batch exists several times over outside the executor's heap. With Spark's default of 64 MB that
+    is most of what a worker needs, so the session gets a lower limit unless it has chosen its own.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4_000_000)
     library = Path(__file__).resolve().parents[1]
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{library.name}-tasks.zip")
     # A library that is no folder came in an archive, which Spark is sending already.
@@ -101,5 +108,5 @@ def text_function(
         parts = chunks(columns[0], chunk_bytes)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(by_chunk, returns)
