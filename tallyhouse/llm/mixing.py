@@ -91,7 +91,8 @@ def mix_sources(
     sources = _with_targets(_weighted_sources(sizes, weight), budget, max_epochs)
     placed = keep_result(salted_lookup(sizes, sources, ["source_key"], "document").drop("source_key"))
     slots = _fill_slots(sources, block_words, shard_blocks, seed)
-    pieces = _pack(placed, block_words, seed).join(slots, ["source_no", "block"])
+    # The optimizer doesn't see how counts multiply into slots, and would broadcast on a false estimate.
+    pieces = _pack(placed, block_words, seed).join(slots.hint("merge"), ["source_no", "block"])
     pieces = pieces.withColumn("n_words", F.least("n_words", F.col("room") - F.col("offset")))
     counts = [F.col(name).cast("int") for name in ("offset", "epoch", "first_word", "n_words")]
     return Mix(placed, pieces.where(F.col("n_words") > 0).select("shard", "slot", "document", *counts))
@@ -145,10 +146,8 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
 
 def _pack(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The pieces of every block. Documents are shuffled first, and a large source spans many tasks."""
-    rows = documents.where(F.col("size") > 0).select(
-        "source_no", "size", "document", "document.doc_id", "document.version",
-        F.xxhash64(F.lit(seed), "document").alias("turn"),
-    )
+    turn = F.xxhash64(F.lit(seed), "document").alias("turn")
+    rows = documents.where(F.col("size") > 0).select("source_no", "size", "document", "document.*", turn)
     by_source = SlicedWindow.over(rows, ["source_no"], ["turn", "doc_id", "version"])
     start, end = F.col("end") - F.col("size"), F.col("end")
     blocks = F.sequence(_div(start, block_words), _div(end - 1, block_words))
