@@ -15,7 +15,7 @@ from tallyhouse.functions.text import csv_field, csv_value, join_fields, matches
 from tallyhouse.operators.ordered import SlicedWindow
 from tallyhouse.operators.settlement import bank_totals
 from tallyhouse.schemas import PAYMENT_COLUMNS, PAYMENTS, TEXT, TIME, TOTAL
-from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.sources.scratch import Keep, Scratch, materialize
 
 # The names and headers that receivers expect. A file bears the run date, not the business day:
 # DAILY_BANK_AMOUNT_RPT_<DD_MM_YYYY>.CSV and <BANK>_<ROUTE>_TRAN_DTLS_<DD_MM_YYYY>.CSV.
@@ -120,7 +120,7 @@ def count_details(records: DataFrame) -> DataFrame:
     )
 
 
-def records_of(lines: DataFrame) -> DataFrame:
+def records_of(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Turn the lines of CSV files into records, each with its ``position`` in its file.
 
     They differ if a quoted field has a line break. Spark's multi-line CSV mode reads each file in one
@@ -134,14 +134,14 @@ def records_of(lines: DataFrame) -> DataFrame:
     if lines.where(is_odd).count() == 0:
         return located.select("file_name", "line", position)
 
-    by_file = SlicedWindow.over(materialize(located), ["file_name"], ["block", "sequence"])
+    by_file = SlicedWindow.over(keep(located), ["file_name"], ["block", "sequence"])
     numbered = by_file.with_running_sum(n_odd=is_odd.cast("long")).rows()
     line, n_odd = F.col("line"), F.col("n_odd")
     fits = F.when(n_odd % 2 == 1, matches_whole(line, _OPENS_RECORD)).otherwise(matches_whole(line, _CLOSES_RECORD))
     n_fitting = F.coalesce(F.min(F.when(~fits, n_odd)) - 1, F.max(n_odd))
     sound = numbered.where(is_odd).groupBy("file_name").agg((n_fitting - n_fitting % 2).alias("n_paired"))
 
-    marked = numbered.join(materialize(sound), "file_name", "left")
+    marked = numbered.join(keep(sound), "file_name", "left")
     is_piece = (is_odd | (n_odd % 2 == 1)) & (n_odd <= F.col("n_paired"))
     pieces = F.sort_array(F.collect_list(F.struct(position, "line")))
     joined = marked.where(is_piece).groupBy("file_name", F.ceil(n_odd / 2))
@@ -171,9 +171,10 @@ def count_records(lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_records"), F.count_if(_quotes() % 2 == 1).alias("n_unclosed")
     )
     counts, n_unclosed = Scratch(lines.sparkSession).keep_measured(counts, F.sum("n_unclosed"))
-    if n_unclosed:
-        return records_of(lines).groupBy("file_name").agg(F.count("*").alias("n_records"))
-    return counts.drop("n_unclosed")
+    if not n_unclosed:
+        return counts.drop("n_unclosed")
+    with Scratch(lines.sparkSession) as scratch:
+        return materialize(records_of(lines, scratch.keep).groupBy("file_name").agg(F.count("*").alias("n_records")))
 
 
 def _quotes() -> Column:

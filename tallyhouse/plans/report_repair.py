@@ -100,8 +100,8 @@ def _reissue(
 ) -> dict[str, str]:
     """Write those of the needed files that are not sound, and return the action on each."""
     is_right = (F.col("n_expected") == F.col("n_found")) & (~F.col("is_first") | (F.col("line") == header))
-    verdict = (F.every(is_right) & F.some("is_first")).alias("is_sound")
-    sound = set(file_names(compare_records(records, found).groupBy("file_name").agg(verdict).where("is_sound")))
+    is_sound = (F.every(is_right) & F.some("is_first")).alias("is_sound")
+    sound = set(file_names(compare_records(records, found).groupBy("file_name").agg(is_sound).where("is_sound")))
 
     actions = dict.fromkeys(needed, KEPT)
     if wrong := [name for name in needed if name not in sound]:
