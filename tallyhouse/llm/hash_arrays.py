@@ -6,6 +6,7 @@ chunk and shard, at about five bytes each, where a row apiece would take five ti
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
@@ -23,6 +24,9 @@ BUNDLES = "shard int, records binary"
 
 _ENTRIES_PER_SLOT = 16
 
+# Linux lets a process hold about 65,000 mappings, and a worker opens several tables.
+_MOST_MAPPED_SHARDS = 8192
+
 
 class Counts(NamedTuple):
     """Records in the order of their distinct ``hashes``: the ``keys`` columns, then the ``amounts``."""
@@ -113,8 +117,7 @@ class Shard(NamedTuple):
 
     def write(self, url: str) -> None:
         """Write aside and rename, so that a task that is lost or run twice leaves no broken file."""
-        is_mounted = url.startswith("file:")
-        store, path = (fs.LocalFileSystem(), url.removeprefix("file:")) if is_mounted else fs.FileSystem.from_uri(url)
+        store, path = _locate(url)
         row = pa.record_batch([pa.ListArray.from_arrays([0, len(array)], array) for array in self], list(self._fields))
         aside = f"{path}.{uuid4().hex}"
         with store.open_output_stream(aside) as stream, pa.ipc.new_file(stream, row.schema) as file:
@@ -135,13 +138,16 @@ class Shard(NamedTuple):
 
 
 class HashArrays:
-    """All shards of one table, mapped from a local folder."""
+    """All shards of one table in a local folder. Those beyond ``most_mapped`` are mapped only while in use."""
 
-    def __init__(self, folder: str, shard_bits: int, n_values: int):
-        self._shards = [Shard.mapped(shard_path(folder, number)) for number in range(1 << shard_bits)]
+    def __init__(self, folder: str, shard_bits: int, n_values: int, most_mapped: int = _MOST_MAPPED_SHARDS):
+        self._paths = [shard_path(folder, number) for number in range(1 << shard_bits)]
+        self._mapped = list(map(Shard.mapped, self._paths[:most_mapped]))
         self._shard_bits, self._n_values = shard_bits, n_values
-        self._value_type = np.result_type(*{shard.palette.dtype for shard in self._shards})
-        self.summary = sum(shard.summary for shard in self._shards)
+        self._value_type, self.summary = np.uint8, 0
+        for shard in map(self._shard, range(len(self._paths))):
+            self._value_type = np.promote_types(self._value_type, shard.palette.dtype)
+            self.summary += shard.summary
 
     def look_up(self, *keys: np.ndarray) -> np.ndarray:
         """A row of values for each row of the key columns; zeros where the key is absent."""
@@ -151,13 +157,16 @@ class HashArrays:
         shards = hashes >> np.uint64(64 - self._shard_bits)
         found = np.empty((len(hashes), self._n_values), self._value_type)
         for start, end in pairwise([*run_starts(shards).tolist(), len(hashes)]):
-            shard = self._shards[shards[start]]
+            shard = self._shard(shards[start])
             codes = shard.codes_of(hashes[start:end], self._shard_bits)
             found[start:end] = shard.palette.reshape(-1, self._n_values).take(codes, axis=0)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         return found.take(places, axis=0)
 
+    def _shard(self, number: int) -> Shard:
+        return self._mapped[number] if number < len(self._mapped) else Shard.mapped(self._paths[number])
+
 
 def shard_path(folder: str, number: int) -> str:
     """Where a table keeps one of its shards."""
@@ -173,6 +182,13 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[firsts], numbers
 
 
+def _locate(url: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a Hadoop path, which has schemes of its own for S3."""
+    if url.startswith("file:"):
+        return fs.LocalFileSystem(), url.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", url))
+
+
 def _split(hashes: np.ndarray, shard_bits: int, slot_bits: int, tail: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     in_shard = hashes << np.uint64(shard_bits)
     tails = in_shard << np.uint64(slot_bits) >> np.uint64(64 - 8 * tail.itemsize)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from posixpath import basename
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -54,10 +55,12 @@ class KneserNeyModel:
     """The model in ``folder``, which has ``2 ** shard_bits`` files for each of its tables.
 
     A folder on a shared mount is mapped where it is. From any other store, or with ``fetch``, each
-    executor fetches its own copy once.
+    executor fetches its own copy once. Executors keep such copies side by side, so the tables of a
+    model bear its unique ``name``.
     """
 
     folder: str
+    name: str
     shard_bits: int
     fetch: bool = False
 
@@ -76,7 +79,7 @@ class KneserNeyModel:
         texts = documents.select("text")
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shard_bits = max(n_bytes // shard_bytes, spark.sparkContext.defaultParallelism).bit_length()
-        model = cls(store.qualify(folder), shard_bits)
+        model = cls(store.qualify(folder), uuid4().hex, shard_bits)
         for table in _TABLES:
             store.make_folder(model._url(table))
 
@@ -90,12 +93,13 @@ class KneserNeyModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, fetch: bool = False) -> KneserNeyModel:
-        """A model that an earlier run has trained."""
+        """A model that an earlier run has trained to the end. Its folder may have been moved since."""
         store = FileSystem(spark, folder)
-        n_shards = len(store.glob(f"{folder}/*-{_VOCABULARY}/*.arrow"))
-        if not n_shards:
-            raise FileNotFoundError(folder)
-        model = cls(store.qualify(folder), n_shards.bit_length() - 1, fetch)
+        sizes = [len(store.glob(f"{folder}/*-{table}/*.arrow")) for table in _TABLES]
+        if not 0 < min(sizes) == max(sizes):
+            raise FileNotFoundError(f"no complete model in {folder}")
+        name = basename(store.glob(f"{folder}/*-{_VOCABULARY}")[0]).removesuffix(f"-{_VOCABULARY}")
+        model = cls(store.qualify(folder), name, sizes[0].bit_length() - 1, fetch)
         model._share(spark, _TABLES)
         return model
 
@@ -117,8 +121,7 @@ class KneserNeyModel:
         return text_function(scores, f"struct<{returns}>", _CHUNK_BYTES)(text)
 
     def _url(self, table: str) -> str:
-        # Executors keep fetched folders side by side, so a table's name includes its model's.
-        return f"{self.folder}/{basename(self.folder)}-{table}"
+        return f"{self.folder}/{self.name}-{table}"
 
     def _is_mounted(self) -> bool:
         return self.folder.startswith("file:") and not self.fetch

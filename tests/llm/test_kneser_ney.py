@@ -1,13 +1,17 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
 import pytest
 
+from tallyhouse.llm.hash_arrays import HashArrays
 from tallyhouse.llm.kneser_ney import KneserNeyModel
 from tests.llm.corpus import BLANK_TEXTS, column_of, documents, words_of
+from tests.support import local
 
 START, END = object(), object()
 
@@ -76,6 +80,22 @@ def test_a_stored_model_scores_alike_when_executors_fetch_it(spark, model, train
         KneserNeyModel.train(documents(spark, []), model.folder)
 
 
+def test_a_model_can_be_copied_under_another_name_but_not_in_part(spark, model, training, tmp_path):
+    copied = KneserNeyModel.load(spark, str(shutil.copytree(local(model.folder), tmp_path / "copy")))
+    assert column_of(spark, training[:5], copied.score) == column_of(spark, training[:5], model.score)
+    shutil.copytree(local(model.folder), tmp_path / "unfinished", ignore=shutil.ignore_patterns("*-unigrams"))
+    with pytest.raises(FileNotFoundError):
+        KneserNeyModel.load(spark, str(tmp_path / "unfinished"))
+
+
+def test_a_table_with_more_shards_than_can_stay_mapped(model):
+    folder, word_ids = str(next(local(model.folder).glob("*-unigrams"))), np.arange(2000)
+    whole, partly = (HashArrays(folder, model.shard_bits, 5, most_mapped) for most_mapped in (1000, 1))
+    assert whole.look_up(word_ids).any()
+    assert np.array_equal(partly.look_up(word_ids), whole.look_up(word_ids))
+    assert np.array_equal(partly.summary, whole.summary)
+
+
 def test_a_corpus_too_small_to_estimate_discounts(spark, tmp_path):
     model = KneserNeyModel.train(documents(spark, [(1, "a")]), str(tmp_path / "tiny model"))
     chance = 0.5 + 0.5 * (0.5 + 0.5 * (0.5 + 1 / 3) / 2)
