@@ -21,26 +21,44 @@ from tallyhouse.llm.steps import text_function
 
 KINDS = ("email", "ip", "card", "phone")
 
-_SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
-)
+# How a span came to light: by its kind's pattern, by the grouping of its digits, or after normalising.
+PLAIN, GROUPED, DISGUISED = "plain", "grouped", "disguised"
+
+_SPANS = "array<struct<kind: string, start: long, end: long, form: string>>"
+_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "form": pa.string()}))
 
 _MAILBOX_CHARACTERS = "".join(re.findall("[A-Za-z0-9._%+-]", bytes(range(128)).decode()))
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_NUMBER = re.compile(r"[+0-9][ ().+0-9-]{5,}+")
+_NUMBER = re.compile(r"[(+0-9][ ().+0-9-]{5,}+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# Customary groupings of digits. They look ahead, so that a match that fails its check hides no other.
+_GROUPED_CARD = re.compile(
+    r"""(?<![0-9]) (?=[3-6]|2[2-7])                            # the major networks
+    (?=( [0-9]{14,19}
+       | [0-9]{4} ([ -]) [0-9]{4} \2 [0-9]{4} \2 [0-9]{4}
+       | [0-9]{4} ([ -]) [0-9]{6} \3 [0-9]{4,5}
+    ) (?![0-9]))""",
+    re.VERBOSE,
+)
+_GROUPED_PHONE = re.compile(
+    r"""(?<![0-9-])
+    (?=( \+[0-9] (?:[ ().-]{0,3}[0-9]){9,14}
+       | (?:\([2-9][0-9]{2}\)[ ]? | [2-9][0-9]{2}-) [2-9][0-9]{2}-[0-9]{4}    # North American
+    ) (?![.-]?[0-9]))""",
+    re.VERBOSE,
+)
+
 
 class Span(NamedTuple):
-    """An identifier at code points ``[start, end)``; ``disguised`` if only normalising showed it."""
+    """An identifier at code points ``[start, end)``, and the ``form`` in which it was found."""
 
     kind: str
     start: int
     end: int
-    disguised: bool = False
+    form: str = PLAIN
 
 
 def personal_data_spans(text: Column | str) -> Column:
@@ -48,7 +66,9 @@ def personal_data_spans(text: Column | str) -> Column:
 
     Of each kind the leftmost matches that don't overlap are taken, and those are dropped that fail
     their check: an IP address has parts up to 255, a card 14 to 19 digits that pass the Luhn test,
-    and a phone number a plus sign and 10 to 15 digits. A null or empty text gives an empty array.
+    and a phone number a plus sign and 10 to 15 digits. Numbers that stand side by side fail as one
+    match, so cards and phone numbers are also known by how their digits are grouped, North American
+    ones even without the plus sign. A null or empty text gives an empty array.
     """
     homoglyphs = homoglyph_table()
     return text_function(lambda texts: pa.array(_search(texts, homoglyphs), _ARROW_SPANS), _SPANS)(text)
@@ -74,7 +94,7 @@ def _search(texts: pa.Array, homoglyphs: dict[int, str]) -> list[list[Span]]:
     seen = [pc.match_substring_regex(texts, sign).to_pylist() for sign in signs]
     found = []
     for text, has_plain_sign, has_homoglyphs, *needed in zip(texts, *seen):
-        spans = list(_detect(text.as_py())) if has_plain_sign else []
+        spans = _detect(text.as_py()) if has_plain_sign else []
         if has_homoglyphs:
             spans += _beyond(spans, _detect_through(text.as_py().translate(homoglyphs), TRANSDUCERS))
         elif any(needed):
@@ -92,16 +112,16 @@ def _detect_through(text: str, transducers: Iterable[Transducer]) -> Iterator[Sp
     for kind, start, end, _ in _detect(text):
         for output in reversed(outputs):
             start, end = output.source_span(start, end)
-        yield Span(kind, start, end, disguised=True)
+        yield Span(kind, start, end, DISGUISED)
 
 
-def _beyond(plain: list[Span], normalised: Iterable[Span]) -> list[Span]:
-    """The normalised spans that tell something new.
+def _beyond(found: list[Span], further: Iterable[Span]) -> list[Span]:
+    """The further spans that tell something new.
 
     An address may grow, as when a homoglyph hid its beginning. A number that is valid as it stands
     may not: a neighbouring word that happens to name a digit is no part of it.
     """
-    by_kind = {kind: [span for span in plain if span.kind == kind] for kind in KINDS}
+    by_kind = {kind: sorted(span for span in found if span.kind == kind) for kind in KINDS}
 
     def is_new(span: Span) -> bool:
         n_before = bisect_left(by_kind[span.kind], span.end, key=lambda known: known.start)
@@ -110,22 +130,30 @@ def _beyond(plain: list[Span], normalised: Iterable[Span]) -> list[Span]:
             return True
         return span.kind == "email" and (span.start < known.start or span.end > known.end)
 
-    return list(filter(is_new, normalised))
+    return list(filter(is_new, further))
+
+
+def _detect(text: str) -> list[Span]:
+    """The identifiers in a text. The time is linear whatever the text."""
+    plain, grouped = list(_addresses(text)), []
+    for number in _NUMBER.finditer(text):
+        for kind, pattern, is_valid in _NUMERIC_KINDS:
+            matches = pattern.finditer(text, *number.span())
+            plain += [Span(kind, *match.span()) for match in matches if is_valid(match[0])]
+        for kind, pattern, is_valid in _GROUPED_KINDS:
+            matches = pattern.finditer(text, *number.span())
+            grouped += [Span(kind, *match.span(1), GROUPED) for match in matches if is_valid(match[1])]
+    return plain + _beyond(plain, grouped)
 
 
-def _detect(text: str) -> Iterator[Span]:
-    """The identifiers in a text, each kind in order. The time is linear whatever the text."""
-    # Addresses are found from the @ outwards: trying every start is quadratic in a word's length.
+def _addresses(text: str) -> Iterator[Span]:
+    """Addresses are found from the @ outwards: trying every start is quadratic in a word's length."""
     free_from = 0
     for domain in _DOMAIN.finditer(text):
         before = text[max(free_from, text.rfind("@", 0, domain.start())) : domain.start()]
         if mailbox_length := len(before) - len(before.rstrip(_MAILBOX_CHARACTERS)):
             yield Span("email", domain.start() - mailbox_length, domain.end())
             free_from = domain.end()
-    for number in _NUMBER.finditer(text):
-        for kind, pattern, is_valid in _NUMERIC_KINDS:
-            matches = pattern.finditer(text, *number.span())
-            yield from (Span(kind, *match.span()) for match in matches if is_valid(match[0]))
 
 
 def _is_ip(match: str) -> bool:
@@ -148,6 +176,7 @@ _NUMERIC_KINDS: list[tuple[str, re.Pattern, Callable[[str], bool]]] = [
     ("card", _CARD, _is_card),
     ("phone", _PHONE, _is_phone),
 ]
+_GROUPED_KINDS = [("card", _GROUPED_CARD, _is_card), ("phone", _GROUPED_PHONE, _is_phone)]
 
 
 def _with_markers(text: str | None, spans: list[Span]) -> str | None:

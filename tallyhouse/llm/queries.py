@@ -85,10 +85,12 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     found = documents.select("doc_id", personal_data.personal_data_spans("text").alias("found"))
     spans = F.col("found")
+    plain = F.filter(spans, lambda span: span["form"] == personal_data.PLAIN)
     return found.select(
         "doc_id",
-        *_span_summary(spans, F.filter(spans, lambda span: ~span["disguised"]), personal_data.KINDS),
-        _count(spans, "disguised", True).alias("n_disguised"),
+        *_span_summary(spans, plain, personal_data.KINDS),
+        _count(spans, "form", personal_data.GROUPED).alias("n_grouped"),
+        _count(spans, "form", personal_data.DISGUISED).alias("n_disguised"),
     )
 
 

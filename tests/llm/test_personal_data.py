@@ -48,13 +48,13 @@ def test_plain_spans_are_those_of_the_plain_patterns(spark):
     texts = BLANK_TEXTS + ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(3000)]
     found = column_of(spark, texts, personal_data_spans)
     assert {span.kind for spans in found for span in spans} == set(KINDS)
-    assert [[span[:3] for span in spans if not span.disguised] for spans in found] == list(map(plain_spans, texts))
+    assert [[span[:3] for span in spans if span.form == "plain"] for spans in found] == list(map(plain_spans, texts))
 
 
 def test_disguised_spans_map_back_to_the_characters_typed(spark):
     texts = [f"🙂 so\u200bft one two three, write {typed}; bye" for _, typed in DISGUISED]
     for text, spans, expected in zip(texts, column_of(spark, texts, personal_data_spans), DISGUISED):
-        assert [(span.kind, text[span.start : span.end]) for span in spans if span.disguised] == [expected]
+        assert [(span.kind, text[span.start : span.end]) for span in spans if span.form != "plain"] == [expected]
     assert column_of(spark, texts, redact) == [
         f"🙂 so\u200bft one two three, write <{kind.upper()}>; bye" for kind, _ in DISGUISED
     ]
@@ -69,10 +69,28 @@ def test_a_word_beside_a_plain_number_is_no_part_of_it(spark):
     assert column_of(spark, ["zero 4111 1111 1111 1111"], redact) == ["zero <CARD>"]
 
 
+def test_numbers_that_stand_side_by_side_are_each_redacted(spark):
+    expected = {
+        "+1 (202) 555-0143 192.0.2.144": "<PHONE> <IP>",
+        "+1 202-555-0143. 12345 people": "<PHONE>. 12345 people",
+        "4111111111111111 5555555555554444": "<CARD> <CARD>",
+        "4111 1111 1111 1111 12 2031 737": "<CARD> 12 2031 737",
+        "order 20240116 3782-822463-10005": "order 20240116 <CARD>",
+        "4111111111111112 ４１１１１１１１１１１１１１１１": "4111111111111112 <CARD>",
+        "call (202) 555-0143 or 202-555-0144": "call <PHONE> or <PHONE>",
+    }
+    assert column_of(spark, list(expected), redact) == list(expected.values())
+
+
+def test_rows_of_ordinary_numbers_are_left_alone(spark):
+    texts = [" ".join(map(str, range(1900, 2100))), " ".join(map(str, range(1000))), "part 978-202-555-0143-7"]
+    assert column_of(spark, texts, redact) == texts
+
+
 def test_very_long_and_hostile_texts(spark):
     texts = [filler * 300_000 + " ! a@b.co" for filler in ("x", "1", "1.", "+1", "@", "a at ", "un ")]
     found = column_of(spark, texts, personal_data_spans)
-    assert [spans[-1] for spans in found] == [("email", len(text) - 6, len(text), False) for text in texts]
+    assert [spans[-1] for spans in found] == [("email", len(text) - 6, len(text), "plain") for text in texts]
     # Every four ones with their dots are an IP address.
     assert [len(spans) - 1 for spans in found] == [0, 0, 75_000, 0, 0, 0, 0]
 
