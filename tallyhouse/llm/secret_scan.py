@@ -53,6 +53,14 @@ RULES = (
     ),
     Rule("bearer", r"Bearer +([A-Za-z0-9._~+/-]{20,}=*)", value=1, cues=("Bearer",), tentative=True),
     Rule("url", r"(?<=://)[^\s:/@]++:([^\s:/@]++)(?=@)", value=1, cues=("://",), tentative=True),
+    Rule("jwt", r"(?<![\w-])eyJ[\w-]++\.eyJ[\w-]++\.([\w-]{16,})", value=1, cues=(".eyJ",), tentative=True),
+    Rule(
+        "pem",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]{40,}+)(?:-----END [A-Z ]{0,32}-----)?",
+        value=1,
+        cues=("PRIVATE KEY-----",),
+        tentative=True,
+    ),
 )
 
 # What writers put where the reader's own secret is meant to go.

@@ -55,6 +55,15 @@ def test_tentative_matches_are_reported_only_if_live(spark):
     assert found == {0: [], 1: [], 2: [], 3: [("url", 5, 21)]}
 
 
+def test_private_keys_and_signed_tokens_are_found_whole(spark):
+    body = "q8Wm2Zx5Lk9Pn3Vb7Rt4Yc+Hs6d1Fg9Jc/\n" * 3
+    key = f"-----BEGIN RSA PRIVATE KEY-----\n{body}-----END RSA PRIVATE KEY-----"
+    planted = [("pem", key), ("pem", key.replace("\n", r"\n")), ("jwt", "eyJhbGci.eyJzdWIi.Zk8q2Lm4Xv_Pw7n3Rt5Yb")]
+    texts = [f"é '{secret}', said" for _, secret in planted] + [key.replace("PRIVATE", "PUBLIC"), "eyJ-" * 200_000]
+    found = [(row.doc_id, finding) for row in scan(spark, enumerate(texts)) for finding in row.findings]
+    assert [(finding.kind, texts[n][finding.start : finding.end]) for n, finding in sorted(found)] == planted
+
+
 def test_repeated_rows_and_null_ids_each_get_their_own_findings(spark):
     rows = [(1, "token=abcdef"), (1, "token=abcdef"), (1, " token=abcdef"), (None, "  token=abcdef"), (None, None)]
     found = [(row.doc_id or 0, [finding.start for finding in row.findings]) for row in scan(spark, rows)]
