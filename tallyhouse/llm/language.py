@@ -14,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, code_points, ragged, run_starts
 from tallyhouse.llm.sampling import training_sample
 from tallyhouse.llm.steps import text_function
+from tallyhouse.llm.stored_arrays import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -48,6 +49,20 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that ``save`` wrote."""
+        arrays = load_arrays(spark, folder)
+        weights = arrays["weights"].reshape(-1, 1 << BUCKET_BITS)
+        return cls(arrays["languages"].tolist(), arrays["idf"], weights, arrays["temperature"].item())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+        languages = np.array(self.languages, str)
+        save_arrays(
+            spark, folder, languages=languages, idf=self.idf, weights=self.weights, temperature=self.temperature
+        )
+
     def predict(self, text: Column | str) -> Column:
         """A struct of a whole text's likeliest ``language`` and its ``probability``.
 

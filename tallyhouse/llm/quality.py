@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, bounds_of, ragged, ranges, run_starts, utf8_bytes, word_hashes
 from tallyhouse.llm.sampling import training_sample
 from tallyhouse.llm.steps import text_function
+from tallyhouse.llm.stored_arrays import load_arrays, save_arrays
 
 WORD_BUCKETS = 1 << 14
 METADATA_BUCKETS = 1 << 10
@@ -88,6 +89,17 @@ class QualityModel:
     parameters: np.ndarray
     scale: _Scale
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that ``save`` wrote."""
+        arrays = load_arrays(spark, folder)
+        scale = _Scale(*arrays["scale"].reshape(-1, _N_STATISTICS))
+        return cls(arrays["bias"].item(), arrays["parameters"].reshape(_N_FEATURES, -1), scale)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+        save_arrays(spark, folder, bias=self.bias, parameters=self.parameters, scale=self.scale)
+
     def score(self, text: Column | str, metadata: Sequence[Column] = ()) -> Column:
         """The probability that a whole text is good, given the same ``metadata`` as in fitting.
 
@@ -196,6 +208,11 @@ def fit_quality_model(
     return model
 
 
+def size_class() -> Column:
+    """Metadata that every document has: the power of two of the length of its ``text``."""
+    return F.floor(F.log2(F.greatest(F.length("text"), F.lit(1))))
+
+
 def _categories(metadata: Sequence[Column]) -> Column:
     hashes = [F.xxhash64(F.lit(field), value) for field, value in enumerate(metadata)]
     return F.array(*[F.pmod(value, METADATA_BUCKETS) for value in hashes]).cast("array<int>")

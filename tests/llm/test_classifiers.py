@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import quality
 from tallyhouse.llm.arrays import Ragged
-from tallyhouse.llm.language import fit_language_model
+from tallyhouse.llm.language import LanguageModel, fit_language_model
 from tallyhouse.llm.sampling import training_sample
 from tests.llm.corpus import BLANK_TEXTS, column_of, documents, prose
 from tests.support import values
@@ -84,6 +84,20 @@ def test_languages_are_told_apart_with_honest_probabilities(spark, linguist):
     assert np.mean([guess.probability for guess in found]) == pytest.approx(accuracy, abs=0.05)
 
 
+def test_stored_classifiers_answer_as_the_fitted_ones(spark, linguist, tmp_path):
+    rng = random.Random(6)
+    texts = [None, *(prose(rng, 4, letters) for letters in ALPHABETS.values())]
+    judge = quality.fit_quality_model(documents(spark, enumerate(texts)), labels(spark, [(0, 0), (1, 1), (2, 1)]))
+    judge.save(spark, f"{tmp_path}/judge")
+    stored = quality.QualityModel.load(spark, f"{tmp_path}/judge")
+    assert column_of(spark, texts, stored.score) == column_of(spark, texts, judge.score)
+
+    for name, model in {"fitted": linguist, "untaught": fit_language_model(documents(spark, []))}.items():
+        model.save(spark, f"{tmp_path}/{name}")
+        stored = LanguageModel.load(spark, f"{tmp_path}/{name}")
+        assert column_of(spark, texts, stored.predict) == column_of(spark, texts, model.predict)
+
+
 def test_the_l1_penalty_leaves_weights_exactly_zero(spark):
     rng = random.Random(4)
     docs = documents(spark, [(n, prose(rng, 30, ALPHABETS[lang]), lang) for n, lang in enumerate([*ALPHABETS] * 30)])
