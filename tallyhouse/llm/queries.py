@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from tallyhouse.llm.kneser_ney import KneserNeyModel
 from tallyhouse.llm.language import fit_language_model
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import NearDuplicates
-from tallyhouse.llm.quality import fit_quality_model
+from tallyhouse.llm.quality import fit_quality_model, size_class
 from tallyhouse.llm.secret_scan import RULES, scan_secrets
-from tallyhouse.llm.tables import in_fold, read_corpus_table
+from tallyhouse.llm.tables import WORD, in_fold, read_corpus_table
 from tallyhouse.llm.token_lengths import length_histogram
 
 # Losing a good document is worse than keeping a doubtful one, so the bar is below one half.
@@ -37,6 +38,37 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return NearDuplicates().components(read_corpus_table(spark, data_dir, "documents")).drop("n_rows")
 
 
+DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+worded AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER onward AS shingle
+    FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER onward = least(n_words, 5)),
+sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+held AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT one.doc_id, other.doc_id AS partner
+    FROM held one JOIN held other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
+    GROUP BY one.doc_id, other.doc_id, one.n_shingles, other.n_shingles
+    HAVING 100 * count(*) >= 80 * (one.n_shingles + other.n_shingles - count(*))),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT partner, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, n_shingles, component_id, count(partner) AS n_links
+FROM sizes
+JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+LEFT JOIN links USING (doc_id)
+GROUP BY ALL"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item and its distance."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -96,8 +128,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_score(documents: DataFrame, labels: DataFrame) -> Column:
     """Fit the quality model with a document's size class as its metadata, and return its score."""
-    size_class = F.floor(F.log2(F.greatest(F.coalesce("n_chars", F.length("text")), F.lit(1))))
-    return fit_quality_model(documents, labels, [size_class]).score("text", [size_class])
+    return fit_quality_model(documents, labels, [size_class()]).score("text", [size_class()])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 from zlib import crc32
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,7 +21,7 @@ from tests.llm import test_personal_data, test_secret_scan
 from tests.llm.corpus import document_table, documents, prose, reworded, words_of
 from tests.llm.test_kneser_ney import textbook_model
 from tests.llm.test_near_duplicates import brute_force
-from tests.support import data_dir, values
+from tests.support import assert_same, data_dir, values
 
 
 def table(name, scale="sf0.01"):
@@ -47,9 +49,16 @@ def test_span_reports(spark, query, plain_spans):
     for document in table("documents"):
         row, spans = found[document["doc_id"]], plain_spans(document["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert (row.spans, row.base_sha256) == (listed, sha256(listed.encode()).hexdigest())
+        assert row.base_sha256 == sha256(listed.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == n for kind, n in Counter(span[0] for span in spans).items())
 
+        # The sample has no disguises, so all that may be added are valid numbers that stand side by side.
+        reported = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans)]
+        assert [span for span in reported if span in spans] == spans
+        for kind, start, end in set(reported) - set(spans):
+            number = document["text"][start:end]
+            assert re.fullmatch(test_personal_data.PATTERNS[kind], number) and test_personal_data.passes(kind, number)
+
 
 def test_held_out_quality(spark):
     found = by_id(queries.quality_scores(spark, data_dir("sf0.01")))
@@ -77,6 +86,14 @@ def test_duplicate_components(spark):
     assert values(queries.duplicate_components(spark, data_dir("sf0.001"))) == brute_force(rows)
 
 
+def test_duplicate_components_equal_their_sql(spark):
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(f"{data_dir('sf0.01')}/documents.parquet"))
+        expected = connection.sql(queries.DUPLICATE_COMPONENTS_SQL).to_arrow_table()
+    assert any(expected["n_links"].to_pylist())
+    assert_same(queries.duplicate_components(spark, data_dir("sf0.01")), expected)
+
+
 def test_every_verbatim_leak_is_found(spark):
     found = set(values(queries.benchmark_leaks(spark, data_dir("sf0.01")), "doc_id", "item_id"))
     items = table("benchmark")
