@@ -2,7 +2,7 @@
 
 A text is searched as it stands. Then its homoglyphs, spelled digits and at/dot disguises are
 normalised, it is searched again, and what turns up is mapped back to the characters that the writer
-typed. Both functions are projections: nothing is shuffled, and a row's result depends on its text alone.
+typed. All this is a projection: nothing is shuffled, and a row's result depends on its text alone.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.deobfuscation import MAY_HOLD_HOMOGLYPHS, TRANSDUCERS, Transducer, homoglyph_table
 from tallyhouse.llm.steps import text_function
@@ -87,6 +88,11 @@ def redact(text: Column | str) -> Column:
     return text_function(redacted, "string")(text)
 
 
+def redact_documents(documents: DataFrame) -> DataFrame:
+    """Every row and column, with ``text`` redacted and ``n_chars`` counted anew."""
+    return documents.withColumn("text", redact("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _search(texts: pa.Array, homoglyphs: dict[int, str]) -> list[list[Span]]:
     """Each text's spans. Arrow tells which texts need which transducers; most need none."""
     texts = texts.fill_null("")
