@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.decontamination import LeakSearch
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import NearDuplicates
-from tallyhouse.llm.personal_data import redact
+from tallyhouse.llm.personal_data import redact_documents
 from tallyhouse.llm.queries import MIN_QUALITY, quality_score, rotating_weight
 from tallyhouse.llm.steps import Workspace
 from tallyhouse.llm.tables import read_corpus_table
@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and count ``n_chars`` anew. All rows stay, and null stays null."""
-    return docs.withColumn("text", redact("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_documents(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
