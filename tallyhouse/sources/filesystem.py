@@ -62,6 +62,10 @@ class FileSystem:
         """A file's length in bytes."""
         return self._fs.getFileStatus(self._path(path)).getLen()
 
+    def folder_size(self, folder: str) -> int:
+        """The bytes of all files in and below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename into an existing folder. Whatever is at ``target`` is never overwritten."""
         destination = self._path(target)
