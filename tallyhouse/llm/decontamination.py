@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rows import stack
 from tallyhouse.llm.arrays import ODD, Ragged, bounds_of, ranges, word_hashes
 from tallyhouse.llm.cgk import Repetition, closest_passage, edited
-from tallyhouse.llm.steps import keep_result, text_function
+from tallyhouse.llm.steps import filter_by_ids, keep_result, text_function
 
 _LEAKS = "array<struct<item_id: long, item_words: long, edits: long, end_word: long>>"
 _ARROW_LEAKS = pa.list_(pa.struct(dict.fromkeys(("item_id", "item_words", "edits", "end_word"), pa.int64())))
@@ -71,9 +71,15 @@ class LeakSearch:
 
     def clean(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows, with all their columns, in whose ``text`` ``find`` would find nothing."""
-        for number, leaks in enumerate(self._searches(benchmark)):
-            documents = (keep_result(documents) if number else documents).where(F.size(leaks("text")) == 0)
-        return documents
+        blocks = self._searches(benchmark)
+        is_clean = F.size(next(blocks)("text")) == 0
+        # Further blocks only list the rows that they catch, so the corpus is never copied.
+        key = "_" * (max(map(len, documents.columns)) + 1)
+        identity = F.struct("doc_id", F.xxhash64("text").alias("version")).alias(key)
+        caught = [keep_result(documents.where(F.size(leaks("text")) > 0).select(identity)) for leaks in blocks]
+        if caught:
+            documents = filter_by_ids(documents.select("*", identity), stack(caught), keep=False, key=key).drop(key)
+        return documents.where(is_clean)
 
     def allowed_edits(self, n_words: int) -> int:
         """How far a passage may be from an item of this length."""

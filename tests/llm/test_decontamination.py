@@ -6,6 +6,7 @@ import random
 
 from tallyhouse.llm.cgk import closest_passage
 from tallyhouse.llm.decontamination import LeakSearch
+from tallyhouse.llm.steps import Workspace
 from tests.llm.corpus import BLANK_TEXTS, documents, prose, reworded
 from tests.support import values
 
@@ -74,6 +75,19 @@ def test_odd_rows_on_both_sides(spark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [3, 4, 5, 6, 6, 6]
 
 
+def test_cleaning_against_several_blocks_writes_no_text(spark, monkeypatch):
+    written, keep = [], Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda space, rows: written.append(rows.schema) or keep(space, rows))
+    rng = random.Random(3)
+    items = [prose(rng, 12) for _ in range(12)]
+    leaky = [(number or None, f"{prose(rng, 30)} {item}") for number, item in enumerate(items)]
+    clean = [(None, prose(rng, 30)), (1, None), *[(number, prose(rng, 30)) for number in range(2, 12)]]
+    docs = documents(spark, [*leaky, *[(None, text) for _, text in leaky], *clean])
+    kept = LeakSearch(block_bytes=400).clean(docs, benchmark(spark, enumerate(items)))
+    assert kept.columns == docs.columns and values(kept, "doc_id", "text") == clean
+    assert len(written) > 1 and not any("string" in schema.simpleString() for schema in written)
+
+
 def test_empty_tables(spark):
     text = "one two three four five"
     assert not values(LeakSearch().find(documents(spark, []), benchmark(spark, [(1, text)])))
