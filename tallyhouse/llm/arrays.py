@@ -11,12 +11,14 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 1 << 20
+# What a row adds to a chunk besides its text.
+ROW_BYTES = 64
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # Which bytes belong to words: all but ASCII white space.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-_ROW_BYTES = 64
 _LONG_WORD = 32
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -78,7 +80,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Cut rows into runs of about so many bytes of text. There is always at least one run."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES
     firsts = run_starts(bounds_of(sizes)[:-1] // chunk_bytes).tolist() or [0]
     return [slice(*ends) for ends in pairwise([*firsts, len(texts)])]
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import LeakSearch
-from tallyhouse.llm.kneser_ney import SHARD_BYTES, KneserNeyModel
+from tallyhouse.llm.kneser_ney import MOST_MAPPED_BYTES, SHARD_BYTES, KneserNeyModel
 from tallyhouse.llm.language import LanguageModel, fit_language_model
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import NearDuplicates
@@ -77,18 +77,20 @@ def fit_language(documents: DataFrame, args: argparse.Namespace) -> None:
 
 def fit_ngrams(documents: DataFrame, args: argparse.Namespace) -> None:
     """Count and store a trigram model."""
-    KneserNeyModel.train(documents, args.output, args.shard_bytes)
+    KneserNeyModel.train(documents, args.output, args.shard_bytes, args.most_mapped_bytes)
 
 
 def score(documents: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """Score each document with whichever stored models are named, in one scan."""
+    """Score each document with whichever stored models are named."""
     spark, scores = documents.sparkSession, []
     if args.quality:
         scores.append(QualityModel.load(spark, args.quality).score("text", [size_class()]).alias("quality"))
     if args.language:
         scores.append(LanguageModel.load(spark, args.language).predict("text").alias("language"))
     if args.ngrams:
-        scores.append(KneserNeyModel.load(spark, args.ngrams).score("text")["perplexity"].alias("perplexity"))
+        model = KneserNeyModel.load(spark, args.ngrams, most_mapped_bytes=args.most_mapped_bytes)
+        documents = model.with_scores(documents.select("doc_id", "text"))
+        scores.append(F.col("scores.perplexity"))
     return documents.select("doc_id", *scores)
 
 
@@ -109,7 +111,6 @@ def build_parser() -> argparse.ArgumentParser:
     add(decontaminate).add_argument("--benchmark", required=True, help="a Parquet table with item_id and text")
     add(count_tokens).add_argument("--vocabulary", help="a .tiktoken, .json or .model file")
     add(fit_quality).add_argument("--labels", required=True, help="a Parquet table with doc_id and quality (0 or 1)")
-    add(fit_ngrams).add_argument("--shard-bytes", type=int, default=SHARD_BYTES, help="text to count in one task")
 
     mixing = add(mix)
     mixing.add_argument("--weight", nargs=2, metavar=("SOURCE", "WEIGHT"), action="append", default=[])
@@ -120,7 +121,12 @@ def build_parser() -> argparse.ArgumentParser:
     secrets.add_argument("--repository", default="doc_id", help="the column that names a document's repository")
     secrets.add_argument("--owner", default="source", help="the column that names its owner")
 
-    scoring = add(score)
+    counting, scoring = add(fit_ngrams), add(score)
+    counting.add_argument("--shard-bytes", type=int, default=SHARD_BYTES, help="text to count in one task")
+    for command in (counting, scoring):
+        command.add_argument(
+            "--most-mapped-bytes", type=int, default=MOST_MAPPED_BYTES, help="the n-grams that an executor may hold"
+        )
     for model in ("quality", "language", "ngrams"):
         scoring.add_argument(f"--{model}", help=f"the output of fit-{model}")
     return parser

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,11 +19,17 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import argsort_hashes, bounds_of, hash_tuples, run_starts
 
 BUNDLES = "shard int, records binary"
 
+# A task cuts its records into at most 2 ** FAN_OUT_BITS bundles. Tiny ones are slow and hardly compress.
+FAN_OUT_BITS = 10
+
+_NO_BUNDLES = pa.schema({"shard": pa.int32(), "records": pa.binary()}).empty_table()
 _ENTRIES_PER_SLOT = 16
 
 # Linux lets a process hold about 65,000 mappings, and a worker opens several tables.
@@ -83,6 +91,50 @@ class Counts(NamedTuple):
         return pa.table({"shard": shards[firsts].astype(np.int32), "records": pa.array(bundles, pa.binary())})
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """How records reach their shards: after each of the ``steps``, so many leading bits are settled.
+
+    One shuffle does for up to ``2 ** FAN_OUT_BITS`` shards. For more, the records are summed and cut
+    finer on the way. So bundles stay large, and a key that every chunk has reaches its shard only a
+    bounded number of times.
+    """
+
+    steps: Sequence[int]
+
+    @classmethod
+    def to_shards(cls, shard_bits: int) -> Delivery:
+        """The fewest steps of even size."""
+        n_steps = ceil(shard_bits / FAN_OUT_BITS)
+        return cls([ceil(shard_bits * step / n_steps) for step in range(1, n_steps + 1)])
+
+    def bundled(self, records: Counts) -> pa.Table:
+        """The records, ready for the first step."""
+        return records.to_bundles(self.steps[0])
+
+    def reduce(
+        self, bundles: DataFrame, n_keys: int, n_amounts: int, reducer: Callable[[int, Counts], Counts | None]
+    ) -> DataFrame:
+        """Call ``reducer`` on every shard's sums, even if it has none, and bundle what that hands on."""
+
+        def relayed(coarse: DataFrame, settled: int, finer: int) -> DataFrame:
+            n_tasks = 1 << (self.steps[-1] - settled)
+            spread = coarse.withColumn("shard", F.col("shard") * n_tasks + F.spark_partition_id() % n_tasks)
+            return self._by_shard(spread, lambda own: Counts.from_bundles(own, n_keys, n_amounts).to_bundles(finer))
+
+        def reduced(own: pa.Table) -> pa.Table:
+            handed_on = reducer(own["shard"][0].as_py(), Counts.from_bundles(own, n_keys, n_amounts))
+            return _NO_BUNDLES if handed_on is None else self.bundled(handed_on)
+
+        for settled, finer in pairwise(self.steps):
+            bundles = relayed(bundles, settled, finer)
+        every_shard = bundles.sparkSession.range(1 << self.steps[-1], numPartitions=1)
+        return self._by_shard(bundles.union(every_shard.select(F.col("id").cast("int"), F.lit(None))), reduced)
+
+    def _by_shard(self, bundles: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return bundles.repartitionById(1 << self.steps[-1], "shard").groupBy("shard").applyInArrow(work, BUNDLES)
+
+
 class Shard(NamedTuple):
     """One file of sorted hashes, each with a row of values.
 
@@ -113,7 +165,18 @@ class Shard(NamedTuple):
     def mapped(cls, path: str) -> Shard:
         """Map a local file. Its pages are read on demand and shared by all workers of a machine."""
         with pa.memory_map(path) as file:
-            return cls(*[column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns])
+            return cls._decoded(file)
+
+    @classmethod
+    def read(cls, url: str) -> Shard:
+        """Map a file if it is on a mount, and load it from any other store."""
+        store, path = _locate(url)
+        with store.open_input_file(path) as file:
+            return cls._decoded(file)
+
+    @classmethod
+    def _decoded(cls, file: pa.NativeFile) -> Shard:
+        return cls(*[column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns])
 
     def write(self, url: str) -> None:
         """Write aside and rename, so that a task that is lost or run twice leaves no broken file."""
@@ -185,7 +248,7 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _locate(url: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop path, which has schemes of its own for S3."""
     if url.startswith("file:"):
-        return fs.LocalFileSystem(), url.removeprefix("file:")
+        return fs.LocalFileSystem(use_mmap=True), url.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", url))
 
 

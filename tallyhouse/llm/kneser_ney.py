@@ -6,13 +6,14 @@ reducer writes its shard of the model, and hands on what the order below needs t
 different words precede an n-gram, and how often words follow it.
 
 Each shuffle is keyed by a whole n-gram and summed on the map side, so a frequent word or pair loads
-no task more than a rare one. Scoring shuffles nothing: the workers map the shards into memory.
+no task more than a rare one. Scoring shuffles nothing: the workers map the shards into memory. Only if
+the model is too large for that are the n-grams of the texts sent to its shards, for the same scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from posixpath import basename
 from uuid import uuid4
 
@@ -21,16 +22,22 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.llm.arrays import Ragged, chunks, word_hashes
-from tallyhouse.llm.hash_arrays import BUNDLES, Counts, HashArrays, Shard, distinct, shard_path
-from tallyhouse.llm.steps import Workspace, prepare_workers, text_function
+from tallyhouse.llm.hash_arrays import BUNDLES, Counts, Delivery, HashArrays, Shard, distinct, shard_path
+from tallyhouse.llm.sharded_lookup import StoredTable, Tables, map_with_excerpts
+from tallyhouse.llm.steps import Workspace, keep_result, prepare_workers, text_function
 from tallyhouse.sources.filesystem import FileSystem
 
 # A shard is counted in one task's memory: there is one for about so many bytes of text.
 SHARD_BYTES = 8 << 20
 
+# How much of its disk and page cache an executor is expected to spare for a model.
+MOST_MAPPED_BYTES = 32 << 30
+
 _VOCABULARY, _UNIGRAMS, _BIGRAMS, _TRIGRAMS = _TABLES = "vocabulary", "unigrams", "bigrams", "trigrams"
+_N_VALUES = {_VOCABULARY: 2, _UNIGRAMS: 5, _BIGRAMS: 5, _TRIGRAMS: 1}
 _CHUNK_BYTES = 4 << 20
 
 # One token, with hash and id 0, ends a text and stands twice before it.
@@ -48,28 +55,37 @@ _SCORES = {
     "log10": "double",
     "perplexity": "double",
 }
+_SCORES_TYPE = f"struct<{', '.join(map(': '.join, _SCORES.items()))}>"
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """The model in ``folder``, which has ``2 ** shard_bits`` files for each of its tables.
 
-    A folder on a shared mount is mapped where it is. From any other store, or with ``fetch``, each
-    executor fetches its own copy once. Executors keep such copies side by side, so the tables of a
-    model bear its unique ``name``.
+    If it ``is_mapped``, every worker maps all of it. A folder on a shared mount is mapped where it is.
+    From any other store, or with ``fetch``, each executor fetches its own copy once. Executors keep such
+    copies side by side, so the tables of a model bear its unique ``name``.
     """
 
     folder: str
     name: str
     shard_bits: int
     fetch: bool = False
+    is_mapped: bool = False
 
     @classmethod
-    def train(cls, documents: DataFrame, folder: str | None = None, shard_bytes: int = SHARD_BYTES) -> KneserNeyModel:
+    def train(
+        cls,
+        documents: DataFrame,
+        folder: str | None = None,
+        shard_bytes: int = SHARD_BYTES,
+        most_mapped_bytes: int = MOST_MAPPED_BYTES,
+    ) -> KneserNeyModel:
         """Count the ``text`` of every row into a new ``folder``, by default one in the scratch space.
 
         Tokens are words with A-Z in lower case, and then an end. A null text is empty, a repeated row
         counts each time, and other columns are ignored. Without rows, every text has probability 1.
+        No executor is given more than ``most_mapped_bytes`` of the model; that changes no count.
         """
         spark = documents.sparkSession
         folder = folder or Workspace(spark).path
@@ -84,15 +100,18 @@ class KneserNeyModel:
             store.make_folder(model._url(table))
 
         prepare_workers(spark)
-        model._reduce(texts.mapInArrow(model._count_words, BUNDLES), [model._store_vocabulary])
-        model._share(spark, [_VOCABULARY])
-        orders = [model._store_trigrams, model._store_bigrams, model._store_unigrams]
-        model._reduce(texts.mapInArrow(model._count_trigrams, BUNDLES), orders)
-        model._share(spark, [_UNIGRAMS, _BIGRAMS, _TRIGRAMS])
-        return model
+        counting = _Counting(model, Delivery.to_shards(shard_bits))
+        counting.count_words(texts)
+        if n_bytes <= most_mapped_bytes and model._offer(spark, [_VOCABULARY], most_mapped_bytes):
+            counting.count_ngrams(texts)
+        else:
+            counting.count_ngrams_by_excerpts(texts)
+        return replace(model, is_mapped=model._offer(spark, _TABLES, most_mapped_bytes))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, fetch: bool = False) -> KneserNeyModel:
+    def load(
+        cls, spark: SparkSession, folder: str, fetch: bool = False, most_mapped_bytes: int = MOST_MAPPED_BYTES
+    ) -> KneserNeyModel:
         """A model that an earlier run has trained to the end. Its folder may have been moved since."""
         store = FileSystem(spark, folder)
         sizes = [len(store.glob(f"{folder}/*-{table}/*.arrow")) for table in _TABLES]
@@ -100,8 +119,7 @@ class KneserNeyModel:
             raise FileNotFoundError(f"no complete model in {folder}")
         name = basename(store.glob(f"{folder}/*-{_VOCABULARY}")[0]).removesuffix(f"-{_VOCABULARY}")
         model = cls(store.qualify(folder), name, sizes[0].bit_length() - 1, fetch)
-        model._share(spark, _TABLES)
-        return model
+        return replace(model, is_mapped=model._offer(spark, _TABLES, most_mapped_bytes))
 
     def score(self, text: Column | str) -> Column:
         """A struct of a whole text's ``log10`` probability and its ``perplexity`` per token.
@@ -110,75 +128,114 @@ class KneserNeyModel:
         as a yardstick ``unigram_log10``, the score of an add-one unigram model. All unknown words are
         one more word of the vocabulary. A null text is empty, and so has one token.
         """
+        if not self.is_mapped:
+            raise ValueError(f"the model in {self.folder} is too large for a worker to map; use with_scores")
         opened: list[_Scorer] = []
 
         def scores(texts: pa.Array) -> pa.Array:
             if not opened:
-                opened.append(_Scorer(self))
+                opened.append(_Scorer({table: self._open(table) for table in _TABLES}))
             return opened[0].scores(texts)
 
-        returns = ", ".join(f"{name}: {kind}" for name, kind in _SCORES.items())
-        return text_function(scores, f"struct<{returns}>", _CHUNK_BYTES)(text)
+        return text_function(scores, _SCORES_TYPE, _CHUNK_BYTES)(text)
+
+    def with_scores(self, documents: DataFrame, column: str = "scores") -> DataFrame:
+        """Every row and column, with the ``score`` of its ``text`` as ``column``, under a model of any size."""
+        if self.is_mapped:
+            return documents.withColumn(column, self.score("text"))
+
+        def scored(rows: pa.StructArray, tables: Tables) -> pa.Table:
+            return pa.table({"row": rows, "scores": _Scorer(tables).scores(rows.field("text"))})
+
+        # The rows pass through Parquet, after which every field may be null.
+        returns = StructType().add("row", documents.schema.toNullable()).add("scores", DataType.fromDDL(_SCORES_TYPE))
+        turns = [self._stored(_VOCABULARY), self._stored(_UNIGRAMS, _BIGRAMS, _TRIGRAMS)]
+        with Workspace(documents.sparkSession) as workspace:
+            found = map_with_excerpts(documents, scored, returns, turns, workspace)
+            return keep_result(found.select(F.inline(F.array(F.col("row").withField(column, F.col("scores"))))))
 
     def _url(self, table: str) -> str:
         return f"{self.folder}/{self.name}-{table}"
 
+    def _stored(self, *tables: str) -> dict[str, StoredTable]:
+        return {table: StoredTable(self._url(table), self.shard_bits, _N_VALUES[table]) for table in tables}
+
     def _is_mounted(self) -> bool:
         return self.folder.startswith("file:") and not self.fetch
 
-    def _share(self, spark: SparkSession, tables: Sequence[str]) -> None:
+    def _offer(self, spark: SparkSession, tables: Sequence[str], most_bytes: int) -> bool:
+        """Let every worker map the tables, unless they are too large; and tell which it is."""
+        store, urls = FileSystem(spark, self.folder), list(map(self._url, tables))
+        if sum(map(store.folder_size, urls)) > most_bytes:
+            return False
         if not self._is_mounted():
-            for table in tables:
-                spark.sparkContext.addFile(self._url(table), recursive=True)
+            for url in urls:
+                spark.sparkContext.addFile(url, recursive=True)
+        return True
 
-    def _open(self, table: str, n_values: int) -> HashArrays:
+    def _open(self, table: str) -> HashArrays:
         url = self._url(table)
         local = url.removeprefix("file:") if self._is_mounted() else SparkFiles.get(basename(url))
-        return HashArrays(local, self.shard_bits, n_values)
-
-    def _reduce(self, bundles: DataFrame, reducers: Sequence[Callable[[pa.Table], pa.Table]]) -> None:
-        """Give each shard a task of each reducer. An empty bundle makes sure that every shard is written."""
-        spark, n_shards = bundles.sparkSession, 1 << self.shard_bits
-        every_shard = spark.range(n_shards, numPartitions=1).select(F.col("id").cast("int"), F.lit(None))
-        for reducer in reducers:
-            dealt = bundles.union(every_shard).repartitionById(n_shards, "shard")
-            bundles = dealt.groupBy("shard").applyInArrow(_as_function(reducer), BUNDLES)
-        with Workspace(spark) as workspace:
-            workspace.keep(bundles)
-
-    def _write(self, table: str, bundles: pa.Table, hashes: np.ndarray, values: Sequence[np.ndarray]) -> None:
-        """Store a shard whose first value is a count, with the sum of the counts and how many are 1 to 5+."""
-        counts = values[0].astype(np.int64)
-        summary = np.append(counts.sum(), np.bincount(np.minimum(counts, 5), minlength=6)[1:])
-        tail = np.uint64 if table == _VOCABULARY else np.uint32
-        path = shard_path(self._url(table), bundles["shard"][0].as_py())
-        Shard.build(hashes, values, summary, self.shard_bits, tail).write(path)
+        return HashArrays(local, self.shard_bits, _N_VALUES[table])
+
+
+@dataclass(frozen=True)
+class _Counting:
+    """The jobs that write the tables of a model."""
+
+    model: KneserNeyModel
+    delivery: Delivery
+
+    def count_words(self, texts: DataFrame) -> None:
+        """Write the vocabulary."""
+
+        def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tokens in _token_chunks(batches):
+                yield from self.delivery.bundled(Counts.summed([tokens.values])).to_batches()
+
+        _run(self.delivery.reduce(texts.mapInArrow(words, BUNDLES), 1, 1, self._store_vocabulary))
+
+    def count_ngrams(self, texts: DataFrame) -> None:
+        """Write the other tables, with every worker mapping the vocabulary."""
 
-    def _count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _token_chunks(batches):
-            yield from Counts.summed([tokens.values]).to_bundles(self.shard_bits).to_batches()
+        def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables = {_VOCABULARY: self.model._open(_VOCABULARY)}
+            for tokens in _token_chunks(batches):
+                yield from self._trigrams(tokens, tables).to_batches()
 
-    def _store_vocabulary(self, bundles: pa.Table) -> pa.Table:
+        self._store_ngrams(texts.mapInArrow(trigrams, BUNDLES))
+
+    def count_ngrams_by_excerpts(self, texts: DataFrame) -> None:
+        """Write the other tables, with each chunk of texts asking the vocabulary's shards for its words."""
+
+        def trigrams(rows: pa.StructArray, tables: Tables) -> pa.Table:
+            return self._trigrams(_tokens(rows.field("text")), tables)
+
+        turns = [self.model._stored(_VOCABULARY)]
+        with Workspace(texts.sparkSession) as workspace:
+            self._store_ngrams(map_with_excerpts(texts, trigrams, BUNDLES, turns, workspace, _CHUNK_BYTES))
+
+    def _trigrams(self, tokens: Ragged, tables: Tables) -> pa.Table:
+        examples, numbers = distinct(tokens.values)
+        last = tables[_VOCABULARY].look_up(tokens.values[examples])[:, 1][numbers]
+        middle = _previous(last, tokens, _BOUNDARY)
+        return self.delivery.bundled(Counts.summed([_previous(middle, tokens, _BOUNDARY), middle, last]))
+
+    def _store_ngrams(self, trigrams: DataFrame) -> None:
+        bigrams = self.delivery.reduce(trigrams, 3, 1, self._store_trigrams)
+        unigrams = self.delivery.reduce(bigrams, 2, 5, self._store_bigrams)
+        _run(self.delivery.reduce(unigrams, 1, 5, self._store_unigrams))
+
+    def _store_vocabulary(self, shard: int, found: Counts) -> None:
         """The shards take turns at ids, commonest words first, so most tokens get ids that compress well."""
-        hashes, (words,), (counts,) = Counts.from_bundles(bundles, 1, 1)
+        hashes, (words,), (counts,) = found
         ids = np.empty(len(words), np.int64)
-        ids[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(words)) << self.shard_bits
-        ids = np.where(words == _BOUNDARY, _BOUNDARY, ids + bundles["shard"][0].as_py() + 1)
-        self._write(_VOCABULARY, bundles, hashes, [counts, ids])
-        return bundles[:0]
-
-    def _count_trigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = self._open(_VOCABULARY, 2)
-        for tokens in _token_chunks(batches):
-            examples, numbers = distinct(tokens.values)
-            last = vocabulary.look_up(tokens.values[examples])[:, 1][numbers]
-            middle = _previous(last, tokens, _BOUNDARY)
-            trigrams = Counts.summed([_previous(middle, tokens, _BOUNDARY), middle, last])
-            yield from trigrams.to_bundles(self.shard_bits).to_batches()
-
-    def _store_trigrams(self, bundles: pa.Table) -> pa.Table:
-        hashes, (first, middle, last), (counts,) = Counts.from_bundles(bundles, 3, 1)
-        self._write(_TRIGRAMS, bundles, hashes, [counts])
+        ids[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(words)) << self.model.shard_bits
+        self._write(_VOCABULARY, shard, hashes, [counts, np.where(words == _BOUNDARY, _BOUNDARY, ids + shard + 1)])
+
+    def _store_trigrams(self, shard: int, found: Counts) -> Counts:
+        hashes, (first, middle, last), (counts,) = found
+        self._write(_TRIGRAMS, shard, hashes, [counts])
 
         # Inside a text a pair is followed as often as it occurs. So its total can travel with the
         # trigrams that end in it, and one that begins with it need only be reported if it repeats.
@@ -187,20 +244,26 @@ class KneserNeyModel:
         as_suffix = _suffix_amounts(counts * (last != _BOUNDARY))
         as_context = _context_amounts(counts[reported], (counts * opens_text)[reported])
         keys = _end_to_end([middle, last], [first[reported], middle[reported]])
-        return Counts.summed(keys, _end_to_end(as_suffix, as_context)).to_bundles(self.shard_bits)
+        return Counts.summed(keys, _end_to_end(as_suffix, as_context))
 
-    def _store_bigrams(self, bundles: pa.Table) -> pa.Table:
-        hashes, keys, amounts = Counts.from_bundles(bundles, 2, 5)
-        self._write(_BIGRAMS, bundles, hashes, amounts)
+    def _store_bigrams(self, shard: int, found: Counts) -> Counts:
+        hashes, keys, amounts = found
+        self._write(_BIGRAMS, shard, hashes, amounts)
 
         first, last, counts = (column[amounts[0] > 0] for column in (*keys, amounts[0]))
         both = _end_to_end(_suffix_amounts(np.zeros_like(counts)), _context_amounts(counts, counts))
-        return Counts.summed([np.append(last, first)], both).to_bundles(self.shard_bits)
+        return Counts.summed([np.append(last, first)], both)
+
+    def _store_unigrams(self, shard: int, found: Counts) -> None:
+        self._write(_UNIGRAMS, shard, found.hashes, found.amounts)
 
-    def _store_unigrams(self, bundles: pa.Table) -> pa.Table:
-        hashes, _, amounts = Counts.from_bundles(bundles, 1, 5)
-        self._write(_UNIGRAMS, bundles, hashes, amounts)
-        return bundles[:0]
+    def _write(self, table: str, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray]) -> None:
+        """Store a shard whose first value is a count, with the sum of the counts and how many are 1 to 5+."""
+        counts = values[0].astype(np.int64)
+        summary = np.append(counts.sum(), np.bincount(np.minimum(counts, 5), minlength=6)[1:])
+        tail = np.uint64 if table == _VOCABULARY else np.uint32
+        path = shard_path(self.model._url(table), shard)
+        Shard.build(hashes, values, summary, self.model.shard_bits, tail).write(path)
 
 
 def discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
@@ -215,11 +278,10 @@ def discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
 
 
 class _Scorer:
-    """A model as a worker has mapped it."""
+    """A model as a worker has it: mapped whole, or in excerpts."""
 
-    def __init__(self, model: KneserNeyModel):
-        self._vocabulary, self._unigrams = model._open(_VOCABULARY, 2), model._open(_UNIGRAMS, 5)
-        self._bigrams, self._trigrams = model._open(_BIGRAMS, 5), model._open(_TRIGRAMS, 1)
+    def __init__(self, tables: Tables):
+        self._vocabulary, self._unigrams, self._bigrams, self._trigrams = (tables[name] for name in _TABLES)
         boundary = np.array([_BOUNDARY])
         self._opening_word = self._unigrams.look_up(boundary)
         self._opening_pair = self._bigrams.look_up(boundary, boundary)
@@ -304,10 +366,7 @@ def _previous(values: np.ndarray, tokens: Ragged, opening: np.ndarray | int) ->
     return shifted
 
 
-def _as_function(reducer: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
-    """Spark takes a bound method's ``self`` for a request to be given the group's key."""
-
-    def reduce(bundles: pa.Table) -> pa.Table:
-        return reducer(bundles)
-
-    return reduce
+def _run(reduced: DataFrame) -> None:
+    """Run reducers that hand nothing on, for the shards that they write."""
+    with Workspace(reduced.sparkSession) as workspace:
+        workspace.keep(reduced)

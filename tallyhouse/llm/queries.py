@@ -80,7 +80,7 @@ def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = in_fold(2, 7)
     model = KneserNeyModel.train(documents.where(~held_out))
-    return documents.withColumn("scores", model.score("text")).select(
+    return model.with_scores(documents).select(
         "doc_id",
         held_out.alias("held_out"),
         "scores.n_tokens",

@@ -8,10 +8,11 @@ from math import log10
 import numpy as np
 import pytest
 
-from tallyhouse.llm.hash_arrays import HashArrays
+from tallyhouse.llm import hash_arrays
+from tallyhouse.llm.hash_arrays import Delivery, HashArrays
 from tallyhouse.llm.kneser_ney import KneserNeyModel
 from tests.llm.corpus import BLANK_TEXTS, column_of, documents, words_of
-from tests.support import local
+from tests.support import local, values
 
 START, END = object(), object()
 
@@ -96,6 +97,29 @@ def test_a_table_with_more_shards_than_can_stay_mapped(model):
     assert np.array_equal(partly.summary, whole.summary)
 
 
+def test_a_model_too_large_to_map_is_sent_nowhere_and_scores_alike(spark, model, training, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "addFile", lambda path, recursive: sent.append(path))
+    large = KneserNeyModel.load(spark, model.folder, fetch=True, most_mapped_bytes=1000)
+    with pytest.raises(ValueError, match="too large"):
+        large.score("text")
+
+    rows = [*enumerate(training), *[(7, training[-1])] * 9, (None, "never seen w1 before")]
+    found, expected = (each.with_scores(documents(spark, rows), "score") for each in (large, model))
+    assert found.columns == expected.columns
+    assert Counter(found.collect()) == Counter(expected.collect())
+    assert not sent
+
+
+def test_counting_in_relays_and_without_a_mapped_vocabulary_gives_the_same_model(spark, model, training, monkeypatch):
+    assert [Delivery.to_shards(bits).steps for bits in (1, 10, 13, 24)] == [[1], [10], [7, 13], [8, 16, 24]]
+    monkeypatch.setattr(hash_arrays, "FAN_OUT_BITS", max(model.shard_bits // 3, 1))
+    large = KneserNeyModel.train(documents(spark, [(None, text) for text in training]), most_mapped_bytes=0)
+    assert not large.is_mapped
+    relayed = KneserNeyModel.load(spark, large.folder)
+    assert column_of(spark, training, relayed.score) == column_of(spark, training, model.score)
+
+
 def test_a_corpus_too_small_to_estimate_discounts(spark, tmp_path):
     model = KneserNeyModel.train(documents(spark, [(1, "a")]), str(tmp_path / "tiny model"))
     chance = 0.5 + 0.5 * (0.5 + 0.5 * (0.5 + 1 / 3) / 2)
@@ -106,3 +130,4 @@ def test_an_empty_table(spark):
     model = KneserNeyModel.train(documents(spark, []))
     assert column_of(spark, ["two words"], model.score) == [(3, 0, 0, 0.0, 0.0, 1.0)]
     assert column_of(spark, [], model.score) == []
+    assert not values(KneserNeyModel.load(spark, model.folder, most_mapped_bytes=0).with_scores(documents(spark, [])))
