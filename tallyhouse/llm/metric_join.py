@@ -9,6 +9,9 @@ These are regions again, and every link lies in exactly one of them (after Jacox
 The triangle inequality also proves links. All sets within half the radius of one point are linked with
 each other, so the core of a huge group of near copies is counted by an aggregate and never compared.
 
+It says nothing about a set that is far from every pivot, as most are in a long chain of revisions. Such
+a set lies in all windows, so it is copied only towards cells in which some set shares a tie with it.
+
 Spark divides regions until each fits a task, and the task goes on dividing while that saves work.
 Links never leave a task. It reports how many each set has, and which sets they connect.
 """
@@ -60,7 +63,8 @@ class MetricJoin:
         """For each ``doc_id`` with a link, its ``component_id`` and its partners' total weight, ``n_links``.
 
         ``sets`` has ``doc_id``, a non-empty array of distinct ``elements``, their ``weight``, and the
-        ``region`` to start in. Sets of different regions are not compared.
+        ``region`` to start in. Sets of different regions are not compared. ``ties`` is a short array of
+        which any two linked sets share a value, such as their rarest elements.
         """
         members = sets.withColumns({"region": F.col("region").cast("string"), "side": F.lit(_BOTH)})
         found = []
@@ -168,11 +172,9 @@ class MetricJoin:
 
         homes, home, facing = pivots_within(slack, side), F.col("home"), F.col("facing")
         windows = pivots_within(slack + 2 * self._radius + _ROUNDING, _opposite(side))
-        outer = (
-            measured.where(~self._is_in_core())
-            .withColumn("home", homes[F.pmod(F.hash("doc_id", F.lit(depth)), F.size(homes))])
-            .withColumn("facing", F.explode(windows))
-        )
+        drawn = homes[F.pmod(F.hash("doc_id", F.lit(depth)), F.size(homes))]
+        housed = _with_tied_cells(measured.where(~self._is_in_core()).withColumn("home", drawn))
+        outer = housed.withColumn("facing", F.explode(F.array_intersect(windows, "tied_cells")))
         by_order = F.when(home < facing, _LEFT).when(home > facing, _RIGHT).otherwise(_BOTH)
         outer_side = F.when(side == _BOTH, by_order).otherwise(side)
         cells = F.when(outer_side == _RIGHT, F.concat_ws("-", facing, home)).otherwise(F.concat_ws("-", home, facing))
@@ -205,6 +207,15 @@ def _opposite(side: Column) -> Column:
     return F.when(side == _LEFT, _RIGHT).when(side == _RIGHT, _LEFT).otherwise(_BOTH)
 
 
+def _with_tied_cells(housed: DataFrame) -> DataFrame:
+    """Add ``tied_cells``: the homes of those sets that a set has to meet and shares a tie with."""
+    held = housed.select("region", "side", "doc_id", "home", F.explode("ties").alias("tie"))
+    by_tie = held.groupBy("region", _opposite(F.col("side")).alias("side"), "tie")
+    met = salted_lookup(held, by_tie.agg(F.collect_set("home").alias("cells")), ["region", "side", "tie"], "doc_id")
+    by_set = met.withColumn("cell", F.explode("cells")).groupBy("region", "doc_id")
+    return housed.join(by_set.agg(F.collect_set("cell").alias("tied_cells")), ["region", "doc_id"])
+
+
 class _Region:
     """The sets that one task joins. Elements that only one of them has count for its size alone."""
 

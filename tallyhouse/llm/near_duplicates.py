@@ -119,7 +119,7 @@ class NearDuplicates:
             return workspace.keep(sizes.join(n_unshared, "doc_id", "left").withColumn("may_link", may_link))
 
     def _neighbourhoods(self, sets: DataFrame, workspace: Workspace) -> DataFrame:
-        """The ``region`` of each ``doc_id`` that shares one of its rarest shingles."""
+        """The ``region`` and the ``ties`` of each ``doc_id`` that shares one of its rarest shingles."""
         n_holders = F.col("n_holders")
         shared, n_held = workspace.keep_measured(_holders(sets).where(n_holders > 1), F.sum(n_holders))
         is_hot = n_holders > max(n_held // _MOST_HOT_SHINGLES, 100)
@@ -133,7 +133,7 @@ class NearDuplicates:
         early = runs.withColumn("is_early", self._is_enough(F.sum("count").over(commonest_first)))
         ties = workspace.keep(early.where("is_early").select("doc_id", "first_holder").distinct())
         regions = components(ties, workspace).withColumnRenamed("component_id", "region")
-        return regions.join(ties, "doc_id", "left_semi")
+        return regions.join(ties.groupBy("doc_id").agg(F.collect_list("first_holder").alias("ties")), "doc_id")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:

@@ -57,23 +57,38 @@ def test_components_and_links_equal_brute_force(spark, rows, join):
     assert values(found.drop("n_rows")) == brute_force(rows, join.threshold)
 
 
-def test_a_huge_group_of_near_copies_is_neither_paired_nor_multiplied(spark, monkeypatch):
-    rng = random.Random(3)
-    original = prose(rng, 120)
-    texts = [reworded(rng, original, 1) for _ in range(6000)] + [f"{original} {prose(rng, 14)}"]
-    n_placed, keep = [], Workspace.keep
+@pytest.fixture
+def n_placed(monkeypatch):
+    """The number of rows in each table of sets that the join has placed in regions."""
+    sizes, keep = [], Workspace.keep
 
     def counting(workspace, rows):
         kept = keep(workspace, rows)
-        n_placed.extend([kept.count()] if "side" in rows.columns else [])
+        sizes.extend([kept.count()] if "side" in rows.columns else [])
         return kept
 
     monkeypatch.setattr(Workspace, "keep", counting)
+    return sizes
+
+
+def test_a_huge_group_of_near_copies_is_neither_paired_nor_multiplied(spark, n_placed):
+    rng = random.Random(3)
+    original = prose(rng, 120)
+    texts = [reworded(rng, original, 1) for _ in range(6000)] + [f"{original} {prose(rng, 14)}"]
     found = NearDuplicates().components(documents(spark, enumerate(texts)))
     assert set(values(found, "component_id", "n_links")) == {(0, 6000)}
     assert max(n_placed) < 1.01 * len(texts)
 
 
+def test_a_long_chain_of_revisions_is_not_copied_into_every_window(spark, n_placed):
+    words = prose(random.Random(4), 8056).split()
+    texts = [" ".join(words[first : first + 60]) for first in range(0, 8000, 4)]
+    join = MetricJoin(Fraction(4, 5), region_sets=64)
+    found = NearDuplicates(join=join).components(documents(spark, enumerate(texts)))
+    assert values(found, "component_id", "n_links") == [(0, 1)] * 2 + [(0, 2)] * 1998
+    assert max(n_placed) < 5 * len(texts)
+
+
 @pytest.mark.parametrize("same", [True, False])
 def test_a_task_prunes_by_pivots_and_still_finds_each_link_once(same, monkeypatch):
     rng = random.Random(1)
