@@ -76,9 +76,11 @@ class MetricJoin:
             to_divide = large.where((F.col("left_cells") > 0) & (F.col("right_cells") > 0))
             if to_divide.isEmpty():
                 break
-            measured = workspace.keep(self._measure(members, to_divide, depth))
+            is_far = F.array_min("distances") > 1 - 2 * self._radius
+            measured, n_far = workspace.keep_measured(self._measure(members, to_divide, depth), F.count_if(is_far))
             found.append(self._link_cores(measured))
-            members = self._divide(measured, depth).select(members.columns)
+            # Among near copies all sets are tied, so following the ties would only cost shuffles.
+            members = self._divide(measured, depth, by_ties=n_far > self.region_sets).select(members.columns)
 
         whole = found[0].withColumnRenamed("root", "component_id")
         if len(found) == 1:
@@ -151,7 +153,7 @@ class MetricJoin:
         linked = salted_lookup(core, totals, ["region"], "doc_id").where(n_links > 0)
         return linked.select("doc_id", "root", n_links.alias("n_links"))
 
-    def _divide(self, measured: DataFrame, depth: int) -> DataFrame:
+    def _divide(self, measured: DataFrame, depth: int, by_ties: bool) -> DataFrame:
         """Let the core meet the rim around it, and send all others to their cells and windows.
 
         Among near copies one pivot tends to be the nearest of all, and nothing would be divided. So a
@@ -173,8 +175,10 @@ class MetricJoin:
         homes, home, facing = pivots_within(slack, side), F.col("home"), F.col("facing")
         windows = pivots_within(slack + 2 * self._radius + _ROUNDING, _opposite(side))
         drawn = homes[F.pmod(F.hash("doc_id", F.lit(depth)), F.size(homes))]
-        housed = _with_tied_cells(measured.where(~self._is_in_core()).withColumn("home", drawn))
-        outer = housed.withColumn("facing", F.explode(F.array_intersect(windows, "tied_cells")))
+        housed = measured.where(~self._is_in_core()).withColumn("home", drawn)
+        if by_ties:
+            housed, windows = _with_tied_cells(housed), F.array_intersect(windows, "tied_cells")
+        outer = housed.withColumn("facing", F.explode(windows))
         by_order = F.when(home < facing, _LEFT).when(home > facing, _RIGHT).otherwise(_BOTH)
         outer_side = F.when(side == _BOTH, by_order).otherwise(side)
         cells = F.when(outer_side == _RIGHT, F.concat_ws("-", facing, home)).otherwise(F.concat_ws("-", home, facing))
