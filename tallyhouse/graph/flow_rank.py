@@ -29,9 +29,9 @@ def flow_scores(payments: DataFrame, tolerance: float = 9e-4) -> DataFrame:
         links = scratch.keep(transfers(payments).groupBy("src", "dst").agg(F.count("*").alias("n")))
         payers = scratch.keep(links.groupBy("src").agg(F.sum("n").alias("n_paid")))
         share = (DAMPING * F.col("n") / F.col("n_paid")).alias("share")
-        shares = scratch.keep(links.join(payers, "src").select("src", "dst", share))
+        shares = scratch.keep(links.join(_in_parts(payers), "src").select("src", "dst", share))
         # Most payees never pay. They need no part in the loop and get their due after it.
-        among_payers = scratch.keep(shares.join(payers.select(F.col("src").alias("dst")), "dst"))
+        among_payers = scratch.keep(shares.join(_in_parts(payers.select(F.col("src").alias("dst"))), "dst"))
 
         waves = [payers.select(F.col("src").alias("node"), F.lit(1.0).alias("units"))]
         largest = 1.0
@@ -46,8 +46,17 @@ def flow_scores(payments: DataFrame, tolerance: float = 9e-4) -> DataFrame:
     return weights.select("account_no", F.try_divide("weight", F.lit(float(mean))).alias("score"))
 
 
+def _in_parts(accounts: DataFrame) -> DataFrame:
+    """Have a table with one row per account joined partition by partition, with neither side broadcast.
+
+    Account numbers compress so well that a million of them look small on disk. A broadcast passes
+    through the driver, and the loop would make a new one in each of its dozens of steps.
+    """
+    return accounts.hint("shuffle_hash")
+
+
 def _pass_on(held: DataFrame, shares: DataFrame) -> DataFrame:
-    passed = shares.join(held, F.col("src") == F.col("node"))
+    passed = shares.join(_in_parts(held), F.col("src") == F.col("node"))
     return passed.select(F.col("dst").alias("node"), (F.col("units") * F.col("share")).alias("units"))
 
 

@@ -103,3 +103,19 @@ def test_flow_scores_are_as_exact_where_a_closed_loop_collects_everything(spark)
     edges = [(n, 0) for n in range(3, 30)] + [(0, 1), (1, 2), (2, 0), (3, 99), (3, 99), (4, 4), (5, None)]
     payments = frame(spark, "payments", paying(edges))
     assert dict(values(flow_scores(payments))) == pytest.approx(solved_scores(payments), rel=1e-3)
+
+
+def test_flow_scores_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, keep = [], Scratch.keep
+
+    def keep_and_note_final_plan(scratch, rows):
+        kept = keep(scratch, rows)
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_note_final_plan)
+    payments = frame(spark, "payments", paying([(1, 2), (1, 3), (2, 3), (3, 4)]))
+    assert dict(values(flow_scores(payments))) == pytest.approx(solved_scores(payments), rel=1e-3)
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
