@@ -8,19 +8,23 @@ a key keeps a bounded number of them.
 Deletions grow with the square of a name's length, so names far too long for the ledger are divided into
 blocks instead. Two edits touch at most two blocks, and all the others stand unchanged in the misspelling,
 moved by at most two places. Neither way misses a match.
+
+Either way a name has hundreds of keys, and most of the master's meet no misspelling. Those are dropped
+as they are made. What remains is spread over as many tasks as its size calls for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import product
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ascii_upper
 from tallyhouse.session import shuffle_width
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 MOST_EDITS = 2
 
@@ -30,6 +34,12 @@ LONG_NAME = 40
 # With this many blocks a key holds seven eighths of the name, far more than a shared "BANK".
 BLOCKS = 16
 
+# A task that groups and sorts keys is dealt about this many at most.
+KEYS_PER_TASK = 1_000_000
+
+# The most rows, of 64 bits each, in the Bloom filter of the misspellings' keys.
+FILTER_ROWS = 2**19
+
 # By how much the edits may have lengthened the first and the second of the two blocks.
 _GROWTHS = [
     growth
@@ -73,19 +83,54 @@ def suggest_banks(payments: DataFrame, banks: DataFrame) -> DataFrame:
 
 def candidates_by_deletion(spellings: DataFrame, listed: DataFrame) -> DataFrame:
     """For each ``spelling`` of usual length, each ``bank_id`` that may be its nearest, and the ``distance``."""
-    ours = _deletions(spellings.where(F.length("spelling") <= LONG_NAME), "spelling")
-    theirs = (
-        _deletions(listed.where(F.length("listed") <= LONG_NAME + MOST_EDITS), "listed")
-        .groupBy("rest", F.col("first").alias("their_first"), F.col("second").alias("their_second"))
-        .agg(F.min("bank_id").alias("bank_id"))
+    ours, theirs = _brought_together(
+        _deletions(spellings.where(F.length("spelling") <= LONG_NAME), "spelling"),
+        _deletions(listed.where(F.length("listed") <= LONG_NAME + MOST_EDITS), "listed").drop("listed"),
+        "rest",
     )
+    alike = theirs.groupBy("rest", F.col("first").alias("their_first"), F.col("second").alias("their_second"))
+    best = alike.agg(F.min("bank_id").alias("bank_id"))
     # A deletion at the same place on both sides is one substitution.
     places = [F.col(name) for name in ("first", "second", "their_first", "their_second")]
     n_deleted = sum(place.isNotNull().cast("int") for place in places)
     agree = [F.when(own == other, 1).otherwise(0) for own, other in product(places[:2], places[2:])]
     distance = n_deleted - F.greatest(agree[0] + agree[3], agree[1] + agree[2])
-    # The optimizer doesn't see how keys multiply rows, and would broadcast on a false estimate.
-    return theirs.join(ours.hint("merge"), "rest").select("spelling", "bank_id", distance.alias("distance"))
+    # Keys compress so well that the optimizer would broadcast on a false estimate.
+    return best.join(ours.hint("merge"), "rest").select("spelling", "bank_id", distance.alias("distance"))
+
+
+def _brought_together(ours: DataFrame, theirs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Our rows and those of theirs that may share a key with one, dealt by key into tasks of bounded size."""
+    spark = ours.sparkSession
+    scratch = Scratch(spark)
+    ours, n_ours = scratch.keep_measured(ours, F.count("*"))
+    if not n_ours:
+        return ours.limit(0), theirs.limit(0)
+    theirs, n_theirs = scratch.keep_measured(_sifted(theirs, ours, key), F.count("*"))
+    width = max(shuffle_width(spark), ceil((n_ours + n_theirs) / KEYS_PER_TASK))
+    return ours.repartition(width, key), theirs.repartition(width, key)
+
+
+def _sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All the rows whose key is wanted, and a few others, found without shuffling the rows.
+
+    Each wanted key sets three bits in one row of a Bloom filter. However many keys there are, the filter
+    stays small enough to broadcast: a fuller one only lets more of the other rows pass.
+    """
+    hashed = F.xxhash64(key)
+    slot = F.pmod(hashed, F.lit(FILTER_ROWS))
+    places = [F.shiftright(hashed, shift).bitwiseAND(63) for shift in (40, 48, 56)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    all_set = (F.col("slot") == slot) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+
+
+def _spread(names: DataFrame, column: str) -> DataFrame:
+    """The names dealt over all tasks, for the work of making their keys."""
+    # After a grouping by name, a shuffle by the name itself is dropped, and its few bytes end up in one task.
+    return names.repartition(shuffle_width(names.sparkSession), F.xxhash64(column))
 
 
 def _deletions(names: DataFrame, column: str) -> DataFrame:
@@ -97,7 +142,7 @@ def _deletions(names: DataFrame, column: str) -> DataFrame:
         F.left(name, first), F.substring(name, first + 2, second - first - 1), F.substring(name, second + 2, end)
     )
     return (
-        names.repartition(shuffle_width(names.sparkSession), column)
+        _spread(names, column)
         .withColumn("first", F.explode(F.sequence(F.lit(0), end)))
         .withColumn("second", F.explode(F.sequence(F.least(first + 1, end), end)))
         .withColumns({"rest": rest, "first": F.when(first < end, first), "second": F.when(second < end, second - 1)})
@@ -105,8 +150,11 @@ def _deletions(names: DataFrame, column: str) -> DataFrame:
 
 
 def _candidates_by_block(spellings: DataFrame, listed: DataFrame) -> DataFrame:
-    ours = _keyed(spellings.where(F.length("spelling") > LONG_NAME), "spelling", _GROWTHS)
-    theirs = _keyed(listed.where(F.length("listed") > LONG_NAME - MOST_EDITS), "listed", [(0, 0)])
+    ours, theirs = _brought_together(
+        _keyed(spellings.where(F.length("spelling") > LONG_NAME), "spelling", _GROWTHS),
+        _keyed(listed.where(F.length("listed") > LONG_NAME - MOST_EDITS), "listed", [(0, 0)]),
+        "key",
+    )
     pairs = theirs.join(ours.hint("merge"), "key").drop("key").distinct()
     return pairs.select("spelling", "bank_id", F.levenshtein("spelling", "listed", MOST_EDITS).alias("distance"))
 
@@ -131,7 +179,8 @@ def _keyed(names: DataFrame, column: str, growths: Sequence[tuple[int, int]]) ->
         blocks(second + 1, F.lit(BLOCKS), tail_shift),
     )
     return (
-        names.withColumn("growth", F.explode(F.lit([list(growth) for growth in growths])))
+        _spread(names, column)
+        .withColumn("growth", F.explode(F.lit([list(growth) for growth in growths])))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 2))))
         .withColumn("second", F.explode(F.sequence(first + 1, F.lit(BLOCKS - 1))))
         .select(*names.columns, key.alias("key"))

@@ -6,9 +6,15 @@ from collections import Counter
 from itertools import product
 from random import Random
 from string import ascii_uppercase
+from uuid import uuid4
 
+import pytest
+
+from tallyhouse.operators import name_matching
 from tallyhouse.operators.name_matching import candidates_by_deletion, suggest_banks
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.scratch import Scratch
 from tests.support import data_dir, frame, payment, values
 
 
@@ -81,3 +87,54 @@ def test_names_from_one_template_meet_only_a_few_candidates_each(spark):
     banks = frame(spark, "banks", list(enumerate(names[:200])))
     payments = frame(spark, "payments", [payment(n, tran_to_bank=name) for n, name in enumerate(names[-40:])])
     assert values(suggest_banks(payments, banks)) == brute_force(payments, banks)
+
+
+def random_names(n, length):
+    """Random text made up for the test."""
+    random = Random(5)
+    return ["".join(random.choices(ascii_uppercase, k=length)) for _ in range(n)]
+
+
+def with_shuffled_rows(spark, work):
+    """What the work returns, and how many rows its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+@pytest.mark.parametrize("length", [25, 48])
+def test_the_keys_of_banks_far_from_every_spelling_are_not_shuffled(spark, length):
+    names = random_names(2000, length)
+    banks = frame(spark, "banks", list(enumerate(names)))
+    payments = frame(spark, "payments", [payment(n, tran_to_bank=names[n][n:]) for n in (1, 2)])
+    found, n_shuffled = with_shuffled_rows(spark, lambda: values(suggest_banks(payments, banks)))
+    assert found == sorted((names[n][n:], 1, n, names[n], n) for n in (1, 2))
+    assert 0 < n_shuffled < 10 * len(names)
+
+
+def test_many_spellings_get_more_tasks_and_a_full_filter_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(name_matching, "KEYS_PER_TASK", 500)
+    monkeypatch.setattr(name_matching, "FILTER_ROWS", 64)
+    names = random_names(80, 12)
+    banks = frame(spark, "banks", list(enumerate(names)))
+    payments = frame(spark, "payments", [payment(n, tran_to_bank=name[n % 4 :]) for n, name in enumerate(names)])
+    spellings, listed = payments.selectExpr("tran_to_bank spelling"), banks.selectExpr("bank_id", "bank_name listed")
+    assert candidates_by_deletion(spellings, listed).rdd.getNumPartitions() > 2 * shuffle_width(spark)
+    assert values(suggest_banks(payments, banks)) == brute_force(payments, banks)
+
+
+def test_the_keys_of_grouped_names_are_made_by_all_tasks(spark, monkeypatch):
+    kept, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: kept.append(keep(scratch, rows)) or kept[-1])
+    banks = frame(spark, "banks", list(enumerate(random_names(200, 5))))
+    listed = banks.selectExpr("bank_name listed", "bank_id").groupBy("listed").min().toDF("listed", "bank_id")
+    candidates_by_deletion(banks.selectExpr("bank_name spelling").distinct(), listed)
+    assert [len(keys.inputFiles()) for keys in kept] == [shuffle_width(spark)] * 2
