daily_close_backfill: read the detail files back once

Symptom: Summing up the closed days opened and read every detail file twice.
Evidence: On 2 million payments, two text scans of 3,158 tasks each read the same 1,975,783 lines; the first only looked for unclosed quotes.
Fix: The count per file now looks for unclosed quotes in its own pass. Records are pieced together, as before, only if it finds any.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1683 -> 1647 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.12 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7755 -> 7007 s, shuffle 13.67 -> 13.67 GB, spill 0.00 -> 0.00 GB, read 29.39 -> 18.61 GB, longest task 54 -> 40 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1657 -> 1652 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.10 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,9 @@ TOTALS_HEADER = "BANK_NAME,TOTAL_TRAN_AMOUNT"
 DETAIL_STEM = "TRAN_DTLS"
 DETAIL_HEADER = ",".join(PAYMENT_COLUMNS)
 
+# Sums up all records but the headers, and adds any aggregates that it is given by name: see ``count_details``.
+Tally = Callable[..., DataFrame]
+
 _DETAIL_FILE_KEY = ["business_date", "route", "tran_to_bank"]
 _BANK_FIELD = rf'\A(?:[^,]*,){{{PAYMENT_COLUMNS.index("tran_to_bank")}}}((?:"[^"]*")+|[^,]*)'
 
@@ -105,34 +109,44 @@ def parse_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def count_details(records: DataFrame) -> DataFrame:
-    """The day, route, bank and ``n_rows`` of each detail file, from its records."""
+def count_details(records: DataFrame, **more: Column) -> DataFrame:
+    """The day, route, bank, ``n_rows`` and any ``more`` aggregates of each detail file, from its records."""
     files = (
         records.where(F.col("line") != DETAIL_HEADER)
         .groupBy("file_name", F.regexp_extract("line", _BANK_FIELD, 1).alias("bank_field"))
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"), *[value.alias(name) for name, value in more.items()])
     )
     return files.select(
         reported_day(F.col("file_name")).alias("business_date"),
         F.split("file_name", "_")[1].alias("route"),
         csv_value(F.col("bank_field")).alias("bank_name"),
         "n_rows",
+        *more,
     )
 
 
-def records_of(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
+def records_of(lines: DataFrame, keep: Keep = materialize, tally: Tally | None = None) -> DataFrame:
     """Turn the lines of CSV files into records, each with its ``position`` in its file.
 
     They differ if a quoted field has a line break. Spark's multi-line CSV mode reads each file in one
     task. Here the lines with an odd number of quotes are numbered, which many tasks can do together,
     and a record runs from one of them to the next. From where they fail to pair up, as in a file that
     was cut off, every line is a record, so damage never swallows the lines after it.
+
+    With a ``tally``, return that of the records instead. It looks for odd lines as it goes, so the files
+    are read only once unless they have some.
     """
     is_odd = _quotes() % 2 == 1
     position = F.struct("block", "sequence").alias("position")
     located = lines.withColumn("sequence", F.monotonically_increasing_id())
-    if lines.where(is_odd).count() == 0:
-        return located.select("file_name", "line", position)
+    line_by_line = located.select("file_name", "line", position)
+    if tally:
+        counts = tally(line_by_line, n_unclosed=F.count_if(is_odd))
+        counts, n_unclosed = Scratch(lines.sparkSession).keep_measured(counts, F.sum("n_unclosed"))
+        if not n_unclosed:
+            return counts.drop("n_unclosed")
+    elif lines.where(is_odd).count() == 0:
+        return line_by_line
 
     by_file = SlicedWindow.over(keep(located), ["file_name"], ["block", "sequence"])
     numbered = by_file.with_running_sum(n_odd=is_odd.cast("long")).rows()
@@ -147,7 +161,8 @@ def records_of(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
     joined = marked.where(is_piece).groupBy("file_name", F.ceil(n_odd / 2))
     whole = joined.agg(F.array_join(pieces["line"], "\n").alias("line"), F.min(position).alias("position"))
     single = marked.where(~is_piece).select("file_name", "line", position)
-    return single.union(whole.select(single.columns))
+    records = single.union(whole.select(single.columns))
+    return tally(records) if tally else records
 
 
 def compare_records(expected: DataFrame, found: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ def reconcile(office: BackOffice, run_date: date | None = None) -> DataFrame:
         .groupBy("business_date", "route", bank_name())
         .agg(F.count("*").alias("stored_rows"), total(debit()).alias("stored_total"))
     )
-    exported = count_details(office.reports.details(run_date))
+    exported = office.reports.details(run_date, tally=count_details)
     reported = parse_totals(office.reports.totals(run_date)).withColumns(
         {"route": F.lit(SUCCESS), "totals_rows": F.lit(1)}
     )

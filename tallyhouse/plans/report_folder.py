@@ -18,6 +18,7 @@ from tallyhouse.operators.report_lines import (
     DETAIL_STEM,
     TOTALS_HEADER,
     TOTALS_STEM,
+    Tally,
     count_records,
     detail_files,
     detail_records,
@@ -134,17 +135,17 @@ class ReportFolder:
         """The names of all files."""
         return list(self._listing())
 
-    def records(self, names: str = "*") -> DataFrame:
-        """The records, headers included, of the files whose names match a glob pattern."""
-        return records_of(self._lines(names))
+    def records(self, names: str = "*", tally: Tally | None = None) -> DataFrame:
+        """The records, headers included, of the files whose names match a glob pattern, or their ``tally``."""
+        return records_of(self._lines(names), tally=tally)
 
     def totals(self, run_date: date | None = None) -> DataFrame:
         """The records of the totals files of one or every run date, headers included."""
         return self.records(name_pattern(TOTALS_FILES, run_date))
 
-    def details(self, run_date: date | None = None) -> DataFrame:
-        """The records of the detail files of one or every run date, headers included."""
-        return self.records(name_pattern(DETAIL_FILES, run_date))
+    def details(self, run_date: date | None = None, tally: Tally | None = None) -> DataFrame:
+        """The records of the detail files of one or every run date, headers included, or their ``tally``."""
+        return self.records(name_pattern(DETAIL_FILES, run_date), tally)
 
     def manifest(self, run_date: date | None = None, kind: str = ALL_FILES) -> DataFrame:
         """Each ``file_name`` with the ``n_rows`` after its header, counted from the file itself."""

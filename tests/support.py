@@ -16,7 +16,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import INPUT_TABLES, struct_of
@@ -117,6 +119,16 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def metered(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever it is read."""
+
+    def note() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(note, "boolean").asNondeterministic()())
+
+
 def local(path: str) -> Path:
     """A store's path as one that Python can open."""
     return Path(path.removeprefix("file:"))

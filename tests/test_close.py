@@ -7,7 +7,8 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.operators.report_lines import DETAIL_HEADER
+from tallyhouse.operators.report_lines import DETAIL_HEADER, count_details
+from tallyhouse.plans import report_folder
 from tallyhouse.plans.close import (
     backfill,
     close_day,
@@ -24,7 +25,7 @@ from tallyhouse.plans.office import BackOffice
 from tallyhouse.queries.common import PlannedStop
 from tallyhouse.schemas import PAYMENT_COLUMNS
 from tallyhouse.sources import text_files
-from tests.support import frame, local, outage, payment, payment_request, settings, values
+from tests.support import frame, local, metered, outage, payment, payment_request, settings, values
 
 RUN_DATE = date(2024, 1, 16)
 DAY = date(2024, 1, 15)
@@ -211,6 +212,40 @@ def test_reconciling_shows_a_file_that_lost_a_record(office, ledger):
     assert values(differing, "bank_name", "stored_rows", "exported_rows") == [("ALDER BANK", 3, 2)]
 
 
+def test_summing_up_closed_days_reads_each_detail_line_once(spark, office, ledger, monkeypatch):
+    backfill(office, ledger)
+    reads = spark.sparkContext.accumulator(0)
+
+    def read_lines(spark, folder, names):
+        lines = text_files.read_lines(spark, folder, names)
+        return metered(lines, reads) if "TRAN_DTLS" in names else lines
+
+    monkeypatch.setattr(report_folder, "read_lines", read_lines)
+    assert values(closed_days(office), "detail_files", "detail_rows") == [(0, 0), (1, 1), (4, 6)]
+    assert reads.value == sum(text.count("\n") for name, text in files(office).items() if "TRAN_DTLS" in name)
+
+
+def test_a_tally_counts_records_despite_line_breaks_repeats_and_damage(spark, office):
+    def tallied():
+        counts = office.reports.details(tally=count_details)
+        assert values(counts) == values(count_details(office.reports.details()))
+        return values(counts, "bank_name", "n_rows")
+
+    assert tallied() == []
+    rows = [payment(1), payment(1), payment(None), payment(2, tran_to_bank=None), payment(3, tran_to_bank="")]
+    backfill(office, frame(spark, "payments", rows))
+    assert tallied() == [("ALDER BANK", 3)]
+
+    # Damage made up for the test: an empty line, and one that is cut off inside quotes.
+    damaged = local(office.reports.path) / SUCCESS_FILE
+    damaged.write_text(damaged.read_text() + '\n4,100,15-JAN-24,1,2,ALDER BANK,"AL\n')
+    assert tallied() == [(None, 1), ("ALDER BANK", 4)]
+
+    broken = [payment(5, tran_to_bank="ASH\nBANK"), payment(6, status="a\n\nb")]
+    backfill(office, frame(spark, "payments", rows + broken))
+    assert tallied() == [("ALDER BANK", 4), ("ASH\nBANK", 1)]
+
+
 def test_late_payments_reclose_their_own_days_only(spark, office, ledger):
     office.payments.append(ledger)
     requests = [
