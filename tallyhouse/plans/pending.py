@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.settlement import has_status
 from tallyhouse.plans.office import PENDING_SETTLEMENT, BackOffice
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.tables import days_in
 
 SETTLED, CONFLICTING, UNANSWERED = "settled", "conflicting", "unanswered"
@@ -23,21 +23,26 @@ def settle_pending(office: BackOffice, answers: DataFrame) -> DataFrame:
     The ledger changes last, so a run that stopped finds the same payments again, and one that has
     finished finds none.
     """
-    with office.logging_failures(PENDING_SETTLEMENT):
+    with office.logging_failures(PENDING_SETTLEMENT), Scratch(office.spark) as scratch:
         lowest, highest = F.min("tran_status"), F.max("tran_status")
         verdicts = answers.where(has_status("S", "F")).groupBy("tran_id").agg(
             lowest.alias("answer"), F.when(lowest == highest, SETTLED).otherwise(CONFLICTING).alias("outcome")
         )
         pending = office.payments.read_placed().where(has_status("P")).select("tran_id", "tran_date", "folder")
         outcomes = materialize(pending.join(verdicts, "tran_id", "left").fillna(UNANSWERED, "outcome"))
-        settled = outcomes.where(F.col("outcome") == SETTLED)
+        # Kept apart so that their size is known: the ledger is not shuffled to meet a few of them.
+        settled = scratch.keep(outcomes.where(F.col("outcome") == SETTLED))
 
         def with_answers(payments: DataFrame) -> DataFrame:
             answered = payments.join(settled.select("tran_id", "answer"), "tran_id", "left")
             return answered.withColumn("tran_status", F.coalesce("answer", "tran_status")).drop("answer")
 
-        if days := sorted(set(days_in(settled, "tran_date")).intersection(office.status.days())):
-            office.status.replace(with_answers(office.payments.read(days)), days)
+        def split_anew(rewritten: DataFrame) -> None:
+            if days := sorted(set(days_in(settled, "tran_date")).intersection(office.status.days())):
+                # Other appends may hold more of these days.
+                rest = office.payments.read_placed(sorted(set(office.payments.folders_of(days)) - set(folders)))
+                office.status.replace(rewritten.union(with_answers(rest).select(rewritten.columns)), days)
+
         if folders := [row.folder for row in settled.select("folder").distinct().collect()]:
-            office.payments.rewrite(folders, with_answers(office.payments.read_placed(folders)))
+            office.payments.rewrite(folders, with_answers(office.payments.read_placed(folders)), on_staged=split_anew)
         return outcomes.select("tran_id", "outcome")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date
 from random import Random
 from shutil import copytree
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.plans.close import backfill, split_days
 from tallyhouse.plans.compaction import compact
 from tallyhouse.plans.office import BackOffice
 from tallyhouse.plans.pending import settle_pending
 from tallyhouse.plans.report_repair import record_differences, repair_reports
-from tests.support import frame, local, outage, payment, snapshot, values
+from tests.support import frame, local, outage, payment, settings, snapshot, values
 
 DAY = date(2024, 1, 15)
 
@@ -91,6 +93,40 @@ def test_settlement_survives_a_stop_and_changes_nothing_the_second_time(spark, o
     assert snapshot(office.store.root) == settled and untouched.items() <= settled.items()
 
 
+@pytest.mark.parametrize(("broadcast_limit", "join"), [(-1, "SortMergeJoin"), ("4k", "BroadcastHashJoin")])
+def test_settlement_joins_whole_ledger_rows_to_their_answers_once(spark, office, monkeypatch, broadcast_limit, join):
+    office.payments.append(frame(spark, "payments", [payment(n, tran_status="P") for n in range(5000)]))
+    split_days(office, office.payments.read(), [DAY])
+    write, plans = DataFrameWriter.parquet, []
+
+    def noted_write(writer, path):
+        if "tran_amount" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        settle_pending(office, frame(spark, "staged_payments", [payment(7)]))
+    assert re.findall(r"\w+Join", "".join(plans)) == [join]
+    assert values(office.status.by_route["SUCCESS"].read(), "tran_id") == [7]
+
+
+def test_settlement_splits_a_day_from_all_its_appends_even_with_null_and_repeated_ids(spark, office):
+    office.payments.append(frame(spark, "payments", [payment(n, tran_status="P") for n in (None, 1, 2)]))
+    split_days(office, office.payments.read(), [DAY])
+    late = [payment(1, tran_status="F"), payment(3), payment(4, tran_status=None)]
+    office.payments.append(frame(spark, "payments", late))
+    untouched = snapshot(f"{office.payments.path}/last_id=4")
+
+    outcomes = settle_pending(office, frame(spark, "staged_payments", [payment(None), payment(1), payment(1)]))
+    assert values(outcomes) == [(None, "unanswered"), (1, "settled"), (2, "unanswered")]
+    routes = [(None, "PENDING"), (1, "SUCCESS"), (1, "SUCCESS"), (2, "PENDING"), (3, "SUCCESS")]
+    assert values(office.status.read(), "tran_id", "route") == routes
+    stored = [(None, "P"), (1, "F"), (1, "S"), (2, "P"), (3, "S"), (4, None)]
+    assert values(office.payments.read(), "tran_id", "tran_status") == stored
+    assert snapshot(f"{office.payments.path}/last_id=4") == untouched
+
+
 def test_missing_and_damaged_reports_are_shown_and_then_reissued(spark, office):
     banks = ["ASH", "ASH", "ELM", "FIR", "FIR"]
     backfill(office, frame(spark, "payments", [payment(n, tran_to_bank=bank) for n, bank in enumerate(banks)]))
