stream_notice_match: read each arriving batch once

Symptom: Every batch read the new files of both streams up to five times.
Evidence: On 2.6 million payments and notices, finding the days, three join sides and storing the batch each scanned both streams whole, since a filter on the kind of row does not reach a batch's files.
Fix: The batch is stored first, sorted by kind. Pairing reads those files, skipping pages of the other kind, and takes the days from their listing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 943 -> 862 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3229 -> 3140 s, shuffle 20.74 -> 20.73 GB, spill 0.00 -> 0.00 GB, read 20.81 -> 13.95 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 797 -> 946 s, shuffle 3.43 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.57 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -98,10 +98,23 @@ class DayTable(Table):
         folders = [f"{self.path}/{BUSINESS_DATE}={day}" for day in sorted(wanted)]
         return self._load(folders, DAY_FIELD)
 
-    def stage(self, rows: DataFrame, folder: str) -> None:
-        """Write rows, which carry a ``business_date``, in this table's layout somewhere else."""
-        dated = self._fit(rows, DAY_FIELD)
-        dated.hint("rebalance", BUSINESS_DATE).write.partitionBy(BUSINESS_DATE).parquet(folder)
+    def stage(self, rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+        """Write rows, which carry a ``business_date``, in this table's layout somewhere else.
+
+        Each file is sorted by any columns in ``order``, so that a filter on them skips the other pages.
+        """
+        dated = self._fit(rows, DAY_FIELD).hint("rebalance", BUSINESS_DATE)
+        dated.sortWithinPartitions(BUSINESS_DATE, *order).write.partitionBy(BUSINESS_DATE).parquet(folder)
+
+    def read_staged(self, folder: str) -> DataFrame:
+        """The rows that ``stage`` wrote, with their ``business_date``."""
+        return self.store.spark.read.schema(struct_of([*self.fields, DAY_FIELD])).parquet(folder)
+
+    def staged_files(self, folder: str) -> DataFrame:
+        """The ``path`` and ``business_date`` of each file that ``stage`` wrote, from listings alone."""
+        listed = self.store.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        day = F.regexp_extract("path", f".*/{BUSINESS_DATE}=([^/]+)/", 1).try_cast("date")
+        return listed.select("path", day.alias(BUSINESS_DATE))
 
     def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``days``."""

@@ -111,15 +111,18 @@ def live_notice_pairs(
     )
     is_payment = F.col("kind") == "payment"
 
-    def prepare(new: DataFrame, folder: str) -> None:
-        nearby = {day.toordinal() + step for day in days_in(new, "at") for step in (-1, 0, 1)}
+    def prepare(batch: DataFrame, folder: str) -> None:
+        # Every use of a batch reads both streams whole. Its stored rows can be read one kind at a time.
+        staged = f"{folder}/seen"
+        seen.stage(batch.withColumn(BUSINESS_DATE, F.to_date("at")), staged, order=["kind"])
+        new, days = seen.read_staged(staged), days_in(seen.staged_files(staged), BUSINESS_DATE)
+        nearby = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
         old = seen.read(day for day in seen.days() if day.toordinal() in nearby)
-        known = old.drop(BUSINESS_DATE).unionByName(new)
+        known = old.unionByName(new)
         found = pair_notices(new.where(is_payment), known.where(~is_payment)).unionByName(
             pair_notices(old.where(is_payment), new.where(~is_payment))
         )
         found.write.parquet(f"{folder}/pairs")
-        seen.stage(new.withColumn(BUSINESS_DATE, F.to_date("at")), f"{folder}/seen")
 
     def publish(change: Change, folder: str) -> None:
         pairs.move_in(change, f"{folder}/pairs")

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.sources.bank_feed import feed_file_name
 from tallyhouse.streaming import intake, monitors, settlement
 from tallyhouse.streaming.inbox import drain, watch_feed, watch_table
-from tests.support import arrow_table, frame, outage, payment, payment_request, values
+from tests.support import arrow_table, frame, metered, outage, payment, payment_request, values
 
 
 class Inbox:
@@ -121,6 +121,35 @@ def test_pairs_are_found_once_across_midnight_whichever_side_is_first(spark, off
     assert values(pairs, "tran_id", "not_id", "delay_seconds") == [(7, 1, 2400), (7, 2, 3600)]
 
 
+def test_pairing_reads_each_arriving_row_once(spark, office, tmp_path):
+    payments, notices = Inbox(spark, tmp_path, "payments"), Inbox(spark, tmp_path, "notifications")
+    reads = spark.sparkContext.accumulator(0)
+    job = monitors.live_notice_pairs(office, metered(payments.stream, reads), metered(notices.stream, reads))
+    for n in (1, 2):
+        payments.land(payment(n))
+        notices.land((n, "2024-01-15 12:00:05", 1, "100", "S"))
+        drain(job)
+    assert values(monitors.notice_pair_table(office).read(), "tran_id", "not_id") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    assert reads.value == 4
+
+
+def test_pairing_passes_over_nulls_and_keeps_repeats_and_placeholder_dates(spark, office, tmp_path):
+    payments, notices = Inbox(spark, tmp_path, "payments"), Inbox(spark, tmp_path, "notifications")
+    job, pairs = monitors.live_notice_pairs(office, payments.stream, notices.stream), monitors.notice_pair_table(office)
+    needed = ["tran_id", "tran_date", "tran_from_account", "tran_amount", "tran_status"]
+    payments.land(*[payment(9) | {column: None} for column in needed])
+    notices.land((9, "2024-01-15 12:00:00", 1, None, "S"), (9, "2024-01-15 12:00:00", 1, "100", None))
+    drain(job)
+    assert values(pairs.read()) == []
+
+    moments = [datetime.min, datetime(2024, 1, 15, 12), datetime(9999, 12, 31, 23, 59, 59)]
+    payments.land(payment(1), *[payment(n, tran_date=moment) for n, moment in enumerate(moments)])
+    drain(job)
+    notices.land(*[(n, moment, 1, "100", "S") for n, moment in enumerate(moments)])
+    drain(job)
+    assert values(pairs.read(), "tran_id", "not_id") == [(0, 0), (1, 1), (1, 1), (2, 2)]
+
+
 def test_placeholder_dates_do_not_stop_a_stream(spark, office, tmp_path):
     placeholders = [datetime.min, datetime(9999, 12, 31, 23, 59, 59)]
     payments, log = Inbox(spark, tmp_path, "payments"), Inbox(spark, tmp_path, "error_log")
