@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.inputs import read_table
@@ -55,6 +56,23 @@ def test_ids_that_another_job_has_taken_meanwhile_are_not_stored_again(spark, of
     assert values(office.payments.read(), "tran_id") == [first_id]
 
 
+def test_an_append_learns_its_last_id_without_reading_its_files_back(spark, office, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda *_, **__: pytest.fail("files were read back"))
+    office.payments.append(frame(spark, "payments", [payment(3), payment(8, tran_date="2024-01-02"), payment(5)]))
+    assert office.payments.next_id() == 9
+
+
+def test_the_last_id_counts_undated_and_repeated_rows_but_no_null_ids(spark, office):
+    without_id = frame(spark, "payments", [payment(None)])
+    for rows in (without_id, without_id.limit(0), Scratch(spark).keep(without_id.limit(0))):
+        office.payments.append(rows)
+        assert office.payments.is_empty()
+    rows = [payment(None), payment(2), payment(2), payment(7, tran_date=None)]
+    office.payments.append(frame(spark, "payments", rows))
+    assert values(office.payments.read(), "tran_id") == [None, 2, 2, 7]
+    assert office.payments.next_id() == 8
+
+
 def test_joined_files_keep_every_part_in_order(office, tmp_path):
     parts = [tmp_path / name for name in ("one", "two", "three")]
     for part in parts:
